@@ -75,6 +75,9 @@ class Files:
         finally:
             stream.close()
 
+    def make_folder(self, path: str) -> None:
+        self._store.mkdirs(self._path(path))
+
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder. An existing destination is an error."""
         if self.exists(destination):

@@ -34,22 +34,15 @@ def is_well_quoted(line: Column) -> Column:
     return line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
-def raw_fields(line: Column) -> Column:
-    """The fields of a well-quoted line, still in their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
-
-
-def unquote(field: Column) -> Column:
-    """The content of a raw field."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def field_value(field: Column, null_words: Sequence[str] = NULL_WORDS) -> Column:
-    """The content of a raw field, or null if that is a null word."""
-    spellings = [*null_words, *(f'"{word}"' for word in null_words)]
-    return F.when(~field.isin(spellings), unquote(field))
+def field_values(line: Column, null_words: Sequence[str] = NULL_WORDS) -> Column:
+    """The contents of a well-quoted line's fields, untrimmed.
+
+    An unquoted empty field is always null, and so is any of ``null_words``, quoted or not.
+    """
+    spellings = ["", *null_words, *(f'"{word}"' for word in null_words)]
+    return F.transform(
+        _raw_fields(line), lambda field: F.when(~field.isin(spellings), _unquote(field))
+    )
 
 
 def clean_name(name: Column) -> Column:
@@ -58,22 +51,31 @@ def clean_name(name: Column) -> Column:
 
 
 def header_names(header: Column) -> Column:
-    """The cleaned names of a header line."""
-    return F.transform(raw_fields(header), lambda field: clean_name(unquote(field)))
+    """The cleaned names of a header line, or null if it is not well quoted."""
+    names = F.transform(_raw_fields(header), lambda field: clean_name(_unquote(field)))
+    return F.when(is_well_quoted(header), names)
 
 
-def is_usable_header(header: Column) -> Column:
-    """True if the header is there and well quoted, and no cleaned name is empty or repeated."""
-    names = header_names(header)
-    proper_names = F.array_remove(F.array_distinct(names), "")
-    return holds(is_well_quoted(header) & (F.size(proper_names) == F.size(names)))
+def are_usable(names: Column) -> Column:
+    """True if ``header_names`` gave names, and none of them is empty or repeated."""
+    return holds(F.array_size(F.array_remove(F.array_distinct(names), "")) == F.array_size(names))
 
 
-def type_rank(field: Column, null_words: Sequence[str] = NULL_WORDS) -> Column:
-    """The place in ``TYPE_NAMES`` of the narrowest type that holds a raw field."""
+def type_rank(value: Column) -> Column:
+    """The place in ``TYPE_NAMES`` of the narrowest type that holds a field's value."""
     return (
-        F.when(field_value(field, null_words).isNull(), 0)
-        .when(field.rlike(rf'\A"?{INTEGER_PATTERN}"?\z'), 1)
-        .when(field.rlike(rf'\A"?{FLOAT_PATTERN}"?\z'), 2)
+        F.when(value.isNull(), 0)
+        .when(value.rlike(rf"\A{INTEGER_PATTERN}\z"), 1)
+        .when(value.rlike(rf"\A{FLOAT_PATTERN}\z"), 2)
         .otherwise(3)
     )
+
+
+def _raw_fields(line: Column) -> Column:
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def _unquote(field: Column) -> Column:
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -4,21 +4,21 @@
 first value, and one array element of the wrong type loses the whole array.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
-from loadwright.functions.scalars import first_that_applies, parse_if
+from loadwright.functions.scalars import parse_if, quoted, sql_text
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                 'columnNameOfCorruptRecord', 'misfit')"""
 _END_MARK = "loadwright_end_of_body"
+
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# A key, a string value or a number; the groups are the parts that an outline keeps.
+_TOKEN = rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}("?)|-?([0-9])[0-9.eE+-]*+'
 
 
 def schema_of_paths(paths: Iterable[str]) -> StructType:
@@ -35,21 +35,17 @@ def schema_of_paths(paths: Iterable[str]) -> StructType:
     )
 
 
-def read_object(body: Column, schema: StructType) -> Column:
-    """Read a body that is exactly one well-formed JSON object; anything else gives null.
+def read_object(body: str, schema: StructType) -> Column:
+    """Read a column that holds exactly one well-formed JSON object; anything else gives null.
 
     ``schema`` may use structs, arrays, booleans and strings. A value of another JSON type than
     declared becomes null on its own, except that a string field takes any value as its JSON text.
     Of a repeated key the last counts. A body that fits the schema is parsed once; only the
     others are taken apart level by level.
     """
-    members = _as_text_members(schema)
-    by_level = _using(
-        _parse_whole(body, members),
-        F.from_json(outline(body), members),
-        lambda texts, outlines: F.when(texts.isNotNull(), _read_members(texts, outlines, schema)),
-    )
-    return F.coalesce(_parse_whole(body, schema), by_level)
+    body, members = quoted(body), _as_text_members(schema)
+    by_level = _read_members(_parse_whole(body, members), _parse(_outline(body), members), schema)
+    return F.expr(f"coalesce({_parse_whole(body, schema)}, {by_level})")
 
 
 def integer(text: Column) -> Column:
@@ -57,30 +53,45 @@ def integer(text: Column) -> Column:
     return parse_if(text, "-?[0-9]+", "bigint")
 
 
-def outline(document: Column) -> Column:
-    """Well-formed JSON with every string value emptied and the keys kept.
+def outline(document: str) -> Column:
+    """A column of well-formed JSON with its keys kept, strings emptied and numbers cut to a digit.
 
     Read as text, the string ``"[]"`` and the array ``[]`` look alike; in the outline they differ.
     """
-    key_or_value = rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}("?)'
-    return F.regexp_replace(document, key_or_value, "$1$2$3")
-
-
-def json_type(member: Column) -> Column:
-    """The JSON type of a member that was read as text from an ``outline``."""
-    return first_that_applies(
-        {
-            "null": member.isNull(),
-            "string": member == "",
-            "object": member.startswith("{"),
-            "array": member.startswith("["),
-            "boolean": member.isin("true", "false"),
-        },
-        otherwise="number",
+    return F.expr(_outline(quoted(document)))
+
+
+def members(document: str) -> Column:
+    """The ``key`` and ``value`` text of each member of an object; of a repeated key the last."""
+    return F.expr(
+        f"""transform(array(from_json({quoted(document)}, 'map<string, string>')), found ->
+                filter(map_entries(found), (member, place) -> NOT array_contains(
+                    slice(map_keys(found), place + 2, size(found)), member.key)))[0]"""
     )
 
 
-def _parse_whole(body: Column, schema: StructType) -> Column:
+def json_type(value: str) -> Column:
+    """The JSON type of a column of values that were read as text from an ``outline``."""
+    value = quoted(value)
+    return F.expr(
+        f"""CASE WHEN {value} IS NULL THEN 'null'
+                 WHEN {value} = '' THEN 'string'
+                 WHEN startswith({value}, '{{') THEN 'object'
+                 WHEN startswith({value}, '[') THEN 'array'
+                 WHEN {value} IN ('true', 'false') THEN 'boolean'
+                 ELSE 'number' END"""
+    )
+
+
+def _outline(document: str) -> str:
+    return f"regexp_replace({document}, {sql_text(_TOKEN)}, '$1$2$3$4')"
+
+
+def _parse(text: str, data_type: DataType) -> str:
+    return f"from_json({text}, {sql_text(data_type.json())}, {_STRICT})"
+
+
+def _parse_whole(body: str, schema: StructType) -> str:
     """Null unless all of ``body`` is one object that fits ``schema``.
 
     The body is put in an array in front of a mark. Only if the parser finds that mark as the
@@ -88,52 +99,40 @@ def _parse_whole(body: Column, schema: StructType) -> Column:
     """
     marked = StructType([*schema, StructField(_END_MARK, BooleanType())])
     frame = StructType().add("items", ArrayType(marked)).add("misfit", StringType())
-    framed = F.concat(F.lit('{"items":['), body, F.lit(f',{{"{_END_MARK}":true}}]}}'))
-
-    def only_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        is_whole = parsed["misfit"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK]
-        return F.when(is_whole, F.get(items, 0).dropFields(_END_MARK))
-
-    return F.transform(F.array(F.from_json(framed, frame, _STRICT)), only_item)[0]
-
-
-def _using(first: Column, second: Column, build: Callable[[Column, Column], Column]) -> Column:
-    """Evaluate two costly expressions once each, however often ``build`` refers to them."""
-    return F.zip_with(F.array(first), F.array(second), build)[0]
+    framed = f"""concat('{{"items":[', {body}, ',{{"{_END_MARK}":true}}]}}')"""
+    fields = ", ".join(f"{sql_text(name)}, frame.items[0].{quoted(name)}" for name in schema.names)
+    return f"""transform(array({_parse(framed, frame)}), frame -> if(
+        frame.misfit IS NULL AND size(frame.items) = 2 AND get(frame.items, 1).{_END_MARK},
+        named_struct({fields}), NULL))[0]"""
 
 
 def _as_text_members(schema: StructType) -> StructType:
     return StructType([StructField(name, StringType()) for name in schema.names])
 
 
-def _read_members(texts: Column, outlines: Column, schema: StructType) -> Column:
-    return F.struct(
-        *(
-            _read_value(texts[field.name], outlines[field.name], field.dataType).alias(field.name)
-            for field in schema
-        )
-    )
+def _read_members(texts: str, shapes: str, schema: StructType) -> str:
+    """Build a struct from its members' texts, taking their JSON types from their outlines."""
+    fields = []
+    for field in schema:
+        name = quoted(field.name)
+        value = _read_value(f"texts.{name}", f"shapes.{name}", field.dataType)
+        fields.append(f"{sql_text(field.name)}, {value}")
+    # Arrays of one element bind the two parses to names, so that each runs once.
+    return f"""zip_with(array({texts}), array({shapes}), (texts, shapes) ->
+        if(texts IS NOT NULL, named_struct({", ".join(fields)}), NULL))[0]"""
 
 
-def _read_value(text: Column, shape: Column, data_type: DataType) -> Column:
+def _read_value(text: str, shape: str, data_type: DataType) -> str:
     if isinstance(data_type, StringType):
         return text
     if isinstance(data_type, BooleanType):
-        return F.when(shape.isin("true", "false"), shape == "true")
+        return f"CASE {shape} WHEN 'true' THEN true WHEN 'false' THEN false END"
     if isinstance(data_type, ArrayType):
-        elements = F.zip_with(
-            F.from_json(text, "array<string>"),
-            F.from_json(shape, "array<string>"),
-            lambda item, item_shape: _read_value(item, item_shape, data_type.elementType),
-        )
-        return F.when(shape.startswith("["), elements)
+        texts, shapes = (_parse(part, ArrayType(StringType())) for part in (text, shape))
+        element = _read_value("item", "item_shape", data_type.elementType)
+        elements = f"zip_with({texts}, {shapes}, (item, item_shape) -> {element})"
+        return f"if(startswith({shape}, '['), {elements}, NULL)"
     if isinstance(data_type, StructType):
-        members = _as_text_members(data_type)
-        value = _using(
-            F.from_json(text, members),
-            F.from_json(shape, members),
-            lambda texts, outlines: _read_members(texts, outlines, data_type),
-        )
-        return F.when(shape.startswith("{"), value)
+        texts, shapes = (_parse(part, _as_text_members(data_type)) for part in (text, shape))
+        return f"if(startswith({shape}, '{{'), {_read_members(texts, shapes, data_type)}, NULL)"
     raise TypeError(f"declare {data_type.simpleString()} as a string and convert it afterwards")

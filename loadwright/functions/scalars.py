@@ -16,6 +16,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """Text as an SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def label(*parts: str | Column) -> Column:
     """Run fixed text and columns together. One null part makes the label null."""
     return F.concat(*(F.lit(part).cast("string") for part in parts))

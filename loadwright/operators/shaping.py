@@ -28,6 +28,11 @@ def explode_numbered(rows: DataFrame, array: str, position: str, element: str) -
     return exploded.where(F.col(position).isNotNull()).withColumn(position, F.col(position) + 1)
 
 
+def computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column that later filters use without Spark copying its expression into them."""
+    return rows.withColumn(name, F.explode_outer(F.array(costly)))
+
+
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Select the declared columns, in order and cast to their declared types."""
     if isinstance(schema, str):

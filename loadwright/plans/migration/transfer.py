@@ -31,7 +31,7 @@ def import_exports(spark: SparkSession, exports: Sequence[Export]) -> list[LoadC
 
     No table is published before all are written and hold as many rows as their files.
     """
-    files = CsvFiles(spark, [export.path for export in exports])
+    files = CsvFiles(spark, [export.path for export in exports], null_words=())
     tables = [open_table(spark, export.table) for export in exports]
     staged, counts = [], []
     for file, export, table in zip(files.inspected, exports, tables):

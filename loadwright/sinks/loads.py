@@ -69,6 +69,13 @@ def replace_unless_empty(rows: DataFrame, table: Table) -> bool:
     return True
 
 
+def append_new(rows: DataFrame, table: Table, keys: Sequence[str]) -> None:
+    """Add the rows whose non-null key the table lacks, so that a rerun adds nothing twice."""
+    if table.exists():
+        rows = rows.join(table.read(), list(keys), "left_anti").select(*rows.columns)
+    table.append(rows)
+
+
 def log_preview(table: Table, count: int, order: Sequence[str]) -> DataFrame:
     """The table's first rows, which also go to the log if that shows progress."""
     first_rows = preview(table.read(), count, order)

@@ -21,7 +21,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from loadwright.files import Files
+from loadwright.files import Files, literal_pattern
 from loadwright.functions.scalars import quoted
 from loadwright.sinks.csv_format import csv_reader, csv_writer
 from loadwright.workspace import local_frame, scratch_folder
@@ -75,9 +75,12 @@ class Table:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         if not version.folders:
             return local_frame(self.spark, [], version.schema)
-        reader = self._reader().schema(version.schema).option("basePath", self.path)
-        rows = reader.load([f"{self.path}/{folder}" for folder in version.folders])
-        return rows.selectExpr(*map(quoted, version.schema.names))
+        reader = self._reader().schema(version.schema)
+        paths = [literal_pattern(f"{self.path}/{folder}") for folder in version.folders]
+        if "/" not in version.folders[0]:
+            return reader.load(paths)
+        partitions = reader.option("basePath", self.path).load(paths)
+        return partitions.selectExpr(*map(quoted, version.schema.names))
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         return self.read() if self.exists() else local_frame(self.spark, [], schema)

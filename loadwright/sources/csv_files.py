@@ -6,27 +6,27 @@ record only after an even number of quotes, so a running count of quotes finds t
 that span lines, and only those are put together again.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from loadwright.files import Entry, Files, literal_pattern
 from loadwright.functions.csv_fields import (
     NULL_WORDS,
     TYPE_NAMES,
-    field_value,
+    are_usable,
+    field_values,
     header_names,
     is_record,
-    is_usable_header,
     is_well_quoted,
-    raw_fields,
     type_rank,
-    unquote,
 )
+from loadwright.functions.scalars import quoted, sql_text
 from loadwright.workspace import local_frame, materialize, scratch_folder
 
 SPARK_TYPES = {"empty": "string", "integer": "bigint", "float": "double", "text": "string"}
@@ -40,7 +40,11 @@ class CsvError(Exception):
 
 @dataclass(frozen=True)
 class CsvFile:
-    """What one look at a file found. ``problem`` is None if the file is sound."""
+    """What a look at one file found.
+
+    ``problem`` is None for a sound file, else 'absent', 'no_header', 'bad_header', 'bad_record'
+    (broken quoting or encoding) or 'too_many_fields'.
+    """
 
     number: int
     path: str
@@ -57,73 +61,71 @@ class CsvFiles:
     """A batch of CSV files, parsed together and only once.
 
     Each path is a file, or a folder of parts that all start with the same header. ``records`` has
-    ``file_no``, the place of the record's path in ``paths``, and its raw ``fields``.
+    ``file_no``, the place of the record's path in ``paths``, and its ``fields`` as text. Without
+    ``null_words`` only unquoted empty fields are null, so every text survives.
     """
 
     def __init__(
         self, spark: SparkSession, paths: Sequence[str], null_words: Sequence[str] = NULL_WORDS
     ):
-        self.null_words = null_words
-        parts = [
-            (number, part)
-            for number, path in enumerate(paths)
-            for part in Files(spark, path).parts(path)
-            if part.size
-        ]
-        parsed = _parse(spark, parts) if parts else local_frame(spark, [], _RECORD_SCHEMA)
+        self._inferring = threading.Lock()
+        self.inspected, parts = [], []
+        for number, path in enumerate(paths):
+            try:
+                parts += [(number, part) for part in Files(spark, path).parts(path) if part.size]
+                self.inspected.append(CsvFile(number, path, problem="no_header"))
+            except FileNotFoundError:
+                self.inspected.append(CsvFile(number, path, problem="absent"))
+        parsed = _parse(spark, parts, null_words)
         self.records = parsed.where("NOT is_header").select("file_no", "fields")
-        self.inspected = _inspect(parsed, paths)
+        for file in _inspect(parsed, paths):
+            self.inspected[file.number] = file
 
     def inferred_types(self, file: CsvFile) -> dict[str, str]:
         """For each column the narrowest of ``TYPE_NAMES`` that holds all of its values."""
-        return {
-            name: self._types.get((file.number, place), "empty")
-            for place, name in enumerate(file.names)
-        }
+        with self._inferring:
+            found = self._types
+        return {name: found.get((file.number, place), "empty") for place, name in enumerate(file.names)}
 
     def read(self, file: CsvFile, types: Mapping[str, str] | None = None) -> DataFrame:
-        """A sound file under its cleaned names. Columns without one of ``types`` stay text."""
-        types = types or {}
-        return self._columns(
-            file,
-            lambda name, field: field_value(field, self.null_words).cast(
-                SPARK_TYPES[types.get(name, "text")]
-            ),
+        """A sound file under its cleaned names, as text unless ``types`` says otherwise."""
+        types = dict.fromkeys(file.names, "text") | dict(types or {})
+        return self._records_of(file).selectExpr(
+            *(
+                f"CAST(get(fields, {place}) AS {SPARK_TYPES[types[name]]}) AS {quoted(name)}"
+                for place, name in enumerate(file.names)
+            )
         )
 
     def read_declared(self, file: CsvFile, schema: StructType | str) -> DataFrame:
-        """A sound file with exactly the declared columns. A record that doesn't fit fails the job.
-
-        Only an unquoted empty field is null, so every text survives.
-        """
-        file.require_sound()
+        """A sound file with exactly the declared columns. A record that doesn't fit fails the job."""
+        records = self._records_of(file)
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
         if sorted(file.names) != sorted(schema.names):
-            raise CsvError(f"{file.path}: has columns {file.names}, not {schema.names}")
-
-        def convert(name: str, field: Column) -> Column:
-            text, data_type = F.when(field != "", unquote(field)), schema[name].dataType
-            value = text if isinstance(data_type, StringType) else text.try_cast(data_type)
-            misfit = field.isNull() | ((field != "") & value.isNull())
-            message = f"{file.path}: {name} is absent or no {data_type.simpleString()} in "
-            failure = F.raise_error(F.concat(F.lit(message), F.array_join("fields", ",")))
-            return F.when(misfit, failure).otherwise(value)
-
-        return self._columns(file, convert).select(*schema.names)
-
-    def _columns(self, file: CsvFile, convert: Callable[[str, Column], Column]) -> DataFrame:
+            raise CsvError(f"{file.path}: has the columns {file.names}, not {schema.names}")
+        columns = []
+        for field in schema:
+            place, data_type = file.names.index(field.name), field.dataType.simpleString()
+            text = f"get(fields, {place})"
+            value = f"try_cast({text} AS {data_type})"
+            complaint = sql_text(f"{file.path}: no {data_type} for {field.name} in ")
+            columns.append(
+                f"""if(size(fields) <= {place} OR {text} IS NOT NULL AND {value} IS NULL,
+                       raise_error({complaint} || array_join(fields, ',', '')),
+                       {value}) AS {quoted(field.name)}"""
+            )
+        return records.selectExpr(*columns)
+
+    def _records_of(self, file: CsvFile) -> DataFrame:
         file.require_sound()
-        fields = (F.get("fields", place) for place in range(len(file.names)))
-        return self.records.where(F.col("file_no") == file.number).select(
-            *(convert(name, field).alias(name) for name, field in zip(file.names, fields))
-        )
+        return self.records.where(f"file_no = {file.number}")
 
     @cached_property
     def _types(self) -> dict[tuple[int, int], str]:
         sound = [file.number for file in self.inspected if not file.problem]
         records = self.records.where(F.col("file_no").isin(sound))
-        columns = profile_fields(records, "file_no", self.null_words).collect()
+        columns = profile_fields(records, "file_no").collect()
         return {(column.file_no, column.place): column.inferred_type for column in columns}
 
 
@@ -135,7 +137,7 @@ def read_csv(
 ) -> DataFrame:
     """Read one CSV file under cleaned names, with declared or inferred types.
 
-    An absent file raises ``FileNotFoundError`` and an unreadable one ``CsvError``.
+    A file that is absent or unreadable raises ``CsvError``.
     """
     files = CsvFiles(spark, [path], null_words)
     (file,) = files.inspected
@@ -144,35 +146,35 @@ def read_csv(
     return files.read(file, files.inferred_types(file))
 
 
-def profile_fields(
-    records: DataFrame, file_key: str, null_words: Sequence[str] = NULL_WORDS
-) -> DataFrame:
-    """Per file and ``place`` in the raw ``fields``: its ``value_count`` and ``inferred_type``."""
+def profile_fields(records: DataFrame, file_key: str) -> DataFrame:
+    """Per file and ``place`` in ``fields``: the fields, the non-null ones and the type they need."""
+    type_names = F.array(*map(F.lit, TYPE_NAMES))
     return (
         records.select(file_key, F.posexplode_outer("fields").alias("place", "field"))
-        .select(file_key, "place", type_rank(F.col("field"), null_words).alias("rank"))
         .groupBy(file_key, "place")
         .agg(
             F.count("*").alias("field_count"),
-            F.count_if(F.col("rank") > 0).alias("value_count"),
-            F.lit(list(TYPE_NAMES))[F.max("rank")].alias("inferred_type"),
+            F.count("field").alias("value_count"),
+            type_names[F.max(type_rank(F.col("field")))].alias("inferred_type"),
         )
     )
 
 
-def _parse(spark: SparkSession, parts: Sequence[tuple[int, Entry]]) -> DataFrame:
+def _parse(
+    spark: SparkSession, parts: Sequence[tuple[int, Entry]], null_words: Sequence[str]
+) -> DataFrame:
     """Split all records and headers into fields, and store them by file."""
+    if not parts:
+        return local_frame(spark, [], _RECORD_SCHEMA)
     text, is_header = F.col("text"), F.col("is_header")
-    is_intact = F.is_valid_utf8(text) & F.when(is_header, is_usable_header(text)).otherwise(
-        is_well_quoted(text)
-    )
+    fields = F.when(is_header, header_names(text)).otherwise(field_values(text, null_words))
     parsed = (
         _whole_records(_numbered_lines(spark, parts))
         .where(is_header | is_record(text))
         .select(
-            "is_header",
-            is_intact.alias("is_intact"),
-            F.when(is_header, header_names(text)).otherwise(raw_fields(text)).alias("fields"),
+            is_header,
+            (F.is_valid_utf8(text) & is_well_quoted(text)).alias("is_intact"),
+            fields.alias("fields"),
             "file_no",
         )
     )
@@ -242,23 +244,23 @@ def _whole_records(lines: DataFrame) -> DataFrame:
     return lines.where(~starts_inside & ~ends_inside).select(columns).union(joined.select(columns))
 
 
-def _inspect(parsed: DataFrame, paths: Sequence[str]) -> list[CsvFile]:
-    """Judge every file from one summary row per file."""
+def _inspect(parsed: DataFrame, paths: Sequence[str]) -> Iterator[CsvFile]:
+    """Judge the files that have any line, from one summary row each."""
+    is_header, is_intact = F.col("is_header"), F.col("is_intact")
+    is_usable = is_intact & are_usable(F.col("fields"))
     summaries = parsed.groupBy("file_no").agg(
-        F.expr("collect_set(fields) FILTER (WHERE is_header AND is_intact) AS headers"),
-        F.expr("bool_or(is_header AND NOT is_intact) AS bad_header"),
-        F.expr("bool_or(NOT is_intact) AS bad_quoting"),
-        F.expr("max(size(fields)) AS most_fields"),
-        F.expr("count_if(NOT is_header) AS record_count"),
+        F.collect_set(F.when(is_header & is_usable, F.col("fields"))),
+        F.bool_or(is_header & ~is_usable),
+        F.bool_or(~is_intact),
+        F.max(F.size("fields")),
+        F.count_if(~is_header),
     )
-    files = [CsvFile(number, path, problem="no_header") for number, path in enumerate(paths)]
-    for number, headers, bad_header, bad_quoting, most_fields, count in summaries.collect():
+    for number, headers, bad_header, bad_record, most_fields, count in summaries.collect():
         problem = None
         if bad_header or len(headers) != 1:
             problem = "bad_header"
-        elif bad_quoting:
-            problem = "bad_quoting"
+        elif bad_record:
+            problem = "bad_record"
         elif most_fields > len(headers[0]):
             problem = "too_many_fields"
-        files[number] = CsvFile(number, paths[number], headers[0] if headers else (), count, problem)
-    return files
+        yield CsvFile(number, paths[number], headers[0] if headers else (), count, problem)
