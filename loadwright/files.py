@@ -2,7 +2,9 @@
 
 import re
 from dataclasses import dataclass
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -26,12 +28,18 @@ class Entry:
         return self.path.rsplit("/", 1)[-1]
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple:
+    """Hadoop's path class and the application's file system settings."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 class Files:
     """Lists, moves and marks files. Data itself is only ever read and written by Spark jobs."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._store = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path, settings = _hadoop(spark.sparkContext)
+        self._store = self._path(root).getFileSystem(settings)
 
     def exists(self, path: str) -> bool:
         return self._store.exists(self._path(path))

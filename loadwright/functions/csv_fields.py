@@ -31,7 +31,8 @@ def is_record(line: Column) -> Column:
 
 def is_well_quoted(line: Column) -> Column:
     """True if quotes only wrap whole fields, and wrap every field that needs them."""
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    is_plain = ~(line.contains('"') | line.contains("\n") | line.contains("\r"))
+    return is_plain | line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
 def field_values(line: Column, null_words: Sequence[str] = NULL_WORDS) -> Column:

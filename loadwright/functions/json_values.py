@@ -102,7 +102,8 @@ def _parse_whole(body: str, schema: StructType) -> str:
     framed = f"""concat('{{"items":[', {body}, ',{{"{_END_MARK}":true}}]}}')"""
     fields = ", ".join(f"{sql_text(name)}, frame.items[0].{quoted(name)}" for name in schema.names)
     return f"""transform(array({_parse(framed, frame)}), frame -> if(
-        frame.misfit IS NULL AND size(frame.items) = 2 AND get(frame.items, 1).{_END_MARK},
+        frame.misfit IS NULL AND size(frame.items) = 2
+            AND get(frame.items, 0) IS NOT NULL AND get(frame.items, 1).{_END_MARK},
         named_struct({fields}), NULL))[0]"""
 
 

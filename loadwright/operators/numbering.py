@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from loadwright.workspace import materialize
 
+ROWS_PER_PIECE = 65_536
+
 
 def running_totals(
     rows: DataFrame,
@@ -16,17 +18,21 @@ def running_totals(
 ) -> DataFrame:
     """Add, for each non-null amount, its sum over the rows up to and including this one.
 
-    Totals restart for each value of ``within``, in which ``order`` must be unique. Rows are cut
-    into ranges of similar size, so a huge group spans many tasks. Each range is summed alone and
-    then raised by the totals of the ranges before it, which are one row per range.
+    Totals restart for each value of ``within``, in which ``order`` must be unique. The sorted
+    rows are cut into pieces of bounded size, so a huge group spans many tasks. Each piece is
+    summed alone and then raised by the totals of the pieces before it, which are one row each.
     """
-    ranges = rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
-    # Range bounds come from a sample, so they are fixed before anything depends on them.
-    pieces = materialize(ranges).withColumn("_piece", F.struct(*within, "_range")).drop("_range")
+    # A sort's partitions come from a sample, so they are fixed before anything depends on them.
+    piece_no = F.expr(f"monotonically_increasing_id() DIV {ROWS_PER_PIECE}")
+    pieces = (
+        materialize(rows.orderBy(*within, *order).withColumn("_piece_no", piece_no))
+        .withColumn("_piece", F.struct(*within, "_piece_no"))
+        .drop("_piece_no")
+    )
 
     earlier_pieces = (
         Window.partitionBy(*(f"_piece.{name}" for name in within))
-        .orderBy("_piece._range")
+        .orderBy("_piece._piece_no")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     sizes = pieces.groupBy("_piece").agg(*(F.sum(amounts[name]).alias(name) for name in amounts))

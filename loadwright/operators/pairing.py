@@ -1,8 +1,6 @@
 """Lining up a table and its copy by a key that neither of them enforces."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property
-from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,36 +23,44 @@ class Pairing:
     without forming them.
     """
 
-    def __init__(self, source: DataFrame, target: DataFrame, keys: Sequence[str] = ("id",)):
+    def __init__(
+        self,
+        source: DataFrame,
+        target: DataFrame,
+        keys: Sequence[str] = ("id",),
+        busy: Sequence[BusyKeys] | None = None,
+    ):
         self.keys = list(keys)
         source_keys, target_keys = source.select(*keys), target.select(*keys)
         if source_keys.dtypes != target_keys.dtypes:
             wider = {key: F.col(key).cast(to) for key, to in source_keys.union(target_keys).dtypes}
             source, target = source.withColumns(wider), target.withColumns(wider)
-        self.source, self.target = source, target
+        self.source, self.target, self._busy = source, target, busy
 
-    @cached_property
-    def busy(self) -> list[BusyKeys]:
-        """The busy keys of the source and of the target."""
-        return BusyKeys.find(self.keys, self.source, self.target)
+    @property
+    def busy(self) -> Sequence[BusyKeys]:
+        """The busy keys of the source and of the target, measured when first needed."""
+        if self._busy is None:
+            self._busy = BusyKeys.find(self.keys, self.source, self.target)
+        return self._busy
 
     def has_key(self) -> Column:
         return all_of(F.col(key).isNotNull() for key in self.keys)
 
-    def swapped(self) -> Self:
+    def swapped(self) -> "Pairing":
         """The same tables with their roles exchanged."""
-        return self._derive(self.target, self.source, self.busy[::-1])
+        return Pairing(self.target, self.source, self.keys, self.busy[::-1])
 
-    def split(self) -> tuple[Self, Self | None]:
+    def split(self) -> tuple["Pairing", "Pairing | None"]:
         """The pairing without its crowded keys, and that of those keys alone if there are any."""
         crowded = self.busy[0].meeting(self.busy[1])
         if not crowded:
             return self, None
-        inside = crowded.is_busy()
+        inside = crowded.is_busy() & self.has_key()
         still_busy = [side - crowded for side in self.busy]
         return (
-            self._derive(self.source.where(~inside), self.target.where(~inside), still_busy),
-            self._derive(self.source.where(inside), self.target.where(inside), self.busy),
+            Pairing(self.source.where(~inside), self.target.where(~inside), self.keys, still_busy),
+            _AllBusy(self.source.where(inside), self.target.where(inside), self.keys, self.busy),
         )
 
     def missing(self) -> DataFrame:
@@ -85,25 +91,10 @@ class Pairing:
         Equal rows are counted before the join, so copies never multiply. With ``keep_missing``,
         missing rows appear too, with null target values.
         """
-
-        def versions(side: DataFrame, name: str) -> DataFrame:
-            values = (F.col(column).alias(f"{name}_{column}") for column in columns)
-            return side.groupBy(*self.keys, *values).agg(F.count("*").alias(f"_{name}_copies"))
-
         busy = self.busy[0] | self.busy[1]
-        sides = {"source": self.source, "target": self.target.where(self.has_key())}
-        left, right = (
-            versions(side.where(~busy.is_busy()).repartition(*self.keys), name)
-            for name, side in sides.items()
-        )
-        parts = [left.join(right, self.keys, "left" if keep_missing else "inner")]
+        parts = self._ordinary_pairs(busy, columns, keep_missing)
         if busy:
-            left, right = (versions(sides[name].where(busy.is_busy()), name) for name in sides)
-            parts.append(tiled_join(left, right, self.keys, self.busy))
-            if keep_missing:
-                # There are at most MAX_BUSY_KEYS of these per side.
-                found = F.broadcast(right.select(*self.keys).distinct())
-                parts.append(left.join(found, self.keys, "left_anti"))
+            parts += self._busy_pairs(busy, columns, keep_missing)
         return stack(parts).selectExpr(
             "* EXCEPT (_source_copies, _target_copies)",
             "_target_copies IS NOT NULL AS is_paired",
@@ -119,7 +110,7 @@ class Pairing:
         time, so its work follows the values of one column rather than their combinations.
         """
 
-        def unfold(pairing: Self, chosen: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+        def unfold(pairing: Pairing, chosen: Mapping[str, Mapping[str, Column]]) -> DataFrame:
             return pairing.pairs(list(chosen), keep_missing).select(
                 *self.keys, "is_paired", "pair_count", one_row_each("column_name", chosen)
             )
@@ -133,7 +124,41 @@ class Pairing:
     def _target_keys(self) -> DataFrame:
         return self.target.where(self.has_key()).select(*self.keys).distinct()
 
-    def _derive(self, source: DataFrame, target: DataFrame, busy: list[BusyKeys]) -> Self:
-        derived = type(self)(source, target, self.keys)
-        derived.busy = busy
-        return derived
+    def _ordinary_pairs(
+        self, busy: BusyKeys, columns: Sequence[str], keep_missing: bool
+    ) -> list[DataFrame]:
+        """One shuffle of each side serves both the counting and the join."""
+        left, right = self._versions(
+            columns, lambda side: side.where(~busy.is_busy()).repartition(*self.keys)
+        )
+        return [left.join(right, self.keys, "left" if keep_missing else "inner")]
+
+    def _busy_pairs(
+        self, busy: BusyKeys, columns: Sequence[str], keep_missing: bool
+    ) -> list[DataFrame]:
+        left, right = self._versions(columns, lambda side: side.where(busy.is_busy()))
+        parts = [tiled_join(left, right, self.keys, self.busy)]
+        if keep_missing:
+            # There are at most MAX_BUSY_KEYS of these per side.
+            found = F.broadcast(right.select(*self.keys).distinct())
+            parts.append(left.join(found, self.keys, "left_anti"))
+        return parts
+
+    def _versions(
+        self, columns: Sequence[str], pick: Callable[[DataFrame], DataFrame]
+    ) -> list[DataFrame]:
+        """Each side's distinct picked rows, with their number of copies."""
+        sides = {"source": self.source, "target": self.target.where(self.has_key())}
+        return [
+            pick(rows)
+            .groupBy(*self.keys, *(F.expr(f"{name} AS {side}_{name}") for name in columns))
+            .agg(F.expr(f"count(*) AS _{side}_copies"))
+            for side, rows in sides.items()
+        ]
+
+
+class _AllBusy(Pairing):
+    """A pairing of busy keys only, which need not scan its tables for others."""
+
+    def _ordinary_pairs(self, *_) -> list[DataFrame]:
+        return []

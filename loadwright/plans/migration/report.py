@@ -14,7 +14,7 @@ from loadwright.functions.scalars import (
     number_text,
 )
 from loadwright.operators.pairing import Pairing, both_values
-from loadwright.operators.reconcile import category_mismatches, factor, null_count
+from loadwright.operators.reconcile import category_mismatches, factor, missing_count, null_count
 from loadwright.operators.shaping import one_row_each, stack
 from loadwright.operators.signs import sign_residual
 from loadwright.plans.migration.columns import BIRTH, EDUCATION, INCOME, KEY, PHONE
@@ -100,6 +100,7 @@ def _findings_from_pairs(pairing: Pairing, columns: CheckedColumns) -> DataFrame
 
 def _findings_check_by_check(pairing: Pairing, columns: CheckedColumns) -> DataFrame:
     results = {
+        "missing": missing_count(pairing).selectExpr("missing_rows AS figure"),
         "income_factor": pairing.pairs([columns.scaled]).select(
             factor(columns.scaled).alias("factor")
         ),

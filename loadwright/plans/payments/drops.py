@@ -15,6 +15,7 @@ from loadwright.functions.csv_fields import (
     is_well_quoted,
 )
 from loadwright.functions.scalars import first_that_applies
+from loadwright.operators.numbering import number_rows
 from loadwright.plans.payments.fields import FILE_NAME, text_in_record, typed_fields
 
 ARRIVAL_ORDER = ("arrived_at", "drop_id", "line_id")
@@ -32,25 +33,29 @@ class RecordedDrops:
             .select("drop_id", "arrived_at", header_names(F.col("header")).alias("names"))
             .withColumn("is_usable", are_usable(F.col("names")))
         )
-        self._records = lines.where(is_record(F.col("line"))).withColumn(
-            "fields", field_values(F.col("line"))
-        )
+        self._records = lines.where(is_record(F.col("line")))
+
+    def records(self, numbered: bool = False) -> DataFrame:
+        """Each record with its file's columns, its ``fields`` and its ``flaw``, null if it has none.
 
-    def records(self) -> DataFrame:
-        """Each record with its file's columns, its ``fields`` and its ``flaw``, null if it has none."""
+        If ``numbered``, ``record_no`` counts each file's records from 1.
+        """
+        records = self._records
+        if numbered:
+            records = number_rows(records, ["line_id"], "record_no", within=["drop_id"])
         flaws = {
             "bad_header": ~F.col("is_usable"),
             "bad_quoting": ~is_well_quoted(F.col("line")),
             "too_many_fields": F.expr("size(fields) > size(names)"),
         }
-        return self._records.join(self.files, "drop_id").withColumn("flaw", first_that_applies(flaws))
+        return _split(records, self.files).withColumn("flaw", first_that_applies(flaws))
 
     def sound_files(self) -> DataFrame:
         broken = self.records().where("flaw IS NOT NULL").select("drop_id").distinct()
         return self.files.where("is_usable").join(broken, "drop_id", "left_anti")
 
     def sound_records(self) -> DataFrame:
-        return self._records.join(self.sound_files(), "drop_id")
+        return _split(self._records, self.sound_files())
 
     def payments(self) -> DataFrame:
         """The payment in each record of the sound files, with its place in ``ARRIVAL_ORDER``."""
@@ -75,3 +80,7 @@ class RecordedDrops:
             "coalesce(records, 0) AS record_count",
             *aggregates,
         )
+
+
+def _split(records: DataFrame, files: DataFrame) -> DataFrame:
+    return records.join(files, "drop_id").withColumn("fields", field_values(F.col("line")))

@@ -47,7 +47,7 @@ def text_in_record(name: str) -> str:
 def as_payments(rows: DataFrame) -> DataFrame:
     """The six fields of a table that has one file's own columns. An absent column gives nulls."""
     stored = dict(rows.dtypes)
-    parsed = typed_fields(lambda name: name if name in stored else "string(NULL)")
+    parsed = typed_fields(lambda name: f"nullif({name}, '')" if name in stored else "string(NULL)")
     return rows.selectExpr(
         *(
             column if stored.get(name, "string") == "string" else f"CAST({name} AS {data_type})"

@@ -75,15 +75,11 @@ class Intake:
         due = [(run, file) for run, file in due if not self._is_stored(run, or_later=newest_only)]
 
         table_rows = self.table.read().count() if self.table.exists() else 0
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self._stage), run, files, file)
-                for run, file in due
-            ]
-            for (run, _), write in zip(due, writes):
-                self._sink(run).publish(write.result(), tag=_tag(run.arrival))
+        self._store(files, due)
         for run in runs:
-            table_rows = run.table_rows = run.rows_read if run.outcome == TABLE else table_rows
+            if run.outcome == TABLE:
+                table_rows = run.rows_read
+            run.table_rows = table_rows
         return runs
 
     def archived_payments(self) -> DataFrame:
@@ -138,13 +134,21 @@ class Intake:
         held = self._sink(run).tag() or []
         return held >= _tag(run.arrival) if or_later else held == _tag(run.arrival)
 
-    def _stage(self, run: Run, files: CsvFiles, file: CsvFile) -> Version:
-        if run.outcome == ARCHIVE:
-            # As text, so that the archive has every value exactly as it was sent.
-            return self._sink(run).stage(files.read(file))
-        staged = self.table.stage(files.read(file, storable_types(files.inferred_types(file))))
-        LoadCounts(file.record_count, self.table.read(staged).count()).verify(self.table.path)
-        return staged
+    def _store(self, files: CsvFiles, due: Sequence[tuple[Run, CsvFile]]) -> None:
+        types = files.infer_types([file for run, file in due if run.outcome == TABLE])
+
+        def stage(run: Run, file: CsvFile) -> Version:
+            if run.outcome == ARCHIVE:
+                # As text, so that the archive has every value exactly as it was sent.
+                return self._sink(run).stage(files.read(file))
+            staged = self.table.stage(files.read(file, storable_types(types[file.number])))
+            LoadCounts(file.record_count, self.table.read(staged).count()).verify(self.table.path)
+            return staged
+
+        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+            writes = [pool.submit(inheritable_thread_target(self.spark)(stage), *job) for job in due]
+            for (run, _), write in zip(due, writes):
+                self._sink(run).publish(write.result(), tag=_tag(run.arrival))
 
 
 def run_intake(

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.dates import ARCHIVE, TABLE, is_business_day
-from loadwright.operators.numbering import number_rows
 from loadwright.operators.shaping import latest_per_key, route_by_weekday, stack
 from loadwright.plans.payments.drops import ARRIVAL_ORDER, RecordedDrops
 from loadwright.plans.payments.fields import PAYMENT_FIELDS, text_in_record, typed_fields
@@ -22,25 +21,22 @@ def load_with_quarantine(drops: RecordedDrops, table: Table, quarantine: Table)
 
     Returns both kinds, each with its ``verdict`` and its ``record_no`` within the file.
     """
-    records = drops.records()
     misfit = " OR ".join(
         f"{name} IS NULL AND {text_in_record(name)} IS NOT NULL" for name in PAYMENT_FIELDS
     )
-    judged = (
-        records.withColumn("fields", F.expr("if(flaw IS NULL, fields, NULL)"))
+    columns = ["line_id", "drop_id", "record_no", "verdict", *PAYMENT_FIELDS]
+    judged = materialize(
+        drops.records(numbered=True)
+        .withColumn("fields", F.expr("if(flaw IS NULL, fields, NULL)"))
         .selectExpr("*", *typed_fields(text_in_record))
         .withColumn("verdict", F.expr(f"coalesce(flaw, if({misfit}, 'bad_value', 'ok'))"))
-        .selectExpr(
-            "line_id", "drop_id", "verdict", *PAYMENT_FIELDS, "if(verdict = 'ok', NULL, line) AS line"
-        )
+        .selectExpr(*columns, "if(verdict = 'ok', NULL, line) AS line")
     )
-    numbered = materialize(number_rows(judged, ["line_id"], "record_no", within=["drop_id"]))
-    columns = ["line_id", "drop_id", "record_no", "verdict", *PAYMENT_FIELDS]
-    good = table.stage(numbered.where("verdict = 'ok'").selectExpr(*columns))
-    bad = quarantine.stage(numbered.where("verdict != 'ok'").selectExpr(*columns, "line"))
+    good = table.stage(judged.where("verdict = 'ok'").drop("line"))
+    bad = quarantine.stage(judged.where("verdict != 'ok'"))
 
     stored = stack([table.read(good), quarantine.read(bad).drop("line")])
-    LoadCounts(records.count(), stored.count()).verify(table.path)
+    LoadCounts(drops.records().count(), stored.count()).verify(table.path)
     quarantine.publish(bad)
     table.publish(good)
     return stored

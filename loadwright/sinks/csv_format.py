@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 # A part with quoted line breaks is read by one task, so parts are kept to a modest size.
-_RECORDS_PER_PART = 1_000_000
+_RECORDS_PER_PART = 200_000
 
 _DIALECT = {
     "header": True,
@@ -18,8 +18,10 @@ _DIALECT = {
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer of UTF-8 CSV with a header. Null is an empty field and empty text is ``""``."""
-    # In a file of one column an unquoted null or space would be a blank line, which is no record.
+    """A writer of UTF-8 CSV with a header. Null is an empty field and empty text is ``""``.
+
+    In a file of one column both are ``""``, because a blank line is no record.
+    """
     quote_all = len(rows.columns) == 1
     return rows.write.format("csv").options(
         **_DIALECT, quoteAll=quote_all, maxRecordsPerFile=_RECORDS_PER_PART

@@ -1,21 +1,17 @@
 """Strict, parallel reading of CSV files that each bring their own header.
 
-Spark reads a file that may hold quoted line breaks in one task, however large it is, and applies
-one header to all files. Here files are read as text, which splits anywhere. A line feed ends a
-record only after an even number of quotes, so a running count of quotes finds the few records
-that span lines, and only those are put together again.
+Spark's CSV source applies one header to all files and repairs broken records silently. Here
+every file is checked, and accepted or refused, as a whole.
 """
 
-import threading
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadwright.files import Entry, Files, literal_pattern
+from loadwright.files import Entry, Files
 from loadwright.functions.csv_fields import (
     NULL_WORDS,
     TYPE_NAMES,
@@ -26,12 +22,13 @@ from loadwright.functions.csv_fields import (
     is_well_quoted,
     type_rank,
 )
-from loadwright.functions.scalars import quoted, sql_text
-from loadwright.workspace import local_frame, materialize, scratch_folder
+from loadwright.functions.scalars import first_that_applies, quoted, sql_text
+from loadwright.sources.csv_records import read_records
+from loadwright.workspace import local_frame, scratch_folder
 
 SPARK_TYPES = {"empty": "string", "integer": "bigint", "float": "double", "text": "string"}
 
-_RECORD_SCHEMA = "is_header boolean, is_intact boolean, fields array<string>, file_no int"
+_RECORD_SCHEMA = "is_header boolean, flaw string, fields array<string>, file_no int"
 
 
 class CsvError(Exception):
@@ -42,8 +39,8 @@ class CsvError(Exception):
 class CsvFile:
     """What a look at one file found.
 
-    ``problem`` is None for a sound file, else 'absent', 'no_header', 'bad_header', 'bad_record'
-    (broken quoting or encoding) or 'too_many_fields'.
+    ``problem`` is None for a sound file, else 'absent', 'no_header', 'not_utf8', 'bad_header',
+    'bad_quoting' or 'too_many_fields'.
     """
 
     number: int
@@ -68,7 +65,6 @@ class CsvFiles:
     def __init__(
         self, spark: SparkSession, paths: Sequence[str], null_words: Sequence[str] = NULL_WORDS
     ):
-        self._inferring = threading.Lock()
         self.inspected, parts = [], []
         for number, path in enumerate(paths):
             try:
@@ -81,11 +77,15 @@ class CsvFiles:
         for file in _inspect(parsed, paths):
             self.inspected[file.number] = file
 
-    def inferred_types(self, file: CsvFile) -> dict[str, str]:
-        """For each column the narrowest of ``TYPE_NAMES`` that holds all of its values."""
-        with self._inferring:
-            found = self._types
-        return {name: found.get((file.number, place), "empty") for place, name in enumerate(file.names)}
+    def infer_types(self, files: Sequence[CsvFile]) -> dict[int, dict[str, str]]:
+        """By file number and column, the narrowest of ``TYPE_NAMES`` that holds all values."""
+        types = {file.number: dict.fromkeys(file.names, "empty") for file in files}
+        if types:
+            records = self.records.where(F.col("file_no").isin(list(types)))
+            for column in profile_fields(records, "file_no").collect():
+                name = self.inspected[column.file_no].names[column.place]
+                types[column.file_no][name] = column.inferred_type
+        return types
 
     def read(self, file: CsvFile, types: Mapping[str, str] | None = None) -> DataFrame:
         """A sound file under its cleaned names, as text unless ``types`` says otherwise."""
@@ -121,13 +121,6 @@ class CsvFiles:
         file.require_sound()
         return self.records.where(f"file_no = {file.number}")
 
-    @cached_property
-    def _types(self) -> dict[tuple[int, int], str]:
-        sound = [file.number for file in self.inspected if not file.problem]
-        records = self.records.where(F.col("file_no").isin(sound))
-        columns = profile_fields(records, "file_no").collect()
-        return {(column.file_no, column.place): column.inferred_type for column in columns}
-
 
 def read_csv(
     spark: SparkSession,
@@ -141,9 +134,10 @@ def read_csv(
     """
     files = CsvFiles(spark, [path], null_words)
     (file,) = files.inspected
+    file.require_sound()
     if schema is not None:
         return files.read_declared(file, schema)
-    return files.read(file, files.inferred_types(file))
+    return files.read(file, files.infer_types([file])[file.number])
 
 
 def profile_fields(records: DataFrame, file_key: str) -> DataFrame:
@@ -163,104 +157,40 @@ def profile_fields(records: DataFrame, file_key: str) -> DataFrame:
 def _parse(
     spark: SparkSession, parts: Sequence[tuple[int, Entry]], null_words: Sequence[str]
 ) -> DataFrame:
-    """Split all records and headers into fields, and store them by file."""
+    """Split headers and records into fields and store them by file, safe from later overwrites."""
     if not parts:
         return local_frame(spark, [], _RECORD_SCHEMA)
+    owners = local_frame(spark, [(part.uri, no) for no, part in parts], "uri string, file_no int")
     text, is_header = F.col("text"), F.col("is_header")
     fields = F.when(is_header, header_names(text)).otherwise(field_values(text, null_words))
+    flaws = {
+        "not_utf8": ~F.col("is_utf8"),
+        "bad_header": is_header & ~are_usable(F.col("fields")),
+        "bad_quoting": ~is_well_quoted(text),
+    }
     parsed = (
-        _whole_records(_numbered_lines(spark, parts))
+        read_records(spark, list({part for _, part in parts}))
         .where(is_header | is_record(text))
-        .select(
-            is_header,
-            (F.is_valid_utf8(text) & is_well_quoted(text)).alias("is_intact"),
-            fields.alias("fields"),
-            "file_no",
-        )
+        .join(owners, "uri")
+        .withColumn("fields", fields)
+        .select(is_header, first_that_applies(flaws).alias("flaw"), "fields", "file_no")
     )
     folder = scratch_folder(spark, "csv-records")
     parsed.write.partitionBy("file_no").parquet(folder)
     return spark.read.schema(_RECORD_SCHEMA).parquet(folder)
 
 
-def _numbered_lines(spark: SparkSession, parts: Sequence[tuple[int, Entry]]) -> DataFrame:
-    """Each line with ``toggle``, 1 if it opens or closes a quote, and the toggles before it."""
-    owners = local_frame(
-        spark,
-        [(part.uri, part_no, file_no) for part_no, (file_no, part) in enumerate(parts)],
-        "uri string, part_no int, file_no int",
-    )
-    scan = spark.read.text([literal_pattern(part.path) for _, part in parts], lineSep="\n")
-    # The checkpoint pins the blocks and the line order, and outlives the file being overwritten.
-    lines = materialize(
-        scan.selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS line_no",
-            """(octet_length(value) - octet_length(replace(value, '"'))) & 1 AS toggle""",
-            "value AS text",
-        )
-        .join(owners, "uri")
-        .drop("uri")
-    )
-    # A block is one input split, so both windows are bounded: by its lines, and by a part's blocks.
-    blocks_before = Window.partitionBy("part_no").orderBy("block")
-    lines_before = Window.partitionBy("part_no", "block").orderBy("line_no")
-    offsets = (
-        lines.groupBy("part_no", "block")
-        .agg(F.sum("toggle").alias("toggles"), F.min("line_no").alias("first_line"))
-        .withColumn("offset", F.sum("toggles").over(blocks_before) - F.col("toggles"))
-    )
-    return lines.join(offsets, ["part_no", "block"]).select(
-        *lines.columns,
-        F.expr("block = 0 AND line_no = first_line AS is_header"),
-        (F.col("offset") + F.sum("toggle").over(lines_before) - F.col("toggle")).alias("before"),
-    )
-
-
-def _whole_records(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record that spans several. Gives ``file_no``, ``is_header``, ``text``.
-
-    A part in which a quote is not closed properly is broken anyway. Its lines stay apart, so a
-    stray quote cannot pull the rest of a file into one record.
-    """
-    starts_inside, ends_inside = F.expr("before & 1 = 1"), F.expr("(before + toggle) & 1 = 1")
-    text, quote = F.col("text"), F.lit('"')
-    ends_in_return = ~ends_inside & text.endswith("\r")
-    lines = lines.withColumn(
-        "text", F.when(ends_in_return, F.left(text, F.length(text) - 1)).otherwise(text)
-    )
-    fragments = lines.where(starts_inside | ends_inside)
-    closed = F.concat_ws("", F.when(starts_inside, quote), text, F.when(ends_inside, quote))
-    is_torn = F.bool_or(~is_well_quoted(closed)) | (F.sum("toggle").bitwiseAND(1) == 1)
-    record_no = F.when(F.col("is_torn"), F.col("line_no")).otherwise(F.shiftright("before", 1))
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "text")))["text"]
-    joined = (
-        fragments.join(fragments.groupBy("part_no").agg(is_torn.alias("is_torn")), "part_no")
-        .groupBy("file_no", "part_no", record_no)
-        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(in_order, "\n").alias("text"))
-    )
-    columns = ["file_no", "is_header", "text"]
-    return lines.where(~starts_inside & ~ends_inside).select(columns).union(joined.select(columns))
-
-
 def _inspect(parsed: DataFrame, paths: Sequence[str]) -> Iterator[CsvFile]:
     """Judge the files that have any line, from one summary row each."""
-    is_header, is_intact = F.col("is_header"), F.col("is_intact")
-    is_usable = is_intact & are_usable(F.col("fields"))
     summaries = parsed.groupBy("file_no").agg(
-        F.collect_set(F.when(is_header & is_usable, F.col("fields"))),
-        F.bool_or(is_header & ~is_usable),
-        F.bool_or(~is_intact),
-        F.max(F.size("fields")),
-        F.count_if(~is_header),
+        F.expr("collect_set(fields) FILTER (WHERE is_header AND flaw IS NULL)"),
+        F.expr("min(flaw)"),
+        F.expr("max(size(fields))"),
+        F.expr("count_if(NOT is_header)"),
     )
-    for number, headers, bad_header, bad_record, most_fields, count in summaries.collect():
-        problem = None
-        if bad_header or len(headers) != 1:
+    for number, headers, problem, most_fields, count in summaries.collect():
+        if not problem and len(headers) > 1:
             problem = "bad_header"
-        elif bad_record:
-            problem = "bad_record"
-        elif most_fields > len(headers[0]):
+        elif not problem and most_fields > len(headers[0]):
             problem = "too_many_fields"
         yield CsvFile(number, paths[number], headers[0] if headers else (), count, problem)

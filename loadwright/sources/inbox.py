@@ -53,17 +53,18 @@ class Inbox:
     file's modification time is both: in UTC, and in milliseconds.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, file_name: str):
+    def __init__(self, spark: SparkSession, folder: str, file_name: str, files_per_batch: int = 1_000):
         self.spark, self.folder, self.file_name = spark, folder.rstrip("/"), file_name
+        self.files_per_batch = files_per_batch
         self._files = Files(spark, folder)
 
-    def watch(self, files_per_batch: int = 1_000) -> DataFrame:
+    def watch(self) -> DataFrame:
         """A stream of the paths that arrive under the expected name. It reads no content."""
         self._files.make_folder(self.folder)
         listing = (
             self.spark.readStream.format("binaryFile")
             .schema(_LISTING_SCHEMA)
-            .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **_ANY_AGE)
+            .options(recursiveFileLookup=True, maxFilesPerTrigger=self.files_per_batch, **_ANY_AGE)
             .load(self.folder)
         )
         below = len(self._files.entry(self.folder).path.split("/"))

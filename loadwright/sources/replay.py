@@ -13,7 +13,7 @@ from loadwright.sources.http import Call, Service
 from loadwright.sources.inbox import Arrival, drop_folder
 from loadwright.workspace import local_frame, scratch_folder, shuffle_width
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 200_000
 
 
 class RecordedService(Service):

@@ -1,27 +1,25 @@
-"""Following a migration while it runs: target rows stream in and meet the stored source.
-
-A row is reduced to *probes*, (id, probe, value), such that a pair passes a check exactly if its
-two rows share that check's probe. Multiplying the counts of equal probes then counts pairs
-without forming them, however often an id repeats.
-"""
+"""Following a migration while it runs: target rows stream in and meet the stored source."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loadwright.operators.pairing import Pairing
 from loadwright.operators.shaping import stack
 from loadwright.operators.skew import BusyKeys, lookup
 from loadwright.plans.migration.columns import BIRTH, EDUCATION, INCOME, KEY, PHONE
 from loadwright.streaming.runtime import DRAIN, Ledger, start
 from loadwright.workspace import materialize, materialize_sized
 
-# SQL for each probe's value; a row for which it is null has no such probe. Adding 0 turns -0 to 0.
+_COMPARED = (INCOME, EDUCATION, BIRTH, PHONE)
+# A pair counts for a measure if this SQL gives the same non-null text for both of its rows.
+# Adding 0 turns -0 into 0.
 _PROBES = {
     "paired": "''",
-    "same_income": f"string({INCOME} + 0)",
-    "same_education": EDUCATION,
-    "same_birth": f"string({BIRTH})",
-    "phones_known": f"if({PHONE} IS NULL, NULL, '')",
+    "same_income": f"string({{side}}{INCOME} + 0)",
+    "same_education": f"{{side}}{EDUCATION}",
+    "same_birth": f"string({{side}}{BIRTH})",
+    "phones_known": f"if({{side}}{PHONE} IS NULL, NULL, '')",
 }
 _OPENING_TAG = "source counted"
 
@@ -37,7 +35,7 @@ class ArrivedIds(Ledger):
 
 
 class Progress(Ledger):
-    """Per source ``category`` of education: its rows, those arrived, and the pairs of each probe."""
+    """Per source ``category`` of education: its rows, those arrived, and the pairs per measure."""
 
     schema = "category string, measure string, amount bigint"
 
@@ -87,13 +85,9 @@ def follow_migration(
         # The progress goes first: it is computed from the ids as they were before this batch.
         if not progress.has(tag):
             met = materialize(lookup(source, ids, [KEY], "inner", busy))
-            pairs = (
-                _count_probes(met, "in_source", "category")
-                .join(_count_probes(batch, "in_target"), [KEY, "measure", "value"])
-                .withColumn("amount", F.expr("in_source * in_target"))
-            )
             newly_arrived = _count_rows(met.where("is_known IS NULL"), "arrived")
-            progress.add(stack([progress.fold(pairs), newly_arrived]), tag)
+            pairs = _count_pairs(Pairing(met, batch, [KEY]))
+            progress.add(progress.fold(stack([pairs, newly_arrived])), tag)
         arrived.add(ids.where("is_known IS NULL"), tag)
 
     return start(target_rows, write, checkpoint, poll)
@@ -104,7 +98,32 @@ def _count_rows(source_rows: DataFrame, measure: str) -> DataFrame:
     return counts.withColumn("measure", F.lit(measure))
 
 
+def _count_pairs(pairing: Pairing) -> DataFrame:
+    """The pairs of each measure. For crowded ids, the counts of equal probes are multiplied."""
+    plain, crowded = pairing.split()
+    agreements = ", ".join(
+        f"'{measure}', {probe.format(side='source_')} = {probe.format(side='target_')}"
+        for measure, probe in _PROBES.items()
+    )
+    parts = [
+        plain.pairs(_COMPARED)
+        .selectExpr(
+            f"source_{EDUCATION} AS category",
+            f"stack({len(_PROBES)}, {agreements}) AS (measure, agrees)",
+            "pair_count AS amount",
+        )
+        .where("agrees")
+    ]
+    if crowded:
+        parts.append(
+            _count_probes(crowded.source, "in_source", "category")
+            .join(_count_probes(crowded.target, "in_target"), [KEY, "measure", "value"])
+            .selectExpr("category", "measure", "in_source * in_target AS amount")
+        )
+    return stack(parts)
+
+
 def _count_probes(rows: DataFrame, name: str, *by: str) -> DataFrame:
-    cases = ", ".join(f"'{probe}', {value}" for probe, value in _PROBES.items())
+    cases = ", ".join(f"'{measure}', {probe.format(side='')}" for measure, probe in _PROBES.items())
     probes = rows.selectExpr(KEY, *by, f"stack({len(_PROBES)}, {cases}) AS (measure, value)")
     return probes.where("value IS NOT NULL").groupBy(*probes.columns).agg(F.count("*").alias(name))
