@@ -12,7 +12,7 @@ from loadwright.functions.scalars import WIDE_INTEGER, ratio, total
 from loadwright.functions.sketches import distinct_estimate, distinct_sketch, merge_group
 from loadwright.operators.numbering import running_totals
 from loadwright.operators.shaping import one_row_each, stack
-from loadwright.workspace import local_frame
+from loadwright.workspace import local_frame, shuffle_width
 
 SIDES = ("source", "target")
 # Quantiles are off by at most one rank in this many.
@@ -87,7 +87,8 @@ def quantile_compare(
             for name in columns
         )
         cases = {name: {side: F.col(name)} for name in columns}
-        return rows.agg(*found).select(one_row_each("column_name", cases))
+        # One task merges all summaries, so their number must follow the cluster, not the data.
+        return rows.coalesce(shuffle_width(rows)).agg(*found).select(one_row_each("column_name", cases))
 
     return (
         quantiles(source, "source")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadwright.functions.scalars import first_that_applies, not_known_equal, ratio, total
 from loadwright.operators.pairing import Pairing, both_values
 from loadwright.operators.shaping import one_row_each, stack
-from loadwright.operators.skew import repeat_rows, tiled_join
+from loadwright.operators.skew import lookup, repeat_rows, tiled_join
 from loadwright.workspace import local_frame, materialize
 
 RELATIONS = (
@@ -192,11 +192,8 @@ def category_mapping(pairing: Pairing, columns: Sequence[str]) -> DataFrame:
         .groupBy(category.alias("category"))
         .agg(F.sum("row_count").alias("rows"), F.expr("bool_or(row_count IS NULL) AS in_target"))
     )
-    return (
-        fates.withColumn("category", category)
-        .join(per_category, "category")
-        .selectExpr(*fates.columns, "row_count / rows AS share", "in_target")
-    )
+    with_totals = lookup(fates.withColumn("category", category), per_category, ["category"], "inner")
+    return with_totals.selectExpr(*fates.columns, "row_count / rows AS share", "in_target")
 
 
 def _rows_per_side() -> list[Column]:

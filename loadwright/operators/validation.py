@@ -11,7 +11,7 @@ from pyspark.sql.types import NumericType, StringType
 from loadwright.functions.scalars import is_finite, total
 from loadwright.operators.constraints import repeated_keys
 from loadwright.operators.shaping import stack
-from loadwright.workspace import local_frame
+from loadwright.workspace import local_frame, shuffle_width
 
 # A column is a category if it has at most this many values, each seen often enough on average.
 MAX_CATEGORIES = 40
@@ -43,7 +43,9 @@ def learn_rules(trusted: DataFrame, keys: Sequence[str]) -> list[Rule]:
     columns = [name for name in trusted.columns if name not in keys]
     numeric = [name for name in columns if isinstance(trusted.schema[name].dataType, NumericType)]
     text = [name for name in columns if isinstance(trusted.schema[name].dataType, StringType)]
-    facts = trusted.agg(*(_facts(name, name in numeric).alias(name) for name in columns)).first()
+    # One task merges all quantile summaries, so their number must follow the cluster, not the data.
+    summaries = (_facts(name, name in numeric).alias(name) for name in columns)
+    facts = trusted.coalesce(shuffle_width(trusted)).agg(*summaries).first()
 
     rules = [
         Rule("not_null", name, f"{name} is not null", F.col(name).isNull())

@@ -16,9 +16,16 @@ from loadwright.workspace import materialize
 
 
 def candidate_states(localities: DataFrame) -> DataFrame:
-    """Each city with ``states``, a map from code to name of the states that have such a city."""
-    return localities.groupBy("city").agg(
-        F.expr("map_from_entries(sort_array(collect_list(struct(state_code, state)))) AS states")
+    """Each city with its number of ``localities`` and ``states``, a map from their codes to names.
+
+    If two countries use one code, the first name stands for it.
+    """
+    places = F.expr("sort_array(collect_set(struct(state_code, state))) AS places")
+    one_per_code = "filter(places, (place, n) -> NOT place.state_code <=> get(places, n - 1).state_code)"
+    return (
+        localities.groupBy("city")
+        .agg(F.count("*").alias("localities"), places)
+        .selectExpr("city", "localities", f"map_from_entries({one_per_code}) AS states")
     )
 
 
@@ -33,7 +40,7 @@ def inconsistent_users(users: DataFrame, localities: DataFrame) -> DataFrame:
             "state_code",
             """CASE WHEN city IS NULL OR state_code IS NULL THEN 'incomplete'
                     WHEN states IS NULL THEN 'unknown_city' ELSE 'wrong_state' END AS problem""",
-            "if(states IS NULL, 0L, size(states)) AS candidate_states",
+            "coalesce(localities, 0) AS candidate_states",
         )
     )
 
@@ -70,7 +77,7 @@ def repair_states(
             "*",
             """CASE WHEN states IS NULL THEN 'unknown'
                     WHEN states[state_code] IS NOT NULL THEN 'confirmed'
-                    WHEN size(states) = 1 THEN 'repaired' ELSE 'ambiguous' END AS verdict""",
+                    WHEN localities = 1 THEN 'repaired' ELSE 'ambiguous' END AS verdict""",
         )
         .withColumn("state_code", F.expr("if(verdict = 'repaired', map_keys(states)[0], state_code)"))
         .withColumn("state", F.expr("coalesce(states[state_code], state)"))

@@ -43,16 +43,16 @@ def fetch_places(
     named_states = drop_blank_keys(listed_states(state_lists(state_answers)), "state")
     city_answers = cities.ask(named_states.select("country", "state"), policy)
     calls = (
-        (STATES_FEED.judge(state_answers), "string(NULL)", "envelope.data.states"),
-        (CITIES_FEED.judge(city_answers), "state", "envelope.data"),
+        (STATES_FEED.assess(state_answers), "string(NULL)", "envelope.data.states"),
+        (CITIES_FEED.assess(city_answers), "state", "envelope.data"),
     )
     return stack(
-        judged.selectExpr(
+        assessed.selectExpr(
             "country",
             f"{state} AS state",
             "status",
             "reason IS NULL AS is_good",
             f"if(reason IS NULL, coalesce(array_size({items}), 0L), NULL) AS item_count",
         )
-        for judged, state, items in calls
+        for assessed, state, items in calls
     )

@@ -60,7 +60,7 @@ def load_localities(
     A country that breaks a constraint, or has no city, keeps its old rows. Failed calls go to
     ``rejects`` and stop nothing. All countries change in one step.
     """
-    quarantine_rejects(rejects, STATES_FEED.judge(state_responses), CITIES_FEED.judge(city_responses))
+    quarantine_rejects(rejects, STATES_FEED.assess(state_responses), CITIES_FEED.assess(city_responses))
     cities = materialize(numbered_cities(state_responses, city_responses))
     verdicts = materialize(
         stack([cities.select("country", "id"), violations(cities).select("country", "rule_name")])

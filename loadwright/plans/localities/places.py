@@ -78,7 +78,7 @@ def violations(cities: DataFrame) -> DataFrame:
 def lookup_outcomes(state_responses: DataFrame, city_responses: DataFrame) -> DataFrame:
     """Every listed state with its city ``calls``, their ``outcome`` and its ``city_count``."""
     lookups = (
-        CITIES_FEED.judge(drop_blank_keys(city_responses, "state"))
+        CITIES_FEED.assess(drop_blank_keys(city_responses, "state"))
         .groupBy("country", "state")
         .agg(
             F.count("*").alias("asked"),

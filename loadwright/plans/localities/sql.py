@@ -1,6 +1,6 @@
 """The localities results in DuckDB SQL."""
 
-from loadwright.sources.sql import JUDGED_CITY_RESPONSES, JUDGED_STATE_RESPONSES
+from loadwright.sources.sql import ASSESSED_CITY_RESPONSES, ASSESSED_STATE_RESPONSES
 
 
 def _newest(responses: str, request: str, condition: str = "true") -> str:
@@ -19,8 +19,8 @@ def _states_in(responses: str) -> str:
 
 
 WITH_PLACES = f"""
-WITH state_calls AS MATERIALIZED ({JUDGED_STATE_RESPONSES}),
-city_calls AS MATERIALIZED ({JUDGED_CITY_RESPONSES}),
+WITH state_calls AS MATERIALIZED ({ASSESSED_STATE_RESPONSES}),
+city_calls AS MATERIALIZED ({ASSESSED_CITY_RESPONSES}),
 current_states AS ({_newest("state_calls", "country", "reason IS NULL")}),
 current_cities AS ({_newest("city_calls", "country, state", "reason IS NULL")}),
 last_states AS ({_newest("state_calls", "country")}),
@@ -134,7 +134,8 @@ LEFT JOIN (SELECT city, count(*) AS n FROM localities GROUP BY city) USING (city
 """
 
 SHARED_CITY_NAMES = """
-SELECT city, count(*) AS state_count, list(state_code ORDER BY state_code) AS state_codes,
+SELECT city, count(DISTINCT state_code) AS state_count,
+       list(DISTINCT state_code ORDER BY state_code) AS state_codes,
        (SELECT count(*) FROM stored_users WHERE city = l.city) AS user_count,
        (SELECT count(*) FROM stored_users u ANTI JOIN localities USING (city, state_code)
         WHERE u.city = l.city) AS stranded_count
@@ -151,6 +152,7 @@ SELECT u.id, u.city, coalesce(own.state, sole.state, u.state) AS state,
 FROM stored_users u
 LEFT JOIN counted own ON own.city = u.city AND own.state_code = u.state_code
 LEFT JOIN counted sole ON sole.city = u.city AND sole.n = 1
+QUALIFY row_number() OVER (PARTITION BY u.id ORDER BY own.state) = 1
 """
 
 # DuckDB's levenshtein counts bytes, so each pair is respelt with one byte per code point.
@@ -194,12 +196,12 @@ _PASSES = ",".join(
 
 STATE_SHARES = f"""
 WITH loose AS MATERIALIZED (
-    SELECT u.id, l.state_code
+    SELECT DISTINCT u.id, l.state_code
     FROM (FROM stored_users ANTI JOIN localities USING (city, state_code)) u
     JOIN localities l USING (city)
 ),
 weights_0 AS MATERIALIZED (
-    SELECT state_code, count(u.id) AS settled_count, 1::DOUBLE AS weight
+    SELECT state_code, count(DISTINCT u.id) AS settled_count, 1::DOUBLE AS weight
     FROM localities LEFT JOIN stored_users u USING (city, state_code) GROUP BY state_code
 ), {_PASSES}
 SELECT *, weight / nullif(sum(weight) OVER (), 0) AS share FROM weights_10

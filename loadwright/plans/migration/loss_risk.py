@@ -1,11 +1,12 @@
 """How likely is a source row to get lost? An additive log-odds model, scored out of fold.
 
-The model is a table of effects, one per fold, term and level. It is fitted in three stages, each
-a single grouping that explains what the earlier ones leave: the overall rate, each column on its
-own, and the segments of education, income type and occupation together.
+The model is a table of effects, one per fold, term and level. It is fitted in stages, each a single
+grouping that explains what the earlier ones leave: the overall rate, each column on its own, a
+calibration for what the columns count twice or not at all, and the segments of education, income
+type and occupation together.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +26,9 @@ from loadwright.sinks.tables import Table
 from loadwright.workspace import materialize, materialize_sized
 
 FOLDS = 5
-OVERALL, SEGMENT = "overall", "segment"
-# The terms of each stage, and the squared z-score below which a level's effect counts as noise.
-STAGES = (((OVERALL,), 0.0), (VALUE_COLUMNS, 4.0), ((SEGMENT,), 2.0))
+OVERALL, CALIBRATION, SEGMENT = "overall", "calibration", "segment"
+# The squared z-scores below which a level's effect counts as noise.
+COLUMN_NOISE, SEGMENT_NOISE = 4.0, 2.0
 # Every level is given this many imaginary rows at the rate expected so far.
 PRIOR_ROWS = 5
 _LOGIT_LIMIT = 25
@@ -55,9 +56,16 @@ def fit_models(rows: DataFrame) -> DataFrame:
     other_folds = F.array_remove(F.lit(list(range(FOLDS))), F.col("own_fold"))
     training = profiles.withColumn("fold", F.explode(other_folds)).withColumn("logit", F.lit(0.0))
     fitted = []
-    for terms, noise_level in STAGES:
-        fitted.append(materialize_sized(_fit_stage(training, terms, noise_level)))
-        training = _add_effects(training, fitted[-1], {term: F.col(term) for term in terms})
+
+    def explain(cases: DataFrame, terms: Sequence[str], noise_level: float = 0.0) -> DataFrame:
+        fitted.append(materialize_sized(_fit_stage(cases, terms, noise_level)))
+        return _add_effects(cases, fitted[-1], {term: F.col(term) for term in terms})
+
+    by_columns = explain(explain(training, [OVERALL]), VALUE_COLUMNS, COLUMN_NOISE)
+    segments = by_columns.groupBy("fold", "logit", CALIBRATION, SEGMENT).agg(
+        F.sum("rows").alias("rows"), F.sum("lost").alias("lost")
+    )
+    explain(explain(materialize(segments), [CALIBRATION]), [SEGMENT], SEGMENT_NOISE)
     return stack(fitted)
 
 
@@ -70,7 +78,7 @@ def predict_risk(rows: DataFrame, models: DataFrame) -> DataFrame:
 def term_importance(models: DataFrame) -> DataFrame:
     """How far each term moves the log-odds of an average row."""
     return (
-        models.where(F.col("term") != OVERALL)
+        models.where(~F.col("term").isin(OVERALL, CALIBRATION))
         .groupBy("term")
         .agg(F.expr("sum(rows * abs(effect)) / sum(rows) AS importance"))
     )
@@ -87,7 +95,8 @@ def _levels() -> dict[str, Column]:
         # Fixed bands of half an octave: nothing about them is learned from a row's own fold.
         return F.signum(number) * F.rint(2 * F.log2(1 + F.abs(number))) + 0.0
 
-    values = {OVERALL: [F.lit(OVERALL)], SEGMENT: [EDUCATION, INCOME_TYPE, OCCUPATION]}
+    values = {term: [F.lit(term)] for term in (OVERALL, CALIBRATION)}
+    values[SEGMENT] = [EDUCATION, INCOME_TYPE, OCCUPATION]
     values |= {name: [name] for name in TEXT_COLUMNS}
     values |= {name: [band(F.col(name).cast("double"))] for name in NUMERIC_COLUMNS}
     return {term: F.to_json(F.array(*parts)) for term, parts in values.items()}
@@ -97,7 +106,7 @@ def _risk() -> Column:
     return F.expr(f"1 / (1 + exp(-greatest(least(logit, {_LOGIT_LIMIT}), -{_LOGIT_LIMIT})))")
 
 
-def _fit_stage(training: DataFrame, terms: tuple[str, ...], noise_level: float) -> DataFrame:
+def _fit_stage(training: DataFrame, terms: Sequence[str], noise_level: float) -> DataFrame:
     return (
         training.withColumn("expected", _risk() * F.col("rows"))
         .unpivot(["fold", "rows", "lost", "expected"], list(terms), "term", "level")

@@ -139,7 +139,7 @@ def recon_publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recon_block_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which id blocks differ, judged from fingerprints that each side stores on its own."""
+    """Which id blocks differ, assessed from fingerprints that each side stores on its own."""
     stored = []
     for rows in applications(spark, data_dir):
         blocks = Table.scratch(spark, "fingerprints")

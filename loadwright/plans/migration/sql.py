@@ -22,7 +22,7 @@ _SIDE_BY_SIDE = ", ".join(
     for side in ("source", "target")
     for column in ("amt_income_total", "name_education_type", "days_birth", "flag_work_phone")
 )
-_FACTOR = "round(t.amt_income_total / nullif(s.amt_income_total, 0), 6)"
+_FACTOR = "round(t.amt_income_total / nullif(s.amt_income_total, 0), 6) + 0"
 _EDUCATION_UNCONFIRMED = "(s.name_education_type = t.name_education_type) IS NOT TRUE"
 
 BOTH_SIDES = """
@@ -243,7 +243,7 @@ WITH trusted AS (
     FROM (SELECT DISTINCT * FROM application_source WHERE id IS NOT NULL)
     QUALIFY count(*) OVER (PARTITION BY id) = 1
 ),
-judged AS (
+assessed AS (
     SELECT t, s,
            t.amt_income_total <> s.amt_income_total
                AND abs(t.amt_income_total / 100 - s.amt_income_total) <= 0.001 AS income,
@@ -256,7 +256,7 @@ SELECT t.id, t.code_gender, if(income, s.amt_income_total, t.amt_income_total) A
        if(phone, s.flag_work_phone, t.flag_work_phone) AS flag_work_phone,
        t.name_income_type, t.occupation_type, t.days_employed, t.cnt_children,
        if(income, ['income'], []) || if(birth, ['birth'], []) || if(phone, ['phone'], []) AS fixes
-FROM judged
+FROM assessed
 UNION ALL
 SELECT s.*, ['inserted'] FROM trusted s ANTI JOIN application_target USING (id)
 """

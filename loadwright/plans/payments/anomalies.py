@@ -20,12 +20,16 @@ VOLUME = "volume"
 MAIN_CHANNELS = 10
 # A measure is unusual from this many standard deviations on.
 ALARM_LEVEL = 5.0
+# With millions of rows a day any difference is significant, so it must also be large enough to
+# matter. At the alarm level these are about 40% of the volume, 10% of the amounts, or 5 points of
+# a share near one half.
+LEAST_VOLUME_SPREAD, LEAST_SPREAD = 0.07, 0.02
 # Turns a median absolute deviation into a standard deviation, for normally distributed days.
 _MAD_TO_SIGMA = 1.4826
 
 
 def score_files(history: DataFrame, drops: RecordedDrops, baseline: Table) -> DataFrame:
-    """Learn and store the baseline, and judge every file against it.
+    """Learn and store the baseline, and assess every file against it.
 
     Per ``drop_id``: its ``record_count``, its largest deviation as ``score``, the ``reasons``
     to hold it back, and ``is_unusual`` if there are any. A file covers the day before it arrives.
@@ -94,11 +98,12 @@ def _season() -> Column:
 def _learn(days: DataFrame) -> DataFrame:
     """``normal`` and ``spread`` of each measure and season. A window holds one row per day."""
     distance = F.abs(F.col("value") - F.col("normal"))
+    spread = _MAD_TO_SIGMA * F.median(distance).over(Window.partitionBy("measure"))
+    least = F.when(F.col("measure") == VOLUME, LEAST_VOLUME_SPREAD).otherwise(LEAST_SPREAD)
     return (
         days.select("day", F.inline("measures"))
         .withColumn("season", _season())
         .withColumn("normal", F.median("value").over(Window.partitionBy("measure", "season")))
-        .withColumn("spread", _MAD_TO_SIGMA * F.median(distance).over(Window.partitionBy("measure")))
-        .select("measure", "season", "normal", "spread")
+        .select("measure", "season", "normal", F.greatest(spread, least).alias("spread"))
         .distinct()
     )

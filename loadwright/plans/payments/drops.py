@@ -1,6 +1,6 @@
 """Recorded payments files: one row per file in ``drops`` and one per raw line in ``lines``.
 
-Every line is judged on its own, against its file's header, so a long file spreads over all
+Every line is assessed on its own, against its file's header, so a long file spreads over all
 tasks. The files are few, and the planner broadcasts them while they are below its threshold.
 """
 

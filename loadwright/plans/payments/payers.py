@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.scalars import ratio
 from loadwright.functions.sketches import distinct_estimate, distinct_sketch
-from loadwright.sinks.tables import Table
 
 
 def by_user_state(history: DataFrame, users: DataFrame) -> DataFrame:

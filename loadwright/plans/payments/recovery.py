@@ -25,15 +25,15 @@ def load_with_quarantine(drops: RecordedDrops, table: Table, quarantine: Table)
         f"{name} IS NULL AND {text_in_record(name)} IS NOT NULL" for name in PAYMENT_FIELDS
     )
     columns = ["line_id", "drop_id", "record_no", "verdict", *PAYMENT_FIELDS]
-    judged = materialize(
+    assessed = materialize(
         drops.records(numbered=True)
         .withColumn("fields", F.expr("if(flaw IS NULL, fields, NULL)"))
         .selectExpr("*", *typed_fields(text_in_record))
         .withColumn("verdict", F.expr(f"coalesce(flaw, if({misfit}, 'bad_value', 'ok'))"))
         .selectExpr(*columns, "if(verdict = 'ok', NULL, line) AS line")
     )
-    good = table.stage(judged.where("verdict = 'ok'").drop("line"))
-    bad = quarantine.stage(judged.where("verdict != 'ok'"))
+    good = table.stage(assessed.where("verdict = 'ok'").drop("line"))
+    bad = quarantine.stage(assessed.where("verdict != 'ok'"))
 
     stored = stack([table.read(good), quarantine.read(bad).drop("line")])
     LoadCounts(drops.records().count(), stored.count()).verify(table.path)

@@ -36,7 +36,7 @@ def pages_still_needed(responses: DataFrame) -> DataFrame:
     is_good = F.col("reason").isNull()
     asked = materialize(
         users_feed(["id"])
-        .judge(responses)
+        .assess(responses)
         .groupBy(*directory, F.col("page_skip").cast("bigint").alias("page_skip"))
         .agg(
             F.count("*").alias("calls"),

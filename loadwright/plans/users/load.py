@@ -39,9 +39,9 @@ class UsersLoad:
 
 
 def parse_pages(responses: DataFrame) -> DataFrame:
-    """Judge and parse responses once, for jobs with several outputs. Only rejects keep their body."""
-    judged = users_feed().judge(responses)
-    return materialize(judged.withColumn("body", F.expr("if(reason IS NULL, NULL, body)")))
+    """Assess and parse responses once, for jobs with several outputs. Only rejects keep their body."""
+    assessed = users_feed().assess(responses)
+    return materialize(assessed.withColumn("body", F.expr("if(reason IS NULL, NULL, body)")))
 
 
 def load_users(
@@ -79,7 +79,7 @@ def audit_pulls(responses: DataFrame) -> DataFrame:
     so_far = Window.orderBy("pull_id")
     loaded_rows = F.last(F.expr("if(outcome = 'loaded', record_count, NULL)"), ignorenulls=True)
     return (
-        _pull_counts(users_feed(["id"]).judge(responses))
+        _pull_counts(users_feed(["id"]).assess(responses))
         .drop("highest_id")
         .withColumn("table_rows", F.coalesce(loaded_rows.over(so_far), F.lit(0)))
     )

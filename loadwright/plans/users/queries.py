@@ -61,9 +61,9 @@ def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = Table.scratch(spark, "rejects")
     quarantine_rejects(
         quarantine,
-        users_feed(["id"]).judge(dataset_table(spark, data_dir, "user_responses")),
-        STATES_FEED.judge(dataset_table(spark, data_dir, "state_responses")),
-        CITIES_FEED.judge(dataset_table(spark, data_dir, "city_responses")),
+        users_feed(["id"]).assess(dataset_table(spark, data_dir, "user_responses")),
+        STATES_FEED.assess(dataset_table(spark, data_dir, "state_responses")),
+        CITIES_FEED.assess(dataset_table(spark, data_dir, "city_responses")),
     )
     return quarantine.read().drop("body")
 

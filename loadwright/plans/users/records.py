@@ -49,7 +49,7 @@ def users_feed(fields: Sequence[str] = USER_FIELDS) -> Feed:
 
 
 def records_of(pages: DataFrame, fields: Sequence[str] = USER_FIELDS) -> DataFrame:
-    """One flat row per user record of the good ones among judged pages.
+    """One flat row per user record of the good ones among assessed pages.
 
     Gives ``pull_id``, the ``RECENCY`` columns and ``fields``. An array element that is no object
     is no record, but it takes up a position.

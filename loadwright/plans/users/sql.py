@@ -2,9 +2,9 @@
 
 from loadwright.plans.users.records import INTEGER_FIELDS, USER_FIELDS, USER_PATHS
 from loadwright.sources.sql import (
-    JUDGED_CITY_RESPONSES,
-    JUDGED_STATE_RESPONSES,
-    JUDGED_USER_RESPONSES,
+    ASSESSED_CITY_RESPONSES,
+    ASSESSED_STATE_RESPONSES,
+    ASSESSED_USER_RESPONSES,
     json_integer,
 )
 
@@ -19,11 +19,11 @@ LATEST_FIRST = "ORDER BY fetched_at DESC, response_id DESC, record_pos DESC"
 _TOTAL = json_integer("(doc ->> '$.total')")
 
 WITH_RECORDS = f"""
-WITH RECURSIVE judged AS MATERIALIZED ({JUDGED_USER_RESPONSES}),
+WITH RECURSIVE assessed AS MATERIALIZED ({ASSESSED_USER_RESPONSES}),
 nested AS (
     FROM (SELECT pull_id, fetched_at, response_id, unnest(items) AS record,
                  generate_subscripts(items, 1)::INT AS record_pos
-          FROM (SELECT *, doc -> '$.users[*]' AS items FROM judged WHERE reason IS NULL))
+          FROM (SELECT *, doc -> '$.users[*]' AS items FROM assessed WHERE reason IS NULL))
     WHERE json_type(record) = 'OBJECT'
 ),
 records AS MATERIALIZED (
@@ -46,7 +46,7 @@ repeats AS (
 
 GOOD_PAGES = f"""
 SELECT response_id, pull_id, endpoint, page_skip, page_limit
-FROM ({JUDGED_USER_RESPONSES}) WHERE reason IS NULL
+FROM ({ASSESSED_USER_RESPONSES}) WHERE reason IS NULL
 """
 
 RECORD_PLACES = f"{WITH_RECORDS} SELECT response_id, record_pos, id FROM records"
@@ -74,7 +74,7 @@ SELECT coalesce(id, coalesce(max(id) OVER (), 0)
                     + row_number() OVER (PARTITION BY id ORDER BY response_id, record_pos)) AS id,
        {", ".join(USER_FIELDS[1:])}
 FROM records
-WHERE pull_id = (SELECT max(pull_id) FROM judged
+WHERE pull_id = (SELECT max(pull_id) FROM assessed
                  WHERE reason IS NULL AND pull_id NOT IN (SELECT pull_id FROM repeats))
 """
 
@@ -85,7 +85,7 @@ pulls AS (
            (SELECT count(*) FROM records WHERE pull_id = j.pull_id) AS record_count,
            (SELECT count(*) FROM records WHERE pull_id = j.pull_id AND id IS NULL) AS without_id,
            (SELECT count(*) FROM repeats WHERE pull_id = j.pull_id) AS repeated_ids
-    FROM judged j GROUP BY pull_id
+    FROM assessed j GROUP BY pull_id
 ),
 outcomes AS (
     SELECT *, CASE WHEN good_count = 0 THEN 'no_data' WHEN repeated_ids > 0 THEN 'rejected'
@@ -114,7 +114,7 @@ PULL_DIFFERENCES = f"""
 {WITH_RECORDS},
 steps AS (
     SELECT pull_id AS later, lag(pull_id) OVER (ORDER BY pull_id) AS earlier
-    FROM (SELECT DISTINCT pull_id FROM judged WHERE reason IS NULL) QUALIFY earlier IS NOT NULL
+    FROM (SELECT DISTINCT pull_id FROM assessed WHERE reason IS NULL) QUALIFY earlier IS NOT NULL
 )
 SELECT later AS pull_id, coalesce(n.id, o.id) AS id, earlier AS previous_pull_id,
        CASE WHEN o.pull_id IS NULL THEN 'added' WHEN n.pull_id IS NULL THEN 'removed'
@@ -137,11 +137,11 @@ FROM starts
 """
 
 REJECTED_RESPONSES = "\nUNION ALL\n".join(
-    f"SELECT '{feed}' AS feed, response_id, status, reason FROM ({judged}) WHERE reason IS NOT NULL"
-    for feed, judged in (
-        ("users", JUDGED_USER_RESPONSES),
-        ("states", JUDGED_STATE_RESPONSES),
-        ("cities", JUDGED_CITY_RESPONSES),
+    f"SELECT '{feed}' AS feed, response_id, status, reason FROM ({assessed}) WHERE reason IS NOT NULL"
+    for feed, assessed in (
+        ("users", ASSESSED_USER_RESPONSES),
+        ("states", ASSESSED_STATE_RESPONSES),
+        ("cities", ASSESSED_CITY_RESPONSES),
     )
 )
 
@@ -149,7 +149,7 @@ ENVELOPE_SUMMARIES = f"""
 {WITH_RECORDS}
 SELECT response_id, j.pull_id, coalesce({_TOTAL}, 0) AS declared_total,
        coalesce(delivered, 0) AS record_count, id AS first_id, username AS first_username
-FROM judged j
+FROM assessed j
 LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY response_id) AS delivered FROM records
            QUALIFY record_pos = min(record_pos) OVER (PARTITION BY response_id)) USING (response_id)
 WHERE reason IS NULL
@@ -185,15 +185,15 @@ FROM counted c
 """
 
 PAGES_STILL_NEEDED = f"""
-WITH judged AS MATERIALIZED ({JUDGED_USER_RESPONSES}),
+WITH assessed AS MATERIALIZED ({ASSESSED_USER_RESPONSES}),
 needed AS (
     SELECT pull_id, endpoint, unnest(range(0, size, page_limit)) AS page_skip, page_limit
     FROM (SELECT pull_id, endpoint, greatest(max(page_limit), 1) AS page_limit,
                  greatest(max({_TOTAL}) FILTER (reason IS NULL), 1) AS size
-          FROM judged GROUP BY ALL)
+          FROM assessed GROUP BY ALL)
 )
 SELECT n.*, count(j.response_id) AS failed_calls
-FROM needed n LEFT JOIN judged j USING (pull_id, endpoint, page_skip)
+FROM needed n LEFT JOIN assessed j USING (pull_id, endpoint, page_skip)
 GROUP BY ALL HAVING count(j.response_id) = count(j.reason)
 """
 

@@ -13,6 +13,7 @@ it replaces. Nothing is ever deleted. One writer per table is assumed.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
@@ -50,7 +51,7 @@ class Table:
         return cls(spark, scratch_folder(spark, purpose))
 
     def exists(self) -> bool:
-        return bool(self._markers())
+        return self._files.exists(self._marker(1))
 
     def tag(self) -> Any:
         """The tag of the last change, or None."""
@@ -103,11 +104,9 @@ class Table:
             "folders": [*keep, *staged.folders],
             "tag": tag,
         }
-        markers = self._markers()
-        number = int(markers[-1].removesuffix(".json")) + 1 if markers else 1
         pending = f"{self.path}/_versions/_{uuid.uuid4()}"
         self._files.write_text(pending, json.dumps(content))
-        self._files.move(pending, f"{self.path}/_versions/{number:010d}.json")
+        self._files.move(pending, self._marker(self._version_count() + 1))
 
     def replace(self, rows: DataFrame, tag: Any = None) -> None:
         """Replace rows and schema together."""
@@ -142,14 +141,25 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
 
-    def _markers(self) -> list[str]:
-        return self._files.names(f"{self.path}/_versions")
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
+
+    def _version_count(self) -> int:
+        """Markers are numbered without gaps, so a binary search spares listing a stream's thousands."""
+
+        def is_absent(number: int) -> bool:
+            return not self._files.exists(self._marker(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
 
     def _current(self) -> Version | None:
-        markers = self._markers()
-        if not markers:
+        number = self._version_count()
+        if not number:
             return None
-        content = json.loads(self._files.read_text(f"{self.path}/_versions/{markers[-1]}"))
+        content = json.loads(self._files.read_text(self._marker(number)))
         return Version(StructType.fromJson(content["schema"]), content["folders"], content["tag"])
 
 
@@ -174,7 +184,7 @@ class NamedTable(Table):
         home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
         super().__init__(spark, f"{unquote(home)}/{own_name.lower()}")
         self.name = ".".join(map(quoted, name.split(".")))
-        if self._markers():
+        if super().exists():
             # A run may have stopped between writing its marker and moving the view.
             self._point_view()
 
@@ -182,14 +192,14 @@ class NamedTable(Table):
         return self.spark.catalog.tableExists(self.name)
 
     def read(self, version: Version | None = None) -> DataFrame:
-        if version is None and not self._markers():
+        if version is None and not super().exists():
             return self.spark.table(self.name)
         return super().read(version)
 
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> Version:
         if partition_by is not None:
             raise ValueError(f"{self.name}: address a partitioned table by path")
-        if self.exists() and not self._markers():
+        if self.exists() and not super().exists():
             raise ValueError(f"{self.name} exists and was not written by this library")
         return super().stage(rows)
 

@@ -181,7 +181,7 @@ def _parse(
 
 
 def _inspect(parsed: DataFrame, paths: Sequence[str]) -> Iterator[CsvFile]:
-    """Judge the files that have any line, from one summary row each."""
+    """Assess the files that have any line, from one summary row each."""
     summaries = parsed.groupBy("file_no").agg(
         F.expr("collect_set(fields) FILTER (WHERE is_header AND flaw IS NULL)"),
         F.expr("min(flaw)"),

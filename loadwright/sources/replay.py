@@ -56,44 +56,43 @@ def restore_drops(
     the header. The result is in arrival order.
     """
     spark = drops.sparkSession
-    root = scratch_folder(spark, "drops")
     sizes = lines.groupBy("drop_id").agg(F.ceil(F.count("*") / lines_per_part).alias("parts"))
     listed = drops.join(sizes, "drop_id", "left").fillna({"parts": 1})
     catalogue = listed.collect()  # one row per file
-
-    with_header = local_frame(spark, catalogue, listed.schema).where("header IS NOT NULL")
-    headers = with_header.selectExpr(
-        "drop_id", "explode(sequence(0, parts - 1)) AS part", "NULL AS line_id", "header AS line"
-    )
-    bodies = lines.join(with_header, "drop_id").selectExpr(
-        "drop_id", "pmod(xxhash64(line_id), parts) AS part", "line_id", "coalesce(line, '') AS line"
-    )
-    (
-        headers.union(bodies)
-        .selectExpr("drop_id || '_' || part AS piece", "line_id", "line")
-        .repartition(shuffle_width(lines), "piece")
-        .sortWithinPartitions("piece", "line_id")
-        .drop("line_id")
-        .write.partitionBy("piece")
-        .text(f"{root}/_pieces", lineSep="\n")
-    )
+    root = scratch_folder(spark, "drops")
+    _write_parts(local_frame(spark, catalogue, listed.schema), lines, root)
 
     files, arrivals = Files(spark, root), []
     for drop in catalogue:
+        written = f"{root}/drop_id={drop.drop_id}"
         # The recorded name must not be able to point outside its folder.
         name = quote(drop.file_name, safe=" ") if drop.file_name.strip(".") else "unnamed"
         path = f"{root}/{drop_folder(drop.drop_id, drop.arrived_at)}/{name}"
         if drop.header is None:
             files.write_text(path, "")
+        elif drop.parts == 1:
+            (only_part,) = files.names(f"{written}/part=0")
+            files.move(f"{written}/part=0/{only_part}", path)
         else:
-            for part in range(drop.parts):
-                piece = f"{root}/_pieces/piece={drop.drop_id}_{part}"
-                (written,) = files.names(piece)
-                files.move(f"{piece}/{written}", path if drop.parts == 1 else f"{path}/{part}.csv")
+            files.move(written, path)
         arrivals.append(Arrival(drop.arrived_at, drop.drop_id, path))
     return sorted(arrivals)
 
 
+def _write_parts(drops: DataFrame, lines: DataFrame, root: str) -> None:
+    """Write all parts of all drops in one job. A header's null line id sorts it first."""
+    drops = drops.where("header IS NOT NULL")
+    headers = drops.selectExpr(
+        "drop_id", "explode(sequence(0, parts - 1)) AS part", "NULL AS line_id", "header AS line"
+    )
+    records = lines.join(drops, "drop_id").selectExpr(
+        "drop_id", "pmod(xxhash64(line_id), parts) AS part", "line_id", "coalesce(line, '') AS line"
+    )
+    parts = headers.union(records).repartition(shuffle_width(lines), "drop_id", "part")
+    in_order = parts.sortWithinPartitions("drop_id", "part", "line_id").drop("line_id")
+    in_order.write.partitionBy("drop_id", "part").text(root, lineSep="\n")
+
+
 class Deliveries:
     """Folders that are moved into an inbox a few at a time, so that a stream sees them arrive."""
 

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.functions.json_values import read_object
@@ -26,7 +25,7 @@ class Feed:
     payload: str
     error_flag: str | None = None
 
-    def judge(self, responses: DataFrame) -> DataFrame:
+    def assess(self, responses: DataFrame) -> DataFrame:
         """Add ``feed``, the parsed ``envelope`` and the ``reason`` for rejection, null if good."""
         flagged = f"envelope.{self.error_flag} IS NOT false" if self.error_flag else "false"
         return computed_once(responses, "envelope", read_object("body", self.envelope)).selectExpr(
@@ -41,15 +40,15 @@ class Feed:
 
     def good(self, responses: DataFrame) -> DataFrame:
         """The good responses with their ``envelope``. Bodies of failed calls are never parsed."""
-        return self.judge(responses.where(self.status_test)).where("reason IS NULL")
+        return self.assess(responses.where(self.status_test)).where("reason IS NULL")
 
 
-def rejects_among(judged: DataFrame) -> DataFrame:
-    """The judged responses that are not good, with their reason and raw body."""
-    rejects = judged.where("reason IS NOT NULL")
+def rejects_among(assessed: DataFrame) -> DataFrame:
+    """The assessed responses that are not good, with their reason and raw body."""
+    rejects = assessed.where("reason IS NOT NULL")
     return rejects.selectExpr("feed", "response_id", "status", "reason", "body")
 
 
-def quarantine_rejects(table: Table, *judged: DataFrame) -> None:
-    """Add the rejects among judged responses to a table that keeps each of them once."""
-    append_new(stack(map(rejects_among, judged)), table, ["feed", "response_id"])
+def quarantine_rejects(table: Table, *assessed: DataFrame) -> None:
+    """Add the rejects among assessed responses to a table that keeps each of them once."""
+    append_new(stack(map(rejects_among, assessed)), table, ["feed", "response_id"])

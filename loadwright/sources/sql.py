@@ -1,7 +1,7 @@
-"""How responses are judged, in DuckDB SQL, for the statements that read landed responses."""
+"""How responses are assessed, in DuckDB SQL, for the statements that read landed responses."""
 
 
-def _judged(table: str, bad_status: str, flagged: str, payload: str, payload_type: str) -> str:
+def _assessed(table: str, bad_status: str, flagged: str, payload: str, payload_type: str) -> str:
     return f"""
     SELECT *,
            CASE WHEN status IS NULL THEN 'no_answer'
@@ -20,6 +20,6 @@ def json_integer(text: str) -> str:
 
 _FLAGGED = "(doc -> '$.error')::VARCHAR IS DISTINCT FROM 'false'"
 
-JUDGED_USER_RESPONSES = _judged("user_responses", "status <> 200", "false", "users", "ARRAY")
-JUDGED_STATE_RESPONSES = _judged("state_responses", "status >= 400", _FLAGGED, "data", "OBJECT")
-JUDGED_CITY_RESPONSES = _judged("city_responses", "status >= 400", _FLAGGED, "data", "ARRAY")
+ASSESSED_USER_RESPONSES = _assessed("user_responses", "status <> 200", "false", "users", "ARRAY")
+ASSESSED_STATE_RESPONSES = _assessed("state_responses", "status >= 400", _FLAGGED, "data", "OBJECT")
+ASSESSED_CITY_RESPONSES = _assessed("city_responses", "status >= 400", _FLAGGED, "data", "ARRAY")

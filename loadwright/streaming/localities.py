@@ -52,7 +52,7 @@ def assemble_localities(
     checkpoint: str,
     poll: str | None = DRAIN,
 ) -> StreamingQuery:
-    """After each batch, store the difference that it makes to the countries that it mentions."""
+    """After each batch, store the difference that its lists make to the localities."""
     request = ["country", *RECENCY]
     answers = stack(
         [
@@ -66,16 +66,32 @@ def assemble_localities(
         # The localities go first: they are computed from the lists as they were before this batch.
         if not localities.has(tag):
             earlier = lists.changes().join(landed, "country", "left_semi")
-            editions = {-1: lists.fold(earlier), 1: lists.fold(stack([earlier, landed]))}
-            signed = stack(rows.withColumn("copies", F.lit(sign)) for sign, rows in editions.items())
-            localities.add(localities.fold(_cities_in(materialize(signed))), tag)
+            localities.add(localities.fold(_difference(earlier, stack([earlier, landed]))), tag)
         lists.add(landed, tag)
 
     return start(answers, write, checkpoint, poll)
 
 
-def _cities_in(editions: DataFrame) -> DataFrame:
-    """The complete city rows of the old and the new edition of the lists, told apart by ``copies``."""
-    states = drop_blank_keys(listed_states(editions, keep=["copies"]), "state")
-    cities = editions.select("copies", "country", "state", "cities")
-    return city_rows(states.join(cities, ["copies", "country", "state"])).dropna(subset=_PLACE)
+def _difference(old_lists: DataFrame, all_lists: DataFrame) -> DataFrame:
+    """The city rows to add, and with negative ``copies`` those to withdraw.
+
+    The old and the new edition are compared as links from a state to the id of its city list.
+    Only the lists of links that changed are unpacked, however large their country is.
+    """
+    editions = materialize(
+        stack(
+            CurrentLists.fold(lists.drop("cities")).withColumn("sign", F.lit(sign))
+            for sign, lists in ((-1, old_lists), (1, all_lists))
+        )
+    )
+    city_list = ["country", "state", "response_id"]
+    changed_links = (
+        drop_blank_keys(listed_states(editions, keep=["sign"]), "state")
+        .join(editions.select("sign", *city_list), ["sign", "country", "state"])
+        .groupBy(*city_list, "state_code")
+        .agg(F.sum("sign").alias("copies"))
+        .where("copies != 0")
+    )
+    with_cities = changed_links.join(all_lists.select(*city_list, "cities"), city_list)
+    # A response that landed twice is still one list.
+    return city_rows(with_cities.distinct()).dropna(subset=_PLACE)

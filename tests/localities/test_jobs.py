@@ -15,7 +15,10 @@ from tests.support import Stopped
 
 # The employer's state if it is a candidate, else the city's commonest state in the other folds.
 RULE_OF_THUMB = """
-WITH options AS (FROM localities QUALIFY count(*) OVER (PARTITION BY city) > 1),
+WITH options AS (
+    SELECT city, state_code, min(state) AS state FROM localities GROUP BY city, state_code
+    QUALIFY count(*) OVER (PARTITION BY city) > 1
+),
 ranked AS (
     SELECT u.id, u.state_code AS own, o.state_code,
            (o.state = u.company_state) IS TRUE AS is_employers,

@@ -38,10 +38,11 @@ def test_the_report_on_two_named_tables(spark, frame):
 def test_one_misfit_record_keeps_both_imports_unpublished(spark, tmp_path, new_table):
     (tmp_path / "good.csv").write_text("ID\n1\n")
     (tmp_path / "bad.csv").write_text("ID\n1\none\n")
-    exports = [Export(f"{tmp_path}/{name}.csv", "id bigint", new_table(name).path) for name in ("good", "bad")]
+    tables = {name: new_table(name) for name in ("good", "bad")}
+    exports = [Export(f"{tmp_path}/{name}.csv", "id bigint", tables[name].path) for name in tables]
     with pytest.raises(PySparkException, match="no bigint for id in one"):
         import_exports(spark, exports)
-    assert not new_table("good").exists() and not new_table("bad").exists()
+    assert not any(table.exists() for table in tables.values())
 
 
 def test_a_second_repair_changes_no_value(spark, odd_dir, new_table):

@@ -78,6 +78,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
             (9, "Émile", "West", "W", "Bland"),
             (12, "", "Empty", "", "Bland"),
             (14, "Unvisited", "East", "E", "Bland"),
+            (15, "Ash", "North", "N", "Bland"),
+            (16, "A", "West", "W", "Aland"),
+            (17, "A", "West", "W", "Bland"),
         ],
         "payment_drops": [drop for drop, _ in drops],
         "payment_lines": [(3 * no - 40, *line) for no, line in enumerate(_lines(dice, drops))],

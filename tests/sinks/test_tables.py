@@ -23,6 +23,14 @@ def test_a_table_can_be_replaced_from_itself_under_a_new_schema(spark, new_table
     assert len(table.unused_folders()) == 1
 
 
+def test_the_newest_of_many_versions_is_current(spark, new_table):
+    table = new_table("numbers")
+    staged = table.stage(spark.range(3))
+    for number in range(20):
+        table.publish(staged, tag=number)
+        assert table.tag() == number
+
+
 def test_a_failing_write_leaves_the_old_rows(spark, new_table):
     table = new_table("numbers")
     table.replace(spark.range(3))

@@ -37,7 +37,7 @@ def test_records_that_span_lines_and_blocks_survive(spark, tmp_path, any_size, e
     assert_same_rows(found, rows)
 
 
-def test_each_file_of_a_batch_is_judged_alone(spark, tmp_path, any_size):
+def test_each_file_of_a_batch_is_assessed_alone(spark, tmp_path, any_size):
     contents = [
         (b'a,b\n1,"x\ny"\n\n2', None),
         (b"a,b\n", None),
