@@ -46,6 +46,12 @@ def field_values(line: Column, null_words: Sequence[str] = NULL_WORDS) -> Column
     )
 
 
+def field_count(line: Column) -> Column:
+    """The number of a well-quoted line's fields, found without splitting it if it has no quote."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line.contains('"'), F.size(_raw_fields(line))).otherwise(commas + 1)
+
+
 def clean_name(name: Column) -> Column:
     """A column name without outer white space and in lower case."""
     return F.lower(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", ""))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.csv_fields import (
     are_usable,
+    field_count,
     field_values,
     header_names,
     is_record,
@@ -46,7 +47,7 @@ class RecordedDrops:
         flaws = {
             "bad_header": ~F.col("is_usable"),
             "bad_quoting": ~is_well_quoted(F.col("line")),
-            "too_many_fields": F.expr("size(fields) > size(names)"),
+            "too_many_fields": field_count(F.col("line")) > F.size("names"),
         }
         return _split(records, self.files).withColumn("flaw", first_that_applies(flaws))
 

@@ -14,7 +14,7 @@ from loadwright.plans.users.records import (
     RECENCY,
     USER_FIELDS,
     USER_SCHEMA,
-    records_of,
+    parse_pages,
     user_records,
     users_feed,
 )
@@ -38,23 +38,18 @@ class UsersLoad:
     preview: DataFrame | None = None
 
 
-def parse_pages(responses: DataFrame) -> DataFrame:
-    """Assess and parse responses once, for jobs with several outputs. Only rejects keep their body."""
-    assessed = users_feed().assess(responses)
-    return materialize(assessed.withColumn("body", F.expr("if(reason IS NULL, NULL, body)")))
-
-
 def load_users(
     responses: DataFrame, table: Table, rejects: Table, pulls: Sequence[int] | None = None
 ) -> UsersLoad:
     """Run ``pulls``, by default all, in order. Each replaces the table entirely or not at all.
 
-    A pull without a good page, or with an id twice, is refused. All pulls are checked together,
-    and of those that pass only the last is written, since it would replace the others.
+    A pull without a good page, or with an id twice, is refused. All pulls are checked together, on
+    their ids alone. Of those that pass only the last is read in full and written, since it would
+    replace the others.
     """
     if pulls is not None:
         responses = responses.where(F.col("pull_id").isin(list(pulls)))
-    pages = parse_pages(responses)
+    pages = parse_pages(responses, ["id"])
     quarantine_rejects(rejects, pages)
 
     audit = sorted(_pull_counts(pages).collect())
@@ -65,9 +60,9 @@ def load_users(
     if last is None:
         return UsersLoad(audit)
 
-    users = records_of(pages.where(F.col("pull_id") == last.pull_id))
+    users = user_records(responses.where(F.col("pull_id") == last.pull_id))
     if last.without_id:
-        users = _assign_ids(users, after=last.highest_id or 0)
+        users = _assign_ids(materialize(users), after=last.highest_id or 0)
     counts = checked_load(users, table, USER_SCHEMA)
     preview = log_preview(table, PREVIEW_ROWS, ["id"])
     return UsersLoad(audit, last.pull_id, counts.rows_stored, preview)

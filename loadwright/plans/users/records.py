@@ -10,6 +10,7 @@ from loadwright.functions.json_values import integer, schema_of_paths
 from loadwright.operators.shaping import explode_numbered, flatten, latest_per_key
 from loadwright.sources.responses import Feed
 from loadwright.sources.tables import SCHEMAS
+from loadwright.workspace import materialize
 
 # Each column of the users table and the path of its value in a record of the API.
 USER_PATHS = {
@@ -48,6 +49,12 @@ def users_feed(fields: Sequence[str] = USER_FIELDS) -> Feed:
     return Feed("users", "status = 200", envelope, payload="users")
 
 
+def parse_pages(responses: DataFrame, fields: Sequence[str] = USER_FIELDS) -> DataFrame:
+    """Assess and parse responses once, for jobs with several outputs. Only rejects keep their body."""
+    assessed = users_feed(fields).assess(responses)
+    return materialize(assessed.withColumn("body", F.expr("if(reason IS NULL, NULL, body)")))
+
+
 def records_of(pages: DataFrame, fields: Sequence[str] = USER_FIELDS) -> DataFrame:
     """One flat row per user record of the good ones among assessed pages.
 

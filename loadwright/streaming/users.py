@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadwright.operators.shaping import latest_per_key, stack
 from loadwright.plans.indicators.build import count_users, indicators_from
 from loadwright.plans.indicators.definitions import INDICATOR_FIELDS
-from loadwright.plans.users.load import parse_pages
-from loadwright.plans.users.records import RECENCY, USER_SCHEMA, records_of, user_records
+from loadwright.plans.users.records import RECENCY, USER_SCHEMA, parse_pages, records_of, user_records
 from loadwright.sinks.tables import Table
 from loadwright.sources.responses import rejects_among
 from loadwright.streaming.runtime import DRAIN, Ledger, append_once, start
