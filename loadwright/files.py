@@ -1,6 +1,9 @@
 """File bookkeeping through Hadoop, so that it works on every store that Spark can read."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -86,6 +89,16 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._store.mkdirs(self._path(path))
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder inside ``parent``, and remove that folder when the block ends."""
+        own_folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self.make_folder(own_folder)
+        try:
+            yield own_folder
+        finally:
+            self._store.delete(self._path(own_folder), True)
+
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder. An existing destination is an error."""
         if self.exists(destination):

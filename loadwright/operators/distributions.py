@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from loadwright.functions.fingerprints import digest, multiset_fingerprint
-from loadwright.functions.scalars import WIDE_INTEGER, ratio, total
+from loadwright.functions.scalars import WIDE_INTEGER, quoted, ratio, total
 from loadwright.functions.sketches import distinct_estimate, distinct_sketch, merge_group
 from loadwright.operators.numbering import running_totals
 from loadwright.operators.shaping import one_row_each, stack
@@ -123,7 +123,7 @@ def block_fingerprints(
     rows: DataFrame, key: str, columns: Sequence[str], block_size: int
 ) -> DataFrame:
     """``row_count`` and ``fingerprint`` for each block of integer keys; null keys are one block."""
-    block_no = F.expr(f"{key} DIV {block_size} - if({key} % {block_size} < 0, 1, 0)")
+    block_no = F.expr(f"{quoted(key)} DIV {block_size} - if({quoted(key)} % {block_size} < 0, 1, 0)")
     hashed = rows.select(
         block_no.alias("block_no"), digest(F.to_json(F.struct(key, *columns))).alias("digest")
     )

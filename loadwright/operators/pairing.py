@@ -151,7 +151,7 @@ class Pairing:
         sides = {"source": self.source, "target": self.target.where(self.has_key())}
         return [
             pick(rows)
-            .groupBy(*self.keys, *(F.expr(f"{name} AS {side}_{name}") for name in columns))
+            .groupBy(*self.keys, *(F.col(name).alias(f"{side}_{name}") for name in columns))
             .agg(F.expr(f"count(*) AS _{side}_copies"))
             for side, rows in sides.items()
         ]

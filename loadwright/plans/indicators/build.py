@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.scalars import label
-from loadwright.operators.shares import member_counts, shares_of_population
+from loadwright.operators.shaping import stack
+from loadwright.operators.shares import POPULATION, member_counts, shares_of_population
 from loadwright.plans.indicators.definitions import CONDITIONS, GROUPS, LABELS, user_tests
 from loadwright.plans.users.load import load_users
 from loadwright.plans.users.records import USER_SCHEMA
@@ -35,6 +36,15 @@ def indicators_from(counts: DataFrame, labels: Mapping[str, str] = LABELS) -> Da
     )
 
 
+def adjust_indicators(indicators: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add signed ``count_users`` to earlier indicators. A group that loses its last user is gone."""
+    earlier = indicators.selectExpr("kind", "group_value", "user_count AS members")
+    # Every user is in exactly one group of each grouped kind.
+    everybody = earlier.where(F.col("kind") == GROUPS[0]).select(F.lit(POPULATION).alias("kind"), "members")
+    adjusted = indicators_from(stack([earlier, everybody, changes]))
+    return adjusted.where((F.col("user_count") > 0) | F.col("kind").isin(list(CONDITIONS)))
+
+
 def store_indicators(users: DataFrame, table: Table) -> DataFrame:
     """Create the indicator table unless it exists, and return what it holds."""
     table.create_if_absent(indicators_from(count_users(users)))

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark import inheritable_thread_target
@@ -97,7 +97,7 @@ class Intake:
         contents = {name: sink.read() for name, sink in sinks.items()}
         labels = local_frame(
             self.spark,
-            [(name, sinks[name].tag()[1], rows.columns) for name, rows in contents.items()],
+            [(name, _held_by(sinks[name]).drop_id, rows.columns) for name, rows in contents.items()],
             "sink string, drop_id bigint, column_names array<string>",
         )
         amounts = (
@@ -131,8 +131,8 @@ class Intake:
         return self.table if run.outcome == TABLE else self.archive[run.archive_name]
 
     def _is_stored(self, run: Run, or_later: bool) -> bool:
-        held = self._sink(run).tag() or []
-        return held >= _tag(run.arrival) if or_later else held == _tag(run.arrival)
+        held = _held_by(self._sink(run))
+        return held == run.arrival or (or_later and held is not None and held > run.arrival)
 
     def _store(self, files: CsvFiles, due: Sequence[tuple[Run, CsvFile]]) -> None:
         types = files.infer_types([file for run, file in due if run.outcome == TABLE])
@@ -169,6 +169,11 @@ def run_intake(
     return run
 
 
-def _tag(arrival: Arrival) -> list:
-    """A JSON value that sorts like the arrivals."""
-    return [arrival.arrived_at.isoformat(timespec="microseconds"), arrival.drop_id, arrival.path]
+def _tag(arrival: Arrival) -> dict:
+    return asdict(arrival) | {"arrived_at": arrival.arrived_at.isoformat()}
+
+
+def _held_by(sink: Table) -> Arrival | None:
+    """The arrival that a sink holds, if an intake wrote it."""
+    tag = sink.tag()
+    return tag and Arrival(datetime.fromisoformat(tag["arrived_at"]), tag["drop_id"], tag["path"])

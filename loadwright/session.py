@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark drop checkpoints that nothing uses any more, which a stream makes in every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,7 +8,7 @@ names the folders that now make up the table::
     <table>/_versions/0000000001.json
 
 Readers see the old rows or the new ones, never a mixture, and a job may read the very table that
-it replaces. Nothing is ever deleted. One writer per table is assumed.
+it replaces. No version is ever deleted. One writer per table is assumed.
 """
 
 import json
@@ -184,8 +184,8 @@ class NamedTable(Table):
         home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
         super().__init__(spark, f"{unquote(home)}/{own_name.lower()}")
         self.name = ".".join(map(quoted, name.split(".")))
-        if super().exists():
-            # A run may have stopped between writing its marker and moving the view.
+        # A run may have stopped between writing its marker and moving the view.
+        if super().exists() and not self._view_is_current():
             self._point_view()
 
     def exists(self) -> bool:
@@ -207,12 +207,19 @@ class NamedTable(Table):
         super().publish(staged, keep, tag)
         self._point_view()
 
+    def _view_comment(self) -> str:
+        return f"version {self._version_count()}"
+
+    def _view_is_current(self) -> bool:
+        return self.exists() and self.spark.catalog.getTable(self.name).description == self._view_comment()
+
     def _point_view(self) -> None:
         current = self._current()
         columns = ", ".join(map(quoted, current.schema.names))
         location = quoted(self.path + "/{" + ",".join(current.folders) + "}")
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} AS SELECT {columns} FROM parquet.{location}"
+            f"CREATE OR REPLACE VIEW {self.name} COMMENT '{self._view_comment()}'"
+            f" AS SELECT {columns} FROM parquet.{location}"
         )
 
 

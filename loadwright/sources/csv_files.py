@@ -24,7 +24,7 @@ from loadwright.functions.csv_fields import (
 )
 from loadwright.functions.scalars import first_that_applies, quoted, sql_text
 from loadwright.sources.csv_records import read_records
-from loadwright.workspace import local_frame, scratch_folder
+from loadwright.workspace import local_frame, materialize_sized
 
 SPARK_TYPES = {"empty": "string", "integer": "bigint", "float": "double", "text": "string"}
 
@@ -175,9 +175,7 @@ def _parse(
         .withColumn("fields", fields)
         .select(is_header, first_that_applies(flaws).alias("flaw"), "fields", "file_no")
     )
-    folder = scratch_folder(spark, "csv-records")
-    parsed.write.partitionBy("file_no").parquet(folder)
-    return spark.read.schema(_RECORD_SCHEMA).parquet(folder)
+    return materialize_sized(parsed, partition_by=["file_no"])
 
 
 def _inspect(parsed: DataFrame, paths: Sequence[str]) -> Iterator[CsvFile]:

@@ -7,24 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadwright.operators.shaping import latest_per_key
+from loadwright.operators.shaping import latest_per_key, stack
 from loadwright.plans.payments.fields import PAYMENT_FIELDS
 from loadwright.sinks.tables import Table
-from loadwright.streaming.runtime import DRAIN, Ledger, append_once, start
+from loadwright.streaming.runtime import DRAIN, append_once, start
 
-
-class PaymentTotals(Ledger):
-    """Control totals per day of payment and channel."""
-
-    schema = (
-        "paid_day date, channel string, row_count bigint, amount_sum double, late_count bigint, "
-        "last_received_at timestamp_ntz"
-    )
-
-    @staticmethod
-    def fold(changes: DataFrame) -> DataFrame:
-        # A group's row count grows with every update of it.
-        return latest_per_key(changes, ["paid_day", "channel"], ["row_count"])
+TOTALS_SCHEMA = (
+    "paid_day date, channel string, row_count bigint, amount_sum double, late_count bigint, "
+    "last_received_at timestamp_ntz"
+)
 
 
 def deduplicate(
@@ -53,9 +44,9 @@ def deduplicate(
 
 
 def keep_totals(
-    receipts: DataFrame, totals: PaymentTotals, checkpoint: str, poll: str | None = DRAIN
+    receipts: DataFrame, totals: Table, checkpoint: str, poll: str | None = DRAIN
 ) -> StreamingQuery:
-    """Update the totals of the groups that each batch touches.
+    """Keep control totals per day of payment and channel, updating the groups that a batch touches.
 
     A receipt is late if it missed the next day's file, coming two or more days after the payment.
     """
@@ -65,4 +56,10 @@ def keep_totals(
         F.expr("count_if(date(received_at) >= date(paid_at) + 2) AS late_count"),
         F.max("received_at").alias("last_received_at"),
     )
-    return start(running, totals.add, checkpoint, poll, mode="update")
+
+    def write(batch: DataFrame, _: str) -> None:
+        # A group's row count grows with every update, so a replayed batch changes nothing.
+        editions = stack([totals.read_or_empty(TOTALS_SCHEMA), batch])
+        totals.replace(latest_per_key(editions, ["paid_day", "channel"], ["row_count"]))
+
+    return start(running, write, checkpoint, poll, mode="update")

@@ -50,9 +50,9 @@ def stream_payment_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running control totals per payment day and channel, with the late payments counted."""
     deliveries, receipts = _replay_rows(spark, data_dir, "payment_history")
-    totals = payment_rows.PaymentTotals(Table.scratch(spark, "totals"))
+    totals = Table.scratch(spark, "totals")
     _run(spark, partial(payment_rows.keep_totals, receipts, totals), deliveries)
-    return totals.read()
+    return totals.read_or_empty(payment_rows.TOTALS_SCHEMA)
 
 
 def stream_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,10 +67,10 @@ def stream_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators of the latest state of all users, kept up batch by batch."""
     deliveries, responses = _replay_rows(spark, data_dir, "user_responses")
-    counts = users.IndicatorCounts(Table.scratch(spark, "indicators"))
+    indicators = Table.scratch(spark, "indicators")
     counted = users.CountedUsers(Table.scratch(spark, "counted-users"))
-    _run(spark, partial(users.track_indicators, responses, counts, counted), deliveries)
-    return counts.indicators().drop("indicator")
+    _run(spark, partial(users.track_indicators, responses, indicators, counted), deliveries)
+    return indicators.read().drop("indicator")
 
 
 def stream_locality_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +88,11 @@ def stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing rows and mismatches per education category, kept up as the target arrives."""
     source = dataset_table(spark, data_dir, "application_source")
     deliveries, target = _replay_rows(spark, data_dir, "application_target")
-    progress = reconciliation.Progress(Table.scratch(spark, "progress"))
+    figures = Table.scratch(spark, "figures")
     arrived = reconciliation.ArrivedIds(Table.scratch(spark, "arrived-ids"))
-    follow = partial(reconciliation.follow_migration, source, target, progress, arrived)
+    follow = partial(reconciliation.follow_migration, source, target, figures, arrived)
     _run(spark, follow, deliveries)
-    return progress.figures()
+    return figures.read()
 
 
 def _replay_rows(spark: SparkSession, data_dir: str, name: str) -> tuple[Deliveries, DataFrame]:

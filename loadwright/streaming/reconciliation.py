@@ -8,6 +8,7 @@ from loadwright.operators.pairing import Pairing
 from loadwright.operators.shaping import stack
 from loadwright.operators.skew import BusyKeys, lookup
 from loadwright.plans.migration.columns import BIRTH, EDUCATION, INCOME, KEY, PHONE
+from loadwright.sinks.tables import Table
 from loadwright.streaming.runtime import DRAIN, Ledger, start
 from loadwright.workspace import materialize, materialize_sized
 
@@ -21,7 +22,16 @@ _PROBES = {
     "same_birth": f"string({{side}}{BIRTH})",
     "phones_known": f"if({{side}}{PHONE} IS NULL, NULL, '')",
 }
-_OPENING_TAG = "source counted"
+# Each stored figure in terms of the counted measures. All of them add up over batches.
+_FIGURES = {
+    "source_rows": "source_rows",
+    "missing_rows": "source_rows - arrived",
+    "pair_count": "paired",
+    "income_mismatches": "paired - same_income",
+    "education_mismatches": "paired - same_education",
+    "birth_mismatches": "paired - same_birth",
+    "phone_nulls": "paired - phones_known",
+}
 
 
 class ArrivedIds(Ledger):
@@ -34,63 +44,46 @@ class ArrivedIds(Ledger):
         return changes
 
 
-class Progress(Ledger):
-    """Per source ``category`` of education: its rows, those arrived, and the pairs per measure."""
-
-    schema = "category string, measure string, amount bigint"
-
-    @staticmethod
-    def fold(changes: DataFrame) -> DataFrame:
-        return changes.groupBy("category", "measure").agg(F.sum("amount").alias("amount"))
-
-    def figures(self) -> DataFrame:
-        """What is still missing, and which of the pairs so far are not known to be right."""
-        measures = ["source_rows", "arrived", *_PROBES]
-        sums = (F.expr(f"sum(if(measure = '{name}', amount, 0)) AS {name}") for name in measures)
-        return (
-            self.changes()
-            .groupBy("category")
-            .agg(*sums)
-            .selectExpr(
-                "category",
-                "source_rows",
-                "source_rows - arrived AS missing_rows",
-                "paired AS pair_count",
-                "paired - same_income AS income_mismatches",
-                "paired - same_education AS education_mismatches",
-                "paired - same_birth AS birth_mismatches",
-                "paired - phones_known AS phone_nulls",
-            )
-        )
-
-
 def follow_migration(
     source: DataFrame,
     target_rows: DataFrame,
-    progress: Progress,
+    figures: Table,
     arrived: ArrivedIds,
     checkpoint: str,
     poll: str | None = DRAIN,
 ) -> StreamingQuery:
-    """Add each batch of target rows to the progress. Only its ids' source rows are shuffled."""
-    source = source.withColumn("category", F.col(EDUCATION))
+    """Keep, per source ``category`` of education, the rows still missing and the doubtful pairs so far.
+
+    A batch is paired only with the source rows of its own ids.
+    """
+    source = source.select(KEY, *_COMPARED, F.col(EDUCATION).alias("category"))
     (busy,) = BusyKeys.find([KEY], source)
-    if not progress.table.exists():
-        progress.add(_count_rows(source, "source_rows"), _OPENING_TAG)
+    figures.create_if_absent(_as_figures(_count_rows(source, "source_rows")))
 
     def write(batch: DataFrame, tag: str) -> None:
-        batch = materialize(batch.where(F.col(KEY).isNotNull()))
+        batch = materialize(batch)
         known = arrived.changes().withColumn("is_known", F.lit(True))
         ids = materialize_sized(batch.select(KEY).distinct().join(known, KEY, "left"))
-        # The progress goes first: it is computed from the ids as they were before this batch.
-        if not progress.has(tag):
+        # The figures go first: they are computed from the ids as they were before this batch.
+        if figures.tag() != tag:
             met = materialize(lookup(source, ids, [KEY], "inner", busy))
             newly_arrived = _count_rows(met.where("is_known IS NULL"), "arrived")
-            pairs = _count_pairs(Pairing(met, batch, [KEY]))
-            progress.add(progress.fold(stack([pairs, newly_arrived])), tag)
+            change = _as_figures(stack([_count_pairs(Pairing(met, batch, [KEY])), newly_arrived]))
+            sums = (F.sum(name).alias(name) for name in _FIGURES)
+            figures.replace(stack([figures.read(), change]).groupBy("category").agg(*sums), tag)
         arrived.add(ids.where("is_known IS NULL"), tag)
 
-    return start(target_rows, write, checkpoint, poll)
+    keyed_rows = target_rows.where(F.col(KEY).isNotNull()).select(KEY, *_COMPARED)
+    return start(keyed_rows, write, checkpoint, poll)
+
+
+def _as_figures(counts: DataFrame) -> DataFrame:
+    measures = ("source_rows", "arrived", *_PROBES)
+    return (
+        counts.groupBy("category")
+        .agg(*(F.expr(f"sum(if(measure = '{name}', amount, 0)) AS {name}") for name in measures))
+        .selectExpr("category", *(f"{formula} AS {name}" for name, formula in _FIGURES.items()))
+    )
 
 
 def _count_rows(source_rows: DataFrame, measure: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.operators.shaping import conform
 from loadwright.sinks.tables import Table
+from loadwright.workspace import intermediates_scope
 
 # A stream that has no ``poll`` interval drains what has arrived and stops.
 DRAIN = None
@@ -22,10 +23,15 @@ def start(
     mode: str = "append",
 ) -> StreamingQuery:
     """Call ``write`` with each batch and a tag that is the same if a restart replays the batch."""
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        with intermediates_scope(batch.sparkSession):
+            write(batch, f"{checkpoint}#{number}")
+
     trigger = {"processingTime": poll} if poll else {"availableNow": True}
     return (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, number: write(batch, f"{checkpoint}#{number}"))
+        .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
@@ -42,7 +48,7 @@ def append_once(rows: DataFrame, table: Table, tag: str) -> None:
 
 
 class Ledger(ABC):
-    """A table that takes each batch as changes, so that a batch costs its own size, not the table's.
+    """A large table that takes each batch as changes, so that a batch costs its own size, not the table's.
 
     Reading folds the changes into current rows. Every ``compact_after`` batches the table is
     rewritten in folded form.

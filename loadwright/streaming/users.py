@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.operators.shaping import latest_per_key, stack
-from loadwright.plans.indicators.build import count_users, indicators_from
+from loadwright.plans.indicators.build import adjust_indicators, count_users, indicators_from
 from loadwright.plans.indicators.definitions import INDICATOR_FIELDS
 from loadwright.plans.users.records import RECENCY, USER_SCHEMA, parse_pages, records_of, user_records
 from loadwright.sinks.tables import Table
@@ -39,20 +39,6 @@ class CountedUsers(Ledger):
         return latest_per_key(changes, ["id"], RECENCY)
 
 
-class IndicatorCounts(Ledger):
-    """The users behind each indicator. A group that has lost its last user is gone."""
-
-    schema = "kind string, group_value string, members bigint"
-
-    @staticmethod
-    def fold(changes: DataFrame) -> DataFrame:
-        sums = changes.groupBy("kind", "group_value").agg(F.sum("members").alias("members"))
-        return sums.where("members != 0")
-
-    def indicators(self) -> DataFrame:
-        return indicators_from(self.read())
-
-
 def upsert_users(
     responses: DataFrame,
     users: CurrentUsers,
@@ -75,22 +61,24 @@ def upsert_users(
 
 def track_indicators(
     responses: DataFrame,
-    counts: IndicatorCounts,
+    indicators: Table,
     users: CountedUsers,
     checkpoint: str,
     poll: str | None = DRAIN,
 ) -> StreamingQuery:
-    """Keep the indicator counts current: a batch's users leave their old groups and join the new."""
+    """Refresh the indicator table after each batch, whose users leave their old groups for their new."""
+    if not indicators.exists():
+        indicators.replace(indicators_from(count_users(users.read())))
 
     def write(batch: DataFrame, tag: str) -> None:
         records = user_records(batch, INDICATOR_FIELDS).where("id IS NOT NULL").drop("pull_id")
         seen = materialize_sized(users.fold(records))
-        # The counts go first: they are computed from the users as they were before this batch.
-        if not counts.has(tag):
+        # The indicators go first: they are computed from the users as they were before this batch.
+        if indicators.tag() != tag:
             before = users.fold(users.changes().join(seen, "id", "left_semi"))
             after = users.fold(stack([before, seen]))
             moves = stack([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
-            counts.add(count_users(moves, F.col("sign")), tag)
+            indicators.replace(adjust_indicators(indicators.read(), count_users(moves, F.col("sign"))), tag)
         users.add(seen, tag)
 
     return start(responses, write, checkpoint, poll)

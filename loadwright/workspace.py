@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loadwright.files import Files
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -42,15 +48,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_sized(rows: DataFrame) -> DataFrame:
+def materialize_sized(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into Parquet files in the shared folder.
 
     Unlike after a checkpoint, the planner then knows the true size, and broadcasts the rows in
-    a join only if they are small.
+    a join only if they are small. A filter on ``partition_by`` reads only its own files.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = f"{_scope_folder.get() or shared_folder(spark)}/rows-{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def intermediates_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``materialize_sized`` writes within the block when the block ends."""
+    parent = shared_folder(spark)
+    with Files(spark, parent).temporary_folder(parent) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def shuffle_width(rows: DataFrame) -> int:

@@ -1,10 +1,11 @@
 """Comparing results as bags of rows, and running SQL in DuckDB over a dataset folder."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.sources.tables import SCHEMAS
 
@@ -40,6 +41,22 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(result, expected)
 
 
+def assert_query_matches_sql(
+    spark: SparkSession, query: Callable, data_dirs: Sequence[str], sql: str
+) -> None:
+    """Check a query on several datasets at once; on tiny ones, planning takes most of the time."""
+
+    def check(data_dir: str) -> None:
+        try:
+            assert_matches_sql(query(spark, data_dir), data_dir, sql)
+        except Exception as failure:
+            failure.add_note(f"on {data_dir}")
+            raise
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, data_dirs))
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """The same rows equally often, in any order. Floats may differ by rounding noise."""
     actual, expected = _in_order(actual), _in_order(expected)

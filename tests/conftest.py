@@ -48,6 +48,11 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, ()))
 
 
+@pytest.fixture(scope="session")
+def data_dirs(medium_dir, odd_dir, empty_dir) -> list[str]:
+    return [medium_dir, odd_dir, empty_dir]
+
+
 @pytest.fixture(params=["medium", "odd", "empty"])
 def data_dir(request) -> str:
     """Each dataset in turn: realistic rows, made-up odd rows and no rows."""

@@ -3,7 +3,7 @@
 import pytest
 
 from loadwright.plans.indicators import queries, sql, steps
-from tests.compare import assert_matches_sql
+from tests.compare import assert_query_matches_sql
 
 CASES = [
     (queries.indicators_build, sql.LABELLED_INDICATORS),
@@ -26,5 +26,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("query, statement", CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+def test_query_matches_its_sql(spark, data_dirs, query, statement):
+    assert_query_matches_sql(spark, query, data_dirs, statement)

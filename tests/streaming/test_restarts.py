@@ -58,13 +58,14 @@ def test_users_upsert(odd_dir, new_table, replay, run_with_a_stop):
     assert_matches_sql(rejects.read().drop("body"), odd_dir, expected_rejects)
 
 
-@pytest.mark.parametrize("stopping", [0, 1])
+@pytest.mark.parametrize("stopping", ["indicators", "users"])
 def test_indicators(odd_dir, new_table, replay, run_with_a_stop, stopping):
     deliveries, responses = replay("user_responses")
-    ledgers = users.IndicatorCounts(new_table("counts")), users.CountedUsers(new_table("users"))
-    start = partial(users.track_indicators, responses, *ledgers)
-    run_with_a_stop(start, ledgers[stopping].table, deliveries)
-    assert_matches_sql(ledgers[0].indicators().drop("indicator"), odd_dir, sql.CURRENT_INDICATORS)
+    tables = {name: new_table(name) for name in ("indicators", "users")}
+    counted = users.CountedUsers(tables["users"])
+    start = partial(users.track_indicators, responses, tables["indicators"], counted)
+    run_with_a_stop(start, tables[stopping], deliveries)
+    assert_matches_sql(tables["indicators"].read().drop("indicator"), odd_dir, sql.CURRENT_INDICATORS)
 
 
 def test_locality_assembly(odd_dir, new_table, replay, run_with_a_stop):
@@ -84,19 +85,19 @@ def test_payment_dedup(odd_dir, new_table, replay, run_with_a_stop):
 
 def test_payment_totals(odd_dir, new_table, replay, run_with_a_stop):
     deliveries, receipts = replay("payment_history")
-    totals = payment_rows.PaymentTotals(new_table("totals"))
-    run_with_a_stop(partial(payment_rows.keep_totals, receipts, totals), totals.table, deliveries)
+    totals = new_table("totals")
+    run_with_a_stop(partial(payment_rows.keep_totals, receipts, totals), totals, deliveries)
     assert_matches_sql(totals.read(), odd_dir, sql.PAYMENT_TOTALS)
 
 
 def test_reconciliation_with_busy_ids(spark, odd_dir, new_table, replay, run_with_a_stop, touchy_skew):
     deliveries, target = replay("application_target")
     source = dataset_table(spark, odd_dir, "application_source")
-    progress = reconciliation.Progress(new_table("figures"))
+    figures = new_table("figures")
     arrived = reconciliation.ArrivedIds(new_table("ids"))
-    start = partial(reconciliation.follow_migration, source, target, progress, arrived)
-    run_with_a_stop(start, progress.table, deliveries)
-    assert_matches_sql(progress.figures(), odd_dir, sql.MIGRATION_PROGRESS)
+    start = partial(reconciliation.follow_migration, source, target, figures, arrived)
+    run_with_a_stop(start, figures, deliveries)
+    assert_matches_sql(figures.read(), odd_dir, sql.MIGRATION_PROGRESS)
 
 
 def test_intake_of_files_that_are_seen_out_of_order(spark, odd_dir, new_table, run_with_a_stop):

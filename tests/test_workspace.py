@@ -2,7 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from loadwright.workspace import materialize, shared_folder
+from loadwright.files import Files
+from loadwright.workspace import intermediates_scope, materialize, materialize_sized, shared_folder
 
 
 def session_on(master: str, settings: dict) -> SimpleNamespace:
@@ -24,3 +25,11 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 def test_materialized_rows_are_not_computed_again(spark):
     rows = materialize(spark.range(3).selectExpr("reflect('java.util.UUID', 'randomUUID')"))
     assert rows.collect() == rows.select("*").collect()
+
+
+def test_a_scope_removes_its_own_intermediates_and_no_others(spark):
+    outside = materialize_sized(spark.range(3))
+    with intermediates_scope(spark):
+        inside, *_ = materialize_sized(spark.range(3)).inputFiles()
+    assert not Files(spark, inside).exists(inside)
+    assert outside.count() == 3
