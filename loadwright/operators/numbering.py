@@ -1,51 +1,58 @@
-"""Running totals and gap-free numbers over orderings too large for one task."""
+"""Running totals and gap-free numbers over orderings too large for one task.
+
+The sorted rows are cut into pieces of bounded size, so a huge group spans many tasks. Each piece is
+handled alone and then raised by the totals of the pieces before it, which are one row each.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwright.workspace import materialize
+from loadwright.workspace import materialize, materialize_sized
 
 ROWS_PER_PIECE = 65_536
 
 
 def running_totals(
-    rows: DataFrame,
-    order: Sequence[str],
-    amounts: Mapping[str, Column],
-    within: Sequence[str] = (),
+    rows: DataFrame, order: Sequence[str], amounts: Mapping[str, Column], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add, for each non-null amount, its sum over the rows up to and including this one.
 
-    Totals restart for each value of ``within``, in which ``order`` must be unique. The sorted
-    rows are cut into pieces of bounded size, so a huge group spans many tasks. Each piece is
-    summed alone and then raised by the totals of the pieces before it, which are one row each.
+    Totals restart for each value of ``within``, in which ``order`` must be unique.
     """
-    # A sort's partitions come from a sample, so they are fixed before anything depends on them.
-    piece_no = F.expr(f"monotonically_increasing_id() DIV {ROWS_PER_PIECE}")
-    pieces = (
-        materialize(rows.orderBy(*within, *order).withColumn("_piece_no", piece_no))
-        .withColumn("_piece", F.struct(*within, "_piece_no"))
-        .drop("_piece_no")
-    )
-
-    earlier_pieces = (
-        Window.partitionBy(*(f"_piece.{name}" for name in within))
-        .orderBy("_piece._piece_no")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    pieces = _cut_into_pieces(rows, order, within).drop("_place")
+    offsets = pieces.groupBy("_piece").agg(
+        F.struct(*(_sum_before(amounts[name], within).alias(name) for name in amounts)).alias("_before")
     )
-    sizes = pieces.groupBy("_piece").agg(*(F.sum(amounts[name]).alias(name) for name in amounts))
-    before = (F.coalesce(F.sum(name).over(earlier_pieces), F.lit(0)).alias(name) for name in amounts)
-    offsets = sizes.select("_piece", F.struct(*before).alias("_before"))
-
     so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: F.col("_before")[name] + F.sum(amounts[name]).over(so_far) for name in amounts}
     return pieces.join(offsets, "_piece").withColumns(totals).drop("_piece", "_before")
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = ()
-) -> DataFrame:
-    """Number rows 1..N without gaps by ``order``, restarting for each value of ``within``."""
-    return running_totals(rows, order, {name: F.lit(1)}, within)
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = ()) -> DataFrame:
+    """Number rows 1..N without gaps by ``order``, restarting for each value of ``within``.
+
+    The places within a piece are consecutive already, so the sort is the rows' only shuffle.
+    """
+    pieces = _cut_into_pieces(rows, order, within)
+    shift = _sum_before(F.lit(1), within) + 1 - F.min("_place")
+    shifts = materialize_sized(pieces.groupBy("_piece").agg(shift.alias("_shift")))
+    numbered = pieces.join(shifts, "_piece").withColumn(name, F.expr("_place + _shift"))
+    return numbered.drop("_piece", "_place", "_shift")
+
+
+def _cut_into_pieces(rows: DataFrame, order: Sequence[str], within: Sequence[str]) -> DataFrame:
+    # A sort's partitions come from a sample, so they are fixed before anything depends on them.
+    placed = materialize(rows.orderBy(*within, *order).withColumn("_place", F.monotonically_increasing_id()))
+    return placed.withColumn("_piece", F.struct(*within, F.expr(f"_place DIV {ROWS_PER_PIECE} AS _number")))
+
+
+def _sum_before(amount: Column, within: Sequence[str]) -> Column:
+    """In a grouping by piece: the amount's sum over the earlier pieces of the same group."""
+    earlier_pieces = (
+        Window.partitionBy(*(f"_piece.{name}" for name in within))
+        .orderBy("_piece._number")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return F.coalesce(F.sum(F.sum(amount)).over(earlier_pieces), F.lit(0))

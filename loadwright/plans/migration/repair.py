@@ -20,7 +20,7 @@ from loadwright.plans.migration.columns import (
     is_scaled,
 )
 from loadwright.sinks.tables import Table
-from loadwright.workspace import local_frame, materialize
+from loadwright.workspace import local_frame, materialize, materialize_sized
 
 _GATE_SCHEMA = "rule_name string, violations bigint, published boolean, visible_rows bigint"
 
@@ -33,13 +33,13 @@ def repair_target(source: DataFrame, target: Table, review: Table) -> DataFrame:
     """
     pairing = Pairing(source, target.read().select(KEY, *VALUE_COLUMNS), [KEY])
     source_busy, target_busy = pairing.busy
-
-    def only_versions(rows: DataFrame) -> DataFrame:
-        counted = latest_per_key(rows.distinct(), [KEY], [], versions=F.count("*"))
-        return counted.where("versions = 1").drop("versions")
-
-    trusted = materialize(per_key(source.where(pairing.has_key()), source_busy, only_versions))
-    review.replace(lookup(source, trusted.select(KEY), [KEY], "left_anti", source_busy))
+    in_source = pairing.source.withColumn("from_source", F.lit(True))
+    in_target = pairing.target.selectExpr(KEY, "false AS from_source")
+    ids = materialize(per_key(stack([in_source, in_target]), source_busy | target_busy, _source_versions))
+    trusted = ids.where(pairing.has_key() & (F.col("versions") == 1))
+    contested = materialize_sized(ids.where("versions > 1").select(KEY))
+    doubtful = lookup(source, contested, [KEY], "left_semi", source_busy)
+    review.replace(stack([source.where(~pairing.has_key()), doubtful]))
 
     right = {column: F.col(f"right_{column}") for column in (INCOME, BIRTH, PHONE)}
     income, birth, phone = map(F.col, right)
@@ -58,11 +58,22 @@ def repair_target(source: DataFrame, target: Table, review: Table) -> DataFrame:
         .withColumns({**fixed, "fixes": all_that_apply(fixes)})
         .select(KEY, *VALUE_COLUMNS, "fixes")
     )
-    lost = trusted.join(pairing.target.select(KEY).distinct(), KEY, "left_anti")
-    target.replace(stack([mended, lost.withColumn("fixes", F.lit(["inserted"]))]))
+    lost = trusted.where("NOT arrived").select(KEY, *VALUE_COLUMNS, F.lit(["inserted"]).alias("fixes"))
+    target.replace(stack([mended, lost]))
     return target.read()
 
 
+def _source_versions(sightings: DataFrame) -> DataFrame:
+    """Per id: a source row, the number of different ones, and whether the id ``arrived``."""
+    return latest_per_key(
+        sightings.distinct(),
+        [KEY],
+        ["from_source"],
+        versions=F.count_if("from_source"),
+        arrived=~F.bool_and("from_source"),
+    )
+
+
 def publish_if_sound(
     source: DataFrame,
     candidate: DataFrame,

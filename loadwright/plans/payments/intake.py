@@ -1,6 +1,7 @@
 """Taking in the daily payments file: into the table on weekdays, into the archive on weekends."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
@@ -69,13 +70,8 @@ class Intake:
         files = CsvFiles(self.spark, [run.arrival.path for run in expected])
         self._decide(expected, files.inspected)
 
-        due = [(run, file) for run, file in zip(expected, files.inspected) if run.rows_read]
-        if newest_only:
-            due = list({run.archive_name: (run, file) for run, file in due}.values())
-        due = [(run, file) for run, file in due if not self._is_stored(run, or_later=newest_only)]
-
         table_rows = self.table.read().count() if self.table.exists() else 0
-        self._store(files, due)
+        self._store(files, self._still_to_write(expected, files.inspected, newest_only))
         for run in runs:
             if run.outcome == TABLE:
                 table_rows = run.rows_read
@@ -130,9 +126,23 @@ class Intake:
     def _sink(self, run: Run) -> Table:
         return self.table if run.outcome == TABLE else self.archive[run.archive_name]
 
-    def _is_stored(self, run: Run, or_later: bool) -> bool:
-        held = _held_by(self._sink(run))
-        return held == run.arrival or (or_later and held is not None and held > run.arrival)
+    def _still_to_write(
+        self, runs: Sequence[Run], files: Sequence[CsvFile], newest_only: bool
+    ) -> list[tuple[Run, CsvFile]]:
+        """The files that have records, except those of a sink that already holds the last of them."""
+        queues = defaultdict(list)
+        for run, file in zip(runs, files):
+            if run.rows_read:
+                queues[run.archive_name].append((run, file))
+        due = []
+        for queue in queues.values():
+            last, _ = queue[-1]
+            held = _held_by(self._sink(last))
+            if newest_only and (held is None or held < last.arrival):
+                due.append(queue[-1])
+            elif not newest_only and held != last.arrival:
+                due += queue
+        return due
 
     def _store(self, files: CsvFiles, due: Sequence[tuple[Run, CsvFile]]) -> None:
         types = files.infer_types([file for run, file in due if run.outcome == TABLE])

@@ -21,7 +21,10 @@ def spark(tmp_path_factory) -> SparkSession:
         # A zone with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadwright.plans.payments import queries, recovery, sql
 from loadwright.plans.payments.drops import RecordedDrops
+from loadwright.plans.payments.fields import as_payments
 from loadwright.plans.payments.intake import Intake, run_intake
 from loadwright.sinks.tables import CsvTable
 from loadwright.sources.csv_files import CsvError
@@ -70,6 +71,13 @@ def test_a_stopped_intake_keeps_the_old_table(spark, tmp_path, new_table, stop_a
     assert intake.table.read().count() == 3
 
 
+def test_running_a_backlog_again_leaves_its_last_file_in_the_table(spark, odd_dir):
+    arrivals, intake = restore_drops(*queries.drops_and_lines(spark, odd_dir)), queries.scratch_intake(spark)
+    for _ in range(2):
+        intake.take(arrivals)
+    assert_matches_sql(as_payments(intake.table.read()), odd_dir, sql.TABLE_CONTENT)
+
+
 def test_drops_that_come_in_parts_give_the_same_archives(spark, odd_dir):
     arrivals = restore_drops(*queries.drops_and_lines(spark, odd_dir), lines_per_part=4)
     assert any(Path(arrival.path).is_dir() for arrival in arrivals)
