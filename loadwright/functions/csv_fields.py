@@ -26,7 +26,8 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
 def is_record(line: Column) -> Column:
     """False for a line that is empty or only white space, unknown for null."""
-    return line.rlike(r"(?U)\S")
+    starts_visibly = line.between("!", "~")
+    return starts_visibly | line.rlike(r"(?U)\S")
 
 
 def is_well_quoted(line: Column) -> Column:
@@ -40,16 +41,20 @@ def field_values(line: Column, null_words: Sequence[str] = NULL_WORDS) -> Column
 
     An unquoted empty field is always null, and so is any of ``null_words``, quoted or not.
     """
-    spellings = ["", *null_words, *(f'"{word}"' for word in null_words)]
-    return F.transform(
-        _raw_fields(line), lambda field: F.when(~field.isin(spellings), _unquote(field))
-    )
+    quoted_words = [f'"{word}"' for word in null_words]
+    longest = max((len(word.encode()) for word in null_words), default=0)
+
+    def value(field: Column) -> Column:
+        from_quoted = F.when(~field.isin(quoted_words), _unquote(field))
+        is_value = (F.octet_length(field) > longest) | ~field.isin("", *null_words)
+        return F.when(field.startswith('"'), from_quoted).when(is_value, field)
+
+    return F.transform(_raw_fields(line), value)
 
 
 def field_count(line: Column) -> Column:
-    """The number of a well-quoted line's fields, found without splitting it if it has no quote."""
-    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    return F.when(line.contains('"'), F.size(_raw_fields(line))).otherwise(commas + 1)
+    """The number of a well-quoted line's fields."""
+    return F.size(_raw_fields(line))
 
 
 def clean_name(name: Column) -> Column:

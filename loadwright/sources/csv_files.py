@@ -16,6 +16,7 @@ from loadwright.functions.csv_fields import (
     NULL_WORDS,
     TYPE_NAMES,
     are_usable,
+    field_count,
     field_values,
     header_names,
     is_record,
@@ -28,7 +29,7 @@ from loadwright.workspace import local_frame, materialize_sized
 
 SPARK_TYPES = {"empty": "string", "integer": "bigint", "float": "double", "text": "string"}
 
-_RECORD_SCHEMA = "is_header boolean, flaw string, fields array<string>, file_no int"
+_RECORD_SCHEMA = "header array<string>, record string, flaw string, field_count int, file_no int"
 
 
 class CsvError(Exception):
@@ -72,9 +73,10 @@ class CsvFiles:
                 self.inspected.append(CsvFile(number, path, problem="no_header"))
             except FileNotFoundError:
                 self.inspected.append(CsvFile(number, path, problem="absent"))
-        parsed = _parse(spark, parts, null_words)
-        self.records = parsed.where("NOT is_header").select("file_no", "fields")
-        for file in _inspect(parsed, paths):
+        checked = _check_records(spark, parts)
+        fields = field_values(F.col("record"), null_words)
+        self.records = checked.where("record IS NOT NULL").select("file_no", fields.alias("fields"))
+        for file in _inspect(checked, paths):
             self.inspected[file.number] = file
 
     def infer_types(self, files: Sequence[CsvFile]) -> dict[int, dict[str, str]]:
@@ -154,37 +156,40 @@ def profile_fields(records: DataFrame, file_key: str) -> DataFrame:
     )
 
 
-def _parse(
-    spark: SparkSession, parts: Sequence[tuple[int, Entry]], null_words: Sequence[str]
-) -> DataFrame:
-    """Split headers and records into fields and store them by file, safe from later overwrites."""
+def _check_records(spark: SparkSession, parts: Sequence[tuple[int, Entry]]) -> DataFrame:
+    """Store every header and record by file, with its flaw, safe from the file being overwritten."""
     if not parts:
         return local_frame(spark, [], _RECORD_SCHEMA)
     owners = local_frame(spark, [(part.uri, no) for no, part in parts], "uri string, file_no int")
     text, is_header = F.col("text"), F.col("is_header")
-    fields = F.when(is_header, header_names(text)).otherwise(field_values(text, null_words))
     flaws = {
         "not_utf8": ~F.col("is_utf8"),
-        "bad_header": is_header & ~are_usable(F.col("fields")),
+        "bad_header": is_header & ~are_usable(F.col("header")),
         "bad_quoting": ~is_well_quoted(text),
     }
-    parsed = (
+    checked = (
         read_records(spark, list({part for _, part in parts}))
         .where(is_header | is_record(text))
         .join(owners, "uri")
-        .withColumn("fields", fields)
-        .select(is_header, first_that_applies(flaws).alias("flaw"), "fields", "file_no")
+        .withColumn("header", F.when(is_header, header_names(text)))
+        .select(
+            "header",
+            F.when(~is_header, text).alias("record"),
+            first_that_applies(flaws).alias("flaw"),
+            F.when(~is_header, field_count(text)).alias("field_count"),
+            "file_no",
+        )
     )
-    return materialize_sized(parsed, partition_by=["file_no"])
+    return materialize_sized(checked, partition_by=["file_no"])
 
 
-def _inspect(parsed: DataFrame, paths: Sequence[str]) -> Iterator[CsvFile]:
+def _inspect(checked: DataFrame, paths: Sequence[str]) -> Iterator[CsvFile]:
     """Assess the files that have any line, from one summary row each."""
-    summaries = parsed.groupBy("file_no").agg(
-        F.expr("collect_set(fields) FILTER (WHERE is_header AND flaw IS NULL)"),
-        F.expr("min(flaw)"),
-        F.expr("max(size(fields))"),
-        F.expr("count_if(NOT is_header)"),
+    summaries = checked.groupBy("file_no").agg(
+        F.collect_set("header"),
+        F.min("flaw"),
+        F.expr("coalesce(max(field_count), 0)"),
+        F.count("field_count"),
     )
     for number, headers, problem, most_fields, count in summaries.collect():
         if not problem and len(headers) > 1:

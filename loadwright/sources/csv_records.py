@@ -17,6 +17,7 @@ from loadwright.operators.shaping import stack
 from loadwright.workspace import materialize, materialize_sized
 
 SMALL_FILE_BYTES = 32 * 2**20
+LINES_PER_RUN = 32_768
 
 # The next record, after the byte order mark if it is the first.
 _NEXT_RECORD = r'\G(?:\A\uFEFF)?((?:[^"\n]++|"[^"]*+"?)*+)(?:\n|\z)'
@@ -56,9 +57,10 @@ def _cut_whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def _lines_with_quote_counts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Each line with ``toggle``, 1 if it opens or closes a quote, and the toggles ``before`` it."""
-    # A block is one input split, so both windows are bounded: by its lines, and by a file's blocks.
-    within_block = Window.partitionBy("uri", "block").orderBy("line_no")
-    across_blocks = Window.partitionBy("uri").orderBy("block")
+    # Each input split, or block, is cut into runs of lines, which bounds both windows.
+    run = ["uri", "block", "run_no"]
+    within_run = Window.partitionBy(*run).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    across_runs = Window.partitionBy("uri").orderBy("block", "run_no")
     # The checkpoint pins the blocks, which a second scan might cut differently.
     lines = materialize(
         spark.read.text(list(paths), lineSep="\n")
@@ -69,18 +71,17 @@ def _lines_with_quote_counts(spark: SparkSession, paths: Sequence[str]) -> DataF
             """(octet_length(value) - octet_length(replace(value, '"'))) & 1 AS toggle""",
             "value AS text",
         )
-        .withColumn("before", F.sum("toggle").over(within_block) - F.col("toggle"))
+        .withColumn("run_no", F.expr(f"line_no DIV {LINES_PER_RUN}"))
+        .withColumn("before", F.sum("toggle").over(within_run) - F.col("toggle"))
     )
     offsets = (
-        lines.groupBy("uri", "block")
+        lines.groupBy(*run)
         .agg(F.sum("toggle").alias("toggles"), F.min("line_no").alias("first_line"))
-        .withColumn("offset", F.sum("toggles").over(across_blocks) - F.col("toggles"))
+        .withColumn("offset", F.sum("toggles").over(across_runs) - F.col("toggles"))
+        .withColumn("header_line", F.first("first_line").over(across_runs))
     )
-    return lines.join(materialize_sized(offsets), ["uri", "block"]).withColumns(
-        {
-            "is_header": F.expr("block = 0 AND line_no = first_line"),
-            "before": F.col("offset") + F.col("before"),
-        }
+    return lines.join(materialize_sized(offsets), run).withColumns(
+        {"is_header": F.expr("line_no = header_line"), "before": F.col("offset") + F.col("before")}
     )
 
 

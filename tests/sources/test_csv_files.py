@@ -19,6 +19,7 @@ def any_size(request, spark, monkeypatch) -> Iterator[None]:
     settings = {}
     if request.param == "in_blocks":
         monkeypatch.setattr(csv_records, "SMALL_FILE_BYTES", 0)
+        monkeypatch.setattr(csv_records, "LINES_PER_RUN", 4)
         settings = {"spark.sql.files.maxPartitionBytes": "101", "spark.sql.files.openCostInBytes": "0"}
     with session_settings(spark, settings):
         yield
