@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from loadwright.functions.scalars import is_finite, total
+from loadwright.functions.scalars import all_that_apply, is_finite, total
 from loadwright.operators.constraints import repeated_keys
 from loadwright.operators.shaping import stack
 from loadwright.workspace import local_frame, shuffle_width
@@ -96,6 +96,12 @@ def check_rules(
     return local_frame(trusted.sparkSession, report, _REPORT_SCHEMA)
 
 
+def violating_rows(rules: Sequence[Rule], rows: DataFrame) -> DataFrame:
+    """The rows that violate any of the rules, with the texts of those in ``violated_rules``."""
+    violated = all_that_apply({rule.text: rule.violated for rule in rules}).cast("array<string>")
+    return rows.withColumn("violated_rules", violated).where("size(violated_rules) > 0")
+
+
 def _facts(name: str, is_numeric: bool) -> Column:
     value = F.col(name)
     facts = [F.count(value).alias("known"), F.approx_count_distinct(value).alias("distinct")]

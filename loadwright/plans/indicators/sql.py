@@ -2,6 +2,7 @@
 
 from loadwright.plans.users.sql import LOADED_USERS, WITH_RECORDS
 
+# The kind and published label of each indicator, and the condition of a tested one.
 _TESTS = (
     ("over_40", "Maior 40 anos (Geral)", "age > 40"),
     ("mastercard", "Sao clientes mastercard", "card_type = 'Mastercard'"),

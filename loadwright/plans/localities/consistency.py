@@ -1,7 +1,7 @@
 """Do the users' cities lie in their states, and what can be done where they don't?
 
-The localities are a small dimension beside the users. No join here forces a broadcast: the
-planner broadcasts them while they are below its size threshold and shuffles beyond it.
+The localities are a small dimension beside the users. No join here forces a broadcast: the planner
+broadcasts them while they are below its size threshold, and beyond it the big cities are salted.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -32,7 +32,7 @@ def candidate_states(localities: DataFrame) -> DataFrame:
 def inconsistent_users(users: DataFrame, localities: DataFrame) -> DataFrame:
     """The users whose city and state code are those of no locality, with the ``problem``."""
     return (
-        users.join(candidate_states(localities), "city", "left")
+        lookup(users.select("id", "city", "state_code"), candidate_states(localities), ["city"])
         .where("states[state_code] IS NULL")
         .selectExpr(
             "id",
@@ -72,7 +72,7 @@ def repair_states(
     """
     users = users.drop("verdict")
     corrected.replace(
-        users.join(candidate_states(localities), "city", "left")
+        lookup(users, candidate_states(localities), ["city"])
         .selectExpr(
             "*",
             """CASE WHEN states IS NULL THEN 'unknown'

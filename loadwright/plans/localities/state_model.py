@@ -35,8 +35,9 @@ def predict_states(users: DataFrame, localities: DataFrame, models: Table) -> Da
     user's fold is their id modulo ``FOLDS``; their model has seen only the other folds.
     """
     ambiguous = candidate_states(localities).where("size(states) > 1")
+    users = users.select("id", "city", "state_code", "company_state", "university")
     cases = materialize(
-        users.join(ambiguous, "city").selectExpr(
+        lookup(users, ambiguous, ["city"], "inner").selectExpr(
             "id",
             "if(states[state_code] IS NULL, NULL, state_code) AS known_code",
             f"struct(int(pmod(id, {FOLDS})) AS fold, city, company_state, university) AS profile",

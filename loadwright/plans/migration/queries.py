@@ -194,6 +194,11 @@ def learn_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_validation_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules that the source keeps, and how often the target violates each."""
+    """Rules that the source keeps and how the target fares; the rows behind broken ones are stored."""
     source, target = applications(spark, data_dir)
-    return validation.check_rules(validation.learn_rules(source, [KEY]), source, target, [KEY])
+    rules = validation.learn_rules(source, [KEY])
+    report = validation.check_rules(rules, source, target, [KEY])
+    broken = {row.rule for row in report.where("is_broken").collect()}
+    offenders = validation.violating_rows([rule for rule in rules if rule.text in broken], target)
+    Table.scratch(spark, "violating-rows").replace(offenders)
+    return report

@@ -216,7 +216,8 @@ class NamedTable(Table):
     def _point_view(self) -> None:
         current = self._current()
         columns = ", ".join(map(quoted, current.schema.names))
-        location = quoted(self.path + "/{" + ",".join(current.folders) + "}")
+        folders = ",".join(current.folders)
+        location = quoted(f"{self.path}/{{{folders}}}" if "," in folders else f"{self.path}/{folders}")
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.name} COMMENT '{self._view_comment()}'"
             f" AS SELECT {columns} FROM parquet.{location}"

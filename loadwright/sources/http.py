@@ -4,10 +4,11 @@ import math
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -86,36 +87,27 @@ def fetch(requests: DataFrame, service: Service, policy: CallPolicy = CallPolicy
     """Send each row's ``url`` and optional ``json_body``, and add the last call's answer.
 
     The new columns are ``calls``, ``fetched_at`` (UTC), ``status``, ``body`` and ``failure``. A
-    call that raises has a null status and never fails the job. Every action on the result calls
-    the service again, so write it once; ``land`` does.
+    call that raises or runs out of time has a null status and never fails the job. Every action on
+    the result calls the service again, so write it once; ``land`` does.
     """
     tasks = min(policy.max_in_flight, shuffle_width(requests))
     threads = policy.max_in_flight // tasks
     schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER_SCHEMA)])
     arrow_schema, send = to_arrow_schema(schema), service.send
 
-    def answer(request: dict) -> dict:
-        for attempt in range(1, policy.retries + 2):
-            if attempt > 1:
-                time.sleep(policy.backoff_s * 2 ** (attempt - 2))
-            url, json_body, context = map(request.get, ("url", "json_body", "context"))
-            status = body = failure = None
-            try:
-                status, body = send(Call(url, json_body, attempt, policy.timeout_s, context))
-            except Exception as error:
-                failure = f"{type(error).__name__}: {error}"
-            if status == 200:
-                break
-        now = datetime.now(UTC).replace(tzinfo=None)
-        return dict(request, calls=attempt, fetched_at=now, status=status, body=body, failure=failure)
-
     def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = threads * _ANSWERS_PER_THREAD
-        with ThreadPoolExecutor(threads) as pool:
-            for batch in batches:
-                for start in range(0, batch.num_rows, step):
-                    answers = pool.map(answer, batch.slice(start, step).to_pylist())
-                    yield pa.RecordBatch.from_pylist(list(answers), arrow_schema)
+        # Calls run on threads of their own, so one that overruns is given up but still counts as in flight.
+        in_flight = ThreadPoolExecutor(threads)
+        answer = partial(_answer, start=partial(in_flight.submit, send), policy=policy)
+        try:
+            with ThreadPoolExecutor(threads) as askers:
+                for batch in batches:
+                    for start in range(0, batch.num_rows, step):
+                        answers = askers.map(answer, batch.slice(start, step).to_pylist())
+                        yield pa.RecordBatch.from_pylist(list(answers), arrow_schema)
+        finally:
+            in_flight.shutdown(wait=False)
 
     spread = service.prepare(requests).repartition(tasks, *requests.columns)
     return spread.mapInArrow(answer_all, schema)
@@ -147,3 +139,22 @@ def land(
         due = pending.where(F.pmod(F.xxhash64("response_id"), F.lit(waves)) == wave)
         table.append(fetch(due, service, policy))
     return table.read()
+
+
+def _answer(request: dict, start: Callable[[Call], Future], policy: CallPolicy) -> dict:
+    """The request with the outcome of its last attempt."""
+    url, json_body, context = map(request.get, ("url", "json_body", "context"))
+    for attempt in range(1, policy.retries + 2):
+        if attempt > 1:
+            time.sleep(policy.backoff_s * 2 ** (attempt - 2))
+        status = body = failure = None
+        call = start(Call(url, json_body, attempt, policy.timeout_s, context))
+        try:
+            status, body = call.result(policy.timeout_s)
+        except Exception as error:
+            call.cancel()
+            failure = f"{type(error).__name__}: {error}"
+        if status == 200:
+            break
+    now = datetime.now(UTC).replace(tzinfo=None)
+    return dict(request, calls=attempt, fetched_at=now, status=status, body=body, failure=failure)

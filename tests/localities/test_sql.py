@@ -3,7 +3,7 @@
 import pytest
 
 from loadwright.plans.localities import queries, sql, steps
-from tests.compare import assert_query_matches_sql
+from tests.compare import assert_matches_sql, assert_query_matches_sql
 
 CASES = [
     (queries.localities_load, sql.LOADED_LOCALITIES),
@@ -28,3 +28,16 @@ CASES = [
 @pytest.mark.parametrize("query, statement", CASES, ids=[query.__name__ for query, _ in CASES])
 def test_query_matches_its_sql(spark, data_dirs, query, statement):
     assert_query_matches_sql(spark, query, data_dirs, statement)
+
+
+SALTED = [
+    queries.localities_load,
+    queries.city_state_consistency,
+    queries.city_state_repair,
+    queries.city_spelling_match,
+]
+
+
+@pytest.mark.parametrize("query", SALTED)
+def test_busy_cities_and_countries_change_no_result(spark, odd_dir, touchy_skew, as_if_huge, query):
+    assert_matches_sql(query(spark, odd_dir), odd_dir, dict(CASES)[query])

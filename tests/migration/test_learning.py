@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadwright.operators.pairing import Pairing
-from loadwright.operators.validation import check_rules, learn_rules
+from loadwright.operators.validation import check_rules, learn_rules, violating_rows
 from loadwright.plans.migration import queries
 from loadwright.plans.migration.linkage import link_records
 from loadwright.plans.migration.loss_risk import score_loss_risk
@@ -117,6 +117,8 @@ def test_learned_rules_hold_for_unseen_rows_and_catch_planted_faults(spark):
             *(("range", "days"), ("usual_range", "days")),
         ],
     )
+    (misspelt,) = violating_rows([rule for rule in rules if rule.kind == "value_set"], faulty).collect()
+    assert (misspelt.id, misspelt.violated_rules) == (2003, ["status is one of ['retired', 'working']"])
 
 
 def test_the_source_keeps_its_own_strict_rules(spark, data_dir):

@@ -47,6 +47,15 @@ def test_a_request_is_retried_until_it_succeeds_and_never_fails_the_job(spark):
     ]
 
 
+def test_a_call_that_ignores_its_timeout_is_given_up(spark):
+    def send(_):
+        time.sleep(5)
+        return 200, "late"
+
+    (answer,) = fetch(requests(spark, 1), service_that(send), CallPolicy(timeout_s=0.1)).collect()
+    assert answer.status is None and answer.failure.startswith("TimeoutError")
+
+
 def test_no_more_calls_are_in_flight_than_allowed(spark):
     def send(_):
         start = time.time()
