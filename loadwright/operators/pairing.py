@@ -15,6 +15,11 @@ def both_values(column: str) -> tuple[Column, Column]:
     return F.col(f"source_{column}"), F.col(f"target_{column}")
 
 
+def rows_per_side() -> list[Column]:
+    """The aggregates ``in_source`` and ``in_target`` for a grouping of ``Pairing.stacked``."""
+    return [F.expr("count_if(from_source) AS in_source"), F.expr("count_if(NOT from_source) AS in_target")]
+
+
 class Pairing:
     """A *pair* is a source row and a target row with equal non-null keys.
 

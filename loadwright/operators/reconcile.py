@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.scalars import first_that_applies, not_known_equal, ratio, total
-from loadwright.operators.pairing import Pairing, both_values
+from loadwright.operators.pairing import Pairing, both_values, rows_per_side
 from loadwright.operators.shaping import one_row_each, stack
 from loadwright.operators.skew import lookup, repeat_rows, tiled_join
 from loadwright.workspace import local_frame, materialize
@@ -22,9 +22,10 @@ RELATIONS = (
 
 
 def factor(column: str, digits: int = 6) -> Column:
-    """A pair's target over its source, rounded so that floating-point noise makes no new factor."""
+    """A pair's target over its source, rounded half up so that float noise makes no new factor."""
     source, target = both_values(column)
-    return F.round(ratio(target, source), digits)
+    # The first rounding restores an exact half that the division left a hair too low.
+    return F.round(F.round(ratio(target, source), 2 * digits), digits)
 
 
 def relation(column: str) -> Column:
@@ -134,7 +135,7 @@ def key_census(pairing: Pairing, columns: Sequence[str]) -> DataFrame:
     def count(rows: DataFrame) -> DataFrame:
         return (
             rows.groupBy(*pairing.keys, *columns)
-            .agg(*_rows_per_side())
+            .agg(*rows_per_side())
             .groupBy(*pairing.keys)
             .agg(
                 F.sum("in_source").alias("source_rows"),
@@ -196,18 +197,11 @@ def category_mapping(pairing: Pairing, columns: Sequence[str]) -> DataFrame:
     return with_totals.selectExpr(*fates.columns, "row_count / rows AS share", "in_target")
 
 
-def _rows_per_side() -> list[Column]:
-    return [
-        F.expr("count_if(from_source) AS in_source"),
-        F.expr("count_if(NOT from_source) AS in_target"),
-    ]
-
-
 def _relations_by_counting(crowded: Pairing, column: str) -> DataFrame:
     """The ``RELATIONS`` of one column from row counts alone, in time linear in the rows."""
     per_value = crowded.stacked([column]).groupBy(*crowded.keys, F.col(column).alias("value"))
     counts = (
-        per_value.agg(*_rows_per_side())
+        per_value.agg(*rows_per_side())
         .groupBy(*crowded.keys)
         .agg(
             F.expr("sum(if(value IS NULL, in_source, 0)) AS source_nulls"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.scalars import WIDE_INTEGER, first_that_applies, flip_residual, total
 from loadwright.operators.numbering import running_totals
-from loadwright.operators.pairing import Pairing, both_values
+from loadwright.operators.pairing import Pairing, both_values, rows_per_side
 from loadwright.operators.shaping import stack
 
 _SIGNS = {"minus": -1, "zero": 0, "plus": 1}
@@ -37,10 +37,29 @@ def sign_patterns(pairing: Pairing, column: str) -> DataFrame:
 
 
 def sign_residual(pairing: Pairing, column: str) -> DataFrame:
-    """One row: the summed residual of the pairs that differ, null if none does, and their count."""
-    differing = sign_patterns(pairing, column).where("pattern NOT IN ('unknown', 'equal')")
+    """One row: the summed residual of the pairs that differ, null if none does, and their count.
+
+    It forms no pair: each value counts once per partner, and the equal pairs are taken out again.
+    """
+
+    def sums(rows: DataFrame) -> DataFrame:
+        known = rows.where(pairing.has_key() & F.col(column).isNotNull())
+        return (
+            known.groupBy(*pairing.keys, F.col(column).cast(WIDE_INTEGER).alias("value"))
+            .agg(*rows_per_side())
+            .groupBy(*pairing.keys)
+            .agg(
+                F.expr("sum(in_source) * sum(in_target) - sum(in_source * in_target) AS pairs"),
+                F.expr(
+                    """sum(value * in_source) * sum(in_target) + sum(value * in_target) * sum(in_source)
+                       - 2 * sum(value * in_source * in_target) AS residual"""
+                ),
+            )
+        )
+
+    differing = pairing.per_key([column], sums).where("pairs > 0")
     return differing.agg(
-        F.sum("residual_sum").alias("residual_sum"), total("pair_count").alias("pair_count")
+        F.sum("residual").cast("bigint").alias("residual_sum"), total("pairs").alias("pair_count")
     )
 
 

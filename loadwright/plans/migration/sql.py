@@ -22,7 +22,8 @@ _SIDE_BY_SIDE = ", ".join(
     for side in ("source", "target")
     for column in ("amt_income_total", "name_education_type", "days_birth", "flag_work_phone")
 )
-_FACTOR = "round(t.amt_income_total / nullif(s.amt_income_total, 0), 6) + 0"
+_RATIO = "t.amt_income_total / nullif(s.amt_income_total, 0)"
+_FACTOR = f"coalesce(round(try_cast(({_RATIO})::VARCHAR AS DECIMAL(38, 12)), 6)::DOUBLE, {_RATIO})"
 _EDUCATION_UNCONFIRMED = "(s.name_education_type = t.name_education_type) IS NOT TRUE"
 
 BOTH_SIDES = """

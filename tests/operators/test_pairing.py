@@ -2,7 +2,7 @@ import pytest
 
 from loadwright.operators import reconcile
 from loadwright.operators.pairing import Pairing
-from loadwright.operators.signs import sign_patterns
+from loadwright.operators.signs import sign_patterns, sign_residual
 from tests.compare import assert_same_rows
 
 
@@ -26,4 +26,13 @@ def test_ten_billion_pairs_of_one_id_are_counted_exactly(spark):
         ("flipped", size, 0, 0),
         ("flipped_and_changed", size * (size - 1), 0, (size**3 - size) // 3),
     ]
+    assert sign_residual(pairing, "value").first() == (0, size**2)
     assert reconcile.column_summary(pairing, ["value"]).first().different_count == size**2
+
+
+def test_factors_on_an_exact_half_round_up(frame):
+    cents = range(1_000_001, 1_000_801, 4)
+    source = frame("id int, value double", *((cent, 40_000.0) for cent in cents))
+    target = frame("id int, value double", *((cent, (cent + 1) / 100) for cent in cents))
+    factors = reconcile.scale_factors(Pairing(source, target), "value").select("min_id", "factor")
+    assert_same_rows(factors, [(cent, (cent + 3) / 4e6) for cent in cents])
