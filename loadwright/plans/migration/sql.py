@@ -66,6 +66,11 @@ SELECT sum((s.flag_work_phone IS NULL OR t.flag_work_phone IS NULL)::INT)::BIGIN
 FROM {_ALIGNED}
 """
 
+SIGN_RESIDUAL = f"""
+SELECT sum(s.days_birth + t.days_birth)::BIGINT AS residual_sum, count(*) AS pair_count
+FROM {_PAIRS} WHERE s.days_birth <> t.days_birth
+"""
+
 REPORT = f"""
 SELECT 'missing' AS check_name, NULL::VARCHAR AS category, NULL::DOUBLE AS factor,
        missing_rows AS figure, missing_rows || ' source rows are not in the target' AS finding,
@@ -89,8 +94,7 @@ SELECT 'birth_sign', NULL, NULL, residual,
        coalesce('days_birth leaves a residual of ' || residual || ' with its sign turned back',
                 'days_birth differs nowhere'),
        'Turn the sign back; a residual other than 0 points to further changes.'
-FROM (SELECT sum(s.days_birth + t.days_birth)::BIGINT AS residual
-      FROM {_PAIRS} WHERE s.days_birth <> t.days_birth)
+FROM ({SIGN_RESIDUAL}) AS totals(residual)
 UNION ALL
 SELECT 'work_phone', NULL, NULL, null_count,
        coalesce('flag_work_phone is null on one side or both in ' || null_count || ' cases',

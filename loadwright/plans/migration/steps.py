@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadwright.functions.scalars import flip_residual, ratio
 from loadwright.operators import reconcile, shaping
 from loadwright.operators.pairing import both_values
+from loadwright.operators.signs import sign_residual
 from loadwright.plans.migration.columns import (
     BIRTH,
     EDUCATION,
@@ -73,6 +74,11 @@ def recon_category_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.category_mismatches(paired_applications(spark, data_dir), EDUCATION)
 
 
+def recon_sign_residual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of the birth-day differences with the sign turned back, and over how many pairs."""
+    return sign_residual(paired_applications(spark, data_dir), BIRTH)
+
+
 def recon_null_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs and lost rows have a null work-phone flag on either side."""
     return reconcile.null_count(paired_applications(spark, data_dir), PHONE)

@@ -78,34 +78,31 @@ class Intake:
             run.table_rows = table_rows
         return runs
 
-    def archived_payments(self) -> DataFrame:
-        """The payments in all archives, each with its ``archive_name``."""
-        nothing = local_frame(self.spark, [], f"archive_name string, {PAYMENT_SCHEMA}")
+    def stored_payments(self) -> DataFrame:
+        """The payments in every written sink, with 'table' or the archive's name in ``sink``."""
+        nothing = local_frame(self.spark, [], f"sink string, {PAYMENT_SCHEMA}")
         contents = (
-            as_payments(archive.read()).select(F.lit(name).alias("archive_name"), "*")
-            for name, archive in self.archive.published().items()
+            as_payments(sink.read()).select(F.lit(name).alias("sink"), "*")
+            for name, sink in self._written_sinks().items()
         )
         return stack([nothing, *contents])
 
+    def archived_payments(self) -> DataFrame:
+        """The payments in all archives, each with its ``archive_name``."""
+        return self.stored_payments().where(F.col("sink") != TABLE).withColumnRenamed("sink", "archive_name")
+
     def sink_summaries(self) -> DataFrame:
         """Read back each written sink: the drop that it holds, its columns, rows and total amount."""
-        sinks = ({TABLE: self.table} if self.table.exists() else {}) | self.archive.published()
-        contents = {name: sink.read() for name, sink in sinks.items()}
         labels = local_frame(
             self.spark,
-            [(name, _held_by(sinks[name]).drop_id, rows.columns) for name, rows in contents.items()],
+            [(name, _held_by(sink).drop_id, sink.columns()) for name, sink in self._written_sinks().items()],
             "sink string, drop_id bigint, column_names array<string>",
         )
-        amounts = (
-            as_payments(rows).select(F.lit(name).alias("sink"), "amount")
-            for name, rows in contents.items()
-        )
-        totals = (
-            stack([local_frame(self.spark, [], "sink string, amount double"), *amounts])
-            .groupBy("sink")
-            .agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount_sum"))
-        )
-        return labels.join(totals, "sink")
+        totals = F.count("*").alias("row_count"), F.sum("amount").alias("amount_sum")
+        return labels.join(self.stored_payments().groupBy("sink").agg(*totals), "sink")
+
+    def _written_sinks(self) -> dict[str, Table]:
+        return ({TABLE: self.table} if self.table.exists() else {}) | self.archive.published()
 
     def _decide(self, runs: Sequence[Run], files: Sequence[CsvFile]) -> None:
         moment = F.col("moment")

@@ -58,6 +58,11 @@ class Table:
         current = self._current()
         return current.tag if current else None
 
+    def columns(self) -> list[str]:
+        """The current column names, without touching the data."""
+        current = self._current()
+        return current.schema.names if current else []
+
     def folders(self) -> Sequence[str]:
         """The folders that hold the current rows, relative to the table."""
         current = self._current()
@@ -214,13 +219,11 @@ class NamedTable(Table):
         return self.exists() and self.spark.catalog.getTable(self.name).description == self._view_comment()
 
     def _point_view(self) -> None:
-        current = self._current()
-        columns = ", ".join(map(quoted, current.schema.names))
-        folders = ",".join(current.folders)
+        folders = ",".join(self.folders())
         location = quoted(f"{self.path}/{{{folders}}}" if "," in folders else f"{self.path}/{folders}")
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.name} COMMENT '{self._view_comment()}'"
-            f" AS SELECT {columns} FROM parquet.{location}"
+            f" AS SELECT * FROM parquet.{location}"
         )
 
 

@@ -56,7 +56,7 @@ class CsvFile:
 
 
 class CsvFiles:
-    """A batch of CSV files, parsed together and only once.
+    """A batch of CSV files, read and checked together.
 
     Each path is a file, or a folder of parts that all start with the same header. ``records`` has
     ``file_no``, the place of the record's path in ``paths``, and its ``fields`` as text. Without
@@ -91,13 +91,10 @@ class CsvFiles:
 
     def read(self, file: CsvFile, types: Mapping[str, str] | None = None) -> DataFrame:
         """A sound file under its cleaned names, as text unless ``types`` says otherwise."""
-        types = dict.fromkeys(file.names, "text") | dict(types or {})
-        return self._records_of(file).selectExpr(
-            *(
-                f"CAST(get(fields, {place}) AS {SPARK_TYPES[types[name]]}) AS {quoted(name)}"
-                for place, name in enumerate(file.names)
-            )
-        )
+        kinds = ((types or {}).get(name, "text") for name in file.names)
+        columns = (f"CAST(get(fields, {place}) AS {SPARK_TYPES[kind]})" for place, kind in enumerate(kinds))
+        # The names come from outside, so they are kept out of SQL text.
+        return self._records_of(file).selectExpr(*columns).toDF(*file.names)
 
     def read_declared(self, file: CsvFile, schema: StructType | str) -> DataFrame:
         """A sound file with exactly the declared columns. A record that doesn't fit fails the job."""

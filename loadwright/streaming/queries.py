@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.plans.payments.fields import FILE_NAME, PAYMENT_SCHEMA
+from loadwright.plans.payments.intake import Intake
 from loadwright.plans.payments.queries import drops_and_lines, scratch_intake
 from loadwright.sinks.tables import Table
 from loadwright.sources.inbox import Inbox, parquet_stream
@@ -25,10 +26,12 @@ DELIVERIES = 2
 
 def stream_payments_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the table and each archive hold once all files have streamed through the intake."""
-    deliveries, inbox = _replay_files(spark, data_dir)
-    intake, unreadable = scratch_intake(spark), Table.scratch(spark, "unreadable-files")
-    _run(spark, partial(payment_files.route_files, inbox, intake, unreadable), deliveries)
-    return intake.sink_summaries()
+    return _streamed_intake(spark, data_dir).sink_summaries()
+
+
+def stream_routed_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that the streamed intake leaves in the table and the archives, row by row."""
+    return _streamed_intake(spark, data_dir).stored_payments()
 
 
 def stream_file_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +98,13 @@ def stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.read()
 
 
+def _streamed_intake(spark: SparkSession, data_dir: str) -> Intake:
+    deliveries, inbox = _replay_files(spark, data_dir)
+    intake, unreadable = scratch_intake(spark), Table.scratch(spark, "unreadable-files")
+    _run(spark, partial(payment_files.route_files, inbox, intake, unreadable), deliveries)
+    return intake
+
+
 def _replay_rows(spark: SparkSession, data_dir: str, name: str) -> tuple[Deliveries, DataFrame]:
     deliveries = Deliveries.of_rows(dataset_table(spark, data_dir, name), DELIVERIES)
     return deliveries, parquet_stream(spark, deliveries.inbox, SCHEMAS[name])

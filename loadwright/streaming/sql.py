@@ -12,6 +12,10 @@ SELECT sink, drop_id, names AS column_names, record_count AS row_count,
 FROM sinks s
 """
 
+ROUTED_PAYMENTS = f"""
+{payments.WITH_DROPS} SELECT sink, {payments.FIELDS} FROM sound JOIN sinks USING (drop_id)
+"""
+
 LANDED_PAYMENTS = f"{payments.WITH_DROPS} SELECT drop_id, arrived_at, {payments.FIELDS} FROM sound"
 
 DISTINCT_PAYMENTS = f"""

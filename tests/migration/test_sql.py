@@ -33,6 +33,7 @@ CASES = [
     (steps.recode_join, sql.GENDER_SPELLINGS),
     (steps.recon_missing_count, sql.MISSING_COUNT),
     (steps.recon_category_mismatch, sql.CATEGORY_MISMATCHES),
+    (steps.recon_sign_residual, sql.SIGN_RESIDUAL),
     (steps.recon_null_count, sql.NULL_COUNT),
 ]
 

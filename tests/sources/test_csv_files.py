@@ -67,6 +67,12 @@ def test_types_are_inferred_from_all_records(spark, tmp_path):
     ]
 
 
+def test_column_names_are_never_taken_for_sql(spark, tmp_path):
+    names = ["${spark.master}", "a`b", "c.d", "*"]
+    (tmp_path / "names.csv").write_text(",".join(names) + "\n1\n")
+    assert read_csv(spark, str(tmp_path)).columns == names
+
+
 def test_the_parts_of_a_folder_must_agree_in_their_header(spark, tmp_path):
     (tmp_path / "0.csv").write_text("a,b\n1,2\n")
     (tmp_path / "1.csv").write_text("A,B\n3,4\n")

@@ -7,6 +7,7 @@ from tests.compare import assert_query_matches_sql
 
 CASES = [
     (queries.stream_payments_intake, sql.SINK_SUMMARIES),
+    (queries.stream_routed_sink, sql.ROUTED_PAYMENTS),
     (queries.stream_file_arrival, sql.LANDED_PAYMENTS),
     (queries.stream_payment_dedup, sql.DISTINCT_PAYMENTS),
     (queries.stream_payment_totals, sql.PAYMENT_TOTALS),
