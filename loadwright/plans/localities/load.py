@@ -21,7 +21,7 @@ from loadwright.sinks.loads import log_preview
 from loadwright.sinks.tables import Table
 from loadwright.sources.responses import quarantine_rejects
 from loadwright.sources.tables import SCHEMAS
-from loadwright.workspace import materialize
+from loadwright.workspace import materialize, materialize_sized
 
 log = logging.getLogger(__name__)
 
@@ -38,18 +38,14 @@ class LocalitiesLoad:
     preview: DataFrame
 
 
-def numbered_cities(state_responses: DataFrame, city_responses: DataFrame) -> DataFrame:
-    """All cities, with ids from 1 within each country, by the positions of state and city.
+def numbered_cities(states: DataFrame) -> DataFrame:
+    """The cities of ``states_with_cities``, with ids from 1 in each country, by state and city position.
 
     Only states are ranked: a city's id is its position plus the cities of the states before.
     """
-    states = running_totals(
-        states_with_cities(state_responses, city_responses),
-        order=["state_pos"],
-        amounts={"cities_so_far": F.size("cities")},
-        within=["country"],
-    ).withColumn("cities_before", F.expr("cities_so_far - size(cities)"))
-    return city_rows(states).selectExpr("cities_before + city_pos AS id", *LOCALITY_COLUMNS[1:])
+    ranked = running_totals(states, ["state_pos"], {"cities_so_far": F.size("cities")}, within=["country"])
+    cities = city_rows(ranked.withColumn("cities_before", F.expr("cities_so_far - size(cities)")))
+    return cities.selectExpr("cities_before + city_pos AS id", *LOCALITY_COLUMNS[1:])
 
 
 def load_localities(
@@ -61,22 +57,18 @@ def load_localities(
     ``rejects`` and stop nothing. All countries change in one step.
     """
     quarantine_rejects(rejects, STATES_FEED.assess(state_responses), CITIES_FEED.assess(city_responses))
-    cities = materialize(numbered_cities(state_responses, city_responses))
-    verdicts = materialize(
-        stack([cities.select("country", "id"), violations(cities).select("country", "rule_name")])
-        .groupBy("country")
-        .agg(F.count("id").alias("rows"), F.expr("count(rule_name) = 0 AS is_accepted"))
-    )
-    accepted = verdicts.where("is_accepted")
-    rows = lookup(cities, accepted.select("country"), ["country"], "left_semi")
+    states = materialize(states_with_cities(state_responses, city_responses).where("size(cities) > 0"))
+    rejected = materialize_sized(violations(city_rows(states)).select("country").distinct())
+    accepted = states.join(rejected, "country", "left_anti")
+    rows = numbered_cities(accepted)
     if table.exists():
-        rows = stack([rows, lookup(table.read(), accepted.select("country"), ["country"], "left_anti")])
-    table.replace(rows.select(*LOCALITY_COLUMNS))
+        kept = lookup(table.read(), accepted.select("country").distinct(), ["country"], "left_anti")
+        rows = rows.union(kept.select(*LOCALITY_COLUMNS))
+    table.replace(rows)
 
-    (inserted,) = accepted.agg(total("rows")).first()
+    (inserted,) = accepted.agg(total(F.size("cities"))).first()
     log.info("%s: %d rows inserted", table.path, inserted)
-    preview = log_preview(table, PREVIEW_ROWS, ["country", "id"])
-    return LocalitiesLoad(inserted, verdicts.where("NOT is_accepted").select("country"), preview)
+    return LocalitiesLoad(inserted, rejected, log_preview(table, PREVIEW_ROWS, ["country", "id"]))
 
 
 def merge_localities(

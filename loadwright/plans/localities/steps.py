@@ -44,4 +44,4 @@ def unique_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that each city would get, also in countries that the load refuses."""
-    return numbered_cities(*place_responses(spark, data_dir))
+    return numbered_cities(places.states_with_cities(*place_responses(spark, data_dir)))
