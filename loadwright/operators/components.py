@@ -57,7 +57,7 @@ def connected_components(
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in batched(batches, batches_per_collapse):
             nodes, parents = (ends.to_numpy() for ends in pa.Table.from_batches(held).columns)
-            yield pa.record_batch(list(_as_stars(nodes, parents)), names=["node", "parent"])
+            yield pa.record_batch(list(as_stars(nodes, parents)), names=["node", "parent"])
 
     while True:
         gathered = edges.hint("rebalance", "parent")
@@ -92,7 +92,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return tangled.where("is_tangled").isEmpty()
 
 
-def _as_stars(nodes: np.ndarray, parents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def as_stars(nodes: np.ndarray, parents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The same connections as the given edges, as one edge per node to the lowest it reaches."""
     ids, places = np.unique(np.concatenate([nodes, parents]), return_inverse=True)
     left, right = places.reshape(2, -1)

@@ -8,9 +8,9 @@ from loadwright.operators import skew
 from loadwright.session import get_session
 from loadwright.sinks.tables import Table
 from loadwright.sources.tables import SCHEMAS
-from loadwright.workspace import local_frame
+from loadwright.workspace import local_frame, session_settings
 from tests.odd_data import odd_tables, write_dataset
-from tests.support import Stopped, session_settings
+from tests.support import Stopped
 
 
 @pytest.fixture(scope="session")

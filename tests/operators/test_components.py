@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadwright.operators.components import cluster_by_shared_values, connected_components
 from tests.compare import assert_same_rows
-from tests.support import session_settings
+from loadwright.workspace import session_settings
 
 
 def test_long_chains_and_hubs_converge_when_no_task_sees_much(spark, frame, as_if_huge, touchy_skew):

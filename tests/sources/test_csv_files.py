@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from loadwright.sources import csv_records
 from loadwright.sources.csv_files import CsvError, CsvFiles, read_csv
 from tests.compare import assert_same_rows
-from tests.support import session_settings
+from loadwright.workspace import session_settings
 
 
 @pytest.fixture(params=["whole", "in_blocks"])
