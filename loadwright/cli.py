@@ -10,16 +10,18 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.plans.indicators.build import build_indicators, load_users_and_indicators
-from loadwright.plans.localities.fetch import Endpoint, fetch_places
+from loadwright.plans.localities.fetch import Endpoint, fetch_places, refresh_localities
 from loadwright.plans.localities.load import load_localities
 from loadwright.plans.migration.report import report_on_tables
 from loadwright.plans.migration.transfer import Export, import_exports
 from loadwright.plans.payments.fields import FILE_NAME
 from loadwright.plans.payments.intake import Intake, run_intake
+from loadwright.plans.payments.polling import wall_clock, watch_file
+from loadwright.plans.users.crawl import crawl_users
 from loadwright.plans.users.fetch import fetch_pages
 from loadwright.plans.users.load import load_users
 from loadwright.session import get_session
-from loadwright.sinks.tables import open_table
+from loadwright.sinks.tables import Table, open_table
 from loadwright.sources.http import CallPolicy, Service
 from loadwright.sources.inbox import Inbox
 from loadwright.sources.tables import SCHEMAS, scan_table
@@ -80,10 +82,14 @@ def _parser() -> argparse.ArgumentParser:
 
     landed_places = {"state_responses": "TABLE", "city_responses": "TABLE"}
     addresses = {"states_url": "URL", "cities_url": "URL"}
+    places = {"countries": "TABLE", **addresses, **landed_places}
     for fetch, retries in (
         (command("fetch-users", _fetch_users, pages="TABLE", responses="TABLE"), 3),
-        (command("fetch-places", _fetch_places, countries="TABLE", **addresses, **landed_places), 0),
+        (command("crawl-users", _crawl_users, directories="TABLE", responses="TABLE"), 0),
+        (command("fetch-places", _fetch_places, **places), 0),
+        (command("refresh-localities", _refresh_localities, **places, table="TABLE", rejects="TABLE"), 0),
     ):
+        fetch.add_argument("--run-no", type=int, default=1, help="a new one asks afresh, the same resumes")
         fetch.add_argument("--timeout", type=float, default=CallPolicy.timeout_s, metavar="SECONDS")
         fetch.add_argument("--max-in-flight", type=int, default=CallPolicy.max_in_flight)
         fetch.add_argument("--retries", type=int, default=retries)
@@ -106,7 +112,9 @@ def _parser() -> argparse.ArgumentParser:
         checkpoint="PATH",
     )
     watch.add_argument("--drain", action="store_true", help="take what has arrived, then stop")
-    for options in (intake, watch):
+    poll = command("poll-payments", _poll_payments, folder="PATH", table="TABLE")
+    poll.add_argument("--once", action="store_true", help="poll now, then stop")
+    for options in (intake, watch, poll):
         options.add_argument("--file-name", default=FILE_NAME)
 
     compared = {"source": "TABLE", "target": "TABLE"}
@@ -123,29 +131,54 @@ def _policy(args: argparse.Namespace) -> CallPolicy:
     return CallPolicy(args.timeout, args.max_in_flight, args.retries)
 
 
+def _growing(spark: SparkSession, address: str) -> Table:
+    return open_table(spark, address, in_parts=True)
+
+
+def _place_services(spark: SparkSession, args: argparse.Namespace) -> tuple[Endpoint, Endpoint]:
+    return (
+        Endpoint(args.states_url, Service(), _growing(spark, args.state_responses)),
+        Endpoint(args.cities_url, Service(), _growing(spark, args.city_responses)),
+    )
+
+
 def _fetch_users(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """GET each listed page from the live users API and land the answers."""
-    pages, table = scan_table(spark, args.pages), open_table(spark, args.responses)
-    return fetch_pages(pages, Service(), table, _policy(args)).groupBy("pull_id", "status").count()
+    pages, table = scan_table(spark, args.pages), _growing(spark, args.responses)
+    landed = fetch_pages(pages, Service(), table, _policy(args), args.run_no)
+    return landed.groupBy("pull_id", "status").count()
+
+
+def _crawl_users(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Land every page that the listed directories still need, and list those that stay incomplete."""
+    directories, table = scan_table(spark, args.directories), _growing(spark, args.responses)
+    return crawl_users(directories, Service(), args.run_no, table, _policy(args))
 
 
 def _fetch_places(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """POST for each country's states and their cities to the live places API and land the answers."""
-    states = Endpoint(args.states_url, Service(), open_table(spark, args.state_responses))
-    cities = Endpoint(args.cities_url, Service(), open_table(spark, args.city_responses))
-    return fetch_places(scan_table(spark, args.countries), states, cities, _policy(args))
+    countries = scan_table(spark, args.countries)
+    return fetch_places(countries, *_place_services(spark, args), _policy(args), args.run_no)
+
+
+def _refresh_localities(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fetch the places afresh, reload the localities table, and list the rejected countries."""
+    countries, rejects = scan_table(spark, args.countries), _growing(spark, args.rejects)
+    services = _place_services(spark, args)
+    report = refresh_localities(countries, *services, args.run_no, args.table, rejects, _policy(args))
+    return report.rejected_countries
 
 
 def _load_users(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the users table with the last acceptable pull."""
-    users, rejects = open_table(spark, args.users), open_table(spark, args.rejects)
+    """Let each acceptable pull replace the users table in turn."""
+    users, rejects = open_table(spark, args.users), _growing(spark, args.rejects)
     load_users(scan_table(spark, args.responses), users, rejects, args.pulls)
 
 
 def _load_localities(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace each acceptable country's localities, and list the rejected countries."""
     responses = scan_table(spark, args.state_responses), scan_table(spark, args.city_responses)
-    tables = open_table(spark, args.table), open_table(spark, args.rejects)
+    tables = _growing(spark, args.table), _growing(spark, args.rejects)
     return load_localities(*responses, *tables).rejected_countries
 
 
@@ -156,7 +189,7 @@ def _build_indicators(spark: SparkSession, args: argparse.Namespace) -> DataFram
 
 def _users_to_indicators(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the users, then build the indicators."""
-    tables = (open_table(spark, name) for name in (args.users, args.rejects, args.indicators))
+    tables = open_table(spark, args.users), _growing(spark, args.rejects), open_table(spark, args.indicators)
     return load_users_and_indicators(scan_table(spark, args.responses), *tables)
 
 
@@ -164,14 +197,20 @@ def _take_payments(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take in the payments file once: the table on weekdays, the archive on weekends."""
     run_time = args.run_time or datetime.now()
     run = run_intake(spark, args.folder, args.file_name, args.table, run_time)
-    print(f"{run.archive_name or run.outcome}: {run.rows_read} records")
+    print(f"{run.archive_name or run.outcome}: {run.rows_read or 0} records taken")
+
+
+def _poll_payments(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take in each new version of a payments file that is overwritten in place."""
+    clock = [datetime.now()] if args.once else wall_clock()
+    return watch_file(spark, args.folder, args.file_name, args.table, clock)
 
 
 def _watch_payments(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take in every payments file that arrives in a subfolder of the inbox."""
     inbox = Inbox(spark, args.inbox, args.file_name)
     intake = Intake(open_table(spark, args.table), args.archive_base, args.file_name)
-    unreadable, poll = open_table(spark, args.unreadable), DRAIN if args.drain else POLL_INTERVAL
+    unreadable, poll = _growing(spark, args.unreadable), DRAIN if args.drain else POLL_INTERVAL
     route_files(inbox, intake, unreadable, args.checkpoint, poll).awaitTermination()
 
 

@@ -52,6 +52,13 @@ class Files:
             raise FileNotFoundError(path)
         return self._entry(self._store.getFileStatus(self._path(path)))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._store.getContentSummary(self._path(path)).getLength()
+
+    def set_modified(self, path: str, modified_ms: int) -> None:
+        self._store.setTimes(self._path(path), modified_ms, -1)
+
     def names(self, folder: str) -> list[str]:
         """Sorted names in a folder, without hidden ones. An absent folder has none."""
         if not self.exists(folder):

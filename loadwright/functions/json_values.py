@@ -20,6 +20,17 @@ _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 # A key, a string value or a number; the groups are the parts that an outline keeps.
 _TOKEN = rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}("?)|-?([0-9])[0-9.eE+-]*+'
 
+# The parser prints these numbers in its own way, so they pass through it as strings with a mark.
+_FRAGILE_NUMBER = (
+    r"(?:-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|-0)(?=\s*+[,\]}])"
+)
+_NUMBER_MARK = "loadwright_number:"
+_UP_TO_NUMBER = rf'\G((?:"{_STRING_CONTENT}"|(?!{_FRAGILE_NUMBER})[^"])*+)({_FRAGILE_NUMBER})'
+_MARKED_NUMBER = rf'"{_NUMBER_MARK}([^"]*+)"|\A{_NUMBER_MARK}'
+# How such a number looks among the printed values of a parsed body.
+_PRINTED_NUMBER = r"[\[{ :,]-?[0-9]++\.[0-9E-]++[,\]}]|Infinity"
+_MINUS_ZERO = r"-0\s*+[,\]}]"
+
 
 def schema_of_paths(paths: Iterable[str]) -> StructType:
     """The nested schema that reads each dotted path as text."""
@@ -40,12 +51,16 @@ def read_object(body: str, schema: StructType) -> Column:
 
     ``schema`` may use structs, arrays, booleans and strings. A value of another JSON type than
     declared becomes null on its own, except that a string field takes any value as its JSON text.
-    Of a repeated key the last counts. A body that fits the schema is parsed once; only the
-    others are taken apart level by level.
+    Numbers stay as written, and of a repeated key the last counts. A body that fits the schema and
+    has no fraction in a declared field is parsed once; the others are taken apart level by level.
     """
     body, members = quoted(body), _as_text_members(schema)
-    by_level = _read_members(_parse_whole(body, members), _parse(_outline(body), members), schema)
-    return F.expr(f"coalesce({_parse_whole(body, schema)}, {by_level})")
+    marked = f"""regexp_replace({body}, {sql_text(_UP_TO_NUMBER)}, '$1"{_NUMBER_MARK}$2"')"""
+    by_level = _read_members(_parse_whole(marked, members), _parse(_outline(body), members), schema)
+    at_once = f"""transform(array({_parse_whole(body, schema)}), whole -> if(
+        string(whole) RLIKE {sql_text(_PRINTED_NUMBER)} OR {body} RLIKE {sql_text(_MINUS_ZERO)},
+        NULL, whole))[0]"""
+    return F.expr(f"coalesce({at_once}, {by_level})")
 
 
 def integer(text: Column) -> Column:
@@ -125,7 +140,7 @@ def _read_members(texts: str, shapes: str, schema: StructType) -> str:
 
 def _read_value(text: str, shape: str, data_type: DataType) -> str:
     if isinstance(data_type, StringType):
-        return text
+        return f"regexp_replace({text}, {sql_text(_MARKED_NUMBER)}, '$1')"
     if isinstance(data_type, BooleanType):
         return f"CASE {shape} WHEN 'true' THEN true WHEN 'false' THEN false END"
     if isinstance(data_type, ArrayType):

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm.texts import let, whole_text, words
-from loadwright.workspace import materialize_sized, session_settings
+from loadwright.sinks.tables import Table
+from loadwright.workspace import intermediates_scope, materialize_sized, session_settings
 
 ORDER = 3
 
@@ -49,27 +50,29 @@ def train_ngram_model(trusted: DataFrame, order: int = ORDER) -> NgramModel:
     """Estimate a model from the whole ``text`` of every row that has a ``lang``."""
     if order < 2:
         raise ValueError("Kneser-Ney smoothing needs an order of 2 or more")
-    with session_settings(trusted.sparkSession, RELEASE_SHUFFLES):
+    spark = trusted.sparkSession
+    weights, languages = Table.scratch(spark, "ngram-weights"), Table.scratch(spark, "ngram-languages")
+    with session_settings(spark, RELEASE_SHUFFLES), intermediates_scope(spark):
         counts = _adjusted_counts(trusted.where(F.col("lang").isNotNull()), order)
         discounts = materialize_sized(_discounts(reduce(DataFrame.union, counts)))
         uniform = discounts.where("length = 1").select(
             "lang", F.xxhash64("lang").alias("gram"), (1 / (F.col("types") + 1)).alias("probability")
         )
 
-        lower, terms, backoffs = uniform, [], []
+        lower, terms = uniform, []
         for length, counted in enumerate(counts, start=1):
-            contexts, lower = _interpolate(counted, length, discounts, lower)
-            backoffs.append(contexts.select(F.col("context").alias("gram"), F.log("backoff").alias("nats")))
-            terms.append(lower.select("gram", _units("gain").alias("weight"), "frequency"))
-        empty_context, *other_contexts = backoffs
-        terms += [found.select("gram", _units("nats"), F.lit(0)) for found in other_contexts]
-
-        weights = reduce(DataFrame.union, terms).groupBy("gram").agg(
-            F.sum("weight").cast("int").alias("weight"), F.max("frequency").alias("frequency")
-        )
-        base_weight = _units(F.col("nats") + F.log("probability")).alias("base_weight")
-        languages = uniform.join(empty_context, "gram").select("lang", base_weight)
-        return NgramModel(order, materialize_sized(weights), materialize_sized(languages))
+            contexts, grams = _interpolate(counted, length, discounts, lower)
+            lower = materialize_sized(grams if length < order else grams.drop("probability"))
+            terms.append(lower.select("gram", "weight", "frequency"))
+            if length > 1:
+                terms.append(contexts.select("context", _log_units(F.col("backoff")), F.lit(0)))
+            else:
+                base_weight = _log_units(F.expr("backoff * probability")).alias("base_weight")
+                languages.replace(uniform.join(contexts, F.expr("gram = context")).select("lang", base_weight))
+
+        sums = F.sum("weight").cast("int").alias("weight"), F.max("frequency").alias("frequency")
+        weights.replace(reduce(DataFrame.union, terms).groupBy("gram").agg(*sums))
+    return NgramModel(order, weights.read(), languages.read())
 
 
 def _adjusted_counts(trusted: DataFrame, order: int) -> list[DataFrame]:
@@ -110,7 +113,9 @@ def _discounts(counts: DataFrame) -> DataFrame:
     return tallied.select("lang", "length", "types", discounts.alias("discounts"))
 
 
-def _interpolate(counts: DataFrame, length: int, discounts: DataFrame, lower: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _interpolate(
+    counts: DataFrame, length: int, discounts: DataFrame, lower: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """One order: each ``context`` with its ``backoff``, and each ``gram`` with its ``probability``.
 
     Both sides of each join are read from files, so adaptive execution splits the busy contexts.
@@ -132,13 +137,11 @@ def _interpolate(counts: DataFrame, length: int, discounts: DataFrame, lower: Da
         discounted.join(contexts, "context")
         .selectExpr("gram", "suffix", "frequency", "backoff", "(count - discount) / total AS own")
         .join(lower.selectExpr("gram AS suffix", "probability AS lower"), "suffix")
-        .selectExpr(
-            "gram", "frequency", "own + backoff * lower AS probability", "log1p(own / (backoff * lower)) AS gain"
-        )
+        .withColumn("probability", F.expr("own + backoff * lower"))
+        .withColumn("weight", _log_units(F.expr("probability / (backoff * lower)")))
     )
-    return contexts, materialize_sized(grams)
+    return contexts, grams.select("gram", "frequency", "probability", "weight")
 
 
-def _units(nats: Column | str) -> Column:
-    nats = F.col(nats) if isinstance(nats, str) else nats
-    return F.rint(nats * UNITS_PER_NAT).cast("long")
+def _log_units(ratio: Column) -> Column:
+    return F.rint(F.log(ratio) * UNITS_PER_NAT).cast("int")

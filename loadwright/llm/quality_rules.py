@@ -8,6 +8,7 @@ beside them. Everything is a built-in expression, and judging shuffles no text.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -151,7 +152,7 @@ def jensen_shannon(shares: Column, reference: Column) -> Column:
 
 
 def _char_shares(found: Column) -> Column:
-    """Shares by character class. Only the first search reads all characters; few are left after it."""
+    """Shares by character class. A cheap first search leaves few characters for the others."""
 
     def count(characters: Column, rarer: Column) -> Column:
         named = [F.length(F.regexp_replace(rarer, f"[^{members}]+", "")) for members in _RARER_CLASSES]
@@ -159,7 +160,8 @@ def _char_shares(found: Column) -> Column:
         return F.array(F.length(characters) - F.length(rarer), *named, signs, F.size(found))
 
     def classify(characters: Column) -> Column:
-        return let(F.regexp_replace(characters, f"[{_SMALL_LETTERS}]+", ""), lambda rarer: count(characters, rarer))
+        rarer = F.regexp_replace(F.regexp_replace(characters, "[a-z]+", ""), f"[{_SMALL_LETTERS}]+", "")
+        return let(rarer, partial(count, characters))
 
     return shares_of(let(F.concat_ws("", found), classify))
 
@@ -167,18 +169,20 @@ def _char_shares(found: Column) -> Column:
 def _word_shares(found: Column, common: Column) -> Column:
     """The share of each common word, and last that of all other words.
 
-    Each word becomes one letter for its bin, so that counting a bin is a string operation.
+    The words that are short enough are written as one string, in which a bin is counted by a plain
+    search. That is several times faster than comparing each word with each common one.
     """
 
-    def letter(place: Column) -> Column:
-        return F.char(place + 1)
+    def framed(parts: Column) -> Column:
+        return F.concat(F.lit("\t"), F.concat_ws(" \t", parts), F.lit(" "))
 
-    def count(spelled: Column) -> Column:
-        places = F.array_append(F.sequence(F.lit(1), F.size(common)), 0)
-        return F.transform(places, lambda place: F.size(found) - F.length(F.replace(spelled, letter(place))))
+    def occurrences(spelled: Column, word: Column) -> Column:
+        return (F.octet_length(spelled) - F.octet_length(F.replace(spelled, word))) / F.octet_length(word)
 
-    letters = F.transform(found, lambda word: letter(F.array_position(common, word)))
-    return shares_of(let(F.concat_ws("", letters), count))
+    longest = F.array_max(F.transform(common, lambda word: F.octet_length(word)))
+    short = let(longest, lambda most: F.filter(found, lambda word: F.octet_length(word) <= most))
+    counts = let(framed(short), lambda spelled: F.transform(common, lambda word: occurrences(spelled, framed(word))))
+    return shares_of(let(counts, lambda bins: F.array_append(bins, F.size(found) - total_of(bins))))
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -188,33 +192,27 @@ def _duplicate_lines(text: Column) -> Column:
 
 def _repeated_words(found: Column) -> Column:
     """Sort the windows by a short hash to find suspects, and only those by their words."""
+    count = F.size(found) - 2
+    windows = F.arrays_zip(*(F.slice(found, first, count) for first in (1, 2, 3)))
+    # The hash in the high bits, and the window's start in the low ones.
+    hashed = F.transform(windows, lambda window, start: F.shiftleft(F.xxhash64(window), 31).bitwiseOR(start))
 
-    def window(start: Column) -> list[Column]:
-        return [found[start], found[start + 1], found[start + 2]]
+    def spelled(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(found, start + 1, 3)).alias("words"), start.alias("start"))
 
-    hashed = F.transform(
-        F.sequence(F.lit(0), F.size(found) - 3),
-        lambda start: F.shiftleft(F.hash(*window(start)).cast("long"), 32).bitwiseOR(start),
-    )
-    suspects = F.transform(
-        _recurring(hashed, lambda packed: F.shiftright(packed, 32)),
-        lambda packed: packed.bitwiseAND(2**31 - 1).cast("int"),
-    )
-    spelled = F.transform(
-        suspects, lambda start: F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
-    )
-    starts = _recurring(spelled, lambda suspect: suspect["words"])["start"]
-    covered = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
-    return F.when(F.size(found) > 3, F.size(F.array_distinct(covered))).otherwise(0)
+    suspects = F.array_distinct(_recurring(hashed, lambda packed: F.shiftright(packed, 31)))
+    starts = _recurring(F.transform(suspects, spelled), lambda suspect: suspect["words"])["start"]
+    covered = F.transform(F.array_distinct(starts), lambda start: F.array(start, start + 1, start + 2))
+    return F.when(count > 1, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
 
 
 def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items whose key another item has too. Items must sort by their key first."""
+    """The items whose key another item has too, each once or twice. Items must sort by their key."""
 
-    def with_equal_neighbour(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda item, place: key(item).isin(key(F.get(ordered, place - 1)), key(F.get(ordered, place + 1))),
-        )
+    def equal_neighbours(ordered: Column) -> Column:
+        following = F.slice(ordered, 2, F.size(ordered))
+        pairs = F.zip_with(ordered, following, lambda one, other: F.when(key(one) == key(other), F.array(one, other)))
+        return F.flatten(F.array_compact(pairs))
 
-    return let(F.sort_array(items), with_equal_neighbour)
+    return let(F.sort_array(items), equal_neighbours)

@@ -11,12 +11,11 @@ from loadwright.functions.fingerprints import digest, multiset_fingerprint
 from loadwright.functions.scalars import WIDE_INTEGER, quoted, ratio, total
 from loadwright.functions.sketches import distinct_estimate, distinct_sketch, merge_group
 from loadwright.operators.numbering import running_totals
+from loadwright.operators.quantiles import value_quantiles
 from loadwright.operators.shaping import one_row_each, stack
-from loadwright.workspace import local_frame, shuffle_width
+from loadwright.workspace import local_frame
 
 SIDES = ("source", "target")
-# Quantiles are off by at most one rank in this many.
-QUANTILE_ACCURACY = 4_000
 
 
 def control_totals(source: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -78,24 +77,11 @@ def distribution_shift(source: DataFrame, target: DataFrame, columns: Sequence[s
 def quantile_compare(
     source: DataFrame, target: DataFrame, columns: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
-    """Approximate percentiles of each numeric column on both sides, in one scan of each."""
-    fractions = [percent / 100 for percent in percents]
-
-    def quantiles(rows: DataFrame, side: str) -> DataFrame:
-        found = (
-            F.percentile_approx(F.col(name).cast("double"), fractions, QUANTILE_ACCURACY).alias(name)
-            for name in columns
-        )
-        cases = {name: {side: F.col(name)} for name in columns}
-        # One task merges all summaries, so their number must follow the cluster, not the data.
-        return rows.coalesce(shuffle_width(rows)).agg(*found).select(one_row_each("column_name", cases))
-
-    return (
-        quantiles(source, "source")
-        .join(quantiles(target, "target"), "column_name")
-        .select("*", F.posexplode(F.lit(list(percents))).alias("place", "pct"))
-        .selectExpr("column_name", "pct", *(f"{side}[place] AS {side}_value" for side in SIDES))
-    )
+    """Percentiles of each numeric column on both sides, in one scan of each."""
+    found = value_quantiles(_numbers(source, target, columns), ["side", "column_name"], percents)
+    wanted = local_frame(source.sparkSession, product(columns, percents), "column_name string, pct int")
+    per_side = (F.max(F.when(F.col("side") == side, F.col("value"))).alias(f"{side}_value") for side in SIDES)
+    return stack([found, wanted]).groupBy("column_name", "pct").agg(*per_side)
 
 
 def distinct_compare(source: DataFrame, target: DataFrame) -> DataFrame:

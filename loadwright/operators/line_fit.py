@@ -1,30 +1,33 @@
 """The straight line that most pairs of a numeric column lie on, whatever the others do.
 
-Candidate lines are searched on a weighted sample of fixed size, by random sample consensus
-(Fischler and Bolles, 1981). The winner is then scored exactly, on every pair.
+Equal pairs become one weighted point, and ``line_search`` works on all of them. The pairs of a
+crowded key are too many to form, so each of its two sides is cut into runs of equal weight, and
+every pair of runs is a point. The winning line is then scored exactly, on every pair.
 """
 
+import sys
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.fingerprints import uniform
 from loadwright.functions.scalars import is_finite, ratio, total
+from loadwright.operators.line_search import (
+    ABSOLUTE_TOLERANCE,
+    RELATIVE_TOLERANCE,
+    best_lines,
+    fits,
+    predicted,
+    tolerance,
+)
+from loadwright.operators.numbering import running_totals
 from loadwright.operators.pairing import Pairing, both_values
 from loadwright.operators.shaping import one_row_each, stack
 from loadwright.operators.skew import tiled_join
-from loadwright.workspace import local_frame, materialize
+from loadwright.workspace import local_frame, materialize, materialize_sized
 
-# A pair fits a line if it is within the sum of these two tolerances.
-ABSOLUTE_TOLERANCE = 0.01
-RELATIVE_TOLERANCE = 1e-6
-
-SAMPLE_POINTS = 4_000
-SAMPLE_VALUES_PER_CROWDED_KEY = 300
-CANDIDATE_LINES = 400
+# A line's share of a crowded key's pairs is misjudged by a few runs in this many at most.
+RUNS_PER_CROWDED_KEY = 256
 
 
 def fit_lines(pairing: Pairing, columns: Sequence[str]) -> DataFrame:
@@ -44,17 +47,15 @@ def fit_lines(pairing: Pairing, columns: Sequence[str]) -> DataFrame:
         .agg(F.sum("pair_count").alias("weight"))
     )
     crowd = _CrowdedValues(crowded, columns) if crowded else None
-    candidates = stack([points, crowd.sampled_points()]) if crowd else points
-    lines = materialize(
-        _thin(candidates, ["column_name"], SAMPLE_POINTS)
-        .groupBy("column_name")
-        .applyInPandas(_best_line, "column_name string, slope double, intercept double")
+    every_point = stack([points, materialize_sized(crowd.points())]) if crowd else points
+    lines = local_frame(
+        points.sparkSession, best_lines(every_point), "column_name string, slope double, intercept double"
     )
 
     # ``lines`` has one row per column.
     scored = points.join(F.broadcast(lines), "column_name")
     parts = [
-        scored.select("column_name", "weight", F.when(_fits(), F.col("weight")).alias("fitting")),
+        scored.select("column_name", "weight", F.when(fits(), F.col("weight")).alias("fitting")),
         local_frame(points.sparkSession, zip(columns), "column_name string"),
         *([crowd.pair_counts(), crowd.fitting_pairs(lines)] if crowd else []),
     ]
@@ -71,7 +72,7 @@ def fit_lines(pairing: Pairing, columns: Sequence[str]) -> DataFrame:
 
 
 class _CrowdedValues:
-    """The distinct values of crowded keys, from which pairs are sampled and counted in bulk."""
+    """The distinct values of crowded keys, from which pairs are weighed and counted in bulk."""
 
     def __init__(self, pairing: Pairing, columns: Sequence[str]):
         self.group = [*pairing.keys, "column_name"]
@@ -83,13 +84,19 @@ class _CrowdedValues:
             .groupBy(*self.group, "from_source", "value")
             .agg(F.count("*").alias("weight"))
         )
-        self.xs = values.where("from_source").selectExpr(*self.group, "value AS x", "weight")
-        self.ys = values.where("NOT from_source").selectExpr(*self.group, "value AS y", "weight")
-
-    def sampled_points(self) -> DataFrame:
-        sides = (self.xs, self.ys)
-        xs, ys = (_thin(side, self.group, SAMPLE_VALUES_PER_CROWDED_KEY) for side in sides)
-        return self._combine(xs, ys, self.group).select("column_name", "x", "y", "weight")
+        self.values, (self.xs, self.ys) = values, self._sides(values)
+
+    def points(self) -> DataFrame:
+        """Each run stands at its commonest value. The keys are few enough to broadcast their sizes."""
+        side = [*self.group, "from_source"]
+        sizes = self.values.groupBy(*side).agg(F.sum("weight").alias("size"))
+        runs = materialize_sized(
+            running_totals(self.values, ["value"], {"so_far": F.col("weight")}, within=side)
+            .join(F.broadcast(sizes), side)
+            .groupBy(*side, F.expr(f"floor((so_far - weight / 2) / size * {RUNS_PER_CROWDED_KEY}) AS run"))
+            .agg(F.expr("max(struct(weight, value)).value AS value"), F.sum("weight").alias("weight"))
+        )
+        return self._combine(*self._sides(runs), self.group).select("column_name", "x", "y", "weight")
 
     def pair_counts(self) -> DataFrame:
         sides = (self.xs, self.ys)
@@ -98,15 +105,21 @@ class _CrowdedValues:
 
     def fitting_pairs(self, lines: DataFrame) -> DataFrame:
         """Each source value meets only the target values in the band around its prediction."""
-        y, reach = F.col("y"), 2 * _tolerance(F.col("y"))
+        y, reach = F.col("y"), 2 * tolerance(F.col("y"))
         xs = (
             self.xs.join(F.broadcast(lines), "column_name")
-            .where(is_finite(_predicted()))
-            .withColumn("band", _band(_predicted()))
+            .where(is_finite(predicted()))
+            .withColumn("band", _band(predicted()))
         )
         ys = self.ys.withColumn("band", F.explode(F.sequence(_band(y - reach), _band(y + reach))))
         near = self._combine(xs, ys, [*self.group, "band"])
-        return near.where(_fits()).selectExpr("column_name", "weight AS fitting")
+        return near.where(fits()).selectExpr("column_name", "weight AS fitting")
+
+    def _sides(self, values: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return (
+            values.where("from_source").selectExpr(*self.group, "value AS x", "weight"),
+            values.where("NOT from_source").selectExpr(*self.group, "value AS y", "weight"),
+        )
 
     @staticmethod
     def _combine(xs: DataFrame, ys: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -114,65 +127,8 @@ class _CrowdedValues:
         return joined.withColumn("weight", F.expr("weight * partners"))
 
 
-def _predicted() -> Column:
-    return F.expr("slope * x + intercept")
-
-
-def _tolerance(y: Column) -> Column:
-    return ABSOLUTE_TOLERANCE + RELATIVE_TOLERANCE * F.abs(y)
-
-
-def _fits() -> Column:
-    return F.abs(F.col("y") - _predicted()) <= _tolerance(F.col("y"))
-
-
 def _band(value: Column) -> Column:
     """Number the bands of the real line that are eight tolerances wide wherever they lie."""
-    size = F.least(F.abs(value), F.lit(float(np.finfo(float).max)))
+    size = F.least(F.abs(value), F.lit(sys.float_info.max))
     tolerances = F.log1p(size * (RELATIVE_TOLERANCE / ABSOLUTE_TOLERANCE)) / RELATIVE_TOLERANCE
     return F.floor(F.signum(value) * tolerances / 8)
-
-
-def _thin(rows: DataFrame, group: Sequence[str], size: int) -> DataFrame:
-    """Keep about ``size`` rows per group, by weight, and raise their weights to make up for it.
-
-    The groups are columns or busy keys, so their totals are few enough to broadcast.
-    """
-    steps = rows.groupBy(*group).agg((F.sum("weight") / size).alias("step"))
-    return (
-        rows.join(F.broadcast(steps), list(group))
-        .where(uniform(*rows.columns) * F.col("step") < F.col("weight"))
-        .withColumn("weight", F.greatest("weight", "step"))
-        .drop("step")
-    )
-
-
-def _best_line(sample: pd.DataFrame) -> pd.DataFrame:
-    sample = sample.sort_values(["x", "y", "weight"])
-    x, y, weight = (sample[name].to_numpy(float) for name in ("x", "y", "weight"))
-    tolerance = ABSOLUTE_TOLERANCE + RELATIVE_TOLERANCE * np.abs(y)
-
-    def distance(line: tuple[float, float]) -> np.ndarray:
-        return np.abs(y - (line[0] * x + line[1])) / tolerance
-
-    def support(line: tuple[float, float]) -> float:
-        return weight[distance(line) <= 1].sum()
-
-    def least_squares(near: np.ndarray) -> tuple[float, float]:
-        pull = weight * near / tolerance**2
-        mean_x, mean_y = pull @ x / pull.sum(), pull @ y / pull.sum()
-        slope = np.nan_to_num(pull @ ((x - mean_x) * (y - mean_y)) / (pull @ (x - mean_x) ** 2))
-        return slope, mean_y - slope * mean_x
-
-    random = np.random.default_rng(0)
-    first, second = random.choice(len(x), (2, CANDIDATE_LINES), p=weight / weight.sum())
-    with np.errstate(all="ignore"):
-        slopes = np.nan_to_num((y[second] - y[first]) / (x[second] - x[first]), posinf=0, neginf=0)
-        best = max([(0.0, y[0]), *zip(slopes, y[first] - slopes * x[first])], key=support)
-        # Two points carry their rounding noise; refitting on all near points averages it out.
-        for reach in (16, 8, 4, 2, 1.5, 1):
-            best = max(best, least_squares(distance(best) <= reach), key=support)
-        # Of equally good lines, prefer 100 to 99.99999999.
-        rounded = [(round(best[0], digits), round(best[1], digits)) for digits in range(10)]
-        slope, intercept = max([*rounded, best], key=support)
-    return sample[["column_name"]].head(1).assign(slope=slope + 0.0, intercept=intercept + 0.0)

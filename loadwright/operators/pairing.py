@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadwright.functions.scalars import all_of
 from loadwright.operators.shaping import one_row_each, stack
 from loadwright.operators.skew import BusyKeys, lookup, per_key, tiled_join
+from loadwright.workspace import materialize_sized
 
 
 def both_values(column: str) -> tuple[Column, Column]:
@@ -25,7 +26,8 @@ class Pairing:
 
     A repeated key gives every combination, and a source row in no pair is *missing*. A key that
     is busy on both sides is *crowded*: it has far more pairs than rows, so checks count its pairs
-    without forming them.
+    without forming them. The rows of busy keys are written aside once, and all work on them reads
+    that copy, so each table is read three times at most: for its busy keys, their rows and the rest.
     """
 
     def __init__(
@@ -41,6 +43,7 @@ class Pairing:
             wider = {key: F.col(key).cast(to) for key, to in source_keys.union(target_keys).dtypes}
             source, target = source.withColumns(wider), target.withColumns(wider)
         self.source, self.target, self._busy = source, target, busy
+        self._busy_rows: list[DataFrame] | None = None
 
     @property
     def busy(self) -> Sequence[BusyKeys]:
@@ -49,6 +52,14 @@ class Pairing:
             self._busy = BusyKeys.find(self.keys, self.source, self.target)
         return self._busy
 
+    @property
+    def busy_rows(self) -> list[DataFrame]:
+        """The source's and the target's rows of the keys that are busy on either side."""
+        if self._busy_rows is None:
+            is_busy = (self.busy[0] | self.busy[1]).is_busy()
+            self._busy_rows = [materialize_sized(side.where(is_busy)) for side in (self.source, self.target)]
+        return self._busy_rows
+
     def has_key(self) -> Column:
         return all_of(F.col(key).isNotNull() for key in self.keys)
 
@@ -63,10 +74,9 @@ class Pairing:
             return self, None
         inside = crowded.is_busy() & self.has_key()
         still_busy = [side - crowded for side in self.busy]
-        return (
-            Pairing(self.source.where(~inside), self.target.where(~inside), self.keys, still_busy),
-            _AllBusy(self.source.where(inside), self.target.where(inside), self.keys, self.busy),
-        )
+        plain = Pairing(self.source.where(~inside), self.target.where(~inside), self.keys, still_busy)
+        plain._busy_rows = [side.where(~inside) for side in self.busy_rows]
+        return plain, _AllBusy(*(side.where(inside) for side in self.busy_rows), self.keys, self.busy)
 
     def missing(self) -> DataFrame:
         """The source rows that are in no pair, repeats included."""
@@ -133,15 +143,14 @@ class Pairing:
         self, busy: BusyKeys, columns: Sequence[str], keep_missing: bool
     ) -> list[DataFrame]:
         """One shuffle of each side serves both the counting and the join."""
-        left, right = self._versions(
-            columns, lambda side: side.where(~busy.is_busy()).repartition(*self.keys)
-        )
+        ordinary = (side.where(~busy.is_busy()).repartition(*self.keys) for side in (self.source, self.target))
+        left, right = self._versions(columns, *ordinary)
         return [left.join(right, self.keys, "left" if keep_missing else "inner")]
 
     def _busy_pairs(
         self, busy: BusyKeys, columns: Sequence[str], keep_missing: bool
     ) -> list[DataFrame]:
-        left, right = self._versions(columns, lambda side: side.where(busy.is_busy()))
+        left, right = self._versions(columns, *self.busy_rows)
         parts = [tiled_join(left, right, self.keys, self.busy)]
         if keep_missing:
             # There are at most MAX_BUSY_KEYS of these per side.
@@ -149,14 +158,11 @@ class Pairing:
             parts.append(left.join(found, self.keys, "left_anti"))
         return parts
 
-    def _versions(
-        self, columns: Sequence[str], pick: Callable[[DataFrame], DataFrame]
-    ) -> list[DataFrame]:
-        """Each side's distinct picked rows, with their number of copies."""
-        sides = {"source": self.source, "target": self.target.where(self.has_key())}
+    def _versions(self, columns: Sequence[str], source: DataFrame, target: DataFrame) -> list[DataFrame]:
+        """Each side's distinct rows, with their number of copies."""
+        sides = {"source": source, "target": target.where(self.has_key())}
         return [
-            pick(rows)
-            .groupBy(*self.keys, *(F.col(name).alias(f"{side}_{name}") for name in columns))
+            rows.groupBy(*self.keys, *(F.col(name).alias(f"{side}_{name}") for name in columns))
             .agg(F.expr(f"count(*) AS _{side}_copies"))
             for side, rows in sides.items()
         ]
@@ -165,5 +171,9 @@ class Pairing:
 class _AllBusy(Pairing):
     """A pairing of busy keys only, which need not scan its tables for others."""
 
+    @property
+    def busy_rows(self) -> list[DataFrame]:
+        return [self.source, self.target]
+
     def _ordinary_pairs(self, *_) -> list[DataFrame]:
         return []

@@ -24,8 +24,9 @@ RELATIONS = (
 def factor(column: str, digits: int = 6) -> Column:
     """A pair's target over its source, rounded half up so that float noise makes no new factor."""
     source, target = both_values(column)
-    # The first rounding restores an exact half that the division left a hair too low.
-    return F.round(F.round(ratio(target, source), 2 * digits), digits)
+    # Division can leave an exact half a few ulps too low. Beyond 1e8 an ulp is too coarse to add.
+    quotient = ratio(target, source)
+    return F.round(F.when(F.abs(quotient) < 1e8, quotient * (1 + 2**-51)).otherwise(quotient), digits)
 
 
 def relation(column: str) -> Column:
@@ -98,9 +99,15 @@ def missing_count(pairing: Pairing) -> DataFrame:
 
 
 def category_mismatches(pairing: Pairing, column: str) -> DataFrame:
-    """Each source ``category`` with at least one row that is missing or not known to be equal."""
-    changed = mismatch_filter(pairing.pairs([column], keep_missing=True), column)
-    return changed.select(both_values(column)[0].alias("category")).distinct()
+    """Each source ``category`` with at least one row that is missing or not known to be equal.
+
+    A row is confirmed only if all target rows of its key have its value, so no pair is formed.
+    """
+    value = F.col(column)
+    is_uniform = (F.count(value) == F.count("*")) & (F.min(value) == F.max(value))
+    sole = pairing.target.groupBy(*pairing.keys).agg(F.when(is_uniform, F.min(value)).alias("_sole"))
+    met = lookup(pairing.source.select(*pairing.keys, column), sole, pairing.keys, "left", pairing.busy[0])
+    return met.where(not_known_equal(value, F.col("_sole"))).select(value.alias("category")).distinct()
 
 
 def null_count(pairing: Pairing, column: str) -> DataFrame:

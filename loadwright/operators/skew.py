@@ -6,11 +6,12 @@ processed; every row takes part in the result, whatever the sample shows.
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import reduce
+from itertools import starmap
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.functions.scalars import quoted
@@ -18,7 +19,7 @@ from loadwright.workspace import shuffle_width
 
 SAMPLE_FRACTION = 0.01
 ROWS_PER_SLICE = 1_000
-# A key that is not among the busiest thousand holds under a thousandth of the rows.
+# A key that is not among a table's busiest thousand holds under a thousandth of its rows.
 MAX_BUSY_KEYS = 1_000
 ROWS_PER_CHUNK = 100_000
 
@@ -28,51 +29,66 @@ _HASH_OF_NULL = 42
 
 @dataclass(frozen=True)
 class BusyKeys:
-    """How many slices each busy key is cut into, by the key's hash. Null is a key too."""
+    """How many slices each busy key is cut into, by the key's hash. Null is a key too.
+
+    ``values`` has the keys themselves, by hash, where they are single integers.
+    """
 
     keys: Sequence[str]
     slices: Mapping[int, int]
+    values: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, keys: Sequence[str], *tables: DataFrame) -> list[Self]:
         """The busy keys of each table, measured in one job."""
-        samples = [
-            table.select(F.lit(number).alias("table_no"), F.xxhash64(*keys).alias("key_hash"))
-            for number, table in enumerate(tables)
-        ]
+
+        def narrow(number: int, table: DataFrame) -> DataFrame:
+            is_integer = [kind for _, kind in table.select(*keys).dtypes] in (["int"], ["bigint"])
+            value = (F.col(keys[0]) if is_integer else F.lit(None)).cast("bigint")
+            return table.select(F.lit(number), F.xxhash64(*keys), value).toDF("table_no", "key_hash", "value")
+
+        place = F.row_number().over(Window.partitionBy("table_no").orderBy(F.desc("slices")))
         busiest = (
-            reduce(DataFrame.union, samples)
+            reduce(DataFrame.union, starmap(narrow, enumerate(tables)))
             .sample(SAMPLE_FRACTION, seed=0)
-            .groupBy("table_no", "key_hash")
+            .groupBy("table_no", "key_hash", "value")
             .agg((F.count("*") / (SAMPLE_FRACTION * ROWS_PER_SLICE)).alias("slices"))
             .where("slices > 1")
-            .orderBy(F.desc("slices"))
-            .take(MAX_BUSY_KEYS * len(tables))
+            .withColumn("place", place)
+            .where(F.col("place") <= MAX_BUSY_KEYS)
+            .collect()
         )
         # More slices than tasks only even out the hashing; beyond that they just add copies.
         most = 4 * shuffle_width(tables[0])
+        values = {key.key_hash: key.value for key in busiest if key.value is not None}
         found = [{} for _ in tables]
-        for table_no, key_hash, slices in busiest:
-            found[table_no][key_hash] = min(math.ceil(slices), most)
-        return [cls(keys, slices) for slices in found]
+        for key in busiest:
+            found[key.table_no][key.key_hash] = min(math.ceil(key.slices), most)
+        return [cls(keys, slices, values) for slices in found]
 
     def __bool__(self) -> bool:
         return bool(self.slices)
 
     def __or__(self, other: Self) -> Self:
-        return type(self)(self.keys, {**self.slices, **other.slices})
+        return type(self)(self.keys, {**self.slices, **other.slices}, {**self.values, **other.values})
 
     def __sub__(self, other: Self) -> Self:
         kept = {key: count for key, count in self.slices.items() if key not in other.slices}
-        return type(self)(self.keys, kept)
+        return replace(self, slices=kept)
 
     def meeting(self, other: Self) -> Self:
         """The keys that are busy here and there and that join, which the null key does not."""
         shared = (self.slices.keys() & other.slices.keys()) - {_HASH_OF_NULL}
-        return type(self)(self.keys, {key: self.slices[key] for key in shared})
+        return replace(self, slices={key: self.slices[key] for key in shared})
 
     def is_busy(self) -> Column:
-        return F.xxhash64(*self.keys).isin(list(self.slices))
+        """Never null. On an integer key it is a test of values, which Parquet can push down."""
+        hashes = self.slices.keys() - {_HASH_OF_NULL}
+        if not hashes or not hashes <= self.values.keys():
+            return F.xxhash64(*self.keys).isin(list(self.slices))
+        key = F.col(self.keys[0])
+        is_listed = key.isin([self.values[key_hash] for key_hash in hashes])
+        return key.isNull() | is_listed if _HASH_OF_NULL in self.slices else key.isNotNull() & is_listed
 
     def own_slice(self, rows: DataFrame) -> Column:
         """The one slice that a row belongs to.

@@ -3,22 +3,25 @@
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from loadwright.functions.scalars import all_that_apply, is_finite, total
 from loadwright.operators.constraints import repeated_keys
-from loadwright.operators.shaping import stack
-from loadwright.workspace import local_frame, shuffle_width
+from loadwright.operators.quantiles import value_quantiles
+from loadwright.operators.shaping import one_row_each, stack
+from loadwright.workspace import local_frame, materialize_sized
 
-# A column is a category if it has at most this many values, each seen often enough on average.
-MAX_CATEGORIES = 40
+# A column is a category if its values are seen this often on average, however many they are.
 ROWS_PER_CATEGORY = 10
+# A rule's text names the values of a set up to this size, and else their number.
+VALUES_NAMED = 12
 # A dependency needs this many rows without an exception.
 MIN_SUPPORT = 40
-USUAL_QUANTILES = (0.01, 0.99)
+USUAL_PERCENTS = (1, 99)
 # A rule is broken if its violations exceed the trusted rate by this many standard errors.
 ALARM_LEVEL = 4
 
@@ -30,41 +33,42 @@ _REPORT_SCHEMA = (
 
 @dataclass(frozen=True)
 class Rule:
-    """A statement about single rows, and the test that is true for a row that violates it."""
+    """A statement about single rows, and the test that is true for a row that violates it.
+
+    The test may use ``learned``, a table that is first joined to the rows by its first column.
+    ``chance_rate`` is the share of sound new rows that are expected to violate the rule.
+    """
 
     kind: str
     column: str
     text: str
     violated: Column
+    learned: DataFrame | None = None
+    chance_rate: float = 0.0
 
 
 def learn_rules(trusted: DataFrame, keys: Sequence[str]) -> list[Rule]:
-    """Rules on nulls, ranges, padding, value sets and dependencies, from two scans of the table."""
+    """Rules on nulls, ranges, padding, value sets and dependencies."""
     columns = [name for name in trusted.columns if name not in keys]
     numeric = [name for name in columns if isinstance(trusted.schema[name].dataType, NumericType)]
     text = [name for name in columns if isinstance(trusted.schema[name].dataType, StringType)]
-    # One task merges all quantile summaries, so their number must follow the cluster, not the data.
-    summaries = (_facts(name, name in numeric).alias(name) for name in columns)
-    facts = trusted.coalesce(shuffle_width(trusted)).agg(*summaries).first()
+    counts = (F.struct(F.count(name).alias("known"), _distinct(name)).alias(name) for name in columns)
+    facts = trusted.agg(*counts).first()
 
     rules = [
         Rule("not_null", name, f"{name} is not null", F.col(name).isNull())
         for name in trusted.columns
     ]
-    for name in numeric:
-        rules += _range_rules(name, facts[name])
+    if numeric:
+        rules += _range_rules(trusted, numeric)
     rules += [
         Rule("unpadded", name, f"{name} has no outer spaces", F.trim(name) != F.col(name))
         for name in text
     ]
-    categories = [
-        name
-        for name in columns
-        if 0 < facts[name].distinct <= min(MAX_CATEGORIES, facts[name].known / ROWS_PER_CATEGORY)
-    ]
-    if categories:
-        varying = [name for name in columns if facts[name].distinct > 1]
-        rules += _category_rules(trusted, categories, varying)
+    varying = [name for name in columns if facts[name].distinct > 1]
+    for name in columns:
+        if 0 < facts[name].distinct <= facts[name].known / ROWS_PER_CATEGORY:
+            rules += _category_rules(trusted, name, [other for other in varying if other != name])
     return rules
 
 
@@ -78,7 +82,8 @@ def check_rules(
 
     def measure(rows: DataFrame, side: int) -> DataFrame:
         repeats = repeated_keys(rows, keys).agg(total(F.col("row_count") - 1)).scalar()
-        counts = rows.agg(F.count("*"), *(F.count_if(rule.violated) for rule in rules))
+        violations = (F.count_if(rule.violated) for rule in rules)
+        counts = _with_learned(rules, rows).agg(F.count("*"), *violations)
         return counts.select(F.lit(side).alias("side"), F.array("*", repeats).alias("counts"))
 
     measured = dict(stack([measure(trusted, 0), measure(candidate, 1)]).collect())
@@ -88,8 +93,9 @@ def check_rules(
     labels.append(("unique", key, f"{key} does not repeat"))
 
     report = []
-    for label, in_source, in_target in zip(labels, source_counts, target_counts):
-        usual, found = in_source / max(source_rows, 1), in_target / max(target_rows, 1)
+    chances = [*(rule.chance_rate for rule in rules), 0.0]
+    for label, chance, in_source, in_target in zip(labels, chances, source_counts, target_counts):
+        usual, found = max(chance, in_source / max(source_rows, 1)), in_target / max(target_rows, 1)
         variance = usual * (1 - usual) * (1 / max(source_rows, 1) + 1 / max(target_rows, 1))
         is_broken = found > usual + ALARM_LEVEL * math.sqrt(variance)
         report.append((*label, in_source, in_target, usual, found, is_broken))
@@ -99,59 +105,69 @@ def check_rules(
 def violating_rows(rules: Sequence[Rule], rows: DataFrame) -> DataFrame:
     """The rows that violate any of the rules, with the texts of those in ``violated_rules``."""
     violated = all_that_apply({rule.text: rule.violated for rule in rules}).cast("array<string>")
-    return rows.withColumn("violated_rules", violated).where("size(violated_rules) > 0")
-
-
-def _facts(name: str, is_numeric: bool) -> Column:
-    value = F.col(name)
-    facts = [F.count(value).alias("known"), F.approx_count_distinct(value).alias("distinct")]
-    if is_numeric:
-        finite = F.when(is_finite(value), value)
-        facts.append(F.percentile_approx(finite, [0.0, *USUAL_QUANTILES, 1.0]).alias("quantiles"))
-    return F.struct(*facts)
-
-
-def _range_rules(name: str, facts: Row) -> Iterator[Rule]:
-    if not facts.quantiles:
-        return
-    lowest, low, high, highest = facts.quantiles
-    # New rows may go a little beyond the extremes seen so far, but not across zero.
-    margin = (highest - lowest) // 10
-    floor = lowest - margin if lowest < 0 else max(lowest - margin, 0)
-    ceiling = highest + margin if highest > 0 else min(highest + margin, 0)
-    for kind, verb, bounds in (
-        ("range", "lies", (floor, ceiling)),
-        ("usual_range", "usually lies", (low, high)),
-    ):
-        text = f"{name} {verb} between {bounds[0]} and {bounds[1]}"
-        yield Rule(kind, name, text, ~F.col(name).between(*map(float, bounds)))
-
-
-def _category_rules(
-    trusted: DataFrame, categories: Sequence[str], varying: Sequence[str]
-) -> Iterator[Rule]:
-    """The value set of each category, and the columns that one of its values determines."""
-    spread = (
-        F.struct(F.count(name), F.min(name), F.max(name)).alias(f"spread_{name}") for name in varying
-    )
-    # About MAX_CATEGORIES rows per column at most.
-    groups = (
-        trusted.groupingSets([[name] for name in categories], *categories)
-        .agg(F.count("*").alias("group_rows"), *spread)
-        .collect()
+    tested = _with_learned(rules, rows).select(*rows.columns, violated.alias("violated_rules"))
+    return tested.where("size(violated_rules) > 0")
+
+
+def _with_learned(rules: Sequence[Rule], rows: DataFrame) -> DataFrame:
+    """The learned tables are stored, so the planner broadcasts each only while it is small."""
+    tables = {rule.learned.columns[0]: rule.learned for rule in rules if rule.learned is not None}
+    for category, learned in tables.items():
+        rows = rows.join(learned, category, "left")
+    return rows
+
+
+def _distinct(name: str) -> Column:
+    return F.approx_count_distinct(name).alias("distinct")
+
+
+def _range_rules(trusted: DataFrame, numeric: Sequence[str]) -> Iterator[Rule]:
+    cases = {name: {"value": F.col(name).cast("double")} for name in numeric}
+    finite = trusted.select(one_row_each("name", cases)).where(is_finite(F.col("value")))
+    quantiles = sorted(value_quantiles(finite, ["name"], [0, *USUAL_PERCENTS, 100]).collect())
+    for name, found in groupby(quantiles, lambda row: row.name):
+        lowest, low, high, highest = (row.value for row in found)
+        # New rows may go a little beyond the extremes seen so far, but not across zero.
+        margin = (highest - lowest) // 10
+        floor = lowest - margin if lowest < 0 else max(lowest - margin, 0)
+        ceiling = highest + margin if highest > 0 else min(highest + margin, 0)
+        for kind, verb, bounds in (
+            ("range", "lies", (floor, ceiling)),
+            ("usual_range", "usually lies", (low, high)),
+        ):
+            text = f"{name} {verb} between {bounds[0]:.15g} and {bounds[1]:.15g}"
+            yield Rule(kind, name, text, ~F.col(name).between(*map(float, bounds)))
+
+
+def _category_rules(trusted: DataFrame, category: str, others: Sequence[str]) -> Iterator[Rule]:
+    """The category's value set, and each column that some of its values determine."""
+
+    def sole_value(name: str) -> Column:
+        is_constant = (F.count(name) >= MIN_SUPPORT) & (F.min(name) == F.max(name))
+        is_absent = (F.count("*") >= MIN_SUPPORT) & (F.count(name) == 0)
+        return F.when(is_constant | is_absent, F.struct(F.min(name).alias("value"))).alias(name)
+
+    seen, given = f"rows with {category}", f"given {category}"
+    learned = materialize_sized(
+        trusted.where(F.col(category).isNotNull())
+        .groupBy(category)
+        .agg(F.count("*").alias(seen), F.struct(F.lit(True), *map(sole_value, others)).alias(given))
     )
-    for category in categories:
-        by_value = {group[category]: group for group in groups if group[category] is not None}
-        values = sorted(by_value)
-        text = f"{category} is one of {values}"
-        yield Rule("value_set", category, text, ~F.col(category).isin(values))
-        for value in values:
-            given, condition = F.col(category) == value, f"if {category} is {value!r}"
-            for name in (name for name in varying if name != category):
-                known, lowest, highest = by_value[value][f"spread_{name}"]
-                if known == 0 and by_value[value].group_rows >= MIN_SUPPORT:
-                    text = f"{name} is null {condition}"
-                    yield Rule("dependency", name, text, given & F.col(name).isNotNull())
-                elif known >= MIN_SUPPORT and lowest == highest:
-                    text = f"{name} is {lowest!r} {condition}"
-                    yield Rule("dependency", name, text, given & (F.col(name) != lowest))
+    # Values seen only once tell how often a new row brings an unseen one (Good, 1953).
+    value_count, unseen_rate, *determined = learned.agg(
+        F.count("*"),
+        F.count_if(F.col(seen) == 1) / F.sum(seen),
+        *(F.count(F.col(given)[name]) for name in others),
+    ).first()
+    values = f"{value_count} known values"
+    if value_count <= VALUES_NAMED:
+        values = sorted(value for (value,) in learned.select(category).collect())
+    is_unknown = F.col(category).isNotNull() & F.col(seen).isNull()
+    yield Rule("value_set", category, f"{category} is one of {values}", is_unknown, learned, unseen_rate)
+
+    for name, count in zip(others, determined):
+        if count:
+            sole = F.col(given)[name]
+            differs = sole.isNotNull() & F.col(name).isNotNull() & ~F.col(name).eqNullSafe(sole["value"])
+            text = f"{name} is fixed for {count} of the values of {category}"
+            yield Rule("dependency", name, text, differs, learned)

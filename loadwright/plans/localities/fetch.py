@@ -1,15 +1,19 @@
 """Asking the places API for each country's states, and then for each state's cities."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.operators.shaping import drop_blank_keys, stack
+from loadwright.plans.localities.load import LocalitiesLoad, load_localities
 from loadwright.plans.localities.places import CITIES_FEED, STATES_FEED, listed_states, state_lists
-from loadwright.sinks.tables import Table
+from loadwright.sinks.tables import Table, open_table
 from loadwright.sources.http import CallPolicy, Service, land
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Endpoint:
@@ -19,10 +23,10 @@ class Endpoint:
     service: Service
     table: Table
 
-    def ask(self, parameters: DataFrame, policy: CallPolicy) -> DataFrame:
-        """POST each distinct row that has not been landed yet, and return all landed answers."""
+    def ask(self, parameters: DataFrame, policy: CallPolicy, run_no: int) -> DataFrame:
+        """POST each distinct row that the run has not landed yet, and return all its answers."""
         requests = post_requests(parameters, self.url)
-        return land(requests, parameters.columns, self.service, self.table, policy)
+        return land(requests, parameters.columns, self.service, self.table, policy, run_no)
 
 
 def post_requests(parameters: DataFrame, url: str) -> DataFrame:
@@ -32,16 +36,18 @@ def post_requests(parameters: DataFrame, url: str) -> DataFrame:
 
 
 def fetch_places(
-    countries: DataFrame, states: Endpoint, cities: Endpoint, policy: CallPolicy = CallPolicy()
+    countries: DataFrame,
+    states: Endpoint,
+    cities: Endpoint,
+    policy: CallPolicy = CallPolicy(),
+    run_no: int = 1,
 ) -> DataFrame:
     """Land both kinds of answer in the form that the localities load reads.
 
-    Returns one row per call: its request, ``status``, ``is_good`` and the ``item_count`` of a good
-    answer. ``state`` is null for a states call.
+    Returns one row per call of the run: its request, ``status``, ``is_good`` and the ``item_count``
+    of a good answer. ``state`` is null for a states call.
     """
-    state_answers = states.ask(countries.select("country"), policy)
-    named_states = drop_blank_keys(listed_states(state_lists(state_answers)), "state")
-    city_answers = cities.ask(named_states.select("country", "state"), policy)
+    state_answers, city_answers = _ask_both(countries, states, cities, policy, run_no)
     calls = (
         (STATES_FEED.assess(state_answers), "string(NULL)", "envelope.data.states"),
         (CITIES_FEED.assess(city_answers), "state", "envelope.data"),
@@ -56,3 +62,31 @@ def fetch_places(
         )
         for assessed, state, items in calls
     )
+
+
+def refresh_localities(
+    countries: DataFrame,
+    states: Endpoint,
+    cities: Endpoint,
+    run_no: int,
+    table: str,
+    rejects: Table,
+    policy: CallPolicy = CallPolicy(),
+) -> LocalitiesLoad:
+    """Fetch the places afresh and reload them into the table of that name or path, whoever made it.
+
+    Only the run's own answers count. Failed lookups go to ``rejects``, and a country that fails or is
+    rejected keeps its rows. A stopped run is resumed under the same ``run_no``.
+    """
+    answers = _ask_both(countries, states, cities, policy, run_no)
+    report = load_localities(*answers, open_table(rejects.spark, table, in_parts=True), rejects, run_no)
+    log.info("run %d: %d countries are rejected", run_no, report.rejected_countries.count())
+    return report
+
+
+def _ask_both(
+    countries: DataFrame, states: Endpoint, cities: Endpoint, policy: CallPolicy, run_no: int
+) -> tuple[DataFrame, DataFrame]:
+    state_answers = states.ask(countries.select("country"), policy, run_no)
+    named_states = drop_blank_keys(listed_states(state_lists(state_answers)), "state")
+    return state_answers, cities.ask(named_states.select("country", "state"), policy, run_no)

@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 
 LOCALITY_COLUMNS = ("id", "city", "state", "state_code", "country")
 PREVIEW_ROWS = 5
+# The table is stored in so many parts by the hash of the country. A stored table depends on it.
+COUNTRY_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -49,28 +51,54 @@ def numbered_cities(states: DataFrame) -> DataFrame:
 
 
 def load_localities(
-    state_responses: DataFrame, city_responses: DataFrame, table: Table, rejects: Table
+    state_responses: DataFrame,
+    city_responses: DataFrame,
+    table: Table,
+    rejects: Table,
+    run_no: int | None = None,
 ) -> LocalitiesLoad:
     """Replace the rows of each country whose cities are all non-null and unique within their state.
 
     A country that breaks a constraint, or has no city, keeps its old rows. Failed calls go to
-    ``rejects`` and stop nothing. All countries change in one step.
+    ``rejects`` and stop nothing. All countries change in one step, and only the buckets of countries
+    that change are rewritten. With a ``run_no`` the table has that column too; rows from before it
+    had get 0.
     """
-    quarantine_rejects(rejects, STATES_FEED.assess(state_responses), CITIES_FEED.assess(city_responses))
-    states = materialize(states_with_cities(state_responses, city_responses).where("size(cities) > 0"))
+    answers = STATES_FEED.parse_once(state_responses), CITIES_FEED.parse_once(city_responses)
+    quarantine_rejects(rejects, *answers)
+    states = materialize(states_with_cities(*answers).where("size(cities) > 0"))
     rejected = materialize_sized(violations(city_rows(states)).select("country").distinct())
     accepted = states.join(rejected, "country", "left_anti")
     rows = numbered_cities(accepted)
-    if table.exists():
-        kept = lookup(table.read(), accepted.select("country").distinct(), ["country"], "left_anti")
-        rows = rows.union(kept.select(*LOCALITY_COLUMNS))
-    table.replace(rows)
+    if run_no is not None:
+        rows = rows.withColumn("run_no", F.lit(run_no))
+    _replace_countries(rows, accepted.select("country").distinct(), table)
 
     (inserted,) = accepted.agg(total(F.size("cities"))).first()
     log.info("%s: %d rows inserted", table.path, inserted)
     return LocalitiesLoad(inserted, rejected, log_preview(table, PREVIEW_ROWS, ["country", "id"]))
 
 
+def _replace_countries(rows: DataFrame, countries: DataFrame, table: Table) -> None:
+    """A table that is laid out differently, as another tool's is, is rewritten whole, once."""
+    bucket = F.pmod(F.xxhash64("country"), F.lit(COUNTRY_BUCKETS))
+    if not table.exists():
+        table.replace_partitions(rows, bucket)
+        return
+
+    def with_others(stored: DataFrame) -> DataFrame:
+        kept = lookup(stored, countries, ["country"], "left_anti")
+        return rows.union(kept.select(*rows.columns))
+
+    if table.is_partitioned() and table.columns() == rows.columns:
+        touched = [number for (number,) in countries.select(bucket).distinct().collect()]
+        table.replace_partitions(with_others(table.read_partitions(touched)), bucket)
+    else:
+        stored = table.read()
+        stored = stored if "run_no" in stored.columns else stored.withColumn("run_no", F.lit(0))
+        table.publish(table.stage(with_others(stored), bucket))
+
+
 def merge_localities(
     state_responses: DataFrame, city_responses: DataFrame, table: Table, quarantine: Table
 ) -> DataFrame:

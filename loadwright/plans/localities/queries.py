@@ -1,13 +1,16 @@
 """The localities jobs, run over a dataset folder. What they store goes to scratch tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.plans.localities import consistency, load, places
-from loadwright.plans.localities.fetch import Endpoint, fetch_places
+from loadwright.plans.localities.fetch import Endpoint, fetch_places, refresh_localities
 from loadwright.plans.localities.state_model import predict_states
 from loadwright.sinks.tables import Table
 from loadwright.sources.replay import RecordedService
 from loadwright.sources.tables import dataset_table
+from loadwright.workspace import scratch_database
 
 
 def place_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -32,6 +35,16 @@ def localities_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("country", "id", "city", "state", "state_code")
 
 
+def localities_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A catalog table of the stored localities after two runs that fetch and reload all places."""
+    name, rejects = f"{scratch_database(spark)}.localities", Table.scratch(spark, "rejects")
+    dataset_table(spark, data_dir, "localities").write.saveAsTable(name)
+    recorded, landings = place_responses(spark, data_dir), _scratch_landings(spark)
+    for run_no, newest_first in ((1, False), (2, True)):
+        refresh_localities(recorded[0], *_replays(recorded, landings, newest_first), run_no, name, rejects)
+    return spark.table(name).select("country", "id", "city", "state", "state_code", "run_no")
+
+
 def localities_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the stored localities with all fetched cities merged in."""
     table, quarantine = Table.scratch(spark, "localities"), Table.scratch(spark, "set-aside")
@@ -52,15 +65,8 @@ def city_lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def http_place_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the states and cities of every recorded country from a replay of the last answers."""
-
-    def replayed(name: str, recorded: DataFrame, *keys: str) -> Endpoint:
-        service = RecordedService(recorded, keys, newest_first=True)
-        return Endpoint(f"recorded:{name}", service, Table.scratch(spark, name))
-
-    states, cities = place_responses(spark, data_dir)
-    return fetch_places(
-        states, replayed("states", states, "country"), replayed("cities", cities, "country", "state")
-    )
+    recorded = place_responses(spark, data_dir)
+    return fetch_places(recorded[0], *_replays(recorded, _scratch_landings(spark), newest_first=True))
 
 
 def city_state_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +100,16 @@ def learn_state_for_ambiguous_city(spark: SparkSession, data_dir: str) -> DataFr
     """The likeliest state of each user whose city name several states have."""
     models = Table.scratch(spark, "state-models")
     return predict_states(*users_and_localities(spark, data_dir), models)
+
+
+def _scratch_landings(spark: SparkSession) -> tuple[Table, Table]:
+    return Table.scratch(spark, "states"), Table.scratch(spark, "cities")
+
+
+def _replays(recorded: Sequence[DataFrame], landings: Sequence[Table], newest_first: bool) -> list[Endpoint]:
+    """The states and the cities service, answering with each request's first or last recorded response."""
+    requests = {"states": ["country"], "cities": ["country", "state"]}
+    return [
+        Endpoint(f"recorded:{name}", RecordedService(responses, keys, newest_first=newest_first), landing)
+        for (name, keys), responses, landing in zip(requests.items(), recorded, landings)
+    ]

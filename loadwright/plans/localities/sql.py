@@ -67,6 +67,30 @@ WHERE country IN (
     HAVING count(*) = count(DISTINCT (city, state_code)) FILTER (city || state_code IS NOT NULL))
 """
 
+
+def _loaded_in_run(run_no: int, direction: str) -> str:
+    """What a load makes of only the first, or only the last, response to each request."""
+    order = f"ORDER BY fetched_at {direction}, response_id {direction}"
+    return f"""
+    WITH state_responses AS (
+        FROM main.state_responses QUALIFY row_number() OVER (PARTITION BY country {order}) = 1
+    ),
+    city_responses AS (
+        FROM main.city_responses QUALIFY row_number() OVER (PARTITION BY country, state {order}) = 1
+    )
+    SELECT *, {run_no} AS run_no FROM ({LOADED_LOCALITIES})
+    """
+
+
+REFRESHED_LOCALITIES = f"""
+FROM (
+    SELECT country, id, city, state, state_code, 0 AS run_no FROM localities
+    UNION ALL FROM ({_loaded_in_run(1, "ASC")})
+    UNION ALL FROM ({_loaded_in_run(2, "DESC")})
+)
+QUALIFY run_no = max(run_no) OVER (PARTITION BY country)
+"""
+
 MERGED_LOCALITIES = f"""
 {WITH_PLACES},
 incoming AS (

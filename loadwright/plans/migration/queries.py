@@ -22,7 +22,7 @@ from loadwright.plans.migration.columns import (
 from loadwright.plans.migration.linkage import link_records
 from loadwright.plans.migration.loss_risk import score_loss_risk
 from loadwright.plans.migration.report import build_report
-from loadwright.sinks.tables import Table
+from loadwright.sinks.tables import Folder, Table
 from loadwright.sources.tables import dataset_table, scan_table
 from loadwright.workspace import scratch_database, scratch_folder
 
@@ -63,7 +63,7 @@ def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recon_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lost source rows, stored for a second upload."""
-    upload = Table.scratch(spark, "missing-rows")
+    upload = Folder.scratch(spark, "missing-rows")
     return losses.extract_missing_rows(paired_applications(spark, data_dir), upload)
 
 
@@ -133,7 +133,7 @@ def recon_repair_target(spark: SparkSession, data_dir: str) -> DataFrame:
 def recon_publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the target as the successor of a published copy of the source."""
     source, target = applications(spark, data_dir)
-    published = Table.scratch(spark, "applications")
+    published = Folder.scratch(spark, "applications")
     published.replace(source)
     return repair.publish_if_sound(source, target, published, Table.scratch(spark, "gate-results"))
 

@@ -23,7 +23,8 @@ _SIDE_BY_SIDE = ", ".join(
     for column in ("amt_income_total", "name_education_type", "days_birth", "flag_work_phone")
 )
 _RATIO = "t.amt_income_total / nullif(s.amt_income_total, 0)"
-_FACTOR = f"coalesce(round(try_cast(({_RATIO})::VARCHAR AS DECIMAL(38, 12)), 6)::DOUBLE, {_RATIO})"
+# The quotient at the 15 digits that a double is good for, rounded as a decimal.
+_FACTOR = f"coalesce(round(try_cast(printf('%.15g', {_RATIO}) AS DECIMAL(30, 22)), 6)::DOUBLE, {_RATIO})"
 _EDUCATION_UNCONFIRMED = "(s.name_education_type = t.name_education_type) IS NOT TRUE"
 
 BOTH_SIDES = """

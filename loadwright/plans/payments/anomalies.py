@@ -5,19 +5,18 @@ median over the days, and how much they vary is their median absolute deviation,
 in the history don't teach anything. The volume is learned for each day of the week.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwright.functions.scalars import folded, holds, is_finite
+from loadwright.functions.scalars import folded, holds, is_finite, total
+from loadwright.operators.shaping import stack
 from loadwright.plans.payments.drops import RecordedDrops
 from loadwright.plans.payments.fields import PAYMENT_FIELDS
 from loadwright.sinks.tables import Table
+from loadwright.workspace import local_frame, materialize_sized
 
 VOLUME = "volume"
-# Channels beyond the commonest this many are measured together.
-MAIN_CHANNELS = 10
+OTHERS = "share of other channels"
 # A measure is unusual from this many standard deviations on.
 ALARM_LEVEL = 5.0
 # With millions of rows a day any difference is significant, so it must also be large enough to
@@ -34,13 +33,18 @@ def score_files(history: DataFrame, drops: RecordedDrops, baseline: Table) -> Da
     Per ``drop_id``: its ``record_count``, its largest deviation as ``score``, the ``reasons``
     to hold it back, and ``is_unusual`` if there are any. A file covers the day before it arrives.
     """
-    measures = _measures(_main_channels(history))
-    days = history.groupBy(F.col("received_at").cast("date").alias("day"))
-    baseline.replace(_learn(days.agg(measures.alias("measures"))))
-
+    days = history.withColumn("day", F.col("received_at").cast("date"))
+    channels = materialize_sized(history.select(folded("channel").alias("channel")).dropna().distinct())
+    by_day = days.groupBy("day").agg(_measures().alias("measures")).select("day", F.inline("measures"))
+    baseline.replace(_learn(by_day.unionByName(_channel_shares(days, "day", channels))))
+
+    files = materialize_sized(drops.summarize(measures=_measures()))
+    by_file = files.where("is_sound").select("drop_id", F.inline("measures"))
+    by_channel = _channel_shares(drops.payments(), "drop_id", channels)
     measured = (
-        drops.summarize(measures=measures)
-        .selectExpr("*", "date(arrived_at) - 1 AS day", "inline_outer(if(is_sound, measures, NULL))")
+        files.drop("measures")
+        .join(by_file.unionByName(by_channel), "drop_id", "left")
+        .withColumn("day", F.expr("date(arrived_at) - 1"))
         .withColumn("season", _season())
         .join(baseline.read(), ["measure", "season"], "left")
         # A short file varies by chance alone, on top of how whole days vary.
@@ -62,26 +66,49 @@ def score_files(history: DataFrame, drops: RecordedDrops, baseline: Table) -> Da
     )
 
 
-def _main_channels(history: DataFrame) -> list[str]:
-    counts = history.groupBy(folded("channel").alias("channel")).count().dropna()
-    return [row.channel for row in counts.orderBy(F.desc("count"), "channel").take(MAIN_CHANNELS)]
+def _channel_shares(payments: DataFrame, unit: str, channels: DataFrame) -> DataFrame:
+    """A measure for each day or file and each known channel, absent ones too, and one for all others."""
+    named = channels.withColumn("measure", F.concat(F.lit("share of channel "), "channel"))
+    counts = materialize_sized(
+        payments.groupBy(unit, folded("channel").alias("channel"))
+        .count()
+        .join(named, "channel", "left")
+        .withColumn("measure", F.when(F.col("channel").isNotNull(), F.coalesce("measure", F.lit(OTHERS))))
+    )
+    sizes = counts.groupBy(unit).agg(F.sum("count").alias("rows"))
+    # One element for each day or file.
+    every_unit = F.explode(sizes.agg(F.collect_list(unit)).scalar()).alias(unit)
+    measures = stack([named, local_frame(payments.sparkSession, [[OTHERS]], "measure string")])
+    return (
+        stack([counts.where("measure IS NOT NULL"), measures.select("measure", every_unit)])
+        .groupBy(unit, "measure")
+        .agg(total("count").alias("count"))
+        .join(sizes, unit)
+        .select(
+            unit,
+            "measure",
+            _arcsine(F.col("count") / F.col("rows")).alias("value"),
+            (1 / F.col("rows")).alias("chance_variance"),
+        )
+    )
+
 
+def _arcsine(share: Column) -> Column:
+    """The scale on which a share's chance variance doesn't depend on the share."""
+    return 2 * F.asin(F.sqrt(share))
 
-def _measures(channels: Sequence[str]) -> Column:
+
+def _measures() -> Column:
     """An aggregate of payments: each ``measure`` with its ``value`` and that value's chance variance."""
-    rows, amount, channel = F.count("*"), F.col("amount"), folded("channel")
+    rows, amount = F.count("*"), F.col("amount")
     size = F.when(is_finite(amount), F.log1p(F.abs(amount)))
     measures = {
         VOLUME: (F.log(rows), 1 / rows),
         "amounts": (F.avg(size), (F.var_pop(size) + 1 / rows) / rows),
     }
-    shares = {"refunds": amount < 0, "other channels": ~channel.isin(list(channels))}
-    shares |= {f"channel {name}": channel == name for name in channels}
-    shares |= {f"null {name}": F.col(name).isNull() for name in PAYMENT_FIELDS}
+    shares = {"refunds": amount < 0} | {f"null {name}": F.col(name).isNull() for name in PAYMENT_FIELDS}
     for name, test in shares.items():
-        # On the arcsine scale a share's chance variance doesn't depend on the share.
-        share = F.avg(holds(test).cast("int"))
-        measures[f"share of {name}"] = (2 * F.asin(F.sqrt(share)), 1 / rows)
+        measures[f"share of {name}"] = (_arcsine(F.avg(holds(test).cast("int"))), 1 / rows)
     return F.array(
         *(
             F.struct(F.lit(name).alias("measure"), value.alias("value"), noise.alias("chance_variance"))
@@ -101,8 +128,7 @@ def _learn(days: DataFrame) -> DataFrame:
     spread = _MAD_TO_SIGMA * F.median(distance).over(Window.partitionBy("measure"))
     least = F.when(F.col("measure") == VOLUME, LEAST_VOLUME_SPREAD).otherwise(LEAST_SPREAD)
     return (
-        days.select("day", F.inline("measures"))
-        .withColumn("season", _season())
+        days.withColumn("season", _season())
         .withColumn("normal", F.median("value").over(Window.partitionBy("measure", "season")))
         .select("measure", "season", "normal", F.greatest(spread, least).alias("spread"))
         .distinct()

@@ -1,44 +1,41 @@
 """Taking in the daily payments file: into the table on weekdays, into the archive on weekends."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.files import Files
 from loadwright.functions.dates import ARCHIVE, TABLE, archive_name, route
-from loadwright.operators.shaping import stack
 from loadwright.plans.payments.fields import (
     ARCHIVE_FOLDER,
     FILE_NAME,
     PAYMENT_SCHEMA,
     as_payments,
     storable_types,
+    text_in_record,
+    typed_fields,
 )
 from loadwright.sinks.archive import Archive
-from loadwright.sinks.loads import LoadCounts
+from loadwright.sinks.loads import LoadCounts, side_by_side
 from loadwright.sinks.tables import Table, Version, open_table
 from loadwright.sources.csv_files import CsvError, CsvFile, CsvFiles
 from loadwright.sources.inbox import Arrival
-from loadwright.workspace import local_frame
+from loadwright.workspace import intermediates_scope, local_frame
 
 log = logging.getLogger(__name__)
 
-CONCURRENT_WRITES = 8
-
 
 @dataclass
 class Run:
     """What became of one file.
 
-    ``outcome`` is 'ignored' (another name), 'failed' (see ``problem``), 'empty', 'table' or
-    'archive'. ``table_rows`` is the size of the payments table afterwards.
+    ``outcome`` is 'ignored' (another name), 'failed' (see ``problem``), 'empty', 'table', 'archive',
+    'replayed' (its sink holds it already) or 'superseded' (its sink holds a later arrival).
+    ``table_rows`` is the size of the payments table afterwards.
     """
 
     arrival: Arrival
@@ -59,19 +56,20 @@ class Intake:
         self.spark, self.table, self.file_name = table.spark, table, file_name
         self.archive = Archive(self.spark, f"{folder.rstrip('/')}/{ARCHIVE_FOLDER}")
 
-    def take(self, arrivals: Sequence[Arrival], newest_only: bool = False) -> list[Run]:
+    def take(self, arrivals: Sequence[Arrival]) -> list[Run]:
         """Run the files in arrival order. One that fails doesn't stop the others.
 
         They are checked in one pass and written side by side; only publishing goes one by one.
-        With ``newest_only``, a file is not written if its sink has or gets a later arrival.
         """
         runs = [Run(arrival) for arrival in sorted(arrivals)]
-        expected = [run for run in runs if run.arrival.file_name == self.file_name]
-        files = CsvFiles(self.spark, [run.arrival.path for run in expected])
-        self._decide(expected, files.inspected)
-
-        table_rows = self.table.read().count() if self.table.exists() else 0
-        self._store(files, self._still_to_write(expected, files.inspected, newest_only))
+        new = self._route([run for run in runs if run.arrival.file_name == self.file_name])
+        table_rows = self._table_rows()
+        with intermediates_scope(self.spark):
+            files = CsvFiles(self.spark, [run.arrival.path for run in new])
+            for run, file in zip(new, files.inspected):
+                self._decide(run, file)
+            due = [(run, file) for run, file in zip(new, files.inspected) if run.outcome in (TABLE, ARCHIVE)]
+            self._store(files, due)
         for run in runs:
             if run.outcome == TABLE:
                 table_rows = run.rows_read
@@ -80,12 +78,18 @@ class Intake:
 
     def stored_payments(self) -> DataFrame:
         """The payments in every written sink, with 'table' or the archive's name in ``sink``."""
-        nothing = local_frame(self.spark, [], f"sink string, {PAYMENT_SCHEMA}")
-        contents = (
-            as_payments(sink.read()).select(F.lit(name).alias("sink"), "*")
-            for name, sink in self._written_sinks().items()
+        archives = self.archive.published()
+        files = CsvFiles(self.spark, [archive.path for archive in archives.values()], null_words=())
+        for file in files.inspected:
+            file.require_sound()
+        labels = local_frame(
+            self.spark,
+            [(file.number, name, file.names) for name, file in zip(archives, files.inspected)],
+            "file_no int, sink string, names array<string>",
         )
-        return stack([nothing, *contents])
+        archived = files.records.join(labels, "file_no").selectExpr("sink", *typed_fields(text_in_record))
+        loaded = as_payments(self.table.read_or_empty(PAYMENT_SCHEMA))
+        return archived.unionByName(loaded.withColumn("sink", F.lit(TABLE)))
 
     def archived_payments(self) -> DataFrame:
         """The payments in all archives, each with its ``archive_name``."""
@@ -104,58 +108,53 @@ class Intake:
     def _written_sinks(self) -> dict[str, Table]:
         return ({TABLE: self.table} if self.table.exists() else {}) | self.archive.published()
 
-    def _decide(self, runs: Sequence[Run], files: Sequence[CsvFile]) -> None:
+    def _table_rows(self) -> int:
+        if _held_by(self.table):
+            return self.table.tag()["rows"]
+        return self.table.read().count() if self.table.exists() else 0
+
+    def _route(self, runs: Sequence[Run]) -> list[Run]:
+        """Give each run its sink by the clock, and return those whose file is still to be read."""
         moment = F.col("moment")
         destinations = (
             local_frame(self.spark, [[run.arrival.arrived_at] for run in runs], "moment timestamp_ntz")
             .select(route(moment), archive_name(F.lit(self.file_name), moment))
             .collect()
         )
-        for run, file, (sink, name) in zip(runs, files, destinations):
-            if file.problem:
-                run.outcome, run.problem = "failed", file.problem
-                log.warning("%s is not taken in: %s", file.path, file.problem)
+        for run, (sink, name) in zip(runs, destinations):
+            run.archive_name = name if sink == ARCHIVE else None
+            held = _held_by(self._sink(run))
+            # A file that was overwritten since is new, whatever the clock says.
+            is_rewritten = held and held.path == run.arrival.path and held.drop_id != run.arrival.drop_id
+            if held is None or held < run.arrival or is_rewritten:
+                run.outcome = sink
             else:
-                run.rows_read = file.record_count
-                run.outcome = sink if file.record_count else "empty"
-                run.archive_name = name if run.outcome == ARCHIVE else None
+                run.outcome = "replayed" if held == run.arrival else "superseded"
+        return [run for run in runs if run.outcome != "replayed"]
+
+    def _decide(self, run: Run, file: CsvFile) -> None:
+        if file.problem:
+            run.outcome, run.problem, run.archive_name = "failed", file.problem, None
+            log.warning("%s is not taken in: %s", file.path, file.problem)
+            return
+        run.rows_read = file.record_count
+        if not file.record_count:
+            run.outcome, run.archive_name = "empty", None
 
     def _sink(self, run: Run) -> Table:
-        return self.table if run.outcome == TABLE else self.archive[run.archive_name]
-
-    def _still_to_write(
-        self, runs: Sequence[Run], files: Sequence[CsvFile], newest_only: bool
-    ) -> list[tuple[Run, CsvFile]]:
-        """The files that have records, except those of a sink that already holds the last of them."""
-        queues = defaultdict(list)
-        for run, file in zip(runs, files):
-            if run.rows_read:
-                queues[run.archive_name].append((run, file))
-        due = []
-        for queue in queues.values():
-            last, _ = queue[-1]
-            held = _held_by(self._sink(last))
-            if newest_only and (held is None or held < last.arrival):
-                due.append(queue[-1])
-            elif not newest_only and held != last.arrival:
-                due += queue
-        return due
+        return self.archive[run.archive_name] if run.archive_name else self.table
 
     def _store(self, files: CsvFiles, due: Sequence[tuple[Run, CsvFile]]) -> None:
-        types = files.infer_types([file for run, file in due if run.outcome == TABLE])
-
         def stage(run: Run, file: CsvFile) -> Version:
             if run.outcome == ARCHIVE:
                 # As text, so that the archive has every value exactly as it was sent.
                 return self._sink(run).stage(files.read(file))
-            staged = self.table.stage(files.read(file, storable_types(types[file.number])))
+            staged = self.table.stage(files.read(file, storable_types(file.types)))
             LoadCounts(file.record_count, self.table.read(staged).count()).verify(self.table.path)
             return staged
 
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            writes = [pool.submit(inheritable_thread_target(self.spark)(stage), *job) for job in due]
-            for (run, _), write in zip(due, writes):
-                self._sink(run).publish(write.result(), tag=_tag(run.arrival))
+        for (run, _), staged in zip(due, side_by_side(self.spark, stage, due)):
+            self._sink(run).publish(staged, tag=_tag(run))
 
 
 def run_intake(
@@ -176,8 +175,8 @@ def run_intake(
     return run
 
 
-def _tag(arrival: Arrival) -> dict:
-    return asdict(arrival) | {"arrived_at": arrival.arrived_at.isoformat()}
+def _tag(run: Run) -> dict:
+    return asdict(run.arrival) | {"arrived_at": run.arrival.arrived_at.isoformat(), "rows": run.rows_read}
 
 
 def _held_by(sink: Table) -> Arrival | None:

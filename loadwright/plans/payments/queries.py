@@ -1,17 +1,22 @@
 """The payments jobs, run over a dataset folder. What they store goes to scratch tables."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadwright.functions.dates import is_business_day
 from loadwright.plans.payments import monitoring, payers, recovery
 from loadwright.plans.payments.anomalies import score_files
 from loadwright.plans.payments.drops import RecordedDrops
-from loadwright.plans.payments.fields import PAYMENT_SCHEMA, as_payments
+from loadwright.plans.payments.fields import FILE_NAME, PAYMENT_SCHEMA, as_payments
 from loadwright.plans.payments.intake import Intake
-from loadwright.sinks.tables import CsvTable, Table
-from loadwright.sources.replay import restore_drops
+from loadwright.plans.payments.polling import next_poll, watch_file
+from loadwright.sinks.archive import Archive
+from loadwright.sinks.tables import Folder, Table
+from loadwright.sources.replay import land_in_place, restore_drops
 from loadwright.sources.tables import dataset_table
-from loadwright.workspace import local_frame, scratch_folder
+from loadwright.workspace import local_frame, scratch_database, scratch_folder
 
 _RUN_SCHEMA = "drop_id bigint, outcome string, rows_read bigint, table_rows bigint, archive_name string"
 
@@ -29,7 +34,7 @@ def recorded_drops(spark: SparkSession, data_dir: str) -> RecordedDrops:
 
 
 def scratch_intake(spark: SparkSession) -> Intake:
-    return Intake(Table.scratch(spark, "payments"), scratch_folder(spark, "intake"))
+    return Intake(Folder.scratch(spark, "payments"), scratch_folder(spark, "intake"))
 
 
 def payments_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +47,30 @@ def payments_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, report, _RUN_SCHEMA)
 
 
+def payments_folder_poll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each file when all overwrite one path that is polled every five minutes."""
+    arrivals = restore_drops(*drops_and_lines(spark, data_dir))
+    folder, table = scratch_folder(spark, "watched"), f"{scratch_database(spark)}.payments"
+    polls = land_in_place(spark, arrivals, folder, next_poll)
+    watch_file(spark, folder, FILE_NAME, table, islice(polls, len(arrivals) // 2))
+    log = watch_file(spark, folder, FILE_NAME, table, polls)
+
+    due = {drop.drop_id: next_poll(drop.arrived_at) for drop in arrivals if drop.file_name == FILE_NAME}
+    seen = {poll_at: drop_id for drop_id, poll_at in due.items()}
+    drops = local_frame(
+        spark,
+        [(drop_id, poll_at, seen[poll_at] == drop_id) for drop_id, poll_at in due.items()],
+        "drop_id bigint, poll_at timestamp_ntz, is_seen boolean",
+    )
+    fates = drops.join(log.withColumn("is_seen", F.lit(True)), ["poll_at", "is_seen"], "left")
+    return fates.fillna({"outcome": "overwritten"}).select("drop_id", *log.drop("problem").columns)
+
+
 def payments_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments in the table once the weekday files have replaced it, schema and all."""
     drops, lines = drops_and_lines(spark, data_dir)
     intake = scratch_intake(spark)
-    intake.take(restore_drops(drops.where(is_business_day("arrived_at")), lines), newest_only=True)
+    intake.take(restore_drops(drops.where(is_business_day("arrived_at")), lines))
     return as_payments(intake.table.read_or_empty(PAYMENT_SCHEMA))
 
 
@@ -54,7 +78,7 @@ def payments_weekend_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments of the weekend files, read back from their time-stamped CSV archives."""
     drops, lines = drops_and_lines(spark, data_dir)
     intake = scratch_intake(spark)
-    intake.take(restore_drops(drops.where(~is_business_day("arrived_at")), lines), newest_only=True)
+    intake.take(restore_drops(drops.where(~is_business_day("arrived_at")), lines))
     return intake.archived_payments()
 
 
@@ -78,7 +102,7 @@ def payments_never_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_backfill_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of the history after routing each row to the table or the archive."""
-    table, archive = Table.scratch(spark, "payments"), CsvTable.scratch(spark, "archive")
+    table, archive = Table.scratch(spark, "payments"), Archive(spark, scratch_folder(spark, "archive"))
     return recovery.backfill(dataset_table(spark, data_dir, "payment_history"), table, archive)
 
 

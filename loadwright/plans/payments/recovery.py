@@ -7,8 +7,9 @@ from loadwright.functions.dates import ARCHIVE, TABLE, is_business_day
 from loadwright.operators.shaping import latest_per_key, route_by_weekday, stack
 from loadwright.plans.payments.drops import ARRIVAL_ORDER, RecordedDrops
 from loadwright.plans.payments.fields import PAYMENT_FIELDS, text_in_record, typed_fields
+from loadwright.sinks.archive import Archive
 from loadwright.sinks.loads import LoadCounts, append_new
-from loadwright.sinks.tables import CsvTable, Table
+from loadwright.sinks.tables import Table
 from loadwright.workspace import materialize
 
 # Which of a payment's history rows is current: the highest in this order.
@@ -85,7 +86,7 @@ def catch_up(drops: RecordedDrops, table: Table) -> DataFrame:
     return table.read()
 
 
-def backfill(history: DataFrame, table: Table, archive: CsvTable) -> DataFrame:
+def backfill(history: DataFrame, table: Table, archive: Archive) -> DataFrame:
     """Route every receipt by its own weekday, replacing only the days that ``history`` has.
 
     Returns control totals per day, read back from both sinks.
@@ -93,10 +94,13 @@ def backfill(history: DataFrame, table: Table, archive: CsvTable) -> DataFrame:
     routed = route_by_weekday(history, "received_at").withColumn(
         "received_day", F.col("received_at").cast("date")
     )
-    held = []
-    for name, sink in ((TABLE, table), (ARCHIVE, archive)):
-        sink.replace_partitions(routed.where(F.col("route") == name).drop("route"), "received_day")
-        held.append(sink.read().withColumn("route", F.lit(name)))
+    weekdays, weekends = (routed.where(F.col("route") == name).drop("route") for name in (TABLE, ARCHIVE))
+    table.replace_partitions(weekdays, "received_day")
+    archive.replace_each(weekends, F.col("received_day"))
+    held = [
+        table.read().withColumn("route", F.lit(TABLE)),
+        archive.read_all(weekends.schema).withColumn("route", F.lit(ARCHIVE)),
+    ]
     return (
         stack(held)
         .groupBy("received_day", "route")

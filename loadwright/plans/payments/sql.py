@@ -214,14 +214,49 @@ SELECT *, (calendar_day - (SELECT max(calendar_day) FROM counted
 FROM counted c
 """
 
-SOUND_FIELDS = f"{WITH_DROPS} SELECT drop_id, fields FROM sound"
+SOUND_FIELDS = f"""
+{WITH_DROPS},
+ranks AS (
+    SELECT drop_id, place,
+           max(CASE WHEN fields[place] IS NULL THEN 1
+                    WHEN regexp_full_match(fields[place], '-?[0-9]{{1,18}}') THEN 2
+                    WHEN regexp_full_match(fields[place], '-?[0-9]+([.][0-9]+)?') THEN 3
+                    ELSE 4 END) AS widest
+    FROM (SELECT *, generate_subscripts(names, 1) AS place FROM sound) GROUP BY ALL
+),
+types AS (
+    SELECT drop_id, list(['empty', 'integer', 'float', 'text'][widest] ORDER BY place) AS column_types
+    FROM ranks GROUP BY ALL
+)
+SELECT drop_id, names AS column_names, column_types, fields FROM sound JOIN types USING (drop_id)
+"""
+
+POLLED_VERSIONS = f"""
+{WITH_DROPS},
+polled AS (
+    SELECT *, time_bucket(INTERVAL 5 MINUTE, arrived_at - INTERVAL 1 MICROSECOND) + INTERVAL 5 MINUTE AS poll_at
+    FROM files
+),
+judged AS (
+    SELECT *,
+           CASE WHEN row_number() OVER (PARTITION BY poll_at ORDER BY arrived_at DESC, drop_id DESC) > 1
+                THEN 'overwritten' WHEN NOT is_sound THEN 'failed' WHEN record_count = 0 THEN 'empty'
+                WHEN isodow(poll_at) <= 5 THEN 'table' ELSE 'archive' END AS outcome
+    FROM polled
+)
+SELECT drop_id, poll_at, outcome,
+       if(outcome = 'archive', strftime(poll_at, 'pagamentos_d-1_%Y%m%d_%H%M%S.csv'), NULL) AS archive_name,
+       if(outcome IN ('table', 'archive'), record_count, NULL) AS row_count,
+       if(outcome IN ('table', 'archive'), names, NULL) AS column_names
+FROM judged
+"""
 
 SOUND_PAYMENTS = f"{WITH_DROPS} SELECT arrived_at, drop_id, line_id, {FIELDS} FROM sound"
 
 HEADER_LAYOUTS = f"""
 {WITH_DROPS}
-SELECT names AS column_names, count(DISTINCT drop_id) AS drop_count, count(*) AS record_count
-FROM records WHERE is_usable GROUP BY names
+SELECT names AS column_names, count(*) AS drop_count, sum(record_count)::BIGINT AS record_count
+FROM files WHERE is_usable GROUP BY names
 """
 
 LAST_WEEKDAY_FILE_OR_HISTORY = f"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions import dates
+from loadwright.functions.scalars import total
 from loadwright.operators import shaping
 from loadwright.plans.payments.fields import FILE_NAME, PAYMENT_FIELDS
 from loadwright.plans.payments.queries import drops_and_lines, recorded_drops, scratch_intake
@@ -16,26 +17,30 @@ from loadwright.workspace import local_frame
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields of every record that the CSV reader finds in the readable restored files."""
+    """Every record of the readable restored files, with its file's cleaned names and inferred types."""
     drops, lines = drops_and_lines(spark, data_dir)
     arrivals = restore_drops(drops.where(F.col("file_name") == FILE_NAME), lines)
     files = CsvFiles(spark, [arrival.path for arrival in arrivals])
     readable = local_frame(
         spark,
-        [(file.number, arrivals[file.number].drop_id) for file in files.inspected if not file.problem],
-        "file_no int, drop_id bigint",
+        [
+            (file.number, arrivals[file.number].drop_id, file.names, list(file.types.values()))
+            for file in files.inspected
+            if not file.problem
+        ],
+        "file_no int, drop_id bigint, column_names array<string>, column_types array<string>",
     )
-    return files.records.join(readable, "file_no").select("drop_id", "fields")
+    return files.records.join(readable, "file_no").select("drop_id", "column_names", "column_types", "fields")
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each layout of cleaned column names, with the files and records that came in it."""
+    drops = recorded_drops(spark, data_dir)
     return (
-        recorded_drops(spark, data_dir)
-        .records()
-        .where("is_usable")
+        drops.files.where("is_usable")
+        .join(drops.records().groupBy("drop_id").count(), "drop_id", "left")
         .groupBy(F.col("names").alias("column_names"))
-        .agg(F.count_distinct("drop_id").alias("drop_count"), F.count("*").alias("record_count"))
+        .agg(F.count("*").alias("drop_count"), total("count").alias("record_count"))
     )
 
 

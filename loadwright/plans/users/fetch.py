@@ -11,6 +11,7 @@ from loadwright.sources.http import CallPolicy, Service, land
 from loadwright.workspace import materialize
 
 PAGE_KEYS = ("pull_id", "endpoint", "page_skip", "page_limit")
+PAGE_URL = "concat(endpoint, '?limit=', page_limit, '&skip=', page_skip) AS url"
 PAGE_POLICY = CallPolicy(retries=3)
 
 
@@ -19,15 +20,15 @@ def page_requests(pages: DataFrame) -> DataFrame:
     return (
         pages.selectExpr("pull_id", "endpoint", "int(page_skip)", "int(page_limit)")
         .distinct()
-        .selectExpr("*", "concat(endpoint, '?limit=', page_limit, '&skip=', page_skip) AS url")
+        .selectExpr("*", PAGE_URL)
     )
 
 
 def fetch_pages(
-    pages: DataFrame, service: Service, table: Table, policy: CallPolicy = PAGE_POLICY
+    pages: DataFrame, service: Service, table: Table, policy: CallPolicy = PAGE_POLICY, run_no: int = 1
 ) -> DataFrame:
-    """Land one answer per page, in the form that the users load reads, and return the table."""
-    return land(page_requests(pages), PAGE_KEYS, service, table, policy)
+    """Land one answer per page, in the form that the users load reads, and return the run's answers."""
+    return land(page_requests(pages), PAGE_KEYS, service, table, policy, run_no)
 
 
 def pages_still_needed(responses: DataFrame) -> DataFrame:

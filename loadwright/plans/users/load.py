@@ -7,21 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from loadwright.functions.json_values import integer
 from loadwright.operators.numbering import number_rows
-from loadwright.operators.shaping import latest_per_key, stack
-from loadwright.plans.users.records import (
-    RECENCY,
-    USER_FIELDS,
-    USER_SCHEMA,
-    parse_pages,
-    user_records,
-    users_feed,
-)
-from loadwright.sinks.loads import append_new, checked_load, log_preview
-from loadwright.sinks.tables import Table
+from loadwright.operators.shaping import conform, latest_per_key, stack
+from loadwright.plans.users.records import RECENCY, USER_FIELDS, USER_SCHEMA, page_entries, user_records
+from loadwright.sinks.loads import LoadCounts, append_new, log_preview, side_by_side
+from loadwright.sinks.tables import Table, Version
 from loadwright.sources.responses import quarantine_rejects
-from loadwright.workspace import materialize
+from loadwright.workspace import intermediates_scope, local_frame, materialize, materialize_sized
 
 log = logging.getLogger(__name__)
 
@@ -43,29 +35,35 @@ def load_users(
 ) -> UsersLoad:
     """Run ``pulls``, by default all, in order. Each replaces the table entirely or not at all.
 
-    A pull without a good page, or with an id twice, is refused. All pulls are checked together, on
-    their ids alone. Of those that pass only the last is read in full and written, since it would
-    replace the others.
+    A pull without a good page, or with an id twice, is refused. Every body is parsed once, into
+    files by pull. The accepted pulls are written side by side and published one by one.
     """
     if pulls is not None:
         responses = responses.where(F.col("pull_id").isin(list(pulls)))
-    pages = parse_pages(responses, ["id"])
-    quarantine_rejects(rejects, pages)
-
-    audit = sorted(_pull_counts(pages).collect())
-    for pull in audit:
-        if pull.outcome != "loaded":
-            log.warning("pull %d is not loaded: %s", pull.pull_id, pull.asDict())
-    last = next((pull for pull in reversed(audit) if pull.outcome == "loaded"), None)
-    if last is None:
+    with intermediates_scope(table.spark):
+        entries = materialize_sized(page_entries(responses), partition_by=["pull_id"])
+        quarantine_rejects(rejects, entries)
+
+        audit = sorted(_pull_counts(entries).collect())
+        for pull in audit:
+            if pull.outcome != "loaded":
+                log.warning("pull %d is not loaded: %s", pull.pull_id, pull.asDict())
+        accepted = [pull for pull in audit if pull.outcome == "loaded"]
+        records = entries.where("is_record").where(F.col("pull_id").isin([pull.pull_id for pull in accepted]))
+        if any(pull.without_id for pull in accepted):
+            records = _assign_ids(records, accepted)
+
+        def stage(pull: Row) -> Version:
+            staged = table.stage(conform(records.where(F.col("pull_id") == pull.pull_id), USER_SCHEMA))
+            LoadCounts(pull.record_count, table.read(staged).count()).verify(table.path)
+            return staged
+
+        for staged in side_by_side(table.spark, stage, zip(accepted)):
+            table.publish(staged)
+    if not accepted:
         return UsersLoad(audit)
-
-    users = user_records(responses.where(F.col("pull_id") == last.pull_id))
-    if last.without_id:
-        users = _assign_ids(materialize(users), after=last.highest_id or 0)
-    counts = checked_load(users, table, USER_SCHEMA)
-    preview = log_preview(table, PREVIEW_ROWS, ["id"])
-    return UsersLoad(audit, last.pull_id, counts.rows_stored, preview)
+    last = accepted[-1]
+    return UsersLoad(audit, last.pull_id, last.record_count, log_preview(table, PREVIEW_ROWS, ["id"]))
 
 
 def audit_pulls(responses: DataFrame) -> DataFrame:
@@ -74,7 +72,7 @@ def audit_pulls(responses: DataFrame) -> DataFrame:
     so_far = Window.orderBy("pull_id")
     loaded_rows = F.last(F.expr("if(outcome = 'loaded', record_count, NULL)"), ignorenulls=True)
     return (
-        _pull_counts(users_feed(["id"]).assess(responses))
+        _pull_counts(page_entries(responses, ["id"]))
         .drop("highest_id")
         .withColumn("table_rows", F.coalesce(loaded_rows.over(so_far), F.lit(0)))
     )
@@ -118,19 +116,14 @@ def store_records(responses: DataFrame, table: Table) -> DataFrame:
     return table.read()
 
 
-def _pull_counts(pages: DataFrame) -> DataFrame:
-    """Count pages, records and ids in one pass: a page is counted on the first row that it gives."""
+def _pull_counts(entries: DataFrame) -> DataFrame:
+    """Count pages, records and ids in one pass: a page is counted on the first of its entries."""
     return (
-        pages.selectExpr(
-            "pull_id",
-            "reason IS NULL AS is_good",
-            "posexplode_outer(if(reason IS NULL, envelope.users, NULL)) AS (place, record)",
-        )
-        .groupBy("pull_id", integer(F.col("record.id")).alias("id"))
+        entries.groupBy("pull_id", "id")
         .agg(
-            F.expr("count_if(coalesce(place, 0) = 0) AS pages"),
-            F.expr("count_if(coalesce(place, 0) = 0 AND is_good) AS good_pages"),
-            F.count("record").alias("copies"),
+            F.expr("count_if(record_pos = 1) AS pages"),
+            F.expr("count_if(record_pos = 1 AND reason IS NULL) AS good_pages"),
+            F.expr("count_if(is_record) AS copies"),
         )
         .groupBy("pull_id")
         .agg(
@@ -149,7 +142,12 @@ def _pull_counts(pages: DataFrame) -> DataFrame:
     )
 
 
-def _assign_ids(records: DataFrame, after: int) -> DataFrame:
-    """Number the records without an id in landing order, above all real ids."""
-    numbered = number_rows(records.where("id IS NULL"), ["response_id", "record_pos"], "id")
-    return records.where("id IS NOT NULL").unionByName(numbered.withColumn("id", F.col("id") + after))
+def _assign_ids(records: DataFrame, pulls: Sequence[Row]) -> DataFrame:
+    """Number each pull's records without an id in landing order, above all its real ids."""
+    highest = [(pull.pull_id, pull.highest_id or 0) for pull in pulls]
+    numbered = (
+        number_rows(records.where("id IS NULL"), ["response_id", "record_pos"], "id", within=["pull_id"])
+        .join(local_frame(records.sparkSession, highest, "pull_id bigint, highest_id bigint"), "pull_id")
+        .withColumn("id", F.expr("highest_id + id"))
+    )
+    return records.where("id IS NOT NULL").unionByName(numbered.drop("highest_id"))

@@ -9,17 +9,19 @@ from loadwright.functions.scalars import folded
 from loadwright.operators.components import cluster_by_shared_values
 from loadwright.operators.profiling import column_profile, frequent_values
 from loadwright.plans.localities.places import CITIES_FEED, STATES_FEED
-from loadwright.plans.users import fetch, history, load, quality
+from loadwright.plans.users import crawl, fetch, history, load, quality
 from loadwright.plans.users.records import USER_SCHEMA, users_feed
-from loadwright.sinks.tables import Table
+from loadwright.sinks.tables import Folder, Table
 from loadwright.sources.replay import RecordedService
 from loadwright.sources.responses import quarantine_rejects
 from loadwright.sources.tables import dataset_table
 
+CRAWL_RUNS = 4
+
 
 def users_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users table after all pulls have run, each replacing it entirely or not at all."""
-    users, rejects = Table.scratch(spark, "users"), Table.scratch(spark, "rejects")
+    users, rejects = Folder.scratch(spark, "users"), Table.scratch(spark, "rejects")
     load.load_users(dataset_table(spark, data_dir, "user_responses"), users, rejects)
     return users.read_or_empty(USER_SCHEMA)
 
@@ -99,6 +101,15 @@ def http_page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def users_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every call of four runs that download the recorded directories from their addresses alone."""
+    recorded, landing = dataset_table(spark, data_dir, "user_responses"), Table.scratch(spark, "crawl")
+    service = RecordedService(recorded, crawl.PAGE, calls=CRAWL_RUNS)
+    for run_no in range(1, CRAWL_RUNS + 1):
+        crawl.crawl_users(recorded, service, run_no, landing)
+    return landing.read().select("run_no", *crawl.PAGE, "status", "is_good", "record_count")
+
+
 def users_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, blanks, spelling variants and the dominant value of each column of the stored users."""
     return column_profile(dataset_table(spark, data_dir, "stored_users"))

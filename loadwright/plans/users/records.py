@@ -10,7 +10,6 @@ from loadwright.functions.json_values import integer, schema_of_paths
 from loadwright.operators.shaping import explode_numbered, flatten, latest_per_key
 from loadwright.sources.responses import Feed
 from loadwright.sources.tables import SCHEMAS
-from loadwright.workspace import materialize
 
 # Each column of the users table and the path of its value in a record of the API.
 USER_PATHS = {
@@ -49,12 +48,6 @@ def users_feed(fields: Sequence[str] = USER_FIELDS) -> Feed:
     return Feed("users", "status = 200", envelope, payload="users")
 
 
-def parse_pages(responses: DataFrame, fields: Sequence[str] = USER_FIELDS) -> DataFrame:
-    """Assess and parse responses once, for jobs with several outputs. Only rejects keep their body."""
-    assessed = users_feed(fields).assess(responses)
-    return materialize(assessed.withColumn("body", F.expr("if(reason IS NULL, NULL, body)")))
-
-
 def records_of(pages: DataFrame, fields: Sequence[str] = USER_FIELDS) -> DataFrame:
     """One flat row per user record of the good ones among assessed pages.
 
@@ -65,9 +58,27 @@ def records_of(pages: DataFrame, fields: Sequence[str] = USER_FIELDS) -> DataFra
         "pull_id", "fetched_at", "response_id", "envelope.users"
     )
     nested = explode_numbered(arrays, "users", "record_pos", "record").where("record IS NOT NULL")
-    return flatten(nested, "record", {name: USER_PATHS[name] for name in fields}).withColumns(
-        {name: integer(F.col(name)) for name in INTEGER_FIELDS if name in fields}
+    return _flattened(nested, fields)
+
+
+def page_entries(responses: DataFrame, fields: Sequence[str] = USER_FIELDS) -> DataFrame:
+    """Pages and records in one table: a row per array element, or one for a page that has none.
+
+    ``is_record`` marks the rows that have ``fields``. A rejected page has its ``reason`` and ``body``.
+    """
+    pages = users_feed(fields).assess(responses).selectExpr(
+        "pull_id",
+        "response_id",
+        "feed",
+        "status",
+        "reason",
+        "if(reason IS NULL, NULL, body) AS body",
+        "if(reason IS NULL, envelope.users, NULL) AS users",
+    )
+    nested = pages.selectExpr("* EXCEPT (users)", "posexplode_outer(users) AS (place, record)").selectExpr(
+        "* EXCEPT (place)", "coalesce(place, 0) + 1 AS record_pos", "record IS NOT NULL AS is_record"
     )
+    return _flattened(nested, fields)
 
 
 def user_records(responses: DataFrame, fields: Sequence[str] = USER_FIELDS) -> DataFrame:
@@ -78,3 +89,9 @@ def user_records(responses: DataFrame, fields: Sequence[str] = USER_FIELDS) -> D
 def pull_snapshots(records: DataFrame) -> DataFrame:
     """Each pull's latest record of each user that has an id."""
     return latest_per_key(records.where("id IS NOT NULL"), ["pull_id", "id"], RECENCY).drop(*RECENCY)
+
+
+def _flattened(nested: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return flatten(nested, "record", {name: USER_PATHS[name] for name in fields}).withColumns(
+        {name: integer(F.col(name)) for name in INTEGER_FIELDS if name in fields}
+    )

@@ -197,6 +197,33 @@ FROM needed n LEFT JOIN assessed j USING (pull_id, endpoint, page_skip)
 GROUP BY ALL HAVING count(j.response_id) = count(j.reason)
 """
 
+CRAWLED_CALLS = f"""
+WITH answers AS MATERIALIZED (
+    SELECT pull_id, endpoint, page_skip, page_limit, status, reason IS NULL AS is_good, {_TOTAL} AS total,
+           len([item FOR item IN (doc -> '$.users[*]') IF json_type(item) = 'OBJECT']) AS records,
+           row_number() OVER (PARTITION BY pull_id, endpoint, page_skip ORDER BY fetched_at, response_id) turn
+    FROM ({ASSESSED_USER_RESPONSES})
+),
+first_good AS (
+    SELECT pull_id, endpoint, page_skip, min(turn) AS good_turn, arg_min_null(total, turn) AS total
+    FROM answers WHERE is_good GROUP BY ALL
+),
+pages AS (
+    SELECT pull_id, endpoint, unnest(range(0, greatest(total, 1), page_size)) AS page_skip,
+           good_turn AS opened_in
+    FROM (SELECT pull_id, endpoint, greatest(max(page_limit), 1) AS page_size FROM answers GROUP BY ALL)
+    LEFT JOIN (FROM first_good WHERE page_skip = 0) USING (pull_id, endpoint)
+),
+calls AS (
+    SELECT pull_id, endpoint, pages.page_skip, if(pages.page_skip = 0, 1, opened_in) AS first_run,
+           unnest(generate_series(1, coalesce(good_turn, 4))) AS turn
+    FROM pages LEFT JOIN first_good USING (pull_id, endpoint, page_skip)
+)
+SELECT (first_run + turn - 1)::INT AS run_no, pull_id, endpoint, calls.page_skip, status,
+       coalesce(is_good, false) AS is_good, if(is_good, records, NULL) AS record_count
+FROM calls LEFT JOIN answers USING (pull_id, endpoint, page_skip, turn) WHERE run_no <= 4
+"""
+
 _RECORDED_CALLS = """
 SELECT *, endpoint || '?limit=' || page_limit || '&skip=' || page_skip AS url,
        row_number() OVER (PARTITION BY pull_id, endpoint, page_skip, page_limit

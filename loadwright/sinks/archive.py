@@ -1,21 +1,56 @@
-"""A folder of named CSV archives, each written all or nothing."""
+"""Named CSV archives, each a folder of plain parts that is written all or nothing."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from loadwright.files import Files
-from loadwright.sinks.tables import CsvTable
+from loadwright.operators.shaping import stack
+from loadwright.sinks.csv_format import csv_writer
+from loadwright.sinks.tables import Folder, Version
+from loadwright.sources.csv_files import read_csv
+from loadwright.workspace import local_frame
+
+
+class CsvFolder(Folder):
+    """A folder of CSV parts, each with the header. The strict reader gives back every character."""
+
+    def _load(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        contents = (read_csv(self.spark, path, schema, null_words=()) for path in paths)
+        return stack([local_frame(self.spark, [], schema), *contents])
+
+    def _read_foreign(self) -> DataFrame:
+        return read_csv(self.spark, self.path, null_words=())
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return csv_writer(rows)
 
 
 class Archive:
-    """Each archive is a ``CsvTable`` under its name. The folder appears with the first one."""
+    """Each archive is a ``CsvFolder`` under its name. The folder appears with the first one."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
 
-    def __getitem__(self, name: str) -> CsvTable:
-        return CsvTable(self.spark, f"{self.folder}/{name}")
+    def __getitem__(self, name: str) -> CsvFolder:
+        return CsvFolder(self.spark, f"{self.folder}/{name}")
 
-    def published(self) -> dict[str, CsvTable]:
+    def published(self) -> dict[str, CsvFolder]:
         """The complete archives by name. One that a stopped run only began is not among them."""
-        found = {name: self[name] for name in Files(self.spark, self.folder).names(self.folder)}
-        return {name: archive for name, archive in found.items() if archive.exists()}
+        return {name: self[name] for name in Files(self.spark, self.folder).names(self.folder)}
+
+    def replace_each(self, rows: DataFrame, day: Column) -> None:
+        """Write the rows in one job, as an archive for each of their days. Other days stay."""
+        batch, files = self["batch"], Files(self.spark, self.folder)
+        staged = batch.stage(rows, day)
+        for name, folder in staged.partitions().items():
+            archive, write = self[f"{name}.csv"], folder.partition("/")[0]
+            files.move(batch.location(folder), archive.location(write))
+            archive.publish(Version(staged.schema, [write]))
+
+    def read_all(self, schema: StructType | str) -> DataFrame:
+        """The rows of all archives, which must have these columns."""
+        if not self.published():
+            return local_frame(self.spark, [], schema)
+        return read_csv(self.spark, self.folder, schema, null_words=())

@@ -1,7 +1,5 @@
 """CSV settings under which every value survives being written and read back."""
 
-import uuid
-
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 # A part with quoted line breaks is read by one task, so parts are kept to a modest size.
@@ -29,8 +27,5 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader for what ``csv_writer`` wrote."""
-    # With a null word that no text equals, only unquoted empty fields are read as null.
-    return spark.read.format("csv").options(
-        **_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex
-    )
+    """Spark's own reader, set for what ``csv_writer`` wrote. It shows what another tool would see."""
+    return spark.read.format("csv").options(**_DIALECT, multiLine=True)

@@ -1,10 +1,12 @@
 """Replacing a table under a declared schema and constraints, and accounting for the rows."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +16,8 @@ from loadwright.sinks.tables import Table, Version
 
 log = logging.getLogger(__name__)
 
+CONCURRENT_WRITES = 8
+
 
 class RowCountError(Exception):
     """The rows found in a sink are not as many as the rows sent to it."""
@@ -32,6 +36,13 @@ class LoadCounts:
         log.info("%s: %d rows read, %d rows stored", sink, self.rows_read, self.rows_stored)
 
 
+def side_by_side(spark: SparkSession, stage: Callable[..., Version], jobs: Iterable[tuple]) -> list[Version]:
+    """Run ``stage`` on the arguments of each job, a few at a time, and give the results in order."""
+    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+        writes = [pool.submit(inheritable_thread_target(spark)(stage), *job) for job in jobs]
+    return [write.result() for write in writes]
+
+
 def stage_checked(
     rows: DataFrame, table: Table, constraints: Constraints = Constraints()
 ) -> tuple[Version, LoadCounts]:

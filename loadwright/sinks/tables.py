@@ -1,14 +1,15 @@
 """Tables that change all or nothing on a plain file store.
 
 Spark's ``overwrite`` removes the old files before the new ones exist, so a failed job leaves
-nothing. Here Spark writes to a new folder instead, and one small marker file, written last,
-names the folders that now make up the table::
+nothing. Here rows are first staged in a hidden folder, and then published in one of three ways:
 
-    <table>/write=<id>/part-*.parquet
-    <table>/_versions/0000000001.json
+- ``Folder``: the staged folder takes the table's place. Any tool reads it as plain part files.
+- ``Table``: a small marker file names the folders that make up the table. Nothing moves, so it
+  suits tables that grow or change in parts, and a job may read the very table that it replaces.
+- ``NamedTable``: a ``Table`` that others read through a view in the catalog.
 
-Readers see the old rows or the new ones, never a mixture, and a job may read the very table that
-it replaces. No version is ever deleted. One writer per table is assumed.
+No reader ever sees staged, refused or superseded rows, and none are deleted. One writer per table
+is assumed.
 """
 
 import json
@@ -19,14 +20,21 @@ from dataclasses import dataclass
 from typing import Any, Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.files import Files, literal_pattern
 from loadwright.functions.scalars import quoted
-from loadwright.sinks.csv_format import csv_reader, csv_writer
+from loadwright.operators.shaping import conform
 from loadwright.workspace import local_frame, scratch_folder
 
+# An append that would make more folders than this merges the smaller half of them.
+MAX_FOLDERS = 32
+
+_PARTITION = "loadwright_partition"
+_VIEW_COMMENT = "loadwright version "
+
 
 @dataclass(frozen=True)
 class Version:
@@ -36,14 +44,32 @@ class Version:
     folders: Sequence[str]
     tag: Any = None
 
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        content = json.loads(text)
+        return cls(StructType.fromJson(content["schema"]), content["folders"], content["tag"])
+
+    def to_json(self) -> str:
+        return json.dumps({"schema": self.schema.jsonValue(), "folders": self.folders, "tag": self.tag})
+
+    def partitions(self) -> dict[str, str]:
+        """The folder of each partition value. There are none unless it was staged by partition."""
+        parted = (folder.partition(f"/{_PARTITION}=") for folder in self.folders)
+        return {value: write + mark + value for write, mark, value in parted if mark}
+
 
 class Table:
-    """A Parquet table at a path."""
+    """A Parquet table at a path, as ``_writes/<id>/part-*`` and ``_versions/<number>.json``.
+
+    An ordinary Parquet folder at the path counts as the table. It can be read, but only a ``Folder``
+    may change it, since other tools could no longer read it afterwards.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = Files(spark, path)
+        self._writes = f"{self.path}/_writes"
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Self:
@@ -51,7 +77,7 @@ class Table:
         return cls(spark, scratch_folder(spark, purpose))
 
     def exists(self) -> bool:
-        return self._files.exists(self._marker(1))
+        return self._files.exists(self._marker(1)) or bool(self._files.names(self.path))
 
     def tag(self) -> Any:
         """The tag of the last change, or None."""
@@ -59,67 +85,81 @@ class Table:
         return current.tag if current else None
 
     def columns(self) -> list[str]:
-        """The current column names, without touching the data."""
         current = self._current()
-        return current.schema.names if current else []
+        return current.schema.names if current else self.read().columns
 
     def folders(self) -> Sequence[str]:
-        """The folders that hold the current rows, relative to the table."""
+        """The written folders that hold the current rows."""
         current = self._current()
         return current.folders if current else []
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, which a retention job may remove between runs."""
         in_use = {folder.split("/")[0] for folder in self.folders()}
-        unused = (name for name in self._files.names(self.path) if name not in in_use)
-        return [f"{self.path}/{name}" for name in unused if name.startswith("write=")]
+        return [self.location(name) for name in self._files.names(self._writes) if name not in in_use]
+
+    def location(self, folder: str) -> str:
+        """The path of a written folder."""
+        return f"{self._writes}/{folder}"
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The current rows, or those of a staged version. Later changes don't affect the result."""
         version = version or self._current()
-        if version is None:
+        if version is not None:
+            return self._load(list(map(self.location, version.folders)), version.schema)
+        if not self.exists():
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        if not version.folders:
-            return local_frame(self.spark, [], version.schema)
-        reader = self._reader().schema(version.schema)
-        paths = [literal_pattern(f"{self.path}/{folder}") for folder in version.folders]
-        if "/" not in version.folders[0]:
-            return reader.load(paths)
-        partitions = reader.option("basePath", self.path).load(paths)
-        return partitions.selectExpr(*map(quoted, version.schema.names))
+        return self._read_foreign()
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         return self.read() if self.exists() else local_frame(self.spark, [], schema)
 
-    def stage(self, rows: DataFrame, partition_by: str | None = None) -> Version:
-        """Write rows where readers don't see them yet."""
-        folder = f"write={uuid.uuid4()}"
-        location = f"{self.path}/{folder}"
-        if partition_by is None:
+    def is_partitioned(self) -> bool:
+        """Whether all its rows were written by ``replace_partitions``."""
+        current = self._current()
+        return current is not None and len(current.partitions()) == len(current.folders)
+
+    def read_partitions(self, values: Iterable) -> DataFrame:
+        """The rows of some partitions, without a look at the others."""
+        current = self._current()
+        folders = map(current.partitions().get, map(str, values))
+        return self.read(Version(current.schema, [folder for folder in folders if folder]))
+
+    def stage(self, rows: DataFrame, partition: Column | None = None) -> Version:
+        """Write rows where readers don't see them yet. A ``partition`` is an integer or a date."""
+        folder = str(uuid.uuid4())
+        location = self.location(folder)
+        if partition is None:
             self._writer(rows).save(location)
             return Version(rows.schema, [folder])
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        self._writer(rows.hint("rebalance", partition_by)).partitionBy(partition_by).save(location)
+        parted = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        self._writer(parted).partitionBy(_PARTITION).save(location)
         return Version(rows.schema, [f"{folder}/{name}" for name in self._files.names(location)])
 
     def publish(self, staged: Version, keep: Sequence[str] = (), tag: Any = None) -> None:
         """Make the staged rows, plus those of the folders in ``keep``, the table's content."""
-        content = {
-            "schema": staged.schema.jsonValue(),
-            "folders": [*keep, *staged.folders],
-            "tag": tag,
-        }
+        number = self._version_count() + 1
+        if number == 1 and self._files.names(self.path):
+            raise ValueError(f"{self.path} holds plain files; open it with open_table or as a Folder")
         pending = f"{self.path}/_versions/_{uuid.uuid4()}"
-        self._files.write_text(pending, json.dumps(content))
-        self._files.move(pending, self._marker(self._version_count() + 1))
+        self._files.write_text(pending, Version(staged.schema, [*keep, *staged.folders], tag).to_json())
+        self._files.move(pending, self._marker(number))
 
     def replace(self, rows: DataFrame, tag: Any = None) -> None:
         """Replace rows and schema together."""
         self.publish(self.stage(rows), tag=tag)
 
     def append(self, rows: DataFrame, tag: Any = None) -> None:
-        """Add rows that have the table's schema."""
-        self.publish(self.stage(rows), keep=self.folders(), tag=tag)
+        """Add rows that have the table's schema. A table that another tool made is copied once."""
+        keep = self.folders()
+        if not keep and self.exists():
+            rows = rows.unionByName(self.read(), allowMissingColumns=True)
+        elif len(keep) >= MAX_FOLDERS:
+            by_size = sorted(keep, key=lambda folder: self._files.size(self.location(folder)))
+            merged, keep = by_size[: len(keep) // 2], by_size[len(keep) // 2 :]
+            rows = rows.unionByName(self.read(Version(rows.schema, merged)))
+        self.publish(self.stage(rows), keep=keep, tag=tag)
 
     def create_if_absent(self, rows: DataFrame) -> bool:
         """Store the rows unless the table exists, and say whether they were stored."""
@@ -128,20 +168,26 @@ class Table:
         self.replace(rows)
         return True
 
-    def replace_partitions(self, rows: DataFrame, column: str, clear: Iterable = ()) -> None:
-        """Replace the partitions that ``rows`` fall into and keep the others.
+    def replace_partitions(self, rows: DataFrame, partition: Column | str, clear: Iterable = ()) -> None:
+        """Replace the partitions that ``rows`` fall into, and those in ``clear``, and keep the others.
 
-        ``column`` holds integers or dates. The partitions in ``clear`` are replaced even if no
-        row falls into them.
+        A table that is not partitioned yet is rewritten once.
         """
-        staged = self.stage(rows, partition_by=column)
-        replaced = {folder.split("/")[-1] for folder in staged.folders}
-        replaced.update(f"{column}={value}" for value in clear)
-        keep = [folder for folder in self.folders() if folder.split("/")[-1] not in replaced]
-        self.publish(staged, keep)
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("parquet")
+        partition = F.col(partition) if isinstance(partition, str) else partition
+        staged, before = self.stage(rows, partition), self._current()
+        if self.exists() and not self.is_partitioned():
+            before = self.stage(conform(self.read(), staged.schema), partition)
+        replaced = {*staged.partitions(), *map(str, clear)}
+        held = before.partitions() if before else {}
+        self.publish(staged, [folder for value, folder in held.items() if value not in replaced])
+
+    def _load(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*map(literal_pattern, paths))
+
+    def _read_foreign(self) -> DataFrame:
+        return self.spark.read.parquet(literal_pattern(self.path))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
@@ -161,72 +207,118 @@ class Table:
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
 
     def _current(self) -> Version | None:
+        """What this library last published, unless the table is absent or somebody else's."""
         number = self._version_count()
-        if not number:
-            return None
-        content = json.loads(self._files.read_text(self._marker(number)))
-        return Version(StructType.fromJson(content["schema"]), content["folders"], content["tag"])
+        return Version.from_json(self._files.read_text(self._marker(number))) if number else None
 
 
-class CsvTable(Table):
-    """A table whose parts are CSV files with a header."""
+class Folder(Table):
+    """A folder of plain Parquet parts, whoever made it, that is replaced as a whole.
 
-    def _reader(self) -> DataFrameReader:
-        return csv_reader(self.spark)
+    Staged and former contents lie in a hidden folder beside it. Publishing is two renames, so the
+    path is absent for an instant; if a run stops just then, the next one to open it finishes the
+    swap. A DataFrame of the former contents doesn't outlive a replacement.
+    """
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return csv_writer(rows)
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        parent, _, name = self.path.rpartition("/")
+        self._writes = f"{parent}/_writes/{name}"
+        self._finish_swap()
+
+    def folders(self) -> Sequence[str]:
+        return []
+
+    def is_partitioned(self) -> bool:
+        return False
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        if version is None and (current := self._current()):
+            return self._load([self.path], current.schema)
+        return super().read(version)
+
+    def publish(self, staged: Version, keep: Sequence[str] = (), tag: Any = None) -> None:
+        if keep or len(staged.folders) != 1:
+            staged = self.stage(self.read(Version(staged.schema, [*keep, *staged.folders])))
+        written = self.location(staged.folders[0])
+        self._files.write_text(f"{written}/_version.json", Version(staged.schema, [], tag).to_json())
+        self._files.move(written, self.location("_next"))
+        self._finish_swap()
+
+    def _finish_swap(self) -> None:
+        if self._files.exists(self.location("_next")):
+            if self._files.exists(self.path):
+                self._files.move(self.path, self.location(str(uuid.uuid4())))
+            self._files.move(self.location("_next"), self.path)
+
+    def _current(self) -> Version | None:
+        description = f"{self.path}/_version.json"
+        if not self._files.exists(description):
+            return None
+        return Version.from_json(self._files.read_text(description))
 
 
 class NamedTable(Table):
     """A table that SQL users reach as ``[[catalog.]database.]name``.
 
-    Its files lie in the database's folder, and the name is a view of the current version.
+    Its files lie in the database's folder, and the name is a view of the current version. A table or
+    view that another tool made under the name stays as it is until new rows are published. It is
+    then kept as ``<name>_before_<id>``, and the name passes to this table.
     """
 
     def __init__(self, spark: SparkSession, name: str):
         database, _, own_name = name.rpartition(".")
-        home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-        super().__init__(spark, f"{unquote(home)}/{own_name.lower()}")
+        home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase())
+        super().__init__(spark, f"{unquote(home.locationUri)}/{own_name.lower()}.versions")
         self.name = ".".join(map(quoted, name.split(".")))
+        self._former_name = f"{quoted(home.name)}.{quoted(f'{own_name}_before_{uuid.uuid4().hex[:8]}')}"
         # A run may have stopped between writing its marker and moving the view.
-        if super().exists() and not self._view_is_current():
+        if self._current() and self._comment() != f"{_VIEW_COMMENT}{self._version_count()}":
             self._point_view()
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        if version is None and not super().exists():
-            return self.spark.table(self.name)
-        return super().read(version)
-
-    def stage(self, rows: DataFrame, partition_by: str | None = None) -> Version:
-        if partition_by is not None:
-            raise ValueError(f"{self.name}: address a partitioned table by path")
-        if self.exists() and not super().exists():
-            raise ValueError(f"{self.name} exists and was not written by this library")
-        return super().stage(rows)
-
     def publish(self, staged: Version, keep: Sequence[str] = (), tag: Any = None) -> None:
+        if not keep and not staged.folders:
+            # A view takes its columns from a file.
+            staged = self.stage(self.read(staged))
         super().publish(staged, keep, tag)
+        if self._is_foreign():
+            kind = "VIEW" if self.spark.catalog.getTable(self.name).tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"ALTER {kind} {self.name} RENAME TO {self._former_name}")
         self._point_view()
 
-    def _view_comment(self) -> str:
-        return f"version {self._version_count()}"
+    def _current(self) -> Version | None:
+        return None if self._is_foreign() else super()._current()
 
-    def _view_is_current(self) -> bool:
-        return self.exists() and self.spark.catalog.getTable(self.name).description == self._view_comment()
+    def _read_foreign(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def _comment(self) -> str | None:
+        return (self.spark.catalog.getTable(self.name).description or "") if self.exists() else None
+
+    def _is_foreign(self) -> bool:
+        comment = self._comment()
+        return comment is not None and not comment.startswith(_VIEW_COMMENT)
 
     def _point_view(self) -> None:
         folders = ",".join(self.folders())
-        location = quoted(f"{self.path}/{{{folders}}}" if "," in folders else f"{self.path}/{folders}")
+        location = quoted(self.location(f"{{{folders}}}" if "," in folders else folders))
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} COMMENT '{self._view_comment()}'"
+            f"CREATE OR REPLACE VIEW {self.name} COMMENT '{_VIEW_COMMENT}{self._version_count()}'"
             f" AS SELECT * FROM parquet.{location}"
         )
 
 
-def open_table(spark: SparkSession, address: str) -> Table:
-    """The table at a path if ``address`` has a slash, else the one of that catalog name."""
-    return Table(spark, address) if "/" in address else NamedTable(spark, address)
+def open_table(spark: SparkSession, address: str, in_parts: bool = False) -> Table:
+    """The table of a catalog name, or the one at a path if ``address`` has a slash.
+
+    A path keeps the kind that it has. A new one is a plain ``Folder``, unless it will be changed
+    ``in_parts``, by appends or partitions, for which a ``Folder`` is rewritten whole.
+    """
+    if "/" not in address:
+        return NamedTable(spark, address)
+    table = Table(spark, address)
+    is_plain = bool(Files(spark, address).names(address)) if table.exists() else not in_parts
+    return Folder(spark, address) if is_plain else table

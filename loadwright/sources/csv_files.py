@@ -5,7 +5,8 @@ every file is checked, and accepted or refused, as a whole.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,32 +17,43 @@ from loadwright.functions.csv_fields import (
     NULL_WORDS,
     TYPE_NAMES,
     are_usable,
-    field_count,
     field_values,
     header_names,
     is_record,
     is_well_quoted,
     type_rank,
 )
-from loadwright.functions.scalars import first_that_applies, quoted, sql_text
+from loadwright.functions.scalars import first_that_applies, label
 from loadwright.sources.csv_records import read_records
-from loadwright.workspace import local_frame, materialize_sized
+from loadwright.workspace import local_frame
 
 SPARK_TYPES = {"empty": "string", "integer": "bigint", "float": "double", "text": "string"}
 
-_RECORD_SCHEMA = "header array<string>, record string, flaw string, field_count int, file_no int"
+# As for Spark's own reader. It bounds what a file's inspection collects.
+MAX_COLUMNS = 20_480
 
 
 class CsvError(Exception):
     """A CSV file cannot be loaded as it is."""
 
 
+def flag_path(path: str) -> str:
+    """Where a sender that knows a file to be broken may leave the name of the problem.
+
+    It matters where the file alone can't show it: a line that leaves a quote open and a later one
+    that closes it read as one sound record.
+    """
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return f"{folder}/_{name}.problem"
+
+
 @dataclass(frozen=True)
 class CsvFile:
     """What a look at one file found.
 
     ``problem`` is None for a sound file, else 'absent', 'no_header', 'not_utf8', 'bad_header',
-    'bad_quoting' or 'too_many_fields'.
+    'bad_quoting' or 'too_many_fields'. ``types`` has the narrowest of ``TYPE_NAMES`` that holds all
+    values of each column.
     """
 
     number: int
@@ -49,6 +61,7 @@ class CsvFile:
     names: Sequence[str] = ()
     record_count: int = 0
     problem: str | None = None
+    types: Mapping[str, str] = field(default_factory=dict)
 
     def require_sound(self) -> None:
         if self.problem:
@@ -66,28 +79,26 @@ class CsvFiles:
     def __init__(
         self, spark: SparkSession, paths: Sequence[str], null_words: Sequence[str] = NULL_WORDS
     ):
-        self.inspected, parts = [], []
+        self.inspected, parts, flags = [], {}, {}
         for number, path in enumerate(paths):
+            files = Files(spark, path)
             try:
-                parts += [(number, part) for part in Files(spark, path).parts(path) if part.size]
+                parts[number] = [part for part in files.parts(path) if part.size]
                 self.inspected.append(CsvFile(number, path, problem="no_header"))
             except FileNotFoundError:
                 self.inspected.append(CsvFile(number, path, problem="absent"))
-        checked = _check_records(spark, parts)
-        fields = field_values(F.col("record"), null_words)
-        self.records = checked.where("record IS NOT NULL").select("file_no", fields.alias("fields"))
-        for file in _inspect(checked, paths):
-            self.inspected[file.number] = file
-
-    def infer_types(self, files: Sequence[CsvFile]) -> dict[int, dict[str, str]]:
-        """By file number and column, the narrowest of ``TYPE_NAMES`` that holds all values."""
-        types = {file.number: dict.fromkeys(file.names, "empty") for file in files}
-        if types:
-            records = self.records.where(F.col("file_no").isin(list(types)))
-            for column in profile_fields(records, "file_no").collect():
-                name = self.inspected[column.file_no].names[column.place]
-                types[column.file_no][name] = column.inferred_type
-        return types
+            if files.exists(flag_path(path)):
+                flags[number] = files.read_text(flag_path(path))
+        if not any(parts.values()):
+            self.records = local_frame(spark, [], "file_no int, fields array<string>")
+            return
+
+        text = F.col("text")
+        records = read_records(spark, parts).where(F.col("is_header") | is_record(text))
+        split = records.withColumn("fields", F.when(~F.col("is_header"), field_values(text, null_words)))
+        self.records = split.where("NOT is_header").select("file_no", "fields")
+        for file in _inspect(split, paths):
+            self.inspected[file.number] = replace(file, problem=file.problem or flags.get(file.number))
 
     def read(self, file: CsvFile, types: Mapping[str, str] | None = None) -> DataFrame:
         """A sound file under its cleaned names, as text unless ``types`` says otherwise."""
@@ -101,20 +112,18 @@ class CsvFiles:
         records = self._records_of(file)
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        if sorted(file.names) != sorted(schema.names):
+        names = [name.strip().lower() for name in schema.names]
+        if sorted(file.names) != sorted(names):
             raise CsvError(f"{file.path}: has the columns {file.names}, not {schema.names}")
         columns = []
-        for field in schema:
-            place, data_type = file.names.index(field.name), field.dataType.simpleString()
-            text = f"get(fields, {place})"
-            value = f"try_cast({text} AS {data_type})"
-            complaint = sql_text(f"{file.path}: no {data_type} for {field.name} in ")
-            columns.append(
-                f"""if(size(fields) <= {place} OR {text} IS NOT NULL AND {value} IS NULL,
-                       raise_error({complaint} || array_join(fields, ',', '')),
-                       {value}) AS {quoted(field.name)}"""
-            )
-        return records.selectExpr(*columns)
+        for name, declared in zip(names, schema):
+            place, data_type = file.names.index(name), declared.dataType.simpleString()
+            text = F.get("fields", place)
+            value = text.try_cast(data_type)
+            misfits = (F.size("fields") <= place) | text.isNotNull() & value.isNull()
+            complaint = label(f"{file.path}: no {data_type} for {name} in ", F.array_join("fields", ",", ""))
+            columns.append(F.when(misfits, F.raise_error(complaint)).otherwise(value))
+        return records.select(*columns).toDF(*schema.names)
 
     def _records_of(self, file: CsvFile) -> DataFrame:
         file.require_sound()
@@ -136,7 +145,7 @@ def read_csv(
     file.require_sound()
     if schema is not None:
         return files.read_declared(file, schema)
-    return files.read(file, files.infer_types([file])[file.number])
+    return files.read(file, file.types)
 
 
 def profile_fields(records: DataFrame, file_key: str) -> DataFrame:
@@ -153,44 +162,35 @@ def profile_fields(records: DataFrame, file_key: str) -> DataFrame:
     )
 
 
-def _check_records(spark: SparkSession, parts: Sequence[tuple[int, Entry]]) -> DataFrame:
-    """Store every header and record by file, with its flaw, safe from the file being overwritten."""
-    if not parts:
-        return local_frame(spark, [], _RECORD_SCHEMA)
-    owners = local_frame(spark, [(part.uri, no) for no, part in parts], "uri string, file_no int")
+def _inspect(split: DataFrame, paths: Sequence[str]) -> Iterator[CsvFile]:
+    """Assess the files that have any line, in one pass that gives a row for each file and column."""
     text, is_header = F.col("text"), F.col("is_header")
     flaws = {
         "not_utf8": ~F.col("is_utf8"),
         "bad_header": is_header & ~are_usable(F.col("header")),
         "bad_quoting": ~is_well_quoted(text),
     }
-    checked = (
-        read_records(spark, list({part for _, part in parts}))
-        .where(is_header | is_record(text))
-        .join(owners, "uri")
-        .withColumn("header", F.when(is_header, header_names(text)))
-        .select(
-            "header",
-            F.when(~is_header, text).alias("record"),
-            first_that_applies(flaws).alias("flaw"),
-            F.when(~is_header, field_count(text)).alias("field_count"),
-            "file_no",
-        )
+    flagged = split.withColumn("header", F.when(is_header, header_names(text))).select(
+        "file_no", "is_header", "header", first_that_applies(flaws).alias("flaw"), "fields"
     )
-    return materialize_sized(checked, partition_by=["file_no"])
-
-
-def _inspect(checked: DataFrame, paths: Sequence[str]) -> Iterator[CsvFile]:
-    """Assess the files that have any line, from one summary row each."""
-    summaries = checked.groupBy("file_no").agg(
-        F.collect_set("header"),
-        F.min("flaw"),
-        F.expr("coalesce(max(field_count), 0)"),
-        F.count("field_count"),
+    columns = (
+        flagged.selectExpr("* EXCEPT (fields)", "posexplode_outer(fields) AS (place, field)")
+        .groupBy("file_no", F.expr(f"least(coalesce(place, 0), {MAX_COLUMNS}) AS place"))
+        .agg(
+            F.expr("collect_set(header) AS headers"),
+            F.expr("min(flaw) AS flaw"),
+            F.expr("count_if(NOT is_header) AS records"),
+            F.max(type_rank(F.col("field"))).alias("rank"),
+        )
     )
-    for number, headers, problem, most_fields, count in summaries.collect():
-        if not problem and len(headers) > 1:
+    for number, of_file in groupby(sorted(columns.collect()), lambda column: column.file_no):
+        by_place = list(of_file)
+        first = by_place[0]
+        names, problem = first.headers[0] if first.headers else (), first.flaw
+        if not problem and (len(first.headers) > 1 or len(names) > MAX_COLUMNS):
             problem = "bad_header"
-        elif not problem and most_fields > len(headers[0]):
+        elif not problem and len(by_place) > len(names):
             problem = "too_many_fields"
-        yield CsvFile(number, paths[number], headers[0] if headers else (), count, problem)
+        found = {name: TYPE_NAMES[column.rank] for name, column in zip(names, by_place)}
+        types = dict.fromkeys(names, "empty") | found
+        yield CsvFile(number, paths[number], names, first.records, problem, types)

@@ -1,69 +1,59 @@
 """Cutting CSV files of any size into records, some of which span lines.
 
-Spark reads a file that may hold quoted line breaks in one task, however large it is. Here only a
-small file is read that way. A large one is read as lines, which splits anywhere. A line feed ends
-a record only after an even number of quotes, so a running count of quotes finds the few records
-that span lines, and only those are put together again.
+Spark reads a file that may hold quoted line breaks in one task, however large it is. Here every file
+is read as lines, which splits anywhere. A line feed ends a record only after an even number of
+quotes, so a running count of quotes finds the few records that span lines. Only those are shuffled,
+to be put together again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.files import Entry, literal_pattern
 from loadwright.functions.csv_fields import is_well_quoted
-from loadwright.operators.shaping import stack
-from loadwright.workspace import materialize, materialize_sized
+from loadwright.workspace import local_frame, materialize_sized
 
-SMALL_FILE_BYTES = 32 * 2**20
-LINES_PER_RUN = 32_768
-
-# The next record, after the byte order mark if it is the first.
-_NEXT_RECORD = r'\G(?:\A\uFEFF)?((?:[^"\n]++|"[^"]*+"?)*+)(?:\n|\z)'
 _WITHOUT_RETURN = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
+_BLOCK_SCHEMA = "part_no int, block bigint, shift bigint, header_line bigint, is_torn boolean"
 
 
-def read_records(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
-    """Each record's ``text``, with its file's ``uri``, ``is_header`` and ``is_utf8``.
+def read_records(spark: SparkSession, parts: Mapping[int, list[Entry]]) -> DataFrame:
+    """Each record's ``text``, with ``is_header``, ``is_utf8`` and the ``file_no`` that its part has.
 
-    Records may end in LF or CRLF. Blank lines are returned too.
+    Records may end in LF or CRLF. Blank lines are returned too. The lines are copied once, so the
+    result is safe from the files being overwritten, and a filter on ``file_no`` reads only that file.
     """
-    small = [literal_pattern(file.path) for file in files if file.size <= SMALL_FILE_BYTES]
-    large = [literal_pattern(file.path) for file in files if file.size > SMALL_FILE_BYTES]
-    found = []
-    if small:
-        found.append(_cut_whole_files(spark, small))
-    if large:
-        found.append(_join_lines(_lines_with_quote_counts(spark, large)))
-    return stack(found).withColumn("text", F.expr(_WITHOUT_RETURN))
-
-
-def _cut_whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    # A file in another encoding gives one null text, which saves checking it again per record.
-    content = F.try_validate_utf8("value")
-    records = F.posexplode_outer(F.regexp_extract_all(content, F.lit(_NEXT_RECORD)))
-    return (
-        spark.read.text(list(paths), wholetext=True)
-        .select(F.col("_metadata.file_path").alias("uri"), records.alias("place", "text"))
-        .selectExpr(
-            "uri",
-            "coalesce(place, 0) = 0 AS is_header",
-            "text IS NOT NULL AS is_utf8",
-            "coalesce(text, '') AS text",
+    lines = _store_lines(spark, parts)
+    # The blocks come from the driver, which already held one entry for each to plan the scan.
+    placed = lines.join(F.broadcast(_place_blocks(lines)), ["part_no", "block"]).selectExpr(
+        "*", "line_no <=> header_line AS is_header", "before + shift AS quotes"
+    )
+    is_fragment = F.expr("(quotes | toggle) & 1 = 1 AND NOT is_torn")
+    joined = (
+        placed.where(is_fragment)
+        .groupBy("file_no", "part_no", F.expr("quotes DIV 2"))
+        .agg(
+            F.expr("bool_or(is_header) AS is_header"),
+            F.expr(r"array_join(sort_array(collect_list(struct(block, line_no, text))).text, '\n') AS text"),
         )
     )
+    columns = ["file_no", "is_header", "is_valid_utf8(text) AS is_utf8", f"{_WITHOUT_RETURN} AS text"]
+    return placed.where(~is_fragment).selectExpr(*columns).union(joined.selectExpr(*columns))
 
 
-def _lines_with_quote_counts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each line with ``toggle``, 1 if it opens or closes a quote, and the toggles ``before`` it."""
-    # Each input split, or block, is cut into runs of lines, which bounds both windows.
-    run = ["uri", "block", "run_no"]
-    within_run = Window.partitionBy(*run).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    across_runs = Window.partitionBy("uri").orderBy("block", "run_no")
-    # The checkpoint pins the blocks, which a second scan might cut differently.
-    lines = materialize(
-        spark.read.text(list(paths), lineSep="\n")
+def _store_lines(spark: SparkSession, parts: Mapping[int, list[Entry]]) -> DataFrame:
+    """Each line with ``toggle``, 1 if it opens or closes a quote, and its task's toggles ``before`` it."""
+    owned = [(part, file_no) for file_no, entries in parts.items() for part in entries]
+    owners = local_frame(
+        spark,
+        [(part.uri, part_no, file_no) for part_no, (part, file_no) in enumerate(owned)],
+        "uri string, part_no int, file_no int",
+    )
+    lines = (
+        spark.read.text(list({literal_pattern(part.path) for part, _ in owned}), lineSep="\n")
         .selectExpr(
             "_metadata.file_path AS uri",
             "_metadata.file_block_start AS block",
@@ -71,38 +61,42 @@ def _lines_with_quote_counts(spark: SparkSession, paths: Sequence[str]) -> DataF
             """(octet_length(value) - octet_length(replace(value, '"'))) & 1 AS toggle""",
             "value AS text",
         )
-        .withColumn("run_no", F.expr(f"line_no DIV {LINES_PER_RUN}"))
-        .withColumn("before", F.sum("toggle").over(within_run) - F.col("toggle"))
-    )
-    offsets = (
-        lines.groupBy(*run)
-        .agg(F.sum("toggle").alias("toggles"), F.min("line_no").alias("first_line"))
-        .withColumn("offset", F.sum("toggles").over(across_runs) - F.col("toggles"))
-        .withColumn("header_line", F.first("first_line").over(across_runs))
-    )
-    return lines.join(materialize_sized(offsets), run).withColumns(
-        {"is_header": F.expr("line_no = header_line"), "before": F.col("offset") + F.col("before")}
+        # Each counter advances only on the lines that take its branch, which spares a window.
+        .selectExpr(
+            "*",
+            "if(toggle = 1, monotonically_increasing_id(), line_no - monotonically_increasing_id()) before",
+        )
     )
+    return materialize_sized(lines.join(F.broadcast(owners), "uri").drop("uri"), partition_by=["file_no"])
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Put the lines of each record that spans several together again.
+def _place_blocks(lines: DataFrame) -> DataFrame:
+    """For each input split, the ``shift`` that turns its counts of toggles into counts within its part.
 
-    A file in which a quote is not closed properly is broken anyway. Its lines stay apart, so a
-    stray quote cannot pull the rest of the file into one record.
+    A part ``is_torn`` if a quote is not closed properly. It is broken anyway, and its lines stay
+    apart, so that a stray quote cannot pull the rest of it into one record.
     """
-    starts_inside, ends_inside = F.expr("before & 1 = 1"), F.expr("(before + toggle) & 1 = 1")
-    fragments = lines.where(starts_inside | ends_inside)
-    ending = F.when(ends_inside, F.concat("text", F.lit('"'))).otherwise(F.expr(_WITHOUT_RETURN))
-    closed = F.concat_ws("", F.when(starts_inside, '"'), ending)
-    is_torn = F.bool_or(~is_well_quoted(closed)) | F.expr("sum(toggle) & 1 = 1")
-    record_no = F.expr("if(is_torn, line_no, before DIV 2)")
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "text")))["text"]
-    joined = (
-        fragments.join(materialize_sized(fragments.groupBy("uri").agg(is_torn.alias("is_torn"))), "uri")
-        .groupBy("uri", record_no)
-        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(in_order, "\n").alias("text"))
+    blocks = lines.groupBy("part_no", "block").agg(
+        F.min("line_no").alias("first_line"),
+        F.min("before").alias("first_before"),
+        F.sum("toggle").alias("toggles"),
+        F.array(*(F.bool_or(_is_torn(f"before + {shift}")) for shift in (0, 1))).alias("torn_by_shift"),
+    )
+    placed = []
+    for _, of_part in groupby(sorted(blocks.collect()), lambda block: block.part_no):
+        toggles, is_torn, rows = 0, False, []
+        for block in of_part:
+            shift = toggles - block.first_before
+            rows.append((block.part_no, block.block, shift, None if rows else block.first_line))
+            toggles, is_torn = toggles + block.toggles, is_torn or block.torn_by_shift[shift % 2]
+        placed += [(*row, is_torn or toggles % 2 == 1) for row in rows]
+    return local_frame(lines.sparkSession, placed, _BLOCK_SCHEMA)
+
+
+def _is_torn(quotes: str) -> Column:
+    """Whether a line after so many quotes is a piece of a record that cannot be well quoted."""
+    closed = F.expr(
+        f"""concat(if(({quotes}) & 1 = 1, '"', ''),
+                   if(({quotes} + toggle) & 1 = 1, text || '"', {_WITHOUT_RETURN}))"""
     )
-    columns = ["uri", "is_header", "is_valid_utf8(text) AS is_utf8", "text"]
-    single = lines.where(~starts_inside & ~ends_inside)
-    return single.selectExpr(*columns).union(joined.selectExpr(*columns))
+    return F.expr(f"""(({quotes}) | toggle) & 1 = 1 AND contains(text, '"')""") & ~is_well_quoted(closed)

@@ -1,11 +1,12 @@
 """Calling a service once per row of a table, from the executors, and landing the answers."""
 
 import math
+import threading
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -18,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadwright.sinks.tables import Table
-from loadwright.workspace import materialize, shuffle_width
+from loadwright.workspace import intermediates_scope, materialize_sized, shuffle_width
 
 _ANSWER_SCHEMA = "calls int, fetched_at timestamp_ntz, status int, body string, failure string"
 # Bodies are large, so a task holds only this many answers per thread at a time.
@@ -73,7 +74,8 @@ class Service:
 class CallPolicy:
     """How hard to press a service. ``max_in_flight`` holds for the whole cluster.
 
-    A request is retried until it gets status 200; the wait doubles from ``backoff_s``.
+    A request is retried until it gets status 200; the wait doubles from ``backoff_s``. A call that
+    overruns ``timeout_s`` has failed, but counts as in flight for up to ``linger_s`` more.
     """
 
     timeout_s: float = 30.0
@@ -81,6 +83,7 @@ class CallPolicy:
     retries: int = 0
     backoff_s: float = 1.0
     requests_per_commit: int = 100_000
+    linger_s: float = 60.0
 
 
 def fetch(requests: DataFrame, service: Service, policy: CallPolicy = CallPolicy()) -> DataFrame:
@@ -97,17 +100,12 @@ def fetch(requests: DataFrame, service: Service, policy: CallPolicy = CallPolicy
 
     def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = threads * _ANSWERS_PER_THREAD
-        # Calls run on threads of their own, so one that overruns is given up but still counts as in flight.
-        in_flight = ThreadPoolExecutor(threads)
-        answer = partial(_answer, start=partial(in_flight.submit, send), policy=policy)
-        try:
-            with ThreadPoolExecutor(threads) as askers:
-                for batch in batches:
-                    for start in range(0, batch.num_rows, step):
-                        answers = askers.map(answer, batch.slice(start, step).to_pylist())
-                        yield pa.RecordBatch.from_pylist(list(answers), arrow_schema)
-        finally:
-            in_flight.shutdown(wait=False)
+        answer = partial(_answer, start=partial(_start, send, threading.local(), policy), policy=policy)
+        with ThreadPoolExecutor(threads) as askers:
+            for batch in batches:
+                for start in range(0, batch.num_rows, step):
+                    answers = askers.map(answer, batch.slice(start, step).to_pylist())
+                    yield pa.RecordBatch.from_pylist(list(answers), arrow_schema)
 
     spread = service.prepare(requests).repartition(tasks, *requests.columns)
     return spread.mapInArrow(answer_all, schema)
@@ -119,26 +117,48 @@ def land(
     service: Service,
     table: Table,
     policy: CallPolicy = CallPolicy(),
+    run_no: int = 1,
+    annotate: Callable[[DataFrame], DataFrame] = lambda answers: answers,
 ) -> DataFrame:
-    """Fetch the requests whose ``keys`` the table lacks, append the answers and return the table.
+    """Fetch the requests whose ``keys`` this run has not landed yet, and return all the run's answers.
 
-    Each answer gets a ``response_id`` above those of earlier runs. Answers are committed in
-    waves, so a restart repeats at most one wave. A lost task may repeat calls, but its answers
-    are landed once.
+    A new ``run_no`` asks afresh, and the same one resumes. Each answer gets a ``response_id`` above
+    all earlier ones, and the columns that ``annotate`` adds. Answers are committed in waves, so a
+    restart repeats at most one wave. A lost task may repeat calls, but its answers are landed once.
     """
-    next_id = F.monotonically_increasing_id() + 1
+    of_run, next_id = F.col("run_no") == run_no, F.monotonically_increasing_id() + 1
     if table.exists():
         landed = table.read()
-        requests = requests.join(landed, list(keys), "left_anti").select(*requests.columns)
+        requests = requests.join(landed.where(of_run), list(keys), "left_anti").select(*requests.columns)
         next_id += landed.agg(F.coalesce(F.max("response_id"), F.lit(0))).scalar()
-    pending = materialize(requests.withColumn("response_id", next_id))
-    waves = math.ceil(pending.count() / policy.requests_per_commit)
-    if not table.exists():
-        waves = max(waves, 1)
-    for wave in range(waves):
-        due = pending.where(F.pmod(F.xxhash64("response_id"), F.lit(waves)) == wave)
-        table.append(fetch(due, service, policy))
-    return table.read()
+    with intermediates_scope(table.spark):
+        pending = requests.withColumns({"run_no": F.lit(run_no), "response_id": next_id})
+        for due in _waves(materialize_sized(pending), policy.requests_per_commit, 0 if table.exists() else 1):
+            table.append(annotate(fetch(due, service, policy)))
+    return table.read().where(of_run)
+
+
+def _waves(pending: DataFrame, size: int, fewest: int) -> list[DataFrame]:
+    """The requests in waves of about ``size``, each of which reads only its own files."""
+    count = max(math.ceil(pending.count() / size), fewest)
+    if count <= 1:
+        return [pending] * count
+    wave = F.pmod(F.xxhash64("response_id"), F.lit(count))
+    dealt = materialize_sized(pending.withColumn("wave", wave).hint("rebalance", "wave"), partition_by=["wave"])
+    return [dealt.where(F.col("wave") == number).drop("wave") for number in range(count)]
+
+
+def _start(send: Callable, asker: threading.local, policy: CallPolicy, call: Call) -> Future:
+    """Wait for the asker's last call to end, then begin this one on a thread of its own.
+
+    So no call is queued, and its time limit runs only while it is really under way.
+    """
+    if hasattr(asker, "last_call"):
+        wait([asker.last_call], policy.linger_s)
+    caller = ThreadPoolExecutor(1)
+    asker.last_call = caller.submit(send, call)
+    caller.shutdown(wait=False)
+    return asker.last_call
 
 
 def _answer(request: dict, start: Callable[[Call], Future], policy: CallPolicy) -> dict:
@@ -152,7 +172,6 @@ def _answer(request: dict, start: Callable[[Call], Future], policy: CallPolicy)
         try:
             status, body = call.result(policy.timeout_s)
         except Exception as error:
-            call.cancel()
             failure = f"{type(error).__name__}: {error}"
         if status == 200:
             break

@@ -1,12 +1,14 @@
 """Folders that are watched for arriving files.
 
 Spark's file source never reads a path twice, so a feed that always uses one file name must put
-each drop in a subfolder of its own, and move it there complete.
+each drop in a subfolder of its own, and move it there complete. A file directly in the inbox is
+taken too, but only once; for one that is overwritten in place, poll it instead.
 """
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +49,7 @@ def parquet_stream(
 
 
 class Inbox:
-    """A folder that receives ``<subfolder>/<file_name>``, each a file or a folder of parts.
+    """A folder that receives ``[<subfolder>/]<file_name>``, each a file or a folder of parts.
 
     A subfolder named by ``drop_folder`` gives the drop its time and id. For any other, the
     file's modification time is both: in UTC, and in milliseconds.
@@ -68,9 +70,14 @@ class Inbox:
             .load(self.folder)
         )
         below = len(self._files.entry(self.folder).path.split("/"))
-        name = F.get(F.split("path", "/"), below + 1)
-        drop = F.substring_index("path", "/", below + 2)
-        return listing.where(name == self.file_name).select("path", drop.alias("drop"))
+        steps = F.split("path", "/")
+        drop = F.coalesce(
+            *(
+                F.when(F.get(steps, depth) == self.file_name, F.substring_index("path", "/", depth + 1))
+                for depth in (below, below + 1)
+            )
+        )
+        return listing.select("path", drop.alias("drop")).where("drop IS NOT NULL")
 
     def arrivals(self, batch: DataFrame) -> list[Arrival]:
         """The drops that a batch of ``watch`` announces. Of several parts only the first does."""
@@ -80,10 +87,14 @@ class Inbox:
                 found.append(self._arrival(self._files.entry(drop)))
         return sorted(found)
 
-    def zero_byte_arrivals(self) -> list[Arrival]:
-        """All empty drops so far. Spark's file source passes over them without a word."""
-        pattern = f"{literal_pattern(self.folder)}/*/{literal_pattern(self.file_name)}"
-        entries = self._files.glob(pattern)
+    def zero_byte_arrivals(self, days: Iterable[date] | None = None) -> list[Arrival]:
+        """The empty drops, which Spark's file source passes over without a word.
+
+        With ``days``, only the subfolders that are named for those are looked into.
+        """
+        subfolders = ["*/"] if days is None else [f"{day:%Y%m%d}T*/" for day in set(days)]
+        folder, name = literal_pattern(self.folder), literal_pattern(self.file_name)
+        entries = (entry for sub in ("", *subfolders) for entry in self._files.glob(f"{folder}/{sub}{name}"))
         return [self._arrival(entry) for entry in entries if not entry.is_folder and not entry.size]
 
     def _first_part(self, drop: str) -> str:

@@ -1,14 +1,20 @@
 """Replays of recorded traffic, for reprocessing it through the jobs that handle live traffic."""
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
+from datetime import UTC, datetime
+from itertools import groupby, pairwise
 from typing import Self
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadwright.files import Files
+from loadwright.functions.csv_fields import is_record, is_well_quoted
+from loadwright.functions.scalars import first_that_applies
+from loadwright.operators.numbering import number_rows
+from loadwright.operators.shaping import stack
+from loadwright.sources.csv_files import flag_path
 from loadwright.sources.http import Call, Service
 from loadwright.sources.inbox import Arrival, drop_folder
 from loadwright.workspace import local_frame, scratch_folder, shuffle_width
@@ -20,7 +26,8 @@ class RecordedService(Service):
     """Answers from a table of recorded responses instead of the network.
 
     A request's nth call gets the nth response recorded under its ``keys``, of which the first
-    ``calls`` are fetched. The recordings are joined to the requests, never gathered in one place.
+    ``calls`` are fetched. A request that has ``earlier_calls`` goes on after so many. The recordings
+    are joined to the requests, never gathered in one place.
     """
 
     def __init__(
@@ -37,7 +44,10 @@ class RecordedService(Service):
         )
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        return requests.join(self._answers, self._keys, "left")
+        prepared = requests.join(self._answers, self._keys, "left")
+        if "earlier_calls" in requests.columns:
+            return prepared.withColumn("context", F.expr("filter(context, call -> call.turn > earlier_calls)"))
+        return prepared
 
     @staticmethod
     def send(call: Call) -> tuple[int, str | None]:
@@ -52,15 +62,20 @@ def restore_drops(
 ) -> list[Arrival]:
     """Write recorded drops out as the CSV files that they were, each in a scratch folder of its own.
 
-    A drop too long for one task becomes a folder of parts under the file's name, each part with
-    the header. The result is in arrival order.
+    A drop too long for one task becomes a folder of parts under the file's name, each with the header
+    and the next run of lines. A drop with a badly quoted line is flagged, since the file no longer
+    shows where the lines ended. The result is in arrival order.
     """
-    spark = drops.sparkSession
-    sizes = lines.groupBy("drop_id").agg(F.ceil(F.count("*") / lines_per_part).alias("parts"))
-    listed = drops.join(sizes, "drop_id", "left").fillna({"parts": 1})
-    catalogue = listed.collect()  # one row per file
+    spark, line = drops.sparkSession, F.col("line")
+    summaries = lines.groupBy("drop_id").agg(
+        F.ceil(F.count("*") / lines_per_part).alias("parts"),
+        F.bool_or(is_record(line) & ~is_well_quoted(line)).alias("is_broken"),
+    )
+    problems = {"bad_header": ~is_well_quoted(F.col("header")), "bad_quoting": F.col("is_broken")}
+    listed = drops.join(summaries, "drop_id", "left").fillna({"parts": 1})
+    catalogue = listed.withColumn("problem", first_that_applies(problems)).collect()  # one row per file
     root = scratch_folder(spark, "drops")
-    _write_parts(local_frame(spark, catalogue, listed.schema), lines, root)
+    _write_parts([drop for drop in catalogue if drop.header is not None], lines, lines_per_part, root)
 
     files, arrivals = Files(spark, root), []
     for drop in catalogue:
@@ -71,28 +86,59 @@ def restore_drops(
         if drop.header is None:
             files.write_text(path, "")
         elif drop.parts == 1:
-            (only_part,) = files.names(f"{written}/part=0")
-            files.move(f"{written}/part=0/{only_part}", path)
+            (only_part,) = files.parts(written)
+            files.move(only_part.path, path)
         else:
             files.move(written, path)
+        if drop.problem:
+            files.write_text(flag_path(path), drop.problem)
         arrivals.append(Arrival(drop.arrived_at, drop.drop_id, path))
     return sorted(arrivals)
 
 
-def _write_parts(drops: DataFrame, lines: DataFrame, root: str) -> None:
+def _write_parts(catalogue: Sequence[Row], lines: DataFrame, lines_per_part: int, root: str) -> None:
     """Write all parts of all drops in one job. A header's null line id sorts it first."""
-    drops = drops.where("header IS NOT NULL")
-    headers = drops.selectExpr(
-        "drop_id", "explode(sequence(0, parts - 1)) AS part", "NULL AS line_id", "header AS line"
-    )
-    records = lines.join(drops, "drop_id").selectExpr(
-        "drop_id", "pmod(xxhash64(line_id), parts) AS part", "line_id", "coalesce(line, '') AS line"
+    drops = local_frame(
+        lines.sparkSession,
+        [(drop.drop_id, drop.header, drop.parts) for drop in catalogue],
+        "drop_id bigint, header string, parts bigint",
     )
-    parts = headers.union(records).repartition(shuffle_width(lines), "drop_id", "part")
-    in_order = parts.sortWithinPartitions("drop_id", "part", "line_id").drop("line_id")
+    known = lines.join(drops.drop("header"), "drop_id").fillna({"line": ""})
+    placed = [
+        drops.selectExpr("drop_id", "explode(sequence(0, parts - 1)) AS part", "header AS line"),
+        known.where("parts = 1").withColumn("part", F.lit(0)),
+    ]
+    if any(drop.parts > 1 for drop in catalogue):
+        numbered = number_rows(known.where("parts > 1"), ["line_id"], "line_no", within=["drop_id"])
+        placed.append(numbered.withColumn("part", F.expr(f"(line_no - 1) DIV {lines_per_part}")))
+    # Padded, so that the order of the parts' names is that of their lines.
+    parts = stack(placed).selectExpr("drop_id", "lpad(part, 10, '0') AS part", "line_id", "line")
+    dealt = parts.repartition(shuffle_width(lines), "drop_id", "part")
+    in_order = dealt.sortWithinPartitions("drop_id", "part", "line_id").drop("line_id")
     in_order.write.partitionBy("drop_id", "part").text(root, lineSep="\n")
 
 
+def land_in_place(
+    spark: SparkSession, arrivals: Sequence[Arrival], folder: str, next_poll: Callable[[datetime], datetime]
+) -> Iterator[datetime]:
+    """Put restored drops directly into one folder, each in the place of the last of its name.
+
+    Yields the time of each poll that has something to see, once its drops have landed.
+    """
+    files, stamp = Files(spark, folder), 0
+    for poll_at, group in groupby(arrivals, lambda arrival: next_poll(arrival.arrived_at)):
+        for arrival in group:
+            place, former = f"{folder}/{arrival.file_name}", f"{arrival.path}.former"
+            for source, destination in ((place, former), (arrival.path, place)):
+                for path_of in (str, flag_path):
+                    if files.exists(path_of(source)):
+                        files.move(path_of(source), path_of(destination))
+            # Some stores keep only whole seconds, and each version needs a time of its own.
+            stamp = max(stamp + 1, int(arrival.arrived_at.replace(tzinfo=UTC).timestamp()))
+            files.set_modified(place, stamp * 1_000)
+        yield poll_at
+
+
 class Deliveries:
     """Folders that are moved into an inbox a few at a time, so that a stream sees them arrive."""
 

@@ -3,12 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.functions.json_values import read_object
 from loadwright.operators.shaping import computed_once, stack
 from loadwright.sinks.loads import append_new
 from loadwright.sinks.tables import Table
+from loadwright.workspace import materialize_sized
 
 
 @dataclass(frozen=True)
@@ -38,8 +40,18 @@ class Feed:
                      WHEN envelope.{self.payload} IS NULL THEN 'no_data' END AS reason""",
         )
 
+    def parse_once(self, responses: DataFrame) -> DataFrame:
+        """``assess`` and store the responses, for jobs with several outputs. Only rejects keep their body."""
+        assessed = self.assess(responses)
+        return materialize_sized(assessed.withColumn("body", F.expr("if(reason IS NULL, NULL, body)")))
+
     def good(self, responses: DataFrame) -> DataFrame:
-        """The good responses with their ``envelope``. Bodies of failed calls are never parsed."""
+        """The good responses with their ``envelope``. Bodies of failed calls are never parsed.
+
+        Responses that have been assessed already are not parsed again.
+        """
+        if {"envelope", "reason"} <= set(responses.columns):
+            return responses.where("reason IS NULL")
         return self.assess(responses.where(self.status_test)).where("reason IS NULL")
 
 

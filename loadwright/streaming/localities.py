@@ -15,7 +15,7 @@ from loadwright.plans.localities.places import (
     city_rows,
     listed_states,
 )
-from loadwright.streaming.runtime import DRAIN, Ledger, start
+from loadwright.streaming.runtime import DRAIN, Ledger, rows_near, start
 from loadwright.workspace import materialize, materialize_sized
 
 _PLACE = ("country", "state", "state_code", "city")
@@ -65,7 +65,7 @@ def assemble_localities(
         landed = materialize_sized(batch)
         # The localities go first: they are computed from the lists as they were before this batch.
         if not localities.has(tag):
-            earlier = lists.changes().join(landed, "country", "left_semi")
+            earlier = rows_near(lists.changes(), landed, "country").join(landed, "country", "left_semi")
             localities.add(localities.fold(_difference(earlier, stack([earlier, landed]))), tag)
         lists.add(landed, tag)
 

@@ -5,6 +5,7 @@ file has its own header and is accepted or refused as a whole.
 """
 
 from collections.abc import Iterable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -34,9 +35,10 @@ def route_files(
     """
 
     def write(batch: DataFrame, _: str) -> None:
-        runs = intake.take(inbox.arrivals(batch), newest_only=True)
+        runs = intake.take(inbox.arrivals(batch))
         _report(inbox, unreadable, ((run.arrival, run.problem) for run in runs))
 
+    _report(inbox, unreadable)
     return start(inbox.watch(), write, checkpoint, poll)
 
 
@@ -67,19 +69,27 @@ def land_files(
         append_once(payments, landing, tag)
         _report(inbox, unreadable, ((arrival, file.problem) for arrival, file in found))
 
+    _report(inbox, unreadable)
     return start(inbox.watch(), write, checkpoint, poll)
 
 
-def _report(inbox: Inbox, table: Table, problems: Iterable[tuple[Arrival, str | None]]) -> None:
-    """Add the files that have a problem to the table, each once."""
-    zero_byte = ((arrival, "no_header") for arrival in inbox.zero_byte_arrivals())
+def _report(inbox: Inbox, table: Table, problems: Iterable[tuple[Arrival, str | None]] | None = None) -> None:
+    """Add the files that have a problem to the table, each once.
+
+    Zero-byte files are looked for in the whole inbox when a stream starts, which is without
+    ``problems``. A batch looks only at the days of its own files and the day before each.
+    """
+    days = None
+    if problems is not None:
+        problems = list(problems)
+        days = [arrival.arrived_at.date() - timedelta(back) for arrival, _ in problems for back in (0, 1)]
+    zero_byte = ((arrival, "no_header") for arrival in inbox.zero_byte_arrivals(days))
     rows = [
         (arrival.drop_id, arrival.arrived_at, arrival.path, problem)
-        for arrival, problem in (*problems, *zero_byte)
+        for arrival, problem in (*(problems or ()), *zero_byte)
         if problem
     ]
     schema = f"{_ARRIVAL}, path string, problem string"
-    known = table.read_or_empty(schema)
-    news = local_frame(inbox.spark, rows, schema).subtract(known)
+    news = local_frame(inbox.spark, rows, schema).subtract(table.read_or_empty(schema))
     if rows and not news.isEmpty():
         table.append(news.coalesce(1))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loadwright.functions.fingerprints import digest
 from loadwright.operators.shaping import latest_per_key, stack
 from loadwright.plans.payments.fields import PAYMENT_FIELDS
 from loadwright.sinks.tables import Table
@@ -23,24 +24,32 @@ def deduplicate(
 ) -> StreamingQuery:
     """Append each distinct payment in the batch that first brings it.
 
-    A correction is a new row. Receipts without a payment id can't be recognised, and all pass.
+    A correction is a new row. Receipts without a payment id can't be recognised, and all pass. The
+    state holds 32 bytes of digest for each payment, however long its note.
     """
+    # Adding 0 turns -0 into 0, and the cast keeps the microseconds.
+    exact = {"amount": F.col("amount") + 0, "paid_at": F.col("paid_at").cast("string")}
+    spelled = F.to_json(F.struct(*(exact.get(name, F.col(name)).alias(name) for name in PAYMENT_FIELDS)))
+    payments = receipts.select(*PAYMENT_FIELDS, F.unhex(digest(spelled)).alias("digest"))
     # Unlike dropDuplicates, an aggregation combines copies before the shuffle. In a stream the
     # current timestamp is the batch's own, and a replayed batch keeps it.
-    first_sightings = (
-        receipts.where("payment_id IS NOT NULL")
+    new_digests = (
+        payments.where("payment_id IS NOT NULL")
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*PAYMENT_FIELDS)
+        .groupBy("digest")
         .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
         .where("is_new")
-        .drop("is_new")
     )
-    passed = first_sightings.union(receipts.where("payment_id IS NULL").select(*PAYMENT_FIELDS))
 
     def write(batch: DataFrame, tag: str) -> None:
-        append_once(batch, output, tag)
+        batch = materialize_sized(batch)
+        firsts = batch.where("payment_id IS NOT NULL").dropDuplicates(["digest"])
+        passed = firsts.join(batch.where("is_new"), "digest", "left_semi").unionByName(
+            batch.where("payment_id IS NULL AND is_new IS NULL")
+        )
+        append_once(passed.select(*PAYMENT_FIELDS), output, tag)
 
-    return start(passed, write, checkpoint, poll, mode="update")
+    return start(stack([payments, new_digests]), write, checkpoint, poll, mode="update")
 
 
 def keep_totals(

@@ -9,7 +9,7 @@ from loadwright.operators.shaping import stack
 from loadwright.operators.skew import BusyKeys, lookup
 from loadwright.plans.migration.columns import BIRTH, EDUCATION, INCOME, KEY, PHONE
 from loadwright.sinks.tables import Table
-from loadwright.streaming.runtime import DRAIN, Ledger, start
+from loadwright.streaming.runtime import DRAIN, Ledger, rows_near, start
 from loadwright.workspace import materialize, materialize_sized
 
 _COMPARED = (INCOME, EDUCATION, BIRTH, PHONE)
@@ -62,11 +62,11 @@ def follow_migration(
 
     def write(batch: DataFrame, tag: str) -> None:
         batch = materialize(batch)
-        known = arrived.changes().withColumn("is_known", F.lit(True))
+        known = rows_near(arrived.changes(), batch, KEY).withColumn("is_known", F.lit(True))
         ids = materialize_sized(batch.select(KEY).distinct().join(known, KEY, "left"))
         # The figures go first: they are computed from the ids as they were before this batch.
         if figures.tag() != tag:
-            met = materialize(lookup(source, ids, [KEY], "inner", busy))
+            met = materialize(lookup(rows_near(source, ids, KEY), ids, [KEY], "inner", busy))
             newly_arrived = _count_rows(met.where("is_known IS NULL"), "arrived")
             change = _as_figures(stack([_count_pairs(Pairing(met, batch, [KEY])), newly_arrived]))
             sums = (F.sum(name).alias(name) for name in _FIGURES)

@@ -1,19 +1,33 @@
 """What all streams share: starting, writing each batch exactly once, and tables of changes."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.operators.shaping import conform
 from loadwright.sinks.tables import Table
-from loadwright.workspace import intermediates_scope
+from loadwright.workspace import intermediates_scope, session_settings
 
 # A stream that has no ``poll`` interval drains what has arrived and stops.
 DRAIN = None
 POLL_INTERVAL = "5 minutes"
 
+# With 64 bits each, a batch of a million keys lets through under 2% of the other stored rows.
+SIEVE_WORDS = 2**20
+
+# Keeps the state of a stream on the executors' disks, not on their heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+# A stream copies the session's settings as it starts, so only one starts at a time.
+_STARTING = threading.Lock()
+
 
 def start(
     stream: DataFrame,
@@ -29,34 +43,40 @@ def start(
             write(batch, f"{checkpoint}#{number}")
 
     trigger = {"processingTime": poll} if poll else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
+    with _STARTING, session_settings(stream.sparkSession, _STATE_ON_DISK):
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
 def append_once(rows: DataFrame, table: Table, tag: str) -> None:
     """Append a batch's rows unless they are there already. Only the last batch is ever replayed."""
     if table.tag() != tag:
         table.append(rows, tag)
-    else:
-        # Spark saves a batch's state only while its rows are being read.
-        rows.write.format("noop").mode("append").save()
+
+
+def rows_near(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows that have a key of the batch, and few others, found without shuffling any.
+
+    The batch's range of keys is pushed down to the files. Within it, rows are sifted by a bitmap of
+    the batch's hashed keys, which has ``SIEVE_WORDS`` rows at most and is broadcast.
+    """
+    word_no, bit = f"pmod(xxhash64({key}), {SIEVE_WORDS})", f"shiftleft(1L, hash({key}))"
+    sieve = batch.groupBy(F.expr(f"{word_no} AS _word_no")).agg(F.expr(f"bit_or({bit}) AS _word"))
+    in_range = F.col(key).between(*map(F.lit, batch.agg(F.min(key), F.max(key)).first()))
+    passes = F.expr(f"{word_no} = _word_no AND _word & {bit} != 0")
+    return stored.where(in_range).join(F.broadcast(sieve), passes, "left_semi")
 
 
 class Ledger(ABC):
     """A large table that takes each batch as changes, so that a batch costs its own size, not the table's.
 
     Reading folds the changes into current rows. Every ``compact_after`` batches the table is
-    rewritten in folded form.
+    rewritten in folded form, sorted by its first column, the key, so that ``rows_near`` skips files.
     """
 
     schema: str
 
-    def __init__(self, table: Table, compact_after: int = 32):
+    def __init__(self, table: Table, compact_after: int = 24):
         self.table, self.compact_after = table, compact_after
 
     @staticmethod
@@ -67,7 +87,8 @@ class Ledger(ABC):
     def add(self, changes: DataFrame, tag: str) -> None:
         append_once(conform(changes, self.schema), self.table, tag)
         if len(self.table.folders()) > self.compact_after:
-            self.table.replace(conform(self.read(), self.schema), tag)
+            folded = conform(self.read(), self.schema)
+            self.table.replace(folded.orderBy(folded.columns[0]), tag)
 
     def has(self, tag: str) -> bool:
         """Whether the batch with this tag was the last one added."""

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from loadwright.operators.shaping import latest_per_key, stack
 from loadwright.plans.indicators.build import adjust_indicators, count_users, indicators_from
 from loadwright.plans.indicators.definitions import INDICATOR_FIELDS
-from loadwright.plans.users.records import RECENCY, USER_SCHEMA, parse_pages, records_of, user_records
+from loadwright.plans.users.records import RECENCY, USER_SCHEMA, records_of, user_records, users_feed
 from loadwright.sinks.tables import Table
 from loadwright.sources.responses import rejects_among
-from loadwright.streaming.runtime import DRAIN, Ledger, append_once, start
+from loadwright.streaming.runtime import DRAIN, Ledger, append_once, rows_near, start
 from loadwright.workspace import materialize_sized
 
 _ORIGIN = "fetched_at timestamp_ntz, response_id bigint, record_pos int"
@@ -50,7 +50,7 @@ def upsert_users(
     """Upsert a stream of responses. Unusable ones, and records without an id, are quarantined."""
 
     def write(batch: DataFrame, tag: str) -> None:
-        pages = parse_pages(batch)
+        pages = users_feed().parse_once(batch)
         records = records_of(pages)
         append_once(rejects_among(pages), rejects, tag)
         append_once(records.where("id IS NULL"), without_id, tag)
@@ -75,7 +75,7 @@ def track_indicators(
         seen = materialize_sized(users.fold(records))
         # The indicators go first: they are computed from the users as they were before this batch.
         if indicators.tag() != tag:
-            before = users.fold(users.changes().join(seen, "id", "left_semi"))
+            before = users.fold(rows_near(users.changes(), seen, "id").join(seen, "id", "left_semi"))
             after = users.fold(stack([before, seen]))
             moves = stack([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
             indicators.replace(adjust_indicators(indicators.read(), count_users(moves, F.col("sign"))), tag)

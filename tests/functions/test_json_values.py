@@ -16,7 +16,8 @@ SCHEMA = (
 )
 
 KEYS = st.sampled_from(["a", "b", "c", "A", '":'])
-LEAVES = st.sampled_from([None, True, False, 0, -12, "", "false", "[]", '{"a":1}', 'é\\":\n'])
+FRACTIONS = st.floats(allow_nan=False, allow_infinity=False)
+LEAVES = FRACTIONS | st.sampled_from([None, True, False, 0, -12, "", "false", "[]", "1.50,", '{"a":1}', 'é\\":\n'])
 VALUES = st.recursive(LEAVES, lambda inner: st.lists(inner) | st.dictionaries(KEYS, inner))
 
 
@@ -43,10 +44,16 @@ def test_any_document_reads_as_it_does_in_python(spark, documents):
     assert read(spark, *bodies) == [read_in_python(document, SCHEMA) for document in documents]
 
 
+def test_numbers_in_text_fields_stay_as_written(spark):
+    written = ["1.50", "1e3", "12345678.90", "-0", "0.1234567890123456789012", "1E999", '{"x":[2.50,"3.0"]}']
+    assert [found["c"] for found in read(spark, *(f'{{"c": {text}}}' for text in written))] == written
+
+
 def test_only_one_whole_well_formed_object_is_read(spark):
     # These bodies are damaged on purpose.
     broken = [None, "", "{", "{} x", "{}{}", "{},{}", "{}]}", "{}}", "[{}]", "null", "{'c':1}"]
     broken += ['{"c":NaN}', '{"c":1,}', '{"c":01}', '{"x":"\t"}', '{"x":"\\q"}', '{"x":[tru]}']
+    broken += ['{1.5:2}', '{"c":01.5}', '{"c":1.}', '{"c":1e}', '{"c":-01}']
     assert read(spark, *broken) == [None] * len(broken)
     assert read(spark, " {}\n") == [{"a": None, "b": None, "c": None}]
 

@@ -61,6 +61,15 @@ def test_a_rejected_or_empty_country_keeps_its_old_rows(frame, new_table, stop_a
     assert rejects.read().select("feed", "reason").collect() == [("cities", "no_data")]
 
 
+def test_reloading_one_country_rewrites_only_its_bucket(frame, new_table):
+    table, rejects = new_table("localities"), new_table("rejects")
+    load_localities(*one_state_each(frame, **dict.fromkeys("ABCDEFGH", ["Old"])), table, rejects)
+    before = set(table.folders())
+    load_localities(*one_state_each(frame, A=["New"]), table, rejects)
+    assert len(before - set(table.folders())) == 1 < len(before)
+    assert_same_rows(table.read().select("country", "city"), [("A", "New"), *zip("BCDEFGH", ["Old"] * 7)])
+
+
 def test_merging_again_changes_no_row(spark, odd_dir, new_table):
     table, quarantine = new_table("localities"), new_table("quarantine")
     first, second = (

@@ -7,6 +7,7 @@ from tests.compare import assert_matches_sql, assert_query_matches_sql
 
 CASES = [
     (queries.localities_load, sql.LOADED_LOCALITIES),
+    (queries.localities_refresh, sql.REFRESHED_LOCALITIES),
     (queries.localities_merge, sql.MERGED_LOCALITIES),
     (queries.locality_violations, sql.VIOLATIONS),
     (queries.city_lookup_outcomes, sql.LOOKUP_OUTCOMES),

@@ -121,6 +121,15 @@ def test_learned_rules_hold_for_unseen_rows_and_catch_planted_faults(spark):
     assert (misspelt.id, misspelt.violated_rules) == (2003, ["status is one of ['retired', 'working']"])
 
 
+def test_a_stray_value_is_found_in_a_column_of_many_values(spark):
+    trusted = spark.range(10_000).selectExpr("id", "'code ' || id % 500 AS code")
+    candidate = trusted.selectExpr("id", "if(id = 77, 'stray', code) AS code")
+    rules = learn_rules(trusted, ["id"])
+    broken = check_rules(rules, trusted, candidate, ["id"]).where("is_broken")
+    assert_same_rows(broken.select("rule", "target_violations"), [("code is one of 500 known values", 1)])
+    assert_same_rows(violating_rows(rules, candidate).select("id"), [(77,)])
+
+
 def test_the_source_keeps_its_own_strict_rules(spark, data_dir):
     report = queries.learn_validation_rules(spark, data_dir)
     strict = report.where("rule_kind IN ('range', 'value_set', 'dependency')")

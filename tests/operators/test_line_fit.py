@@ -43,3 +43,10 @@ def test_the_pairs_of_a_crowded_id_weigh_in_without_being_formed(frame, touchy_s
     source = ordinary + [(0, float(x)) for x in range(500)]
     target = ordinary + [(0, 1e6 + y / 1_000 if y % 5 else float(y)) for y in range(500)]
     assert fit(frame, source, target).fit_share == pytest.approx(0.8, abs=0.02)
+
+
+@pytest.mark.parametrize("slope", [1, -2.5])
+def test_a_line_between_two_groups_is_found_though_it_passes_through_neither(frame, slope):
+    source = [(key, float(key)) for key in range(1_000)]
+    target = [(key, slope * x + 0.019 * (key % 5 == 0)) for key, x in source]
+    assert fit(frame, source, target).fit_share >= 0.98

@@ -36,3 +36,8 @@ def test_factors_on_an_exact_half_round_up(frame):
     target = frame("id int, value double", *((cent, (cent + 1) / 100) for cent in cents))
     factors = reconcile.scale_factors(Pairing(source, target), "value").select("min_id", "factor")
     assert_same_rows(factors, [(cent, (cent + 3) / 4e6) for cent in cents])
+
+
+def test_a_factor_just_below_a_half_rounds_down(frame):
+    source, target = (frame("id int, value double", (1, value)) for value in (2_000_001.0, 2_000_002.0))
+    assert reconcile.scale_factors(Pairing(source, target), "value").first().factor == 1.0

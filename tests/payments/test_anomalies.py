@@ -58,6 +58,17 @@ def test_distorted_files_are_flagged_for_their_reason_and_normal_ones_are_not(fr
     assert found == {day: (bool(reasons), reasons) for day, (_, reasons) in files.items()}
 
 
+def test_a_shift_between_the_two_rarest_of_twelve_channels_is_flagged(frame, new_table):
+    usual = [f"c{number:02}" for number in range(12) for _ in range(60 - number)]
+    days = [MONDAY + timedelta(day) for day in range(7)]
+    history = [(None, None, None, channel, None, None, day) for day in days for channel in usual]
+    lines = [(number, 1, channel.replace("c10", "c11")) for number, channel in enumerate(usual)]
+    drops = frame("payment_drops", (1, FILE_NAME, MONDAY + timedelta(8), "channel"))
+    recorded = RecordedDrops(drops, frame("payment_lines", *lines))
+    (verdict,) = score_files(frame("payment_history", *history), recorded, new_table("baseline")).collect()
+    assert verdict.reasons == ["high share of channel c11", "low share of channel c10"]
+
+
 def test_every_expected_file_gets_one_verdict(spark, data_dir):
     verdicts = learn_payment_file_anomalies(spark, data_dir).collect()
     found = sorted((row.drop_id, row.reasons != ["unreadable"]) for row in verdicts)

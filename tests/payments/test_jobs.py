@@ -2,21 +2,24 @@
 
 import csv
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from loadwright.plans.payments import queries, recovery, sql
+from loadwright.plans.payments import queries, recovery, sql, steps
 from loadwright.plans.payments.drops import RecordedDrops
-from loadwright.plans.payments.fields import as_payments
+from loadwright.plans.payments.fields import FILE_NAME, as_payments
 from loadwright.plans.payments.intake import Intake, run_intake
-from loadwright.sinks.tables import CsvTable
+from loadwright.plans.payments.polling import watch_file
+from loadwright.sinks.archive import Archive
+from loadwright.sinks.tables import Table
 from loadwright.sources.csv_files import CsvError
 from loadwright.sources.inbox import Arrival
 from loadwright.sources.replay import restore_drops
 from loadwright.sources.tables import dataset_table
+from loadwright.workspace import scratch_database
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.support import Stopped
 
@@ -59,6 +62,77 @@ def test_a_rerun_adds_no_archive_but_a_corrected_file_replaces_it(spark, tmp_pat
     os.utime(file, (1, 1))
     run_intake(spark, str(tmp_path), "pay.csv", table.path, SATURDAY)
     assert Intake(table, str(tmp_path)).archive[run.archive_name].read().collect() == [("3", "4")]
+    plainly = spark.read.csv(f"{tmp_path}/logs_cobranca/{run.archive_name}", header=True)
+    assert [row.asDict() for row in plainly.collect()] == [{"a": "3", "b": "4"}]
+
+
+@pytest.mark.parametrize("lines_per_part", [1, 2, 100])
+def test_broken_lines_that_look_like_one_record_refuse_their_drop(spark, frame, lines_per_part):
+    lines = [(no, 1, line) for no, line in enumerate(['1,"open', "2,ok", "3,ok", '4,screen 15"'])]
+    drops = frame("payment_drops", (1, FILE_NAME, FRIDAY, "payment_id,note"))
+    intake = queries.scratch_intake(spark)
+    (run,) = intake.take(restore_drops(drops, frame("payment_lines", *lines), lines_per_part))
+    assert (run.outcome, run.problem, intake.table.exists()) == ("failed", "bad_quoting", False)
+
+
+def test_a_long_drop_is_restored_in_runs_of_its_lines(frame):
+    lines = frame("payment_lines", *((number**3, 1, str(number)) for number in range(23)))
+    (arrival,) = restore_drops(frame("payment_drops", (1, FILE_NAME, FRIDAY, "no")), lines, lines_per_part=2)
+    parts = [part.read_text().split() for part in sorted(Path(arrival.path).rglob("part-*"))]
+    assert parts == [["no", *map(str, range(first, min(first + 2, 23)))] for first in range(0, 23, 2)]
+
+
+def test_every_due_file_is_published_and_only_old_ones_are_passed_over(tmp_path, new_table):
+    arrivals = []
+    for number in range(4):
+        (tmp_path / str(number)).mkdir()
+        (tmp_path / f"{number}/pay.csv").write_text("a\n" + "1\n" * (number + 1))
+        arrivals.append(Arrival(FRIDAY, number, f"{tmp_path}/{number}/pay.csv"))
+    intake = Intake(new_table("payments"), str(tmp_path), "pay.csv")
+    intake.take(arrivals[:3])
+    assert len(intake.table.unused_folders()) == 2
+    assert [(run.outcome, run.table_rows) for run in intake.take(arrivals[1:])] == [
+        ("superseded", 3),
+        ("replayed", 3),
+        ("table", 4),
+    ]
+
+
+def test_a_header_without_records_counts_for_its_layout(spark, medium_dir):
+    assert sum(row.drop_count for row in steps.normalize_headers(spark, medium_dir).collect()) == 43
+
+
+def test_each_version_of_an_overwritten_file_is_taken_once(spark, tmp_path, monkeypatch):
+    name, file = f"{scratch_database(spark)}.payments", tmp_path / "pay.csv"
+    spark.range(9).write.saveAsTable(name)
+    later = SATURDAY + timedelta(minutes=5)
+
+    def poll(*clock: datetime):
+        return watch_file(spark, str(tmp_path), "pay.csv", name, clock)
+
+    def stop(*_, **__):
+        raise Stopped
+
+    assert poll(FRIDAY).isEmpty() and not any(tmp_path.iterdir())
+    file.write_text("A\n1\n")
+    poll(FRIDAY, FRIDAY)
+    file.write_text("B,C\n2,3\n4,5\n")
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(Table, "append", stop)
+        poll(SATURDAY)
+    poll(later)
+    file.write_text("a\n1,2\n")
+    assert_same_rows(
+        poll(later),
+        [
+            (FRIDAY, "table", None, 1, ["a"], None),
+            (SATURDAY, "archive", "pay_20240106_000000.csv", 2, ["b", "c"], None),
+            (later, "failed", None, None, None, "too_many_fields"),
+        ],
+    )
+    assert spark.table(name).collect() == [(1,)]
+    assert spark.read.csv(f"{tmp_path}/logs_cobranca/*.csv", header=True).count() == 2
+    assert file.read_text() == "a\n1,2\n"
 
 
 def test_a_stopped_intake_keeps_the_old_table(spark, tmp_path, new_table, stop_at_publish):
@@ -108,7 +182,7 @@ def test_drops_can_be_merged_out_of_order_and_again(spark, odd_dir, new_table):
 
 def test_a_backfill_replaces_only_the_days_that_it_has(spark, odd_dir, tmp_path, new_table):
     history = dataset_table(spark, odd_dir, "payment_history")
-    sinks = new_table("payments"), CsvTable(spark, str(tmp_path / "archive"))
+    sinks = new_table("payments"), Archive(spark, str(tmp_path / "archive"))
     two_days = history.where("day(received_at) IN (1, 3)")
     recovery.backfill(history.union(two_days.withColumn("amount", F.lit(5.0))), *sinks)
     assert_matches_sql(recovery.backfill(two_days, *sinks), odd_dir, sql.ROUTED_DAYS)

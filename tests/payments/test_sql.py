@@ -7,6 +7,7 @@ from tests.compare import assert_query_matches_sql
 
 CASES = [
     (queries.payments_intake, sql.INTAKE_RUNS),
+    (queries.payments_folder_poll, sql.POLLED_VERSIONS),
     (queries.payments_table_replace, sql.TABLE_CONTENT),
     (queries.payments_weekend_archive, sql.ARCHIVE_CONTENT),
     (queries.payments_quarantine_load, sql.RECORD_VERDICTS),

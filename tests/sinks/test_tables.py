@@ -1,16 +1,18 @@
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from loadwright.files import Files
 from loadwright.operators.constraints import ConstraintError, Constraints
+from loadwright.sinks.archive import CsvFolder
 from loadwright.sinks.loads import LoadCounts, append_new, checked_load, replace_unless_empty
-from loadwright.sinks.tables import CsvTable, NamedTable, Table
+from loadwright.sinks.tables import MAX_FOLDERS, Folder, NamedTable, Table, open_table
 from loadwright.sources.tables import scan_table
 from loadwright.workspace import scratch_database
 from tests.compare import assert_same_rows
+from tests.support import Stopped
 
 
 def test_a_table_can_be_replaced_from_itself_under_a_new_schema(spark, new_table):
@@ -47,7 +49,7 @@ def test_an_existing_table_is_not_created_again(spark, new_table):
     assert table.read().count() == 3
 
 
-@pytest.mark.parametrize("kind", [Table, CsvTable])
+@pytest.mark.parametrize("kind", [Table, Folder, CsvFolder])
 def test_only_the_given_partitions_are_replaced(spark, frame, tmp_path, kind):
     first, second, third = (date(2025, 3, day) for day in (1, 2, 3))
     table, schema = kind(spark, str(tmp_path)), "day date, a int, b string"
@@ -91,13 +93,79 @@ def test_a_named_table_outlives_a_catalog_that_forgets(spark):
     assert scan_table(spark, name).count() == 2
 
 
-def test_somebody_elses_table_is_read_but_never_replaced(spark):
-    name = f"{scratch_database(spark)}.theirs"
+def test_another_tools_table_is_replaced_all_or_nothing_and_kept_aside(spark):
+    database = scratch_database(spark)
+    name = f"{database}.theirs"
     spark.range(2).write.saveAsTable(name)
-    table = NamedTable(spark, name)
-    before = sorted(Path(table.path.removeprefix("file:")).iterdir())
+    table = open_table(spark, name)
     assert not table.create_if_absent(spark.range(5))
-    with pytest.raises(ValueError, match="not written by this library"):
-        table.replace(spark.range(5))
-    assert table.read().count() == 2
-    assert sorted(Path(table.path.removeprefix("file:")).iterdir()) == before
+    with pytest.raises(ConstraintError):
+        checked_load(spark.range(5).selectExpr("0 AS id"), table, constraints=Constraints.primary_key("id"))
+    assert_same_rows(spark.table(name), [(0,), (1,)])
+
+    table.replace(table.read().selectExpr("id + 7 AS id"))
+    assert_same_rows(spark.table(name), [(7,), (8,)])
+    (former,) = (found.name for found in spark.catalog.listTables(database, "theirs_before_*"))
+    assert_same_rows(spark.table(f"{database}.{former}"), [(0,), (1,)])
+
+
+def test_a_table_that_another_tool_makes_again_is_left_to_it(spark):
+    name = f"{scratch_database(spark)}.numbers"
+    NamedTable(spark, name).replace(spark.range(2))
+    spark.sql(f"DROP VIEW {name}")
+    spark.range(5, 6).write.saveAsTable(name)
+    assert_same_rows(NamedTable(spark, name).read(), [(5,)])
+    NamedTable(spark, name).append(spark.range(1))
+    assert_same_rows(spark.table(name), [(0,), (5,)])
+
+
+def test_an_ordinary_parquet_folder_counts_as_present_and_stays_ordinary(spark, tmp_path):
+    path = str(tmp_path / "theirs")
+    spark.range(2).write.parquet(path)
+    assert not Table(spark, path).create_if_absent(spark.range(5))
+    assert not open_table(spark, path).create_if_absent(spark.range(5))
+    with pytest.raises(ValueError, match="plain files"):
+        Table(spark, path).replace(spark.range(5))
+    open_table(spark, path, in_parts=True).append(spark.range(4, 5))
+    assert_same_rows(spark.read.parquet(path), [(0,), (1,), (4,)])
+
+
+def test_a_plain_read_shows_no_staged_or_superseded_rows(spark, tmp_path):
+    folder, table = open_table(spark, str(tmp_path / "folder")), Table(spark, str(tmp_path / "table"))
+    for sink in (folder, table):
+        sink.replace(spark.range(3))
+        sink.replace(spark.range(7, 8))
+        sink.stage(spark.range(9))
+    assert [row.asDict() for row in spark.read.parquet(folder.path).collect()] == [{"id": 7}]
+    assert spark.read.schema("id bigint").parquet(table.path).isEmpty()
+
+
+def test_a_swap_that_was_stopped_halfway_is_finished(spark, tmp_path, monkeypatch):
+    folder, move = Folder(spark, str(tmp_path / "numbers")), Files.move
+    folder.replace(spark.range(3))
+
+    def stopping(files: Files, source: str, destination: str) -> None:
+        if destination == folder.path:
+            raise Stopped
+        move(files, source, destination)
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(Files, "move", stopping)
+        folder.replace(spark.range(1))
+    assert_same_rows(open_table(spark, folder.path).read(), [(0,)])
+
+
+def test_an_archive_gives_back_every_character(spark, frame, tmp_path):
+    archive = CsvFolder(spark, str(tmp_path / "notes.csv"))
+    rows = [(1, 'x\0"y'), (2, ""), (3, None), (4, " a\r\nb\r")]
+    archive.replace(frame("No int, Note string", *rows))
+    assert archive.read().columns == ["No", "Note"]
+    assert_same_rows(archive.read(), rows)
+
+
+def test_many_appends_keep_few_folders(frame, new_table):
+    table = new_table("numbers")
+    for number in range(MAX_FOLDERS + 3):
+        table.append(frame("id int", [number]))
+    assert len(table.folders()) < MAX_FOLDERS
+    assert_same_rows(table.read(), zip(range(MAX_FOLDERS + 3)))

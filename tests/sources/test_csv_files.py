@@ -7,19 +7,16 @@ from collections.abc import Iterator
 import pytest
 from pyspark.errors import PySparkException
 
-from loadwright.sources import csv_records
 from loadwright.sources.csv_files import CsvError, CsvFiles, read_csv
-from tests.compare import assert_same_rows
 from loadwright.workspace import session_settings
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture(params=["whole", "in_blocks"])
-def any_size(request, spark, monkeypatch) -> Iterator[None]:
+def any_size(request, spark) -> Iterator[None]:
     """Read files as small ones, and as huge ones that are cut every few lines."""
     settings = {}
     if request.param == "in_blocks":
-        monkeypatch.setattr(csv_records, "SMALL_FILE_BYTES", 0)
-        monkeypatch.setattr(csv_records, "LINES_PER_RUN", 4)
         settings = {"spark.sql.files.maxPartitionBytes": "101", "spark.sql.files.openCostInBytes": "0"}
     with session_settings(spark, settings):
         yield

@@ -9,6 +9,7 @@ from itertools import accumulate
 import pytest
 
 from loadwright.sources.http import Call, CallPolicy, Service, fetch, land
+from tests.compare import assert_same_rows
 from tests.support import Stopped
 
 
@@ -56,6 +57,31 @@ def test_a_call_that_ignores_its_timeout_is_given_up(spark):
     assert answer.status is None and answer.failure.startswith("TimeoutError")
 
 
+@pytest.mark.parametrize("linger_s", [0.1, 60])
+def test_the_requests_behind_a_slow_call_are_all_sent(spark, tmp_path, linger_s):
+    log = tmp_path / "calls.log"
+
+    def send(call):
+        is_first = not log.exists()
+        with open(log, "a") as calls:
+            calls.write(call.url + "\n")
+        time.sleep(3 * is_first)
+        return 200, call.url
+
+    policy = CallPolicy(timeout_s=0.5, max_in_flight=1, linger_s=linger_s)
+    answers = fetch(requests(spark, 5), service_that(send), policy).select("calls", "status")
+    assert_same_rows(answers, [(1, None), *[(1, 200)] * 4])
+    assert sorted(log.read_text().split()) == list("01234")
+
+
+def test_a_new_run_asks_again_into_the_same_table(spark, tmp_path, new_table):
+    table, log = new_table("answers"), tmp_path / "calls.log"
+    for run_no in (1, 1, 2, 2):
+        land(requests(spark, 2), ["id"], logging_service(str(log)), table, run_no=run_no)
+    assert sorted(log.read_text().split()) == list("0011")
+    assert_same_rows(table.read().select("run_no", "id"), [(1, 0), (1, 1), (2, 0), (2, 1)])
+
+
 def test_no_more_calls_are_in_flight_than_allowed(spark):
     def send(_):
         start = time.time()

@@ -76,11 +76,14 @@ def test_locality_assembly(odd_dir, new_table, replay, run_with_a_stop):
     assert_matches_sql(assembled.read(), odd_dir, sql.ASSEMBLED_LOCALITIES)
 
 
-def test_payment_dedup(odd_dir, new_table, replay, run_with_a_stop):
+def test_payment_dedup(spark, odd_dir, tmp_path, new_table, replay, run_with_a_stop):
     deliveries, receipts = replay("payment_history")
     output = new_table("payments")
     run_with_a_stop(partial(payment_rows.deduplicate, receipts, output), output, deliveries)
     assert_matches_sql(output.read(), odd_dir, sql.DISTINCT_PAYMENTS)
+    assert "RocksDB" in (tmp_path / "progress/offsets/0").read_text()
+    state = spark.read.format("statestore").load(str(tmp_path / "progress"))
+    assert {len(b"".join(row.key)) for row in state.collect()} == {32}
 
 
 def test_payment_totals(odd_dir, new_table, replay, run_with_a_stop):

@@ -1,10 +1,18 @@
 """Properties of physical plans that decide whether a job holds up on large tables."""
 
 import re
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadwright.cli import dataset_queries
+from loadwright.operators.pairing import Pairing
+from loadwright.operators.reconcile import column_summary
+from loadwright.plans.migration.columns import BIRTH
+from loadwright.plans.migration.differences import unexplained_cells
+from loadwright.plans.migration.queries import applications
+from loadwright.plans.migration.report import build_report
 
 
 @pytest.fixture
@@ -26,6 +34,20 @@ def test_the_report_scans_and_shuffles_each_table_once_and_only_its_columns(plan
     assert "occupation_type" not in plan
 
 
+@pytest.mark.parametrize("check", [build_report, unexplained_cells, partial(column_summary, columns=[BIRTH])])
+def test_a_crowded_id_adds_no_scan_of_the_inputs(spark, small_dir, tmp_path, as_if_huge, capsys, check):
+    sides = []
+    for name, rows in zip(("left_input", "right_input"), applications(spark, small_dir)):
+        crowd = rows.select("*", F.explode(F.sequence(F.lit(1), F.lit(5)))).withColumn("id", F.lit(7))
+        rows.union(crowd.drop("col")).write.parquet(str(tmp_path / name))
+        sides.append(spark.read.parquet(str(tmp_path / name)))
+    pairing = Pairing(*sides)
+    assert pairing.split()[1] is not None
+    check(pairing).explain("formatted")
+    plan = capsys.readouterr().out
+    assert [plan.count(name) for name in ("left_input", "right_input")] == [1, 1]
+
+
 def test_records_are_flattened_without_a_shuffle_from_bodies_parsed_once(plan_of):
     plan = plan_of("flatten_nested")
     assert "Exchange" not in operators(plan)

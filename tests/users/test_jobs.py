@@ -3,11 +3,13 @@ from collections import Counter
 import pytest
 
 from loadwright.operators.profiling import frequent_values
-from loadwright.plans.users import queries, sql
+from loadwright.plans.users import load, queries, sql
+from loadwright.plans.users.crawl import crawl_users
 from loadwright.plans.users.fetch import PAGE_KEYS, fetch_pages, pages_still_needed
 from loadwright.plans.users.history import extend_history
 from loadwright.plans.users.load import load_users, store_records, upsert_users
 from loadwright.plans.users.quality import field_drift
+from loadwright.sources.http import CallPolicy, Service
 from loadwright.sources.replay import RecordedService
 from loadwright.sources.tables import dataset_table
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
@@ -78,12 +80,41 @@ def test_the_history_grows_pull_by_pull_and_ignores_a_repeat(spark, odd_dir, new
     assert_matches_sql(versions, odd_dir, sql.USER_VERSIONS)
 
 
-def test_refetched_pages_can_be_loaded_as_they_land(frame, new_table):
-    failed = frame("user_responses", page(1, 1, status=500))
-    service = RecordedService(frame("user_responses", page(2, 1, {"id": 4})), PAGE_KEYS)
-    landed = fetch_pages(pages_still_needed(failed), service, new_table("pages"))
-    assert pages_still_needed(landed).isEmpty()
-    assert load_users(landed, new_table("users"), new_table("rejects")).rows_inserted == 1
+def test_every_accepted_pull_is_published_in_order(frame, new_table, monkeypatch):
+    responses = frame("user_responses", page(1, 2, {"id": 5}, {}), page(2, 1, {}), page(3, 3))
+    users, seen = new_table("users"), []
+    monkeypatch.setattr(users, "publish", lambda staged: seen.append(users.read(staged).collect()))
+    monkeypatch.setattr(load, "log_preview", lambda *_: None)
+    load_users(responses, users, new_table("rejects"))
+    assert [sorted(user.id for user in pull) for pull in seen] == [[1], [5, 6], []]
+
+
+def test_a_failed_page_is_fetched_again_into_the_same_table(frame, new_table):
+    table = new_table("pages")
+    wanted = frame("user_responses", page(1, 1, status=500))
+    for run_no, answers in enumerate([wanted, frame("user_responses", page(2, 1, {"id": 4}))], start=1):
+        fetch_pages(wanted, RecordedService(answers, PAGE_KEYS), table, CallPolicy(), run_no)
+        wanted = pages_still_needed(table.read())
+    assert wanted.isEmpty()
+    assert load_users(table.read(), new_table("users"), new_table("rejects")).rows_inserted == 1
+
+
+def test_a_crawl_discovers_pages_and_a_restart_repeats_no_call(frame, new_table, stop_at_publish):
+    def send(call):
+        return (200, "<html>") if call.url.endswith("=2") else (200, '{"users": [{}, 1], "total": 5}')
+
+    service, table = Service(), new_table("pages")
+    service.send = send
+    directories = frame("pull_id bigint, endpoint string, page_limit int", (1, "users", 2))
+    stop_at_publish(table, after=True)
+    with pytest.raises(Stopped):
+        crawl_users(directories, service, 1, table)
+    for run_no in (1, 1, 2):
+        assert crawl_users(directories, service, run_no, table).collect() == [(1, "users", 1)]
+    assert_same_rows(
+        table.read().select("run_no", "page_skip", "record_count"),
+        [(1, 0, 1), (1, 2, None), (1, 4, 1), (2, 2, None)],
+    )
 
 
 def test_drift_counts_only_the_last_of_a_repeated_key(frame):

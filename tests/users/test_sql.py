@@ -8,6 +8,7 @@ from tests.compare import assert_query_matches_sql
 CASES = [
     (queries.users_load, sql.LOADED_USERS),
     (queries.users_load_audit, sql.PULL_AUDIT),
+    (queries.users_crawl, sql.CRAWLED_CALLS),
     (queries.users_upsert, sql.UPSERTED_USERS),
     (queries.user_records_flatten, sql.RECORDS_WITH_ORIGIN),
     (queries.users_pull_diff, sql.PULL_DIFFERENCES),
