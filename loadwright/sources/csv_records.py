@@ -18,6 +18,11 @@ from loadwright.workspace import local_frame, materialize_sized
 
 _WITHOUT_RETURN = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
 _BLOCK_SCHEMA = "part_no int, block bigint, shift bigint, header_line bigint, is_torn boolean"
+# Each counter advances only on the lines that take its branch, which spares a window over all text.
+# The task's number, in the bits from 33 up, is cut off.
+_TOGGLES_BEFORE = (
+    f"if(toggle = 1, monotonically_increasing_id(), line_no - monotonically_increasing_id()) % {2**33}"
+)
 
 
 def read_records(spark: SparkSession, parts: Mapping[int, list[Entry]]) -> DataFrame:
@@ -61,11 +66,7 @@ def _store_lines(spark: SparkSession, parts: Mapping[int, list[Entry]]) -> DataF
             """(octet_length(value) - octet_length(replace(value, '"'))) & 1 AS toggle""",
             "value AS text",
         )
-        # Each counter advances only on the lines that take its branch, which spares a window.
-        .selectExpr(
-            "*",
-            "if(toggle = 1, monotonically_increasing_id(), line_no - monotonically_increasing_id()) before",
-        )
+        .withColumn("before", F.expr(_TOGGLES_BEFORE))
     )
     return materialize_sized(lines.join(F.broadcast(owners), "uri").drop("uri"), partition_by=["file_no"])
 
