@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
@@ -85,6 +85,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free each job's shuffle files as soon as it ends, for a block whose every step ends in files."""
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
