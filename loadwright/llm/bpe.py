@@ -2,8 +2,9 @@
 
 A task lays the bytes of all distinct words of many texts in one flat array. In each round every
 word merges its lowest-ranked pair wherever that occurs, and finished words leave the array. Ranks
-come from a binary search over the sorted keys of all mergeable pairs. Nothing is shuffled, and only
-the vocabulary is broadcast.
+come from a binary search over the sorted keys of all mergeable pairs. A word is first cut between
+any two bytes that no token holds side by side, so that long unspaced text needs few rounds too.
+Nothing is shuffled, and only the vocabulary is broadcast.
 
 A null text counts as empty and has no tokens. Texts of any length are encoded whole. Each row is
 handled on its own, so repeated rows stay repeated and an empty table stays empty. Other columns
@@ -97,9 +98,13 @@ class Merges:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A byte-level BPE tokenizer as arrays. ``token_bytes`` is by id."""
+    """A byte-level BPE tokenizer as arrays.
+
+    ``joinable`` says which byte may follow which within a token, and ``token_bytes`` is by id.
+    """
 
     byte_ids: np.ndarray
+    joinable: np.ndarray
     merges: Merges
     token_bytes: pa.Array
     special_ids: Mapping[bytes, int]
@@ -125,8 +130,12 @@ class Vocabulary:
         for token, number in ids.items():
             if number not in spelling:
                 spelling[number] = bytes(map(byte_of.get, token))
+        joinable = np.zeros((256, 256), bool)
+        for left, right, _ in triples.tolist():
+            joinable[spelling[left][-1], spelling[right][0]] = True
         return cls(
             np.array([ids[char] for char in alphabet], np.int32),
+            joinable,
             Merges.in_order(*triples.T),
             pa.array([spelling.get(number, b"") for number in range(max(spelling) + 1)], pa.binary()),
             special_ids if match_special else {},
@@ -150,8 +159,7 @@ class Vocabulary:
         cuts = np.delete(cuts, _strictly_between(cuts, starts, ends))
 
         coded = binary_array(data, cuts).dictionary_encode()
-        spelled, spelled_offsets = utf8_bytes(coded.dictionary)
-        tokens, lengths = self.merges.apply(self.byte_ids[spelled], np.diff(spelled_offsets))
+        tokens, lengths = self._encode_words(*utf8_bytes(coded.dictionary))
 
         # Each special token found becomes one more word, which is that token alone.
         words = coded.indices.to_numpy().copy()
@@ -162,6 +170,12 @@ class Vocabulary:
         offsets = offsets_of(lengths[words])[np.searchsorted(cuts, text_offsets)]
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
+    def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of non-empty words laid end to end, and how many each word has."""
+        cuts = np.union1d(offsets, np.flatnonzero(~self.joinable[data[:-1], data[1:]]) + 1)
+        tokens, lengths = self.merges.apply(self.byte_ids[data], np.diff(cuts))
+        return tokens, np.diff(offsets_of(lengths)[np.searchsorted(cuts, offsets)])
+
     def _find_special(self, data: bytes, text_offsets: np.ndarray) -> np.ndarray:
         """The starts, ends and ids of the special tokens; of overlapping ones, the leftmost longest."""
         found = []

@@ -40,8 +40,9 @@ def test_any_batch_encodes_as_in_the_library_and_decodes_to_itself(vocabulary, l
     assert vocabulary.decode(ids).to_pylist() == texts
 
 
-def test_one_very_long_word(vocabulary, library):
-    word = "".join(random.Random(0).choices(string.ascii_lowercase, k=30_000))
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, "acgt", "的一是不了人我在有他"])
+def test_one_very_long_word(vocabulary, library, letters):
+    word = "".join(random.Random(0).choices(letters, k=100_000))
     assert vocabulary.encode(pa.array([word])).to_pylist() == [ids_of(library, word)]
 
 
