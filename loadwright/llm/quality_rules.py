@@ -3,12 +3,15 @@
 Two histograms are compared with the language's reference by Jensen-Shannon distance: one over
 character classes, which shows shouting, tables and symbol noise, and one over the language's common
 words, which shows keyword lists and text in another language. Length and repetition are checked
-beside them. Everything is a built-in expression, and judging shuffles no text.
+beside them.
+
+``assess`` runs all four steps on one corpus. To hold new documents to an earlier corpus, keep its
+``common_words`` and ``references``, and call ``measure`` and ``judge``. Everything is a built-in
+expression. Texts are read twice and never shuffled.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +20,8 @@ from loadwright.llm.texts import WORD, let, shares_of, total_of, unused_name, wh
 from loadwright.workspace import materialize_sized
 
 SYMBOLS = "#*$%&|<>"
+COMMON_WORDS = 24
+MIN_DOCUMENTS = 10
 
 # The character classes are: small or caseless letters, the three below, other signs, word gaps.
 _SMALL_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
@@ -24,7 +29,8 @@ _RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r"""\.,;:'"()\p{Pd}\p{Pi}\p{Pf}""")
 # Their shares in ordinary prose, for documents whose language has no reference.
 PROSE_SHARES = (0.78, 0.025, 0.004, 0.025, 0.001, 0.165)
 
-_LETTERS_ONLY = r"(?<![^\x20\x09-\x0D])[\p{L}\p{M}]++(?![^\x20\x09-\x0D])"
+# A whole word of up to five letters, which is what articles, prepositions and the like look like.
+_FUNCTION_WORD = r"(?<![^\x20\x09-\x0D])[\p{L}\p{M}]{1,5}+(?![^\x20\x09-\x0D])"
 _SHARE_STEPS = 10_000
 
 
@@ -44,101 +50,137 @@ class Limits:
     word_allowance: float = 6.0
 
 
-def learn_references(
-    docs: DataFrame, common_words: int = 24, min_documents: int = 10, min_words: int = Limits.min_words
-) -> DataFrame:
-    """For each ``lang``: its ``common_words``, and the typical ``char_shares`` and ``word_shares``.
+def assess(docs: DataFrame, limits: Limits = Limits(), with_text: bool = True) -> DataFrame:
+    """Add the columns of ``measure`` and ``judge``, with references learned from ``docs`` themselves.
 
-    All documents with ``min_words`` words count. The common words are those in the most documents,
-    as written, with ties broken by code point. A typical share is the exact median over documents,
-    so junk or copies cannot take over a reference unless they are half of the language. A null
-    language, or one with fewer than ``min_documents``, gets no reference.
+    A null or empty text has no words and fails. Texts of any length are measured whole. A document
+    whose language is null or has no reference is held to ``PROSE_SHARES`` and has no word distance.
+    Repeated rows get the same verdict and no rows give none. Other columns pass through, unless they
+    have the name of an added one. The measured rows are stored once, so leave out the text if it
+    isn't needed.
     """
-    texts = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
-    used = F.array_distinct(F.regexp_extract_all("text", F.lit(_LETTERS_ONLY), 0))
+    measured = measure(docs, common_words(docs, min_words=limits.min_words))
+    stored = materialize_sized(measured if with_text else measured.drop("text"))
+    return judge(stored, references(stored, min_words=limits.min_words), limits)
+
+
+def common_words(docs: DataFrame, min_words: int = Limits.min_words) -> DataFrame:
+    """Each ``lang`` with its ``common_words``: the function words, as written, in the most documents.
+
+    All documents with ``min_words`` words count, and ties are broken by code point.
+    """
+    is_long_enough = F.col("text").rlike(rf"\A(?:[\x20\x09-\x0D]*+{WORD}+){{{max(min_words, 1)}}}")
+    used = F.array_distinct(F.regexp_extract_all("text", F.lit(_FUNCTION_WORD), 0))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    long_enough = texts.where(F.col("text").rlike(rf"\A(?:[\x20\x09-\x0D]*+{WORD}+){{{max(min_words, 1)}}}"))
-    vocabularies = materialize_sized(
-        long_enough.select("lang", F.explode(used).alias("word"))
+    return materialize_sized(
+        docs.select("lang", whole_text().alias("text"))
+        .where(F.col("lang").isNotNull() & is_long_enough)
+        .select("lang", F.explode(used).alias("word"))
         .groupBy("lang", "word")
         .count()
         .withColumn("place", place)
-        .where(F.col("place") <= common_words)
+        .where(F.col("place") <= COMMON_WORDS)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("common_words"))
     )
 
-    def histograms(found: Column) -> Column:
+
+def measure(docs: DataFrame, vocabularies: DataFrame) -> DataFrame:
+    """Add each document's counts, given the ``common_words`` of each ``lang``.
+
+    - ``n_words``: runs of characters other than ASCII white space; ``word_chars``: their code points.
+    - ``n_symbols``: characters of ``SYMBOLS``.
+    - ``n_dup_lines``: lines that have a word and equal an earlier line.
+    - ``n_repeat_words``: words in three-word windows that occur twice or more, the first included.
+    - ``char_histogram``: characters by class.
+    - ``word_histogram``: each common word, and last all other words; null without common words.
+    """
+    name, text = unused_name(docs, "vocabulary"), whole_text()
+    vocabulary = F.col(name)
+
+    def counts(found: Column, rarer: Column) -> Column:
+        word_chars = F.length(F.concat_ws("", found))
+        totals = {
+            "n_words": F.size(found),
+            "word_chars": word_chars,
+            "n_symbols": _count_of(SYMBOLS, rarer),
+            "n_dup_lines": _duplicate_lines(text),
+            "n_repeat_words": _repeated_words(found),
+        }
+        named = [_count_of(members, rarer) for members in _RARER_CLASSES]
+        signs = F.length(rarer) - _count_of("".join(_RARER_CLASSES), rarer)
         return F.struct(
-            _char_shares(found).alias("char_shares"),
-            _word_shares(found, F.col("common_words")).alias("word_shares"),
+            *(total.cast("long").alias(label) for label, total in totals.items()),
+            F.array(word_chars - F.length(rarer), *named, signs, F.size(found)).alias("char_histogram"),
+            _word_histogram(found, vocabulary["common_words"]).alias("word_histogram"),
         )
 
+    # A cheap first search leaves few characters for the searches by Unicode class.
+    rarer_chars = F.regexp_replace(F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", ""), f"[{_SMALL_LETTERS}]+", "")
+    packed = vocabularies.select(F.struct("lang", "common_words").alias(name))
+    joined = docs.join(packed, F.col("lang") == vocabulary["lang"], "left")
+    measures = let(words(text), lambda found: let(rarer_chars, lambda rarer: counts(found, rarer)))
+    return with_fields(joined, measures).drop(name)
+
+
+def references(measured: DataFrame, min_documents: int = MIN_DOCUMENTS, min_words: int = Limits.min_words) -> DataFrame:
+    """Each ``lang`` with its typical ``char_shares`` and ``word_shares``, from the rows of ``measure``.
+
+    A typical share is the exact median over all documents with ``min_words`` words, and copies count
+    once. So neither junk nor one much copied text takes over a reference. A null language, or one with
+    fewer than ``min_documents`` such texts, gets none.
+    """
+
     def medians(shares: str, bins: int) -> Column:
         # Whole steps bound the distinct values that an exact median has to hold.
         steps = (F.median(F.rint(F.get(shares, place) * _SHARE_STEPS)) for place in range(bins))
         return shares_of(F.array_compact(F.array(*steps))).alias(shares)
 
-    typical = (
-        with_fields(long_enough.join(vocabularies, "lang"), let(words(F.col("text")), histograms))
+    return materialize_sized(
+        measured.where(F.col("lang").isNotNull() & (F.col("n_words") >= max(min_words, 1)))
+        .select("lang", "char_histogram", "word_histogram")
+        .distinct()
+        .withColumns({f"{kind}_shares": shares_of(F.col(f"{kind}_histogram")) for kind in ("char", "word")})
         .groupBy("lang")
         .agg(
             F.count("*").alias("documents"),
             medians("char_shares", len(PROSE_SHARES)),
-            medians("word_shares", common_words + 1),
+            medians("word_shares", COMMON_WORDS + 1),
         )
+        .where(F.col("documents") >= min_documents)
     )
-    return materialize_sized(vocabularies.join(typical.where(F.col("documents") >= min_documents), "lang"))
 
 
-def judge(docs: DataFrame, references: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Add each document's measures and the verdict ``kept``.
+def judge(measured: DataFrame, typical: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Add the verdicts to the rows of ``measure``, given the ``typical`` shares of ``references``.
 
-    - ``n_words``: runs of characters other than ASCII white space; ``word_chars``: their code points.
-    - ``n_symbols``: characters of ``SYMBOLS``.
-    - ``n_dup_lines``: lines that have a word and equal an earlier line.
-    - ``n_repeat_words``: words in three-word windows that occur twice or more, the first included.
     - ``base_failed``: too few words, or too many of them repeated.
     - ``char_distance`` and ``word_distance``: null for a text with too few words.
     - ``kept``: not ``base_failed``, and both distances within their limits. A tie with a limit passes.
-
-    A null or empty text has no words and fails. Texts of any length are measured whole. A document
-    whose language is null or has no reference is held to ``PROSE_SHARES`` and has no word distance.
-    Repeated rows get the same verdict and no rows give none. Other columns pass through, unless they
-    have the name of an added one.
     """
-    name = unused_name(docs, "reference")
-    reference, text = F.col(name), whole_text()
+    name, n_words = unused_name(measured, "reference"), F.col("n_words")
+    reference = F.col(name)
 
-    def measures(found: Column) -> Column:
-        is_long_enough = F.size(found) >= max(limits.min_words, 1)
-        char_distance = jensen_shannon(
-            _char_shares(found), F.coalesce(reference["char_shares"], F.lit(list(PROSE_SHARES)))
-        )
-        word_distance = jensen_shannon(_word_shares(found, reference["common_words"]), reference["word_shares"])
-        counts = {
-            "n_words": F.size(found),
-            "word_chars": F.length(F.concat_ws("", found)),
-            "n_symbols": F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")),
-            "n_dup_lines": _duplicate_lines(text),
-            "n_repeat_words": _repeated_words(found),
-        }
-        return F.struct(
-            *(count.cast("long").alias(label) for label, count in counts.items()),
-            F.when(is_long_enough, char_distance).alias("char_distance"),
-            F.when(is_long_enough & reference.isNotNull(), word_distance).alias("word_distance"),
-        )
+    def distance(histogram: str, shares: Column) -> Column:
+        is_comparable = (n_words >= max(limits.min_words, 1)) & shares.isNotNull()
+        return F.when(is_comparable, jensen_shannon(shares_of(F.col(histogram)), shares))
 
-    packed = references.select(F.struct(*references.columns).alias(name))
-    measured = with_fields(docs.join(packed, F.col("lang") == reference["lang"], "left"), let(words(text), measures))
+    def exceeds(found: str, limit: float, allowance: float) -> Column:
+        return F.coalesce(F.col(found) > F.sqrt(limit**2 + F.try_divide(F.lit(allowance), n_words)), F.lit(False))
 
-    n_words = F.col("n_words")
+    distances = {
+        "char_distance": distance("char_histogram", F.coalesce(reference["char_shares"], F.lit(list(PROSE_SHARES)))),
+        "word_distance": distance("word_histogram", reference["word_shares"]),
+    }
     base_failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
-    char_limit = F.sqrt(limits.max_char_distance**2 + F.try_divide(F.lit(limits.char_allowance), n_words))
-    word_limit = F.sqrt(limits.max_word_distance**2 + F.try_divide(F.lit(limits.word_allowance), n_words))
-    diverges = (F.col("char_distance") > char_limit) | (F.col("word_distance") > word_limit)
-    kept = ~base_failed & ~F.coalesce(diverges, F.lit(False))
-    return measured.withColumns({"base_failed": base_failed, "kept": kept}).drop(name)
+    kept = ~(
+        base_failed
+        | exceeds("char_distance", limits.max_char_distance, limits.char_allowance)
+        | exceeds("word_distance", limits.max_word_distance, limits.word_allowance)
+    )
+    packed = typical.select(F.struct("lang", "char_shares", "word_shares").alias(name))
+    joined = measured.join(packed, F.col("lang") == reference["lang"], "left")
+    return joined.withColumns(distances).withColumns({"base_failed": base_failed, "kept": kept}).drop(name)
 
 
 def jensen_shannon(shares: Column, reference: Column) -> Column:
@@ -151,38 +193,25 @@ def jensen_shannon(shares: Column, reference: Column) -> Column:
     return F.sqrt(F.abs(total))
 
 
-def _char_shares(found: Column) -> Column:
-    """Shares by character class. A cheap first search leaves few characters for the others."""
-
-    def count(characters: Column, rarer: Column) -> Column:
-        named = [F.length(F.regexp_replace(rarer, f"[^{members}]+", "")) for members in _RARER_CLASSES]
-        signs = F.length(F.regexp_replace(rarer, f"[{''.join(_RARER_CLASSES)}]+", ""))
-        return F.array(F.length(characters) - F.length(rarer), *named, signs, F.size(found))
-
-    def classify(characters: Column) -> Column:
-        rarer = F.regexp_replace(F.regexp_replace(characters, "[a-z]+", ""), f"[{_SMALL_LETTERS}]+", "")
-        return let(rarer, partial(count, characters))
+def _count_of(members: str, characters: Column) -> Column:
+    return F.length(F.regexp_replace(characters, f"[^{members}]+", ""))
 
-    return shares_of(let(F.concat_ws("", found), classify))
 
-
-def _word_shares(found: Column, common: Column) -> Column:
-    """The share of each common word, and last that of all other words.
-
-    The words that are short enough are written as one string, in which a bin is counted by a plain
-    search. That is several times faster than comparing each word with each common one.
-    """
+def _word_histogram(found: Column, common: Column) -> Column:
+    """The words that are short enough are written as one string, in which a bin is counted by a plain
+    search. That is several times faster than comparing each word with each common one."""
 
     def framed(parts: Column) -> Column:
         return F.concat(F.lit("\t"), F.concat_ws(" \t", parts), F.lit(" "))
 
     def occurrences(spelled: Column, word: Column) -> Column:
-        return (F.octet_length(spelled) - F.octet_length(F.replace(spelled, word))) / F.octet_length(word)
+        removed = F.octet_length(spelled) - F.octet_length(F.replace(spelled, word))
+        return removed / F.octet_length(word)
 
     longest = F.array_max(F.transform(common, lambda word: F.octet_length(word)))
     short = let(longest, lambda most: F.filter(found, lambda word: F.octet_length(word) <= most))
     counts = let(framed(short), lambda spelled: F.transform(common, lambda word: occurrences(spelled, framed(word))))
-    return shares_of(let(counts, lambda bins: F.array_append(bins, F.size(found) - total_of(bins))))
+    return let(counts, lambda bins: F.array_append(bins, F.size(found) - total_of(bins))).cast("array<int>")
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -191,20 +220,23 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(found: Column) -> Column:
-    """Sort the windows by a short hash to find suspects, and only those by their words."""
-    count = F.size(found) - 2
-    windows = F.arrays_zip(*(F.slice(found, first, count) for first in (1, 2, 3)))
-    # The hash in the high bits, and the window's start in the low ones.
-    hashed = F.transform(windows, lambda window, start: F.shiftleft(F.xxhash64(window), 31).bitwiseOR(start))
+    """Sort the windows by a short hash to find suspects, and only those by their words.
+
+    The two windows that the end of the text cuts short equal no other.
+    """
+
+    def hashed(word: Column, start: Column) -> Column:
+        # The hash in the high bits, and the window's start in the low ones.
+        return F.shiftleft(F.xxhash64(word, F.get(found, start + 1), F.get(found, start + 2)), 31).bitwiseOR(start)
 
     def spelled(packed: Column) -> Column:
         start = packed.bitwiseAND(2**31 - 1).cast("int")
         return F.struct(F.concat_ws(" ", F.slice(found, start + 1, 3)).alias("words"), start.alias("start"))
 
-    suspects = F.array_distinct(_recurring(hashed, lambda packed: F.shiftright(packed, 31)))
+    suspects = F.array_distinct(_recurring(F.transform(found, hashed), lambda packed: F.shiftright(packed, 31)))
     starts = _recurring(F.transform(suspects, spelled), lambda suspect: suspect["words"])["start"]
     covered = F.transform(F.array_distinct(starts), lambda start: F.array(start, start + 1, start + 2))
-    return F.when(count > 1, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+    return F.size(F.array_distinct(F.flatten(covered)))
 
 
 def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:

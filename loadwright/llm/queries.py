@@ -58,8 +58,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, its distances from its language and whether it is kept."""
-    docs = corpus_table(spark, data_dir, "documents")
-    return quality_rules.judge(docs, quality_rules.learn_references(docs)).select(
+    return quality_rules.assess(corpus_table(spark, data_dir, "documents"), with_text=False).select(
         "doc_id",
         "n_words",
         "word_chars",

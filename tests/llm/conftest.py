@@ -9,7 +9,7 @@ from tests.llm.corpus import DOCUMENT
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "fields key rank count row size weight origin node member fingerprint component_id reference kept "
-    "n_words spans redacted licenses token_ids decoded host scope gram Copies"
+    "n_words spans redacted licenses token_ids decoded host scope gram Copies vocabulary twin"
 ).split()
 
 

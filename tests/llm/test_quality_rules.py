@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadwright.llm import queries
-from loadwright.llm.quality_rules import jensen_shannon, judge, learn_references
+from loadwright.llm.quality_rules import assess, common_words, jensen_shannon, judge, measure, references
 from loadwright.llm.tables import corpus_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_DOCUMENTS, document, prose, words_of
@@ -33,7 +33,7 @@ def plain_measures(doc_id: int | None, text: str | None, *_) -> tuple:
     )
 
 
-def test_the_query_measures_exactly_and_agrees_with_the_labels(spark, medium_dir, capsys):
+def test_the_query_measures_exactly_and_agrees_with_the_labels(spark, medium_dir):
     verdicts = queries.quality_verdicts(spark, medium_dir)
     docs = corpus_table(spark, medium_dir, "documents").collect()
     assert_same_rows(verdicts.select(*MEASURES), (plain_measures(*doc) for doc in docs))
@@ -42,27 +42,32 @@ def test_the_query_measures_exactly_and_agrees_with_the_labels(spark, medium_dir
     kept = dict(labelled.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
     assert kept[1] >= 0.99 and kept[0] <= 0.1
 
-    verdicts.explain()
+
+def test_measuring_and_judging_run_no_python(documents, capsys):
+    measured = measure(documents(*ODD_DOCUMENTS), common_words(documents()))
+    judge(measured, references(measured.limit(0))).explain()
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
 
 
 def test_odd_documents_and_no_documents(documents):
     at_the_limit = " ".join(["a", "b", "c", "d", "e"] * 5 + [f"w{number}" for number in range(25)])
     rows = [*ODD_DOCUMENTS, document(20, "a a a"), document(21, "a a a a <b>"), document(22, at_the_limit)]
-    docs = documents(*rows)
-    verdicts = judge(docs, learn_references(docs, min_documents=3))
+    rows += [document(30, prose(seed)) for seed in range(30, 40)]
+    verdicts = assess(documents(*rows))
     assert_same_rows(verdicts.select(*MEASURES), (plain_measures(*row) for row in rows))
-    assert_same_rows(verdicts.where("kept AND reference = 'theirs'").select("doc_id"), zip([6, 7, 8, 8, 8, -9, None, 11]))
-    assert judge(documents(), learn_references(documents())).isEmpty()
+    kept = verdicts.where("kept AND reference = 'theirs' AND vocabulary = 'theirs'")
+    assert_same_rows(kept.select("doc_id"), zip([6, 7, 8, 8, 8, -9, None, 11, *[30] * 10]))
+    assert_same_rows(kept.where("word_distance IS NULL").select("doc_id"), [(6,)])
+    assert assess(documents()).isEmpty()
 
 
-def test_junk_is_dropped_even_if_a_third_of_the_corpus_is_one_junk_text(documents):
+def test_junk_is_dropped_even_if_most_of_the_corpus_is_one_junk_text(documents):
     good = [document(seed, prose(seed, 60 + 10 * seed)) for seed in range(40)]
     text = prose(99, 600)
     junk = [text.upper(), text.replace(" ", " | "), prose(1, 600, "de"), " ".join(map(str, range(300)))]
-    junk += [text.replace(" ", "### ")] * 22
+    junk += [text.replace(" ", "### ")] * 90
     docs = documents(*good, *(document(-1, spoiled) for spoiled in junk))
-    assert_same_rows(judge(docs, learn_references(docs)).where("kept").select("doc_id"), zip(range(40)))
+    assert_same_rows(assess(docs).where("kept").select("doc_id"), zip(range(40)))
 
 
 @pytest.mark.parametrize(
