@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.llm.batches import as_numpy, owners_of, pieces, ranges
+from loadwright.llm.batches import as_numpy, offsets_of, owners_of, pieces, ranges
 from loadwright.llm.grouping import gather_tiles, lowest_reachable
 from loadwright.llm.texts import row_key, unused_name, whole_text
 from loadwright.operators.components import as_stars
@@ -32,8 +32,8 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
 
-BLOCK_SIZE = 256
-PAIRS_PER_PIECE = 200_000
+BLOCK_SIZE = 1_024
+PAIRS_PER_PIECE = 500_000
 SHINGLES_PER_PIECE = 2**16 - 1
 
 
@@ -128,39 +128,52 @@ def _links(nodes: DataFrame, max_distance: int, block_size: int) -> DataFrame:
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = as_numpy(batch["members"].value_lengths()).astype(np.int64)
-            for piece in pieces(sizes * sizes // 2, PAIRS_PER_PIECE):
-                prints, tile = as_numpy(batch["members"][piece].flatten()), owners_of(sizes[piece])
-                positions = free_positions[as_numpy(batch["anchor"][piece])][tile]
-                first, second = _pairs_sharing(prints, tile, positions, positions.shape[1] - max_distance)
+            pair_counts = _sizes(batch["left"]) * _sizes(batch["right"])
+            for piece in pieces(pair_counts, PAIRS_PER_PIECE):
+                anchor, left, right = batch[piece].columns
+                positions = free_positions[as_numpy(anchor)]
+                first, second = _pairs_sharing(left, right, positions, positions.shape[1] - max_distance)
                 is_near = np.bitwise_count((first ^ second).view(np.uint64)) <= max_distance
                 yield pa.record_batch(list(as_stars(first[is_near], second[is_near])), ["node", "parent"])
 
-    members = tiles.select("anchor", F.concat("left", "right").alias("members"))
-    return members.mapInArrow(link, "node long, parent long")
+    sides = tiles.selectExpr("anchor", "left", "if(is_diagonal, left, right) AS right")
+    return sides.mapInArrow(link, "node long, parent long")
 
 
 def _pairs_sharing(
-    prints: np.ndarray, tile: np.ndarray, positions: np.ndarray, minimum: int
+    left: pa.ListArray, right: pa.ListArray, positions: np.ndarray, minimum: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs within each tile that have ``minimum`` bytes in common at the given positions.
+    """The pairs across each tile that have ``minimum`` bytes in common at the tile's ``positions``.
 
-    The members of a tile share their anchor, which is the list that all of them are in.
+    The right sides are indexed and the left ones look their bytes up. The anchor's bytes need no
+    tally, since all members of a tile share them.
     """
-    count = len(prints)
-    lists = positions * 256 + (prints[:, None] >> 8 * positions & 0xFF)
-    if minimum < 1:
-        lists, minimum = np.zeros((count, 1), np.int64), 1
-    postings = (tile[:, None] * 8 * 256 + lists).ravel()
-    order = np.argsort(postings, kind="stable")
-    postings, holders = postings[order], order // lists.shape[1]
-
-    following = np.arange(1, len(postings) + 1)
-    later_holders = np.searchsorted(postings, postings, "right") - following
-    meetings = np.repeat(holders, later_holders) * count + holders[ranges(following, later_holders)]
-    pairs, tallies = np.unique(meetings, return_counts=True)
-    first, second = np.divmod(pairs[tallies >= minimum], count)
-    return prints[first], prints[second]
+    probes, probe_keys = _postings(left, positions)
+    listed, listed_keys = _postings(right, positions)
+    order = np.argsort(listed_keys)
+    index, holders = listed_keys[order], order // positions.shape[1]
+    starts = np.searchsorted(index, probe_keys)
+    lengths = np.searchsorted(index, probe_keys, "right") - starts
+
+    # Each probe has a row of counters, one for each fingerprint that its tile lists.
+    tile = owners_of(_sizes(left))
+    rows = offsets_of(_sizes(right)[tile])
+    shifts = rows[:-1] - offsets_of(_sizes(right))[tile]
+    meetings = np.repeat(np.repeat(shifts, positions.shape[1]), lengths) + holders[ranges(starts, lengths)]
+    passed = np.flatnonzero(np.bincount(meetings, minlength=rows[-1]) >= minimum)
+    probe = np.searchsorted(rows, passed, "right") - 1
+    return probes[probe], listed[passed - shifts[probe]]
+
+
+def _postings(side: pa.ListArray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprints, and for each in turn the keys of its lists: tile, position and byte."""
+    prints, tile = as_numpy(side.flatten()), owners_of(_sizes(side))
+    keys = (tile[:, None] * 8 + positions[tile]) * 256 + (prints[:, None] >> 8 * positions[tile] & 0xFF)
+    return prints, keys.ravel()
+
+
+def _sizes(side: pa.ListArray) -> np.ndarray:
+    return as_numpy(side.value_lengths()).astype(np.int64)
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
