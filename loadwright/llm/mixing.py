@@ -6,19 +6,21 @@ documents whose chance reaches one are certain too. The others are ranked by the
 divided by their inclusion odds, and a fixed number, the sum of their chances, is taken. So chance
 decides only among the smaller documents, and the words taken stay close to the target.
 
-Random numbers are hashes of a row's content, so reruns and retried tasks agree. Texts are read once
-and only their sizes are shuffled. The ranking is a range sort, which spreads a large source over
-many tasks, and no list of sources comes to the driver.
+Random numbers are hashes of a row's content, so reruns and retried tasks agree. The ranking is a
+range sort of bare numbers, which spreads a large source over many tasks. It leaves one row per source,
+with the last ratio taken, and by that each document is decided where it lies: only sizes are shuffled,
+and no list of sources comes to the driver.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwright.llm.texts import row_key, unused_name, whole_text, words
+from loadwright.functions.scalars import quoted
+from loadwright.llm.texts import row_key, whole_text, words
 from loadwright.operators.numbering import number_rows
-from loadwright.operators.skew import lookup, repeat_rows
+from loadwright.operators.skew import repeat_rows
 from loadwright.workspace import materialize_sized
 
 WEIGHT_CYCLE = (5, 2, 1)
@@ -54,8 +56,9 @@ def plan_mix(
     ones may miss its target by part of one. Rows that repeat, or have a null or shared id, are each
     drawn on their own. Other columns only feed the random numbers, and no rows give none.
     """
-    plan = _plan(docs, weights, budget_share, max_copies, seed)
-    return plan.selectExpr(
+    units = _sampling_units(docs)
+    designs = _designs(units, weights, budget_share, max_copies, seed)
+    return _with_copies(units, designs, seed).selectExpr(
         "key.doc_id",
         "size",
         "source_size",
@@ -75,49 +78,53 @@ def mix(
     seed: int = 0,
 ) -> DataFrame:
     """Each row of ``docs``, unchanged, as often as ``plan_mix`` says."""
-    key = unused_name(docs, "key")
-    plan = _plan(docs, weights, budget_share, max_copies, seed)
-    wanted = materialize_sized(plan.select(F.explode(F.array_repeat("key", F.col("copies"))).alias(key)))
-    distinct = docs.withColumn(key, row_key(docs)).dropDuplicates([key])
-    return lookup(wanted, distinct, [key], "inner").drop(key)
+    units = _sampling_units(docs)
+    designs = _designs(units, weights, budget_share, max_copies, seed)
+    rows = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), *_unit_columns(docs), F.expr("0L AS twin"))
 
+    # Identical rows can't tell which twin they are, so they are made anew from one of them.
+    repeated = materialize_sized(units.where("twin = 1").select("key").hint("rebalance"))
+    if not repeated.isEmpty():
+        originals = materialize_sized(rows.select("key", "row").join(repeated, "key", "semi").dropDuplicates(["key"]))
+        rows = rows.join(repeated, "key", "anti").unionByName(units.join(originals, "key"))
+    copy_no = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
+    return _with_copies(rows, designs, seed).select("row", copy_no).select("row.*")
 
-def _plan(docs: DataFrame, weights: DataFrame, budget_share: float, max_copies: int, seed: int) -> DataFrame:
-    units = _sampling_units(docs, seed)
+
+def _unit_columns(docs: DataFrame) -> list[Column]:
+    """A row's ``key`` and ``size``, and its source wrapped as ``origin``, so that null joins too."""
+    size = F.size(words(whole_text())).cast("long")
+    return [row_key(docs).alias("key"), F.struct("source").alias("origin"), size.alias("size")]
+
+
+def _sampling_units(docs: DataFrame) -> DataFrame:
+    """One per row. Identical rows get a ``twin`` number, since they would otherwise all be taken or all be left."""
+    sized = docs.select(*_unit_columns(docs))
+    return materialize_sized(repeat_rows(sized.groupBy(*sized.columns).count(), "count", "twin"))
+
+
+def _designs(units: DataFrame, weights: DataFrame, budget_share: float, max_copies: int, seed: int) -> DataFrame:
+    """Each source with its target, its chances and the ``last_odds_ratio`` that its sample takes."""
     histogram = materialize_sized(units.groupBy("origin", "size").agg(F.sum("size").alias("words")))
-    sources = _targets(histogram, weights, budget_share, max_copies)
-    designed = units.join(_designs(histogram, sources), "origin").withColumns(
-        {"chance": F.expr("least(1D, chance_per_word * size)"), "is_open": F.expr("size BETWEEN 1 AND cut")}
-    )
-    ranked = number_rows(
-        designed.where("is_open AND sample_size > 0").withColumn(
-            "odds_ratio", F.expr("random / (1 - random) * (1 - chance) / chance")
-        ),
-        ["odds_ratio", "key", "random"],
-        "rank",
-        within=["origin"],
-    )
-    drawn = ranked.withColumn("is_taken", F.expr("rank <= sample_size")).drop("odds_ratio", "rank")
-    settled = designed.where("NOT is_open OR sample_size = 0").withColumn("is_taken", F.expr("size > cut"))
-    return drawn.unionByName(settled).withColumns(
-        {"copies": F.expr("whole_copies + int(is_taken)"), "expected_copies": F.expr("whole_copies + chance")}
-    )
+    chances = _chances(histogram, _targets(histogram, weights, budget_share, max_copies))
+    contenders = _with_odds(units, chances, seed).where("odds_ratio IS NOT NULL AND sample_size > 0")
+    ranked = number_rows(contenders.select("origin", "odds_ratio", "sample_size"), ["odds_ratio"], "rank", ["origin"])
+    last_taken = ranked.where("rank = sample_size").selectExpr("origin", "odds_ratio AS last_odds_ratio")
+    return materialize_sized(chances.join(last_taken, "origin", "left"))
 
 
-def _sampling_units(docs: DataFrame, seed: int) -> DataFrame:
-    """Each row's key, size and ``random`` number strictly between 0 and 1.
+def _with_odds(units: DataFrame, designs: DataFrame, seed: int) -> DataFrame:
+    """Add each unit's ``chance``, and its ``odds_ratio`` unless it is empty or certain."""
+    random = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key", "twin"), 12) + 0.5) / 2**52
+    chance = F.expr("least(1D, chance_per_word * size)")
+    odds_ratio = F.when(F.expr("size <= cut"), F.try_divide(random / (1 - random) * (1 - chance), chance))
+    return units.join(designs, "origin").withColumns({"chance": chance, "odds_ratio": odds_ratio})
 
-    ``origin`` wraps the source so that null joins like any other value. Identical rows are numbered
-    first, since they would otherwise all be taken or all be left.
-    """
-    sized = docs.select(
-        row_key(docs).alias("key"),
-        F.struct("source").alias("origin"),
-        F.size(words(whole_text())).cast("long").alias("size"),
-    )
-    numbered = repeat_rows(sized.groupBy(*sized.columns).count(), "count", "twin")
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key", "twin"), 12)
-    return materialize_sized(numbered.withColumn("random", (bits + 0.5) / 2**52).drop("twin"))
+
+def _with_copies(units: DataFrame, designs: DataFrame, seed: int) -> DataFrame:
+    copies = F.expr("whole_copies + if(size > cut OR odds_ratio <= last_odds_ratio, 1, 0)")
+    expected = F.expr("whole_copies + chance")
+    return _with_odds(units, designs, seed).withColumns({"copies": copies, "expected_copies": expected})
 
 
 def _targets(histogram: DataFrame, weights: DataFrame, budget_share: float, max_copies: int) -> DataFrame:
@@ -151,8 +158,8 @@ def _targets(histogram: DataFrame, weights: DataFrame, budget_share: float, max_
     )
 
 
-def _designs(histogram: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each source with the design whose expected words are its ``rest``.
+def _chances(histogram: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each source with the chances, and the ``sample_size``, whose expected words are its ``rest``.
 
     Documents larger than ``cut`` are certain. Each possible cut implies a ``chance_per_word`` for
     the others, and the right cut is the one that implies the highest. The window has one row per
@@ -173,5 +180,5 @@ def _designs(histogram: DataFrame, sources: DataFrame) -> DataFrame:
         .select("origin", "best.*")
         .withColumn("sample_size", F.expr("bigint(round(chance_per_word * open_words))"))
     )
-    designs = sources.join(best, "origin", "left").fillna(0, ["chance_per_word", "cut", "sample_size"])
-    return materialize_sized(designs.drop("weight", "rest", "open_words"))
+    filled = sources.join(best, "origin", "left").fillna(0, ["chance_per_word", "cut", "sample_size"])
+    return materialize_sized(filled.drop("weight", "rest", "open_words"))
