@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
 Each stage takes all that the one before it kept. Run it with
-``python corpus_pipeline.py DATA_DIR OUTPUT``, or under ``spark-submit``.
+``python corpus_pipeline.py DATA_DIR OUTPUT``, or under ``spark-submit``. A run that was stopped goes on
+after its last finished stage.
 """
 
 import argparse
@@ -15,24 +16,35 @@ from loadwright.llm.secret_scan import scan_secrets
 from loadwright.llm.tables import COLUMNS, corpus_table
 from loadwright.llm.texts import whole_text
 from loadwright.session import get_session
-from loadwright.workspace import materialize_sized
+from loadwright.sinks.tables import Folder
+from loadwright.workspace import intermediates_scope, scratch_folder
 
 DOCUMENT = COLUMNS["documents"]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null, empty and very short texts."""
-    docs = docs.select(*DOCUMENT)
-    return quality_rules.judge(docs, quality_rules.learn_references(docs)).where("kept").select(*DOCUMENT)
+    """Drop what the quality rules reject, which includes null, empty and very short texts.
+
+    A document right at a limit stays. One with a null language is held to ordinary prose, other nulls
+    don't matter, and repeated rows stay or go together.
+    """
+    return quality_rules.assess(docs.select(*DOCUMENT)).where("kept").select(*DOCUMENT)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the lowest id, of each group of near copies. Texts without words are one group."""
+    """Keep exactly one row of each group of near copies, repeated rows included.
+
+    It is the one with the lowest id. Null ids come last, and a hash of the content breaks a tie. Null
+    and empty texts are one group.
+    """
     return simhash.drop_near_duplicates(docs.select(*DOCUMENT), simhash.SHINGLE_WORDS, simhash.MAX_DISTANCE)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder for each secret and correct ``n_chars``. Rows without one stay as they are."""
+    """Put a placeholder for each secret, one for secrets that overlap, and correct ``n_chars``.
+
+    No row goes. Those without a secret, such as null and empty texts, stay exactly as they are.
+    """
     scanned = scan_secrets(docs.select(*DOCUMENT), starter_model())
     changes = {"text": F.col("redacted"), "n_chars": F.length("redacted")}
     has_secrets = F.size("spans") > 0
@@ -42,13 +54,20 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents to meet the sources' weights. A repeat keeps its ``doc_id``."""
+    """Leave out or repeat documents to meet the sources' weights. A repeat keeps its ``doc_id``.
+
+    Null is a source like any other. A null or empty text gets only its source's whole copies, and
+    repeated rows are each drawn on their own.
+    """
     docs = docs.select(*DOCUMENT)
     return mixing.mix(docs, mixing.cyclic_weights(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, and whether they decode to its text. A null text has none."""
+    """Each row's token ids, and whether they decode to its text.
+
+    A null or empty text has none. Other nulls pass through, and repeated rows stay repeated.
+    """
     return bpe.round_trip(docs.select(*DOCUMENT), bpe.Vocabulary.load()).select(
         "doc_id",
         "lang",
@@ -68,23 +87,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read again.
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the last one's rows.
+
+    Each result is written as Parquet, all or nothing, to ``<folder>/<stage>`` and read again. One that
+    is there already is not computed again. Without a ``folder``, a new one in the shared folder is used.
 
-    Every stage drops columns that documents don't have, and turns an empty table into an empty one.
+    Every stage reads texts of any length whole, drops columns that documents don't have, and turns an
+    empty table into an empty one.
     """
+    folder = folder or scratch_folder(spark, "corpus")
     docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_sized(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = Folder(spark, f"{folder}/{name}")
+        if not result.exists():
+            with intermediates_scope(spark):
+                result.replace(stage(spark, docs, sf_dir))
+        docs = result.read()
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the token ids")
+    parser.add_argument("output", help="the folder for each stage's result; the token ids go to bpe_encoding")
     args = parser.parse_args()
-    run(get_session(), args.data_dir).write.parquet(args.output)
+    run(get_session(), args.data_dir, args.output)
 
 
 if __name__ == "__main__":
