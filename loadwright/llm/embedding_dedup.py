@@ -2,8 +2,9 @@
 
 1. Copies and very close vectors gather into *cliques* around a leader. All members of a clique are
    linked, so their links are counted, not formed, however large it is.
-2. The leaders are hashed into several tables. The cosines within a bucket are one matrix product,
-   and a crowded bucket is cut into tiles. A pair counts only in the first table in which it meets.
+2. The leaders are hashed into several tables, a few at a time, which bounds the disk that their
+   shuffle takes. The cosines within a bucket are one matrix product, and a crowded bucket is cut into
+   tiles. A pair counts only in the first table in which it meets.
 3. The angle between two leaders and the radii of their cliques mostly settle all pairs of members
    at once. Where they don't, the members are compared, block against block.
 
@@ -13,6 +14,8 @@ Tasks emit link counts and spanning forests, never the linked pairs.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -24,12 +27,13 @@ from loadwright.llm.batches import as_numpy
 from loadwright.llm.grouping import block_of, gather_tiles, lowest_reachable
 from loadwright.llm.stable_hashing import WIDTH_RATIO, HashTables, normalized, unit_distance
 from loadwright.operators.components import as_stars
-from loadwright.workspace import materialize_sized
+from loadwright.workspace import materialize_sized, short_lived_shuffles
 
 MIN_COSINE = 0.93
 RECALL = 0.999
 BUCKET_SIZE = 256
 BLOCK_SIZE = 1_024
+TABLES_PER_PASS = 10
 
 # A clique's members lie within this share of the linking angle from its leader, in one narrow cell.
 CLIQUE_RADIUS = 0.25
@@ -119,7 +123,7 @@ def _gather_cliques(vectors: DataFrame, min_cosine: float, seed: int) -> DataFra
         F.when(is_usable, F.col("embedding")).alias("embedding"),
     )
     placed = materialize_sized(
-        scoped.withColumn("cell", _buckets(cells)[0]).withColumn("node", F.monotonically_increasing_id())
+        scoped.withColumn("cell", _buckets(cells, range(1))[0]).withColumn("node", F.monotonically_increasing_id())
     )
     # A leader drawn by hash most likely belongs to the largest group in its cell.
     leader = F.min_by(F.struct("node", "embedding"), F.struct(F.xxhash64("embedding"), "node"))
@@ -145,13 +149,18 @@ def _gather_cliques(vectors: DataFrame, min_cosine: float, seed: int) -> DataFra
 def _compare_leaders(cliques: DataFrame, min_cosine: float, recall: float, block_size: int, seed: int) -> DataFrame:
     largest_scope = cliques.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
     hashing = HashTables.sized_for(largest_scope, min_cosine, recall, BUCKET_SIZE, seed)
-    entries = cliques.select(
-        "scope",
-        F.posexplode(_buckets(hashing)).alias("table", "bucket"),
-        F.struct("node", F.col("node").alias("clique"), "size", "radius", "embedding").alias("member"),
-    )
-    tiles = gather_tiles(entries, ["scope", "table", "bucket"], "member.node", block_size)
-    return _compare(tiles, min_cosine, hashing).withColumn("is_own", F.lit(False))
+    member = F.struct("node", F.col("node").alias("clique"), "size", "radius", "embedding").alias("member")
+
+    def compare_in(tables: range) -> DataFrame:
+        entries = cliques.select("scope", F.posexplode(_buckets(hashing, tables)).alias("table", "bucket"), member)
+        tiles = gather_tiles(entries, ["scope", "table", "bucket"], "member.node", block_size)
+        return _compare(tiles.withColumn("table", F.col("table") + tables.start), min_cosine, hashing)
+
+    passes = math.ceil(hashing.tables / TABLES_PER_PASS)
+    bounds = [hashing.tables * number // passes for number in range(passes + 1)]
+    with short_lived_shuffles(cliques.sparkSession):
+        findings = [compare_in(range(start, stop)) for start, stop in pairwise(bounds)]
+    return reduce(DataFrame.union, findings).withColumn("is_own", F.lit(False))
 
 
 def _member_tiles(undecided: DataFrame, members: DataFrame, cliques: DataFrame, block_size: int) -> DataFrame:
@@ -208,8 +217,8 @@ def _compare(tiles: DataFrame, min_cosine: float, hashing: HashTables | None = N
                 right = left if is_diagonal.as_py() else _Block.of(right.values)
                 down, across, cosine = _close_pairs(left, right, min_cosine)
                 if len(down) and table.as_py():
-                    is_new = ~_met_before(hashing, table.as_py(), left, right)[down, across]
-                    down, across, cosine = down[is_new], across[is_new], cosine[is_new]
+                    new = _first_meetings(hashing, table.as_py(), (left, down), (right, across))
+                    down, across, cosine = down[new], across[new], cosine[new]
                 if len(down):
                     found += _settle(left, right, down, across, cosine, min_cosine)
             tables = [_FINDINGS.empty_table(), *map(pa.table, found)]
@@ -229,11 +238,18 @@ def _close_pairs(left: _Block, right: _Block, min_cosine: float) -> tuple[np.nda
     return down, across, cosines[down, across]
 
 
-def _met_before(hashing: HashTables, table: int, left: _Block, right: _Block) -> np.ndarray:
-    met = np.zeros((len(left.units), len(right.units)), bool)
-    for ours, theirs in zip(hashing.buckets(left.units).T[:table], hashing.buckets(right.units).T):
-        met |= ours[:, None] == theirs
-    return met
+def _first_meetings(hashing: HashTables, table: int, *sides: tuple[_Block, np.ndarray]) -> np.ndarray:
+    """Which pairs, given by their places in the two blocks, share no bucket in an earlier table."""
+
+    def earlier_buckets(block: _Block, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        involved, rows = np.unique(places, return_inverse=True)
+        return hashing.buckets(block.units[involved], range(table)), rows
+
+    (ours, down), (theirs, across) = (earlier_buckets(*side) for side in sides)
+    pairs = np.arange(len(down))
+    for earlier in range(table):
+        pairs = pairs[ours[down[pairs], earlier] != theirs[across[pairs], earlier]]
+    return pairs
 
 
 def _settle(
@@ -255,15 +271,15 @@ def _settle(
     return [*found, {"clique": cliques, "parent": parents}]
 
 
-def _buckets(hashing: HashTables) -> Column:
-    """The buckets of ``embedding``; all zero if it is null."""
+def _buckets(hashing: HashTables, tables: range) -> Column:
+    """The buckets of ``embedding`` in some tables; all zero if it is null."""
 
     @F.arrow_udf("array<long>")
     def stable_hash(embeddings: pa.Array) -> pa.Array:
-        buckets = np.zeros((len(embeddings), hashing.tables), np.int64)
+        buckets = np.zeros((len(embeddings), len(tables)), np.int64)
         for places in _by_length(embeddings):
-            buckets[places] = hashing.buckets(_units(embeddings.take(places)))
-        offsets = np.arange(0, buckets.size + 1, hashing.tables, dtype=np.int32)
+            buckets[places] = hashing.buckets(_units(embeddings.take(places)), tables)
+        offsets = np.arange(0, buckets.size + 1, len(tables), dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, buckets.ravel())
 
     return stable_hash("embedding")

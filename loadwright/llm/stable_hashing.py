@@ -5,7 +5,7 @@ bucket of a table if all its hashes agree. Between unit vectors, distance is a f
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Self
 
 import numpy as np
@@ -24,6 +24,7 @@ class HashTables:
     projections: int
     width: float
     seed: int = 0
+    _drawn: dict = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def sized_for(cls, vectors: int, min_cosine: float, recall: float, bucket_size: int, seed: int = 0) -> Self:
@@ -37,15 +38,23 @@ class HashTables:
         per_table = collision_chance(near, width) ** projections
         return cls(math.ceil(math.log1p(-recall) / math.log1p(-per_table)), projections, width, seed)
 
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """For each row of unit vectors, its bucket in each table."""
-        hashes = self.tables * self.projections
-        random = np.random.default_rng([self.seed, hashes])
-        directions = np.rint(random.standard_normal((units.shape[1], hashes)) * _GRID)
+    def buckets(self, units: np.ndarray, tables: range | None = None) -> np.ndarray:
+        """For each row of unit vectors, its bucket in each table, or in each of ``tables``."""
+        tables = range(self.tables) if tables is None else tables
+        hashes = slice(tables.start * self.projections, tables.stop * self.projections)
+        directions, shifts, multipliers = (drawn[..., hashes] for drawn in self._functions(units.shape[1]))
         projected = np.rint(units * _GRID) @ directions / _GRID**2
-        cells = np.floor(projected / self.width + random.random(hashes)).astype(np.int64)
-        scrambled = cells * (random.integers(2**63, size=hashes) | 1)
-        return scrambled.reshape(len(units), self.tables, self.projections).sum(axis=2)
+        cells = np.floor(projected / self.width + shifts).astype(np.int64)
+        return (cells * multipliers).reshape(len(units), len(tables), self.projections).sum(axis=2)
+
+    def _functions(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each hash's ``a`` and ``b``, and the odd number that scrambles its cell into a bucket."""
+        if length not in self._drawn:
+            hashes = self.tables * self.projections
+            random = np.random.default_rng([self.seed, hashes])
+            directions = np.rint(random.standard_normal((length, hashes)) * _GRID)
+            self._drawn[length] = directions, random.random(hashes), random.integers(2**63, size=hashes) | 1
+        return self._drawn[length]
 
 
 def unit_distance(cosine: float) -> float:
