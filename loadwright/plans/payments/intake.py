@@ -79,7 +79,7 @@ class Intake:
     def stored_payments(self) -> DataFrame:
         """The payments in every written sink, with 'table' or the archive's name in ``sink``."""
         archives = self.archive.published()
-        files = CsvFiles(self.spark, [archive.path for archive in archives.values()], null_words=())
+        files = CsvFiles(self.spark, [archive.path for archive in archives.values()])
         for file in files.inspected:
             file.require_sound()
         labels = local_frame(
