@@ -200,7 +200,7 @@ GROUP BY ALL HAVING count(j.response_id) = count(j.reason)
 CRAWLED_CALLS = f"""
 WITH answers AS MATERIALIZED (
     SELECT pull_id, endpoint, page_skip, page_limit, status, reason IS NULL AS is_good, {_TOTAL} AS total,
-           len([item FOR item IN (doc -> '$.users[*]') IF json_type(item) = 'OBJECT']) AS records,
+           len(list_filter(json_type(doc, '$.users[*]'), lambda kind: kind = 'OBJECT')) AS records,
            row_number() OVER (PARTITION BY pull_id, endpoint, page_skip ORDER BY fetched_at, response_id) turn
     FROM ({ASSESSED_USER_RESPONSES})
 ),
