@@ -11,7 +11,7 @@ from loadwright.operators.shaping import stack
 from loadwright.operators.skew import lookup
 from loadwright.plans.localities.consistency import candidate_states
 from loadwright.sinks.tables import Table
-from loadwright.workspace import materialize
+from loadwright.workspace import materialize, materialize_each
 
 FOLDS = 5
 # Imaginary users of each city in each of its states.
@@ -102,12 +102,14 @@ def fit_models(labelled: DataFrame) -> DataFrame:
 
 
 def _choose(questions: DataFrame, models: DataFrame) -> DataFrame:
-    """The best-scoring candidate of each profile; of equal ones the first."""
+    """The best-scoring candidate of each profile; of equal ones the first.
+
+    Each term is sized alone, so that one with few values is broadcast and never shuffled on.
+    """
+    by_term = materialize_each(models, "term", _TERMS)
     scored = questions.selectExpr("profile", "explode(states) AS (candidate, candidate_name)")
     for name, (value, state_code) in _TERMS.items():
-        weights = models.where(F.col("term") == name).selectExpr(
-            "struct(fold, value, state_code) AS entry", f"weight AS {name}_weight"
-        )
+        weights = by_term[name].selectExpr("struct(fold, value, state_code) AS entry", f"weight AS {name}_weight")
         entry = f"struct(profile.fold, string({value}) AS value, string({state_code}) AS state_code)"
         scored = scored.withColumn("entry", F.expr(entry)).join(weights, "entry", "left")
     score = " + ".join(f"coalesce({name}_weight, 0)" for name in _TERMS)

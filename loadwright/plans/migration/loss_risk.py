@@ -23,7 +23,7 @@ from loadwright.plans.migration.columns import (
     VALUE_COLUMNS,
 )
 from loadwright.sinks.tables import Table
-from loadwright.workspace import materialize, materialize_sized
+from loadwright.workspace import materialize, materialize_each, materialize_sized
 
 FOLDS = 5
 OVERALL, CALIBRATION, SEGMENT = "overall", "calibration", "segment"
@@ -133,11 +133,10 @@ def _fit_stage(training: DataFrame, terms: Sequence[str], noise_level: float) ->
 
 
 def _add_effects(rows: DataFrame, effects: DataFrame, levels: Mapping[str, Column]) -> DataFrame:
-    scored = rows
+    """Each term is sized alone, so that one with few levels is broadcast and never shuffled on."""
+    scored, by_term = rows, materialize_each(effects, "term", levels)
     for term, level in levels.items():
-        own = effects.where(F.col("term") == term).select(
-            F.struct("fold", "level", "effect").alias(f"_{term}")
-        )
+        own = by_term[term].select(F.struct("fold", "level", "effect").alias(f"_{term}"))
         entry = F.col(f"_{term}")
         matches = (entry["fold"] == F.col("fold")) & (entry["level"] == level)
         scored = scored.join(own, matches, "left")

@@ -54,10 +54,28 @@ def materialize_sized(rows: DataFrame, partition_by: Sequence[str] = ()) -> Data
     Unlike after a checkpoint, the planner then knows the true size, and broadcasts the rows in
     a join only if they are small. A filter on ``partition_by`` reads only its own files.
     """
-    spark = rows.sparkSession
-    folder = f"{_scope_folder.get() or shared_folder(spark)}/rows-{uuid.uuid4().hex}"
+    return rows.sparkSession.read.schema(rows.schema).parquet(_write_aside(rows, partition_by))
+
+
+def materialize_each(rows: DataFrame, column: str, values: Iterable[str]) -> dict[str, DataFrame]:
+    """The rows of each value of a column, without it. They are written in one job, but sized apart.
+
+    A small part is thus broadcast however large the others are. The values must be plain names.
+    """
+    spark, schema = rows.sparkSession, rows.drop(column).schema
+    folder = _write_aside(rows, [column])
+    files = Files(spark, folder)
+
+    def part(path: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(path) if files.exists(path) else local_frame(spark, [], schema)
+
+    return {value: part(f"{folder}/{column}={value}") for value in values}
+
+
+def _write_aside(rows: DataFrame, partition_by: Sequence[str]) -> str:
+    folder = f"{_scope_folder.get() or shared_folder(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return folder
 
 
 @contextmanager

@@ -3,7 +3,14 @@ from types import SimpleNamespace
 import pytest
 
 from loadwright.files import Files
-from loadwright.workspace import intermediates_scope, materialize, materialize_sized, shared_folder
+from loadwright.workspace import (
+    intermediates_scope,
+    materialize,
+    materialize_each,
+    materialize_sized,
+    session_settings,
+    shared_folder,
+)
 
 
 def session_on(master: str, settings: dict) -> SimpleNamespace:
@@ -27,6 +34,16 @@ def test_materialized_rows_are_not_computed_again(spark):
     assert rows.collect() == rows.select("*").collect()
 
 
+def test_a_small_part_is_broadcast_however_large_the_others_are(spark, capsys):
+    rows = spark.range(50_000).selectExpr("id", "if(id < 2, 'small', 'large') AS term")
+    parts = materialize_each(rows, "term", ["small", "large", "absent"])
+    assert [part.count() for part in parts.values()] == [2, 49_998, 0]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        for name in ("small", "large"):
+            rows.join(parts[name], "id", "left").explain()
+            assert ("Broadcast" in capsys.readouterr().out) == (name == "small")
+
+
 def test_a_scope_removes_its_own_intermediates_and_no_others(spark):
     outside = materialize_sized(spark.range(3))
     with intermediates_scope(spark):
