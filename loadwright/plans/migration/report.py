@@ -15,7 +15,7 @@ from loadwright.functions.scalars import (
 )
 from loadwright.operators.pairing import Pairing, both_values
 from loadwright.operators.reconcile import category_mismatches, factor, missing_count, null_count
-from loadwright.operators.shaping import one_row_each, stack
+from loadwright.operators.shaping import normalize_headers, one_row_each, stack
 from loadwright.operators.signs import sign_residual
 from loadwright.plans.migration.columns import BIRTH, EDUCATION, INCOME, KEY, PHONE
 from loadwright.sources.tables import scan_table
@@ -41,8 +41,11 @@ class CheckedColumns:
 
 
 def report_on_tables(spark: SparkSession, source_table: str, target_table: str) -> DataFrame:
-    """The report for two tables, by qualified name or path. Neither is changed."""
-    source, target = scan_table(spark, source_table), scan_table(spark, target_table)
+    """The report for two tables, by qualified name or path. Neither is changed.
+
+    Column names may be padded or in any case, as an import by another tool often leaves them.
+    """
+    source, target = (normalize_headers(scan_table(spark, name)) for name in (source_table, target_table))
     return build_report(Pairing(source, target, [KEY]))
 
 
