@@ -129,7 +129,9 @@ def _crawl_statistics(evidence: DataFrame, count: int, prior_pages: float) -> tu
     return overall / overall.sum(), np.vstack([np.ones(count), declarations / declarations.sum(axis=0)])
 
 
-def _host_statistics(evidence: DataFrame, languages: Sequence[str], overall: np.ndarray, prior_pages: float) -> DataFrame:
+def _host_statistics(
+    evidence: DataFrame, languages: Sequence[str], overall: np.ndarray, prior_pages: float
+) -> DataFrame:
     """Each ``host`` with its ``host_votes`` and the ``domain_prior`` that all other hosts give it."""
 
     def totals(rows: DataFrame, votes: str, name: str, *keys: Column | str) -> DataFrame:

@@ -10,4 +10,5 @@ def lowest_reachable_ids(linked: np.ndarray, ids: Sequence[int | None]) -> list[
     reaches = linked | np.eye(len(ids), dtype=bool)
     while not np.array_equal(wider := reaches.astype(np.float32) @ reaches > 0, reaches):
         reaches = wider
-    return [min((ids[place] for place in np.flatnonzero(row) if ids[place] is not None), default=None) for row in reaches]
+    reached = ({ids[place] for place in np.flatnonzero(row)} for row in reaches)
+    return [min(found - {None}, default=None) for found in reached]
