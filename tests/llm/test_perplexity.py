@@ -69,7 +69,7 @@ def test_perplexities_are_the_textbooks_however_many_grams_are_joined(documents,
     ]
     found = [(row.doc_id, row.n_words, row.perplexity or 0) for row in scores]
     for ours, theirs in zip(sorted(found, key=str), sorted(expected, key=str), strict=True):
-        assert ours == pytest.approx(theirs, rel=1e-4)
+        assert ours == (*theirs[:2], pytest.approx(theirs[2], rel=1e-4))
 
 
 def test_no_trusted_text_and_no_documents(documents):

@@ -12,14 +12,14 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import DOCUMENT, ODD_DOCUMENTS, document, prose
 
 
-def test_every_stages_decisions_reach_the_tokens(spark, frame, tmp_path):
+def test_every_stages_decisions_reach_the_tokens_and_a_rerun_repeats_no_stage(spark, frame, tmp_path, monkeypatch):
     clean = [document(seed, prose(seed), source="ab"[seed % 2]) for seed in range(40)]
     leak = prose(50) + " password=made-up-for-the-test"
     others = [(50, leak), (51, prose(51, 400).upper()), (52, "too short"), (53, prose(0).replace(" ", "  "))]
     docs = frame(DOCUMENT, *clean, *(document(doc_id, text, source="a") for doc_id, text in others))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
 
-    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    rows = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages")).collect()
     copies = Counter(row.doc_id for row in rows)
     assert all(copies[doc_id] == 2 for doc_id in (*range(0, 40, 2), 50))
     assert not copies.keys() & {51, 52, 53} and max(copies[doc_id] for doc_id in range(1, 40, 2)) == 1
@@ -27,6 +27,9 @@ def test_every_stages_decisions_reach_the_tokens(spark, frame, tmp_path):
     redacted = Vocabulary.load().decode(pa.array([row.token_ids for row in rows if row.doc_id == 50]))
     assert redacted.to_pylist() == [prose(50) + " password=[SECRET]"] * 2
 
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    assert_same_rows(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages")), rows)
+
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_documents_and_none(spark, documents, frame, name, stage):
