@@ -1,6 +1,6 @@
 """Working through Arrow batches in pieces, so that a task's arrays stay small."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -39,6 +39,11 @@ def text_pieces(texts: pa.Array) -> Iterator[slice]:
     return pieces(pc.binary_length(texts).to_numpy(), BYTES_PER_PIECE)
 
 
+def in_pieces(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """Batches of non-null texts, cut by ``text_pieces``."""
+    return (texts[piece] for texts in batches for piece in text_pieces(texts))
+
+
 def as_numpy(values: pa.Array) -> np.ndarray:
     """The values, copied if need be. Null numbers become NaN."""
     return values.to_numpy(zero_copy_only=False)

@@ -14,7 +14,7 @@ pass through, unless they have the name of an added one.
 import json
 import os
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -28,11 +28,11 @@ from loadwright.functions.scalars import quoted
 from loadwright.llm.batches import (
     SharedModel,
     binary_array,
+    in_pieces,
     offsets_of,
     owners_of,
     pieces,
     ranges,
-    text_pieces,
     utf8_bytes,
 )
 from loadwright.llm.pretokenize import word_offsets
@@ -143,16 +143,6 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each non-null text."""
-        return pa.concat_arrays([self._encode_piece(texts[piece]) for piece in text_pieces(texts)])
-
-    def decode(self, id_lists: pa.Array) -> pa.Array:
-        """The text of each list of ids."""
-        lengths = pc.list_value_length(id_lists).fill_null(0).to_numpy()
-        return pa.concat_arrays(
-            [self._decode_piece(id_lists[piece], lengths[piece]) for piece in pieces(lengths, IDS_PER_PIECE)]
-        )
-
-    def _encode_piece(self, texts: pa.Array) -> pa.Array:
         data, text_offsets = utf8_bytes(texts)
         starts, ends, special_ids = self._find_special(data.tobytes(), text_offsets)
         cuts = word_offsets(data, np.concatenate([text_offsets, starts, ends]))
@@ -170,6 +160,14 @@ class Vocabulary:
         offsets = offsets_of(lengths[words])[np.searchsorted(cuts, text_offsets)]
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
+    def decode(self, id_lists: pa.Array) -> pa.Array:
+        """The text of each list of ids."""
+        ids = id_lists.flatten().fill_null(-1).to_numpy()
+        is_unknown = (ids < 0) | (ids >= len(self.token_bytes))
+        data, offsets = utf8_bytes(self.token_bytes.take(pa.array(ids, mask=is_unknown)))
+        spelled = binary_array(data, offsets[offsets_of(_lengths(id_lists))]).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in spelled], pa.string())
+
     def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of non-empty words laid end to end, and how many each word has."""
         cuts = np.union1d(offsets, np.flatnonzero(~self.joinable[data[:-1], data[1:]]) + 1)
@@ -185,21 +183,14 @@ class Vocabulary:
                 found += [(*hit.span(), self.special_ids[hit[0]]) for hit in pattern.finditer(data, start, end)]
         return np.array(found, np.int64).reshape(-1, 3).T
 
-    def _decode_piece(self, id_lists: pa.Array, lengths: np.ndarray) -> pa.Array:
-        ids = id_lists.flatten().fill_null(-1).to_numpy()
-        is_unknown = (ids < 0) | (ids >= len(self.token_bytes))
-        data, offsets = utf8_bytes(self.token_bytes.take(pa.array(ids, mask=is_unknown)))
-        spelled = binary_array(data, offsets[offsets_of(lengths)]).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in spelled], pa.string())
-
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``token_ids``, with no special tokens put around them, no truncation and no padding."""
     shared = SharedModel(docs.sparkSession, vocabulary)
 
     @F.arrow_udf("array<int>")
-    def bpe_encode(texts: pa.Array) -> pa.Array:
-        return shared.value.encode(texts)
+    def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(shared.value.encode, in_pieces(batches))
 
     return docs.withColumn("token_ids", bpe_encode(whole_text(text)))
 
@@ -212,8 +203,9 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
     shared = SharedModel(rows.sparkSession, vocabulary)
 
     @F.arrow_udf("string")
-    def bpe_decode(id_lists: pa.Array) -> pa.Array:
-        return shared.value.decode(id_lists)
+    def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in batches:
+            yield from (shared.value.decode(id_lists[piece]) for piece in pieces(_lengths(id_lists), IDS_PER_PIECE))
 
     return rows.withColumn("decoded", bpe_decode(quoted(token_ids)))
 
@@ -223,13 +215,17 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> D
     shared = SharedModel(docs.sparkSession, vocabulary)
 
     @F.arrow_udf("token_ids array<int>, decoded string")
-    def bpe_round_trip(texts: pa.Array) -> pa.Array:
-        ids = shared.value.encode(texts)
-        return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["token_ids", "decoded"])
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in map(shared.value.encode, in_pieces(batches)):
+            yield pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["token_ids", "decoded"])
 
     return with_fields(docs, bpe_round_trip(whole_text(text)))
 
 
+def _lengths(id_lists: pa.Array) -> np.ndarray:
+    return pc.list_value_length(id_lists).fill_null(0).to_numpy()
+
+
 def _pair_keys(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
     return lefts.astype(np.int64) << 32 | rights
 
