@@ -1,6 +1,6 @@
 import json
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
@@ -37,7 +37,14 @@ def read_in_python(value, data_type):
     return value if type(value) is expected_type else None
 
 
-@settings(max_examples=25, deadline=None, database=None, derandomize=True)
+# Each example is a Spark job, so it is large on purpose.
+@settings(
+    max_examples=25,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=[HealthCheck.data_too_large, HealthCheck.too_slow],
+)
 @given(st.lists(VALUES | st.fixed_dictionaries({"a": st.lists(VALUES), "c": VALUES}), min_size=8))
 def test_any_document_reads_as_it_does_in_python(spark, documents):
     bodies = [json.dumps(document, indent=1) for document in documents]
