@@ -9,7 +9,7 @@ to be put together again.
 from collections.abc import Mapping
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.files import Entry, literal_pattern
@@ -32,10 +32,15 @@ def read_records(spark: SparkSession, parts: Mapping[int, list[Entry]]) -> DataF
     result is safe from the files being overwritten, and a filter on ``file_no`` reads only that file.
     """
     lines = _store_lines(spark, parts)
-    # The blocks come from the driver, which already held one entry for each to plan the scan.
-    placed = lines.join(F.broadcast(_place_blocks(lines)), ["part_no", "block"]).selectExpr(
+    blocks = _measure_blocks(lines)
+    # There is one block for each input split, and Spark held a list of those to plan the scan.
+    placed = lines.join(F.broadcast(_place_blocks(spark, blocks)), ["part_no", "block"]).selectExpr(
         "*", "line_no <=> header_line AS is_header", "before + shift AS quotes"
     )
+    columns = ["file_no", "is_header", "is_valid_utf8(text) AS is_utf8", f"{_WITHOUT_RETURN} AS text"]
+    if not any(block.toggles for block in blocks):
+        return placed.selectExpr(*columns)
+
     is_fragment = F.expr("(quotes | toggle) & 1 = 1 AND NOT is_torn")
     joined = (
         placed.where(is_fragment)
@@ -45,8 +50,8 @@ def read_records(spark: SparkSession, parts: Mapping[int, list[Entry]]) -> DataF
             F.expr(r"array_join(sort_array(collect_list(struct(block, line_no, text))).text, '\n') AS text"),
         )
     )
-    columns = ["file_no", "is_header", "is_valid_utf8(text) AS is_utf8", f"{_WITHOUT_RETURN} AS text"]
-    return placed.where(~is_fragment).selectExpr(*columns).union(joined.selectExpr(*columns))
+    spanning = materialize_sized(joined.selectExpr(*columns), partition_by=["file_no"])
+    return placed.where(~is_fragment).selectExpr(*columns).unionByName(spanning)
 
 
 def _store_lines(spark: SparkSession, parts: Mapping[int, list[Entry]]) -> DataFrame:
@@ -71,27 +76,32 @@ def _store_lines(spark: SparkSession, parts: Mapping[int, list[Entry]]) -> DataF
     return materialize_sized(lines.join(F.broadcast(owners), "uri").drop("uri"), partition_by=["file_no"])
 
 
-def _place_blocks(lines: DataFrame) -> DataFrame:
-    """For each input split, the ``shift`` that turns its counts of toggles into counts within its part.
-
-    A part ``is_torn`` if a quote is not closed properly. It is broken anyway, and its lines stay
-    apart, so that a stray quote cannot pull the rest of it into one record.
-    """
+def _measure_blocks(lines: DataFrame) -> list[Row]:
+    """Each input split in order: its ``toggles``, and whether it is torn after an even or odd shift."""
     blocks = lines.groupBy("part_no", "block").agg(
         F.min("line_no").alias("first_line"),
         F.min("before").alias("first_before"),
         F.sum("toggle").alias("toggles"),
         F.array(*(F.bool_or(_is_torn(f"before + {shift}")) for shift in (0, 1))).alias("torn_by_shift"),
     )
+    return sorted(blocks.collect())
+
+
+def _place_blocks(spark: SparkSession, blocks: list[Row]) -> DataFrame:
+    """For each input split, the ``shift`` that turns its counts of toggles into counts within its part.
+
+    A part ``is_torn`` if a quote is not closed properly. It is broken anyway, and its lines stay
+    apart, so that a stray quote cannot pull the rest of it into one record.
+    """
     placed = []
-    for _, of_part in groupby(sorted(blocks.collect()), lambda block: block.part_no):
+    for _, of_part in groupby(blocks, lambda block: block.part_no):
         toggles, is_torn, rows = 0, False, []
         for block in of_part:
             shift = toggles - block.first_before
             rows.append((block.part_no, block.block, shift, None if rows else block.first_line))
             toggles, is_torn = toggles + block.toggles, is_torn or block.torn_by_shift[shift % 2]
         placed += [(*row, is_torn or toggles % 2 == 1) for row in rows]
-    return local_frame(lines.sparkSession, placed, _BLOCK_SCHEMA)
+    return local_frame(spark, placed, _BLOCK_SCHEMA)
 
 
 def _is_torn(quotes: str) -> Column:
