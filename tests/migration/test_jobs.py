@@ -20,7 +20,7 @@ def test_the_report_on_two_named_tables(spark, frame):
     target = [(1, 1000, "A", 100, 1), (2, 2000, "X", 205, None), (2, 2000, "B", 200, None)]
     target += [(3, 7, None, 295, 1), (5, 50, "A", -500, 1), (9, 90, "Z", 900, 1)]
     NamedTable(spark, f"{database}.source").replace(frame(schema, *source))
-    frame(schema, *target).write.saveAsTable(f"{database}.target")
+    frame(schema, *target).withColumnRenamed("id", " ID").write.saveAsTable(f"{database}.target")
 
     report = report_on_tables(spark, f"{database}.source", f"spark_catalog.{database}.target")
     assert_same_rows(
