@@ -9,7 +9,7 @@ decides only among the smaller documents, and the words taken stay close to the
 Random numbers are hashes of a row's content, so reruns and retried tasks agree. The ranking is a
 range sort of bare numbers, which spreads a large source over many tasks. It leaves one row per source,
 with the last ratio taken, and by that each document is decided where it lies: only sizes are shuffled,
-and no list of sources comes to the driver.
+and no list of sources is collected.
 """
 
 from collections.abc import Sequence
