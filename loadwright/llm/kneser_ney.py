@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loadwright.llm.texts import let, whole_text, words
 from loadwright.sinks.tables import Table
-from loadwright.workspace import intermediates_scope, materialize_sized, session_settings
+from loadwright.workspace import intermediates_scope, materialize_sized, short_lived_shuffles
 
 ORDER = 3
 
@@ -32,9 +32,6 @@ UNITS_PER_NAT = 1_000_000
 # The discounts for counts of 1, 2 and more, where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# Every step ends in files, so its shuffle output can go at once.
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -52,7 +49,7 @@ def train_ngram_model(trusted: DataFrame, order: int = ORDER) -> NgramModel:
         raise ValueError("Kneser-Ney smoothing needs an order of 2 or more")
     spark = trusted.sparkSession
     weights, languages = Table.scratch(spark, "ngram-weights"), Table.scratch(spark, "ngram-languages")
-    with session_settings(spark, RELEASE_SHUFFLES), intermediates_scope(spark):
+    with short_lived_shuffles(spark), intermediates_scope(spark):
         counts = _adjusted_counts(trusted.where(F.col("lang").isNotNull()), order)
         discounts = materialize_sized(_discounts(reduce(DataFrame.union, counts)))
         uniform = discounts.where("length = 1").select(
