@@ -12,11 +12,12 @@ expression. Texts are read twice and never shuffled.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwright.llm.texts import WORD, let, shares_of, total_of, unused_name, whole_text, with_fields, words
+from loadwright.llm.texts import WHITE_SPACE, let, shares_of, total_of, unused_name, whole_text, with_fields, words
 from loadwright.workspace import materialize_sized
 
 SYMBOLS = "#*$%&|<>"
@@ -30,7 +31,7 @@ _RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r"""\.,;:'"()\p{Pd}\p{Pi}\p{Pf}""")
 PROSE_SHARES = (0.78, 0.025, 0.004, 0.025, 0.001, 0.165)
 
 # A whole word of up to five letters, which is what articles, prepositions and the like look like.
-_FUNCTION_WORD = r"(?<![^\x20\x09-\x0D])[\p{L}\p{M}]{1,5}+(?![^\x20\x09-\x0D])"
+_FUNCTION_WORD = rf"(?<![^{WHITE_SPACE}])[\p{{L}}\p{{M}}]{{1,5}}+(?![^{WHITE_SPACE}])"
 _SHARE_STEPS = 10_000
 
 
@@ -69,7 +70,7 @@ def common_words(docs: DataFrame, min_words: int = Limits.min_words) -> DataFram
 
     All documents with ``min_words`` words count, and ties are broken by code point.
     """
-    is_long_enough = F.col("text").rlike(rf"\A(?:[\x20\x09-\x0D]*+{WORD}+){{{max(min_words, 1)}}}")
+    is_long_enough = F.col("text").rlike(rf"\A(?:\s*+\S++){{{max(min_words, 1)}}}")
     used = F.array_distinct(F.regexp_extract_all("text", F.lit(_FUNCTION_WORD), 0))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     return materialize_sized(
@@ -107,16 +108,19 @@ def measure(docs: DataFrame, vocabularies: DataFrame) -> DataFrame:
             "n_dup_lines": _duplicate_lines(text),
             "n_repeat_words": _repeated_words(found),
         }
-        named = [_count_of(members, rarer) for members in _RARER_CLASSES]
-        signs = F.length(rarer) - _count_of("".join(_RARER_CLASSES), rarer)
+        classes = let(
+            F.array(word_chars - F.length(rarer), *(_count_of(members, rarer) for members in _RARER_CLASSES)),
+            lambda bins: _with_others(bins, bins[0] + F.length(rarer)),
+        )
         return F.struct(
             *(total.cast("long").alias(label) for label, total in totals.items()),
-            F.array(word_chars - F.length(rarer), *named, signs, F.size(found)).alias("char_histogram"),
+            F.array_append(classes, F.size(found)).alias("char_histogram"),
             _word_histogram(found, vocabulary["common_words"]).alias("word_histogram"),
         )
 
     # A cheap first search leaves few characters for the searches by Unicode class.
-    rarer_chars = F.regexp_replace(F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", ""), f"[{_SMALL_LETTERS}]+", "")
+    unusual = F.regexp_replace(text, f"[{ascii_lowercase}{WHITE_SPACE}]+", "")
+    rarer_chars = F.regexp_replace(unusual, f"[{_SMALL_LETTERS}]+", "")
     packed = vocabularies.select(F.struct("lang", "common_words").alias(name))
     joined = docs.join(packed, F.col("lang") == vocabulary["lang"], "left")
     measures = let(words(text), lambda found: let(rarer_chars, lambda rarer: counts(found, rarer)))
@@ -197,25 +201,26 @@ def _count_of(members: str, characters: Column) -> Column:
     return F.length(F.regexp_replace(characters, f"[^{members}]+", ""))
 
 
+def _with_others(bins: Column, total: Column) -> Column:
+    """Add a last bin for what the others leave of ``total``."""
+    return F.array_append(bins, (total - total_of(bins)).cast("int"))
+
+
 def _word_histogram(found: Column, common: Column) -> Column:
-    """The words that are short enough are written as one string, in which a bin is counted by a plain
-    search. That is several times faster than comparing each word with each common one."""
+    """Each word is looked up once, in one string of all common words, which is faster than in their array."""
 
-    def framed(parts: Column) -> Column:
-        return F.concat(F.lit("\t"), F.concat_ws(" \t", parts), F.lit(" "))
+    def numbers_in(listed: Column) -> Column:
+        return F.array_remove(F.transform(found, lambda word: F.find_in_set(word, listed)), 0)
 
-    def occurrences(spelled: Column, word: Column) -> Column:
-        removed = F.octet_length(spelled) - F.octet_length(F.replace(spelled, word))
-        return removed / F.octet_length(word)
+    def tally(numbers: Column) -> Column:
+        return F.transform(common, lambda _, place: F.size(numbers) - F.size(F.array_remove(numbers, place + 1)))
 
-    longest = F.array_max(F.transform(common, lambda word: F.octet_length(word)))
-    short = let(longest, lambda most: F.filter(found, lambda word: F.octet_length(word) <= most))
-    counts = let(framed(short), lambda spelled: F.transform(common, lambda word: occurrences(spelled, framed(word))))
-    return let(counts, lambda bins: F.array_append(bins, F.size(found) - total_of(bins))).cast("array<int>")
+    bins = let(let(F.concat_ws(",", common), numbers_in), tally)
+    return let(bins, lambda counts: _with_others(counts, F.size(found)))
 
 
 def _duplicate_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
     return let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
@@ -233,18 +238,20 @@ def _repeated_words(found: Column) -> Column:
         start = packed.bitwiseAND(2**31 - 1).cast("int")
         return F.struct(F.concat_ws(" ", F.slice(found, start + 1, 3)).alias("words"), start.alias("start"))
 
-    suspects = F.array_distinct(_recurring(F.transform(found, hashed), lambda packed: F.shiftright(packed, 31)))
+    suspects = _recurring(F.transform(found, hashed), lambda packed: F.shiftright(packed, 31))
     starts = _recurring(F.transform(suspects, spelled), lambda suspect: suspect["words"])["start"]
-    covered = F.transform(F.array_distinct(starts), lambda start: F.array(start, start + 1, start + 2))
+    covered = F.transform(starts, lambda start: F.array(start, start + 1, start + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
 def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items whose key another item has too, each once or twice. Items must sort by their key."""
+    """The items whose key another item has too. Items must sort by their key."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        def recurs(item: Column, place: Column) -> Column:
+            before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
 
-    def equal_neighbours(ordered: Column) -> Column:
-        following = F.slice(ordered, 2, F.size(ordered))
-        pairs = F.zip_with(ordered, following, lambda one, other: F.when(key(one) == key(other), F.array(one, other)))
-        return F.flatten(F.array_compact(pairs))
+        return F.filter(ordered, recurs)
 
-    return let(F.sort_array(items), equal_neighbours)
+    return let(F.sort_array(items), beside_an_equal)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.scalars import quoted
 
-WORD = r"[^\x20\x09-\x0D]+"
+# ASCII white space, one by one: Java looks listed characters up in a table, but tests ranges in turn.
+WHITE_SPACE = r" \t\n\x0B\f\r"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -17,7 +18,7 @@ def whole_text(column: str = "text") -> Column:
 
 def words(text: Column) -> Column:
     """The runs of characters other than ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(text, f"[{WHITE_SPACE}]"), "")
 
 
 def row_key(docs: DataFrame) -> Column:
