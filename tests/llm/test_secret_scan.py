@@ -27,7 +27,7 @@ PIECES = st.sampled_from([*" :=\"'\n😀", "TOKEN", "api_key", "ſecret", "AKIA"
 
 def plain_spans(text: str) -> list[tuple]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in PLAIN_PATTERNS
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -53,6 +53,12 @@ def test_the_query_digests_the_plain_findings_and_leaves_prose_alone(spark, medi
     assert_same_rows(queries.secret_findings(spark, medium_dir), map(expected, docs))
 
 
+def test_an_assignment_spans_its_name_too_but_only_its_value_is_redacted(documents):
+    scanned = scan_secrets(documents(document(1, '😀 "API_Key" : "0123456789abcdef" end')), starter_model()).first()
+    assert [span[:3] for span in scanned.spans] == [("assign", 3, 31), ("hex", 15, 31)]
+    assert scanned.redacted == '😀 "API_Key" : "[SECRET]" end'
+
+
 def test_the_network_adds_what_the_patterns_miss_and_reads_the_context(documents):
     value = "q7Zr2LmX9vTb4KpW8sYd3NcH6uJf1AeG5oRi"
     cases = {
