@@ -117,8 +117,10 @@ def merge_localities(
     )
     stored = table.read_or_empty(SCHEMAS["localities"]).select(*LOCALITY_COLUMNS)
     met = materialize(stored.join(firsts, key, "full"))
+    # The planner sizes these rows by the compressed responses, and would broadcast millions of them.
+    taken = met.select(*place).hint("merge")
     quarantine.replace(
-        incoming.join(met.select(*place), place, "left_anti").selectExpr(
+        incoming.join(taken, place, "left_anti").selectExpr(
             "*", "if(city IS NULL OR state_code IS NULL, 'null_key', 'repeated') AS reason"
         )
     )

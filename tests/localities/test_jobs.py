@@ -9,6 +9,7 @@ from loadwright.plans.localities.fetch import Endpoint, fetch_places
 from loadwright.plans.localities.load import load_localities, merge_localities
 from loadwright.plans.localities.state_model import predict_states
 from loadwright.sources.http import Service
+from loadwright.workspace import materialize_sized
 from tests.compare import assert_same_rows, sql_rows
 from tests.odd_data import MONDAY
 from tests.support import Stopped
@@ -80,6 +81,21 @@ def test_merging_again_changes_no_row(spark, odd_dir, new_table):
     assert {row.reason for row in quarantine.read().collect()} == {"null_key", "repeated"}
 
 
+def test_a_merge_sets_rows_aside_without_broadcasting_the_merged_cities(frame, new_table, monkeypatch, capsys):
+    quarantine = new_table("quarantine")
+    replace = quarantine.replace
+
+    def explained(rows):
+        rows.explain()
+        replace(rows)
+
+    monkeypatch.setattr(quarantine, "replace", explained)
+    responses = map(materialize_sized, one_state_each(frame, A=["Twice", None, "Once", "Twice"]))
+    merge_localities(*responses, new_table("localities"), quarantine)
+    assert "Broadcast" not in capsys.readouterr().out
+    assert_same_rows(quarantine.read().select("city_pos", "reason"), [(2, "null_key"), (4, "repeated")])
+
+
 def test_repairing_again_changes_no_state(spark, odd_dir, new_table):
     users, localities = queries.users_and_localities(spark, odd_dir)
     corrected, review = new_table("corrected"), new_table("review")
