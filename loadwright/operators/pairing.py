@@ -137,7 +137,8 @@ class Pairing:
         return stack(parts)
 
     def _target_keys(self) -> DataFrame:
-        return self.target.where(self.has_key()).select(*self.keys).distinct()
+        """Always merged in, never broadcast: keys that look small on disk make a huge hash table."""
+        return self.target.where(self.has_key()).select(*self.keys).distinct().hint("merge")
 
     def _ordinary_pairs(
         self, busy: BusyKeys, columns: Sequence[str], keep_missing: bool

@@ -48,6 +48,17 @@ def test_a_crowded_id_adds_no_scan_of_the_inputs(spark, small_dir, tmp_path, as_
     assert [plan.count(name) for name in ("left_input", "right_input")] == [1, 1]
 
 
+@pytest.mark.parametrize("null_ids", [0, 5_000])
+def test_the_targets_keys_are_not_broadcast_however_small_they_look(spark, capsys, null_ids):
+    source = spark.range(-null_ids, 100).selectExpr("if(id < 0, NULL, id) AS id")
+    pairing = Pairing(source, spark.range(90))
+    assert bool(pairing.busy[0]) == bool(null_ids)
+    for lost in (pairing.missing(), pairing.marked([]).where("is_missing")):
+        assert len(lost.collect()) == null_ids + 10
+        lost.explain()
+        assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_records_are_flattened_without_a_shuffle_from_bodies_parsed_once(plan_of):
     plan = plan_of("flatten_nested")
     assert "Exchange" not in operators(plan)
