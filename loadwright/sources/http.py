@@ -5,11 +5,12 @@ import threading
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import ExitStack, closing
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
+from itertools import repeat
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -43,7 +44,10 @@ class Service:
     """
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        """A chance to join a ``context`` column to the requests before they are sent."""
+        """A chance to join a ``context`` column to the requests before they are sent.
+
+        ``land`` prepares a run's requests once, and may hold them in the scratch folder until it ends.
+        """
         return requests
 
     @staticmethod
@@ -93,22 +97,7 @@ def fetch(requests: DataFrame, service: Service, policy: CallPolicy = CallPolicy
     call that raises or runs out of time has a null status and never fails the job. Every action on
     the result calls the service again, so write it once; ``land`` does.
     """
-    tasks = min(policy.max_in_flight, shuffle_width(requests))
-    threads = policy.max_in_flight // tasks
-    schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER_SCHEMA)])
-    arrow_schema, send = to_arrow_schema(schema), service.send
-
-    def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = threads * _ANSWERS_PER_THREAD
-        answer = partial(_answer, start=partial(_start, send, threading.local(), policy), policy=policy)
-        with ThreadPoolExecutor(threads) as askers:
-            for batch in batches:
-                for start in range(0, batch.num_rows, step):
-                    answers = askers.map(answer, batch.slice(start, step).to_pylist())
-                    yield pa.RecordBatch.from_pylist(list(answers), arrow_schema)
-
-    spread = service.prepare(requests).repartition(tasks, *requests.columns)
-    return spread.mapInArrow(answer_all, schema)
+    return _send_prepared(service.prepare(requests), requests.schema, service.send, policy)
 
 
 def land(
@@ -132,48 +121,109 @@ def land(
         requests = requests.join(landed.where(of_run), list(keys), "left_anti").select(*requests.columns)
         next_id += landed.agg(F.coalesce(F.max("response_id"), F.lit(0))).scalar()
     with intermediates_scope(table.spark):
-        pending = requests.withColumns({"run_no": F.lit(run_no), "response_id": next_id})
-        for due in _waves(materialize_sized(pending), policy.requests_per_commit, 0 if table.exists() else 1):
-            table.append(annotate(fetch(due, service, policy)))
+        pending = materialize_sized(requests.withColumns({"run_no": F.lit(run_no), "response_id": next_id}))
+        for due in _waves(pending, service, policy.requests_per_commit, 0 if table.exists() else 1):
+            table.append(annotate(_send_prepared(due, pending.schema, service.send, policy)))
     return table.read().where(of_run)
 
 
-def _waves(pending: DataFrame, size: int, fewest: int) -> list[DataFrame]:
-    """The requests in waves of about ``size``, each of which reads only its own files."""
-    count = max(math.ceil(pending.count() / size), fewest)
+def _waves(pending: DataFrame, service: Service, size: int, fewest: int) -> list[DataFrame]:
+    """The prepared requests in waves of about ``size``, each of which reads only its own files.
+
+    All are prepared together, since that may join a table that grows with the number of waves.
+    """
+    count, prepared = max(math.ceil(pending.count() / size), fewest), service.prepare(pending)
     if count <= 1:
-        return [pending] * count
+        return [prepared] * count
     wave = F.pmod(F.xxhash64("response_id"), F.lit(count))
-    dealt = materialize_sized(pending.withColumn("wave", wave).hint("rebalance", "wave"), partition_by=["wave"])
+    dealt = materialize_sized(prepared.withColumn("wave", wave).hint("rebalance", "wave"), partition_by=["wave"])
     return [dealt.where(F.col("wave") == number).drop("wave") for number in range(count)]
 
 
-def _start(send: Callable, asker: threading.local, policy: CallPolicy, call: Call) -> Future:
-    """Wait for the asker's last call to end, then begin this one on a thread of its own.
+def _send_prepared(prepared: DataFrame, request_schema: StructType, send: Callable, policy: CallPolicy) -> DataFrame:
+    """The requests' own columns with their answers."""
+    tasks = min(policy.max_in_flight, shuffle_width(prepared))
+    threads = policy.max_in_flight // tasks
+    schema = StructType([*request_schema, *StructType.fromDDL(_ANSWER_SCHEMA)])
+    arrow_schema = to_arrow_schema(schema)
 
-    So no call is queued, and its time limit runs only while it is really under way.
+    def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = threads * _ANSWERS_PER_THREAD
+        with ExitStack() as opened, ThreadPoolExecutor(threads) as watchers:
+            lines = [opened.enter_context(closing(_Line(send, policy))) for _ in range(threads)]
+            for batch in batches:
+                for start in range(0, batch.num_rows, step):
+                    due = batch.slice(start, step).to_pylist()
+                    list(watchers.map(_Line.answer, lines, repeat(iter(due))))
+                    yield pa.RecordBatch.from_pylist(due, arrow_schema)
+
+    return prepared.repartition(tasks, *request_schema.names).mapInArrow(answer_all, schema)
+
+
+class _Line:
+    """Room for one call in flight.
+
+    Starting or waking a thread costs more than a quick call. So one thread makes call after call, and
+    is replaced only when it overruns. A time limit runs only while its call is really under way.
     """
-    if hasattr(asker, "last_call"):
-        wait([asker.last_call], policy.linger_s)
-    caller = ThreadPoolExecutor(1)
-    asker.last_call = caller.submit(send, call)
-    caller.shutdown(wait=False)
-    return asker.last_call
-
-
-def _answer(request: dict, start: Callable[[Call], Future], policy: CallPolicy) -> dict:
-    """The request with the outcome of its last attempt."""
-    url, json_body, context = map(request.get, ("url", "json_body", "context"))
-    for attempt in range(1, policy.retries + 2):
-        if attempt > 1:
-            time.sleep(policy.backoff_s * 2 ** (attempt - 2))
-        status = body = failure = None
-        call = start(Call(url, json_body, attempt, policy.timeout_s, context))
-        try:
-            status, body = call.result(policy.timeout_s)
-        except Exception as error:
-            failure = f"{type(error).__name__}: {error}"
-        if status == 200:
-            break
-    now = datetime.now(UTC).replace(tzinfo=None)
-    return dict(request, calls=attempt, fetched_at=now, status=status, body=body, failure=failure)
+
+    def __init__(self, send: Callable, policy: CallPolicy):
+        self._send, self._policy, self._lock = send, policy, threading.Lock()
+        self._caller, self._deadline = ThreadPoolExecutor(1), math.inf
+        self._given_up: Future | None = None
+
+    def answer(self, requests: Iterator[dict]) -> None:
+        """Add its answer to each request that this line takes. Other lines may share the iterator."""
+        attempts, outcome = _attempts(requests, self._policy), None
+        while True:
+            work = self._caller.submit(self._call_in_turn, self._caller, attempts, outcome)
+            if self._ends_in_time(work):
+                return work.result()
+            self._given_up, outcome = work, _failed(TimeoutError())
+
+    def close(self) -> None:
+        self._caller.shutdown(wait=False)
+
+    def _call_in_turn(self, caller: ThreadPoolExecutor, attempts: Generator, outcome: tuple | None) -> None:
+        while call := attempts.send(outcome):
+            if self._given_up:
+                wait([self._given_up], self._policy.linger_s)
+            self._given_up, self._deadline = None, time.monotonic() + call.timeout_s
+            try:
+                status, body = self._send(call)
+                outcome = status, body, None
+            except Exception as error:
+                outcome = _failed(error)
+            with self._lock:
+                if caller is not self._caller:
+                    return
+                self._deadline = math.inf
+
+    def _ends_in_time(self, work: Future) -> bool:
+        """Wait for the caller to finish, or replace it as soon as one of its calls overruns."""
+        while wait([work], min(self._deadline - time.monotonic(), self._policy.timeout_s)).not_done:
+            with self._lock:
+                if self._deadline <= time.monotonic():
+                    self.close()
+                    self._caller, self._deadline = ThreadPoolExecutor(1), math.inf
+                    return False
+        return True
+
+
+def _attempts(requests: Iterator[dict], policy: CallPolicy) -> Generator[Call | None, tuple, None]:
+    """Yield each call to make, and None at the end. A request gets the last outcome sent back for it."""
+    for request in requests:
+        url, json_body, context = map(request.get, ("url", "json_body", "context"))
+        for attempt in range(1, policy.retries + 2):
+            if attempt > 1:
+                time.sleep(policy.backoff_s * 2 ** (attempt - 2))
+            status, body, failure = yield Call(url, json_body, attempt, policy.timeout_s, context)
+            if status == 200:
+                break
+        now = datetime.now(UTC).replace(tzinfo=None)
+        request.update(calls=attempt, fetched_at=now, status=status, body=body, failure=failure)
+    yield None
+
+
+def _failed(error: Exception) -> tuple[None, None, str]:
+    return None, None, f"{type(error).__name__}: {error}"

@@ -1,6 +1,7 @@
 """No test here opens a connection: the services and their answers are made up."""
 
 import io
+import threading
 import time
 import urllib.error
 import urllib.request
@@ -9,6 +10,7 @@ from itertools import accumulate
 import pytest
 
 from loadwright.sources.http import Call, CallPolicy, Service, fetch, land
+from loadwright.sources.replay import RecordedService
 from tests.compare import assert_same_rows
 from tests.support import Stopped
 
@@ -107,6 +109,42 @@ def test_a_restart_calls_only_for_what_has_not_landed(spark, tmp_path, new_table
     assert len({row.response_id for row in landed}) == len(landed) == 30
 
 
+def test_recordings_are_read_once_however_many_waves_there_are(spark, new_table):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    recorded = spark.range(30).selectExpr("id", "id response_id", "0 fetched_at", "200 status", "string(id) body")
+    service, table = RecordedService(recorded.mapInArrow(counted, recorded.schema), ["id"]), new_table("answers")
+    landed = land(requests(spark, 30), ["id"], service, table, CallPolicy(requests_per_commit=10))
+    assert_same_rows(landed.select("id", "body"), [(number, str(number)) for number in range(30)])
+    assert (len(table.folders()), rows_read.value) == (3, 30)
+    assert "context" not in landed.columns
+
+
+def test_calls_that_end_in_time_share_a_thread_but_not_a_time_limit(spark):
+    def send(_):
+        time.sleep(0.1)
+        return 200, str(threading.get_native_id())
+
+    answers = fetch(requests(spark, 20), service_that(send), CallPolicy(timeout_s=1, max_in_flight=1)).collect()
+    assert [answer.status for answer in answers] == [200] * 20
+    assert len({answer.body for answer in answers}) == 1
+
+
+def test_a_late_answer_is_not_taken_for_that_of_the_next_call(spark):
+    def send(call):
+        time.sleep(1.2 if call.attempt == 1 else 0.4)
+        return 200, f"{call.url}/{call.attempt}"
+
+    policy = CallPolicy(timeout_s=1, max_in_flight=1, retries=1, backoff_s=0, linger_s=0)
+    answers = fetch(requests(spark, 2), service_that(send), policy)
+    assert_same_rows(answers.select("id", "calls", "body"), [(0, 2, "0/2"), (1, 2, "1/2")])
+
+
 class Answer(io.BytesIO):
     status = 200
 
