@@ -102,6 +102,17 @@ def test_held_out_junk_is_more_perplexing_than_held_out_prose(spark, medium_dir)
     assert kept[1] >= 0.95 and kept[0] <= 0.5
 
 
+def test_the_query_trains_on_every_trusted_document(spark, documents, frame, tmp_path):
+    texts = [f"the word{number}" for number in range(1_200)]
+    docs = documents(*(document(number, text) for number, text in enumerate(texts)))
+    labels = frame("doc_id bigint, quality int, toxic int", *((number, 1, 0) for number in range(len(texts))))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+
+    found = [row.perplexity for row in queries.perplexity_quality(spark, str(tmp_path)).collect()]
+    assert found == pytest.approx([TextbookModel(texts, 3).perplexity(texts[0])] * len(texts), rel=1e-4)
+
+
 def test_the_query_scores_every_document(spark, small_dir):
     verdicts = queries.perplexity_quality(spark, small_dir)
     assert verdicts.where("perplexity > 1").count() == corpus_table(spark, small_dir, "documents").count()
