@@ -1,9 +1,11 @@
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
-from loadwright.llm import queries
+from loadwright import workspace
+from loadwright.llm import kneser_ney, perplexity, queries
 from loadwright.llm.kneser_ney import FALLBACK_DISCOUNTS, train_ngram_model
 from loadwright.llm.perplexity import keep_by_quantile, score_perplexity, trusted_documents
 from loadwright.llm.tables import corpus_table
@@ -116,3 +118,34 @@ def test_the_query_trains_on_every_trusted_document(spark, documents, frame, tmp
 def test_the_query_scores_every_document(spark, small_dir):
     verdicts = queries.perplexity_quality(spark, small_dir)
     assert verdicts.where("perplexity > 1").count() == corpus_table(spark, small_dir, "documents").count()
+
+
+@pytest.fixture
+def in_passes(monkeypatch) -> None:
+    """Train and score even the smallest input in three passes."""
+    monkeypatch.setattr(kneser_ney, "TOKENS_PER_PASS", 1)
+    monkeypatch.setattr(perplexity, "TEXT_BYTES_PER_PASS", 1)
+    for module in (kneser_ney, perplexity):
+        monkeypatch.setattr(module, "MAX_PASSES", 3)
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_passes_lose_and_repeat_nothing(documents, in_passes, order):
+    texts = [*(prose(seed) for seed in range(20)), "", "", "One", "One", "One two"]
+    docs = [document(number, text) for number, text in enumerate([texts[0], texts[0], "One two", prose(50), prose(51)])]
+    model = train_ngram_model(documents(*(document(0, text) for text in texts)), order)
+
+    found = [row.perplexity for row in score_perplexity(documents(*docs), model, 50).orderBy("doc_id").collect()]
+    textbook = TextbookModel(texts, order)
+    assert found == pytest.approx([textbook.perplexity(text) for _, text, *_ in docs], rel=1e-5)
+
+
+def test_a_model_and_its_scores_leave_few_bytes_per_word_on_disk(spark, documents, tmp_path, monkeypatch):
+    # Made-up texts in which hardly a pair of words repeats, which makes the model as large as it gets.
+    draw = random.Random(0)
+    texts = [" ".join(f"w{draw.randrange(5_000)}" for _ in range(1_000)) for _ in range(200)]
+    docs = documents(*(document(number, text) for number, text in enumerate(texts)))
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+
+    assert score_perplexity(docs, train_ngram_model(docs), 0).where("perplexity > 1").count() == len(texts)
+    assert 0 < sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) / 200_000 < 16
