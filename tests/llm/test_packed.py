@@ -3,7 +3,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from loadwright.llm.packed import distinct, pack, unpack
+from loadwright.llm.packed import HashIndex, Run, distinct, pack, sharded, summed, unpack
 
 
 @given(arrays(np.uint64, st.tuples(st.integers(1, 4), st.integers(0, 20))), st.booleans())
@@ -17,3 +17,38 @@ def test_distinct_keys_come_in_order_even_if_only_their_low_bits_differ(keys):
     keys = np.concatenate([keys, keys ^ 1])
     for ours, theirs in zip(distinct(keys), np.unique(keys, return_inverse=True), strict=True):
         assert np.array_equal(ours, theirs)
+
+
+@given(arrays(st.sampled_from(["u1", "u2", "u4", "u8"]), st.tuples(st.integers(1, 4), st.integers(0, 20))))
+def test_a_run_gives_the_chosen_cells_of_a_table_of_any_width(table):
+    rows = np.arange(0, table.shape[1], 3)
+    for stored in (table, np.sort(table)):
+        run = Run(pack(stored))
+        assert [run.column(number, rows).tolist() for number in range(len(stored))] == stored[:, rows].tolist()
+
+
+@given(arrays(np.uint64, st.integers(0, 50)), arrays(np.uint64, st.integers(0, 50)))
+def test_an_index_finds_exactly_its_hashes_however_they_cluster(hashes, others):
+    known = np.unique(np.concatenate([hashes, hashes ^ 2, hashes ^ 4, hashes ^ 8]))
+    wanted = np.concatenate([others, known[::-1], known ^ 1])
+    ours, theirs = HashIndex(known).matches(wanted)
+    assert ours.tolist() == [place for place, key in enumerate(wanted) if key in known]
+    assert np.array_equal(known[theirs], wanted[ours])
+
+
+@given(arrays(np.uint64, st.integers(0, 50)))
+def test_every_repeat_of_a_key_is_summed(keys):
+    keys = np.concatenate([keys, keys ^ 1, keys[::2]])
+    amounts = np.arange(len(keys), dtype=np.uint64)
+    found, (carried, sums) = summed(keys, np.stack([keys, amounts]), 1)
+    assert found.tolist() == carried.tolist() == sorted(set(keys.tolist()))
+    assert sums.tolist() == [amounts[keys == key].sum() for key in found]
+
+
+@given(st.integers(1, 40))
+def test_hashes_beside_a_border_go_to_their_own_shard(shards):
+    borders = [shard * 2**32 // shards + step << 32 for shard in range(shards) for step in (0, 1)]
+    hashes = np.array(sorted({(border + step) % 2**64 for border in borders for step in (-1, 0)}), np.uint64)
+    runs = sharded(hashes, hashes, shards).to_pylist()
+    found = [(key, row["shard"]) for row in runs for key in unpack(row["run"])[0].tolist()]
+    assert found == [(key, (key >> 32) * shards >> 32) for key in hashes.tolist()]

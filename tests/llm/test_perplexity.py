@@ -140,6 +140,14 @@ def test_passes_lose_and_repeat_nothing(documents, in_passes, order):
     assert found == pytest.approx([textbook.perplexity(text) for _, text, *_ in docs], rel=1e-5)
 
 
+@pytest.mark.parametrize("frequent_grams", [0, 50])
+def test_counts_may_outgrow_a_byte_only_once_the_passes_are_added_up(documents, in_passes, frequent_grams):
+    texts = [f"the word{number} ends" for number in range(450)]
+    model = train_ngram_model(documents(*(document(0, text) for text in texts)))
+    found = score_perplexity(documents(document(0, texts[0])), model, frequent_grams).first().perplexity
+    assert found == pytest.approx(TextbookModel(texts, 3).perplexity(texts[0]), rel=1e-5)
+
+
 def test_a_model_and_its_scores_leave_few_bytes_per_word_on_disk(spark, documents, tmp_path, monkeypatch):
     # Made-up texts in which hardly a pair of words repeats, which makes the model as large as it gets.
     draw = random.Random(0)
