stream_payment_dedup: scan each stored batch once

Symptom: Deduplicating 1.6 million receipts read 11.1 million rows.
Evidence: Each batch was stored with an extra marker row for every new payment, then scanned three times and joined with itself.
Fix: Mark only the payments known from earlier batches, and settle receipts and markers in one grouping over one scan. The state is unchanged, and copies still combine before each shuffle.
Effect: at 1 GB of input CPU 984 -> 762 s, shuffle 2.30 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.18 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 3884 -> 3122 s, shuffle 13.78 -> 10.16 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 13.07 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1455 -> 1462 s, shuffle 5.29 -> 4.65 GB, spill 5.14 -> 6.60 GB, read 3.26 -> 2.35 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 2919 -> 1812 MB.

@@ -34,23 +34,23 @@ def deduplicate(
     payments = receipts.select(*PAYMENT_FIELDS, F.unhex(digest(spelled)).alias("digest"))
     # Unlike dropDuplicates, an aggregation combines copies before the shuffle. In a stream the
     # current timestamp is the batch's own, and a replayed batch keeps it.
-    new_digests = (
+    known_digests = (
         payments.where("payment_id IS NOT NULL")
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("digest")
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
+        .agg(F.expr("min(batch_time) < max(batch_time) AS is_known"))
+        .where("is_known")
     )
 
     def write(batch: DataFrame, tag: str) -> None:
-        batch = materialize_sized(batch)
-        firsts = batch.where("payment_id IS NOT NULL").dropDuplicates(["digest"])
-        passed = firsts.join(batch.where("is_new"), "digest", "left_semi").unionByName(
-            batch.where("payment_id IS NULL AND is_new IS NULL")
-        )
+        # A receipt without an id is a group of its own, by a number that is fixed before the shuffle.
+        own_no = F.when(F.expr("payment_id IS NULL AND is_known IS NULL"), F.monotonically_increasing_id())
+        batch = materialize_sized(batch.withColumn("own_no", own_no))
+        # The row that marks a digest as known outranks its receipts, and so holds them back.
+        passed = latest_per_key(batch, ["digest", "own_no"], ["is_known"]).where("is_known IS NULL")
         append_once(passed.select(*PAYMENT_FIELDS), output, tag)
 
-    return start(stack([payments, new_digests]), write, checkpoint, poll, mode="update")
+    return start(stack([payments, known_digests]), write, checkpoint, poll, mode="update")
 
 
 def keep_totals(

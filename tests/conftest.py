@@ -97,6 +97,24 @@ def stop_at_publish(monkeypatch) -> Callable[..., None]:
     return arm
 
 
+@pytest.fixture
+def write_plans(monkeypatch, capsys) -> Callable[[Table], list[str]]:
+    """A list that receives the physical plan of each later write to a table."""
+
+    def watch(table: Table) -> list[str]:
+        stage, plans = table.stage, []
+
+        def explaining(rows: DataFrame, *args):
+            rows.explain()
+            plans.append(capsys.readouterr().out)
+            return stage(rows, *args)
+
+        monkeypatch.setattr(table, "stage", explaining)
+        return plans
+
+    return watch
+
+
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
     """Plan as for tables of which none can be broadcast and no partitions merged."""
