localities_merge: find repeats in the merge's own shuffle

Symptom: Merging 4 MB of responses wrote and read 86 MB of shuffle.
Evidence: 29 MB of it was an anti join that shuffled every incoming and every merged city again, to find 5,405 rows for the quarantine.
Fix: Rank the cities in the shuffle by key that the merge needs anyway, and quarantine the repeats from there. Null keys and later copies of a busy key are set aside before it, so they crowd no task; that broadcasts one row per busy key, 1,000 at most.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 355 -> 328 s, shuffle 1.02 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 987 -> 735 s, shuffle 6.25 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 320 -> 318 s, shuffle 1.02 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -1,15 +1,16 @@
 """Storing localities: country by country under constraints, or as a merge that keeps old ids."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwright.functions.scalars import total
+from loadwright.functions.scalars import all_of, holds, total
 from loadwright.operators.numbering import number_rows, running_totals
 from loadwright.operators.shaping import stack
-from loadwright.operators.skew import lookup
+from loadwright.operators.skew import BusyKeys, lookup
 from loadwright.plans.localities.places import (
     CITIES_FEED,
     STATES_FEED,
@@ -108,29 +109,28 @@ def merge_localities(
     this run's incoming rows that have a null in the key or repeat an earlier one.
     """
     key, place = ["country", "state_code", "city"], ["country", "state_pos", "city_pos"]
-    incoming = materialize(city_rows(states_with_cities(state_responses, city_responses)))
-    firsts = (
-        incoming.dropna(subset=key)
-        .groupBy(*key)
-        .agg(F.expr("min(struct(state_pos, city_pos, state AS new_state)) AS first"))
-        .select(*key, "first.*")
-    )
+    incoming = city_rows(materialize(states_with_cities(state_responses, city_responses)))
+    contenders, ruled_out = _split_contenders(incoming, key, place)
+    ranked = contenders.withColumn("is_repeat", F.row_number().over(Window.partitionBy(*key).orderBy(*place)) > 1)
     stored = table.read_or_empty(SCHEMAS["localities"]).select(*LOCALITY_COLUMNS)
-    met = materialize(stored.join(firsts, key, "full"))
-    # The planner sizes these rows by the compressed responses, and would broadcast millions of them.
-    taken = met.select(*place).hint("merge")
-    quarantine.replace(
-        incoming.join(taken, place, "left_anti").selectExpr(
-            "*", "if(city IS NULL OR state_code IS NULL, 'null_key', 'repeated') AS reason"
-        )
+    # The repeats pass through the join too, so that one shuffle by key serves merge and quarantine.
+    met = materialize(
+        stored.withColumnRenamed("state", "old_state")
+        .join(ranked, key, "full")
+        .withColumn("state", F.coalesce("state", "old_state"))
+        .drop("old_state")
     )
+    # A repeat comes out of the join once for each stored row of its key.
+    repeats = met.where("is_repeat").select(*incoming.columns).distinct()
+    reason = "if(city IS NULL OR state_code IS NULL, 'null_key', 'repeated') AS reason"
+    quarantine.replace(stack([ruled_out, repeats]).selectExpr(*place, "state", "state_code", "city", reason))
 
+    merged = met.where("is_repeat IS NOT true").drop("is_repeat")
     highest_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    inserted = number_rows(met.where("id IS NULL"), place, "new_no")
+    inserted = number_rows(merged.where("id IS NULL").drop("id"), place, "new_no")
     table.replace(
-        stack([met.where("id IS NOT NULL"), inserted])
+        stack([merged.where("id IS NOT NULL"), inserted])
         .withColumn("id", F.coalesce("id", F.col("new_no") + highest_id))
-        .withColumn("state", F.coalesce("new_state", "state"))
         .selectExpr(
             *LOCALITY_COLUMNS,
             """CASE WHEN new_no IS NOT NULL THEN 'inserted' WHEN city_pos IS NULL THEN 'unseen'
@@ -138,3 +138,18 @@ def merge_localities(
         )
     )
     return table.read()
+
+
+def _split_contenders(cities: DataFrame, key: Sequence[str], place: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The cities that may be the first of their key, and those that are ruled out without being shuffled.
+
+    These have a null in the key or are later copies of a busy key, either of which would crowd one
+    task. Only the first place of each busy key is broadcast, so ``MAX_BUSY_KEYS`` rows at most.
+    """
+    keyed, own_place = cities.dropna(subset=key), F.struct(*place)
+    (busy,) = BusyKeys.find(key, keyed)
+    firsts = keyed.where(busy.is_busy()).groupBy(*key).agg(F.min(own_place).alias("first_place"))
+    compared = cities.join(F.broadcast(firsts), list(key), "left")
+    has_key = all_of(F.col(name).isNotNull() for name in key)
+    contends = has_key & ~holds(own_place > F.col("first_place"))
+    return compared.where(contends).drop("first_place"), compared.where(~contends).drop("first_place")

@@ -3,13 +3,13 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from loadwright.plans.localities import queries, sql
+from loadwright.plans.localities import load, queries, sql
 from loadwright.plans.localities.consistency import repair_states
 from loadwright.plans.localities.fetch import Endpoint, fetch_places
 from loadwright.plans.localities.load import load_localities, merge_localities
 from loadwright.plans.localities.state_model import predict_states
 from loadwright.sources.http import Service
-from loadwright.workspace import materialize_sized
+from loadwright.workspace import materialize, materialize_sized
 from tests.compare import assert_same_rows, sql_rows
 from tests.odd_data import MONDAY
 from tests.support import Stopped
@@ -96,6 +96,53 @@ def test_a_merge_sets_rows_aside_without_broadcasting_the_merged_cities(frame, n
     assert_same_rows(quarantine.read().select("city_pos", "reason"), [(2, "null_key"), (4, "repeated")])
 
 
+def test_a_merge_finds_the_rows_to_set_aside_without_another_join(frame, new_table, write_plans, as_if_huge):
+    quarantine = new_table("quarantine")
+    plans = write_plans(quarantine)
+    merge_localities(*one_state_each(frame, A=["Twice", None, "Once", "Twice"]), new_table("localities"), quarantine)
+    (plan,) = plans
+    assert [plan.count(name) for name in ("Exchange", "Join")] == [1, 0]
+
+
+@pytest.mark.parametrize("copies", [2, 9], ids=["ordinary", "busy"])
+def test_a_merge_keeps_odd_stored_rows_and_sets_each_repeat_aside_once(frame, new_table, touchy_skew, copies):
+    table, quarantine = new_table("localities"), new_table("quarantine")
+    stored = [(3, "Ash"), (3, "Ash"), (4, "Ash"), (5, None), (6, "Gone")]
+    table.replace(frame("localities", *((*row, "Old", "N", "A") for row in stored)))
+    cities = [None] * copies + ["Elm", "Ash"] * copies + [""]
+
+    merged = merge_localities(*one_state_each(frame, A=cities, B=[], C=["Ash"]), table, quarantine)
+    assert_same_rows(
+        merged.select("id", "city", "state", "merge_result"),
+        [
+            *((*row, "North", "matched") for row in stored[:3]),
+            *((*row, "Old", "unseen") for row in stored[3:]),
+            *((*row, "North", "inserted") for row in [(7, "Elm"), (8, ""), (9, "Ash")]),
+        ],
+    )
+    assert_same_rows(
+        quarantine.read(),
+        [
+            ("A", 1, index + 1, "North", "N", city, "null_key" if city is None else "repeated")
+            for index, city in enumerate(cities)
+            if city is None or city in cities[:index]
+        ],
+    )
+
+
+def test_nulls_and_the_copies_of_a_busy_city_stay_out_of_a_merges_shuffle(frame, new_table, monkeypatch, touchy_skew):
+    sizes = []
+
+    def counted(rows):
+        sizes.append(rows.count())
+        return materialize(rows)
+
+    monkeypatch.setattr(load, "materialize", counted)
+    quarantine = new_table("quarantine")
+    merge_localities(*one_state_each(frame, A=["Ash", None] * 50 + ["Elm"]), new_table("localities"), quarantine)
+    assert (max(sizes), quarantine.read().count()) == (2, 99)
+
+
 def test_repairing_again_changes_no_state(spark, odd_dir, new_table):
     users, localities = queries.users_and_localities(spark, odd_dir)
     corrected, review = new_table("corrected"), new_table("review")
