users_change_history: shuffle each user record once

Symptom: Building the history from 23 MB of responses wrote and read 145 MB of shuffle.
Evidence: Whole records were shuffled twice, 65 MB by pull and id to pick the latest, then 62 MB by id to compare the pulls.
Fix: Deal the records and the open versions by id once, and do both steps there on one sort. Ids with very many records, found in a sample of the pages, are still combined before they are shuffled.
Effect: at 1 GB of input CPU 363 -> 354 s, shuffle 1.49 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.67 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 1242 -> 1278 s, shuffle 8.89 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 4.02 GB, longest task 39 -> 32 s, peak JVM execution memory of a task 369 -> 143 MB; with hot keys, at 1 GB of input CPU 379 -> 389 s, shuffle 1.49 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.67 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -66,6 +66,20 @@ class BusyKeys:
             found[key.table_no][key.key_hash] = min(math.ceil(key.slices), most)
         return [cls(keys, slices, values) for slices in found]
 
+    @classmethod
+    def find_within(cls, keys: Sequence[str], bundles: DataFrame, unpack: Callable[[DataFrame], DataFrame]) -> Self:
+        """The busy keys of rows that come in bundles, such as pages. Only the sampled bundles are unpacked."""
+        busiest = (
+            unpack(bundles.sample(SAMPLE_FRACTION, seed=0))
+            .groupBy(F.xxhash64(*keys).alias("key_hash"))
+            .agg(F.ceil(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_SLICE)).alias("slices"))
+            .where("slices > 1")
+            .orderBy(F.desc("slices"))
+            .take(MAX_BUSY_KEYS)
+        )
+        most = 4 * shuffle_width(bundles)
+        return cls(keys, {key.key_hash: min(key.slices, most) for key in busiest})
+
     def __bool__(self) -> bool:
         return bool(self.slices)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.operators.shaping import stack
+from loadwright.operators.skew import BusyKeys, per_key
 from loadwright.plans.users.records import (
     USER_FIELDS,
     USER_SCHEMA,
@@ -17,7 +18,7 @@ from loadwright.plans.users.records import (
     users_feed,
 )
 from loadwright.sinks.tables import Table
-from loadwright.workspace import local_frame, materialize
+from loadwright.workspace import local_frame, materialize, materialize_sized
 
 HISTORY_SCHEMA = f"{USER_SCHEMA}, from_pull bigint, to_pull bigint"
 
@@ -79,14 +80,25 @@ def extend_history(responses: DataFrame, history: Table) -> DataFrame:
     if newest is None:
         return stored
 
-    sightings = pull_snapshots(user_records(responses)).withColumnRenamed("pull_id", "from_pull")
+    records = user_records(responses)
+    busy = BusyKeys.find_within(["id"], responses, lambda pages: user_records(pages, ["id"]).where("id IS NOT NULL"))
+    if busy:
+        # Busy and ordinary ids are read apart, which would parse every body twice.
+        records = materialize_sized(records)
+    # An open version stands in as a record of the pull that started it.
+    current = stored.where("to_pull IS NULL").selectExpr("from_pull AS pull_id", *USER_FIELDS)
+    versions = per_key(stack([records, current]), busy, _versions)
+    history.replace(stored.where("to_pull IS NOT NULL").unionByName(versions), tag=newest)
+    return history.read()
+
+
+def _versions(records: DataFrame) -> DataFrame:
+    """Each user's first sighting and those that differ from the one before, with the pulls that they span."""
     by_user = Window.partitionBy("id").orderBy("from_pull")
-    versions = (
-        stack([stored.where("to_pull IS NULL"), sightings])
-        .selectExpr("id", "from_pull", _AS_STRUCT)
+    return (
+        pull_snapshots(records)
+        .selectExpr("id", "pull_id AS from_pull", _AS_STRUCT)
         .withColumn("before", F.lag("person").over(by_user))
         .where("NOT person <=> before")
         .select("person.*", "from_pull", F.lead("from_pull").over(by_user).alias("to_pull"))
     )
-    history.replace(stored.where("to_pull IS NOT NULL").unionByName(versions), tag=newest)
-    return history.read()

@@ -88,7 +88,8 @@ def user_records(responses: DataFrame, fields: Sequence[str] = USER_FIELDS) -> D
 
 def pull_snapshots(records: DataFrame) -> DataFrame:
     """Each pull's latest record of each user that has an id."""
-    return latest_per_key(records.where("id IS NOT NULL"), ["pull_id", "id"], RECENCY).drop(*RECENCY)
+    # With the id first, the grouping's sort also serves a window over each user's pulls.
+    return latest_per_key(records.where("id IS NOT NULL"), ["id", "pull_id"], RECENCY).drop(*RECENCY)
 
 
 def _flattened(nested: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -80,6 +81,49 @@ def test_the_history_grows_pull_by_pull_and_ignores_a_repeat(spark, odd_dir, new
     assert_matches_sql(versions, odd_dir, sql.USER_VERSIONS)
 
 
+def test_extending_the_history_takes_one_shuffle_and_one_sort(frame, new_table, write_plans, as_if_huge):
+    history = new_table("history")
+    plans = write_plans(history)
+    for pull in (1, 2):
+        extend_history(frame("user_responses", page(pull, pull, {"id": 1, "age": pull})), history)
+    assert [(plan.count("Exchange"), plan.count("Sort [")) for plan in plans] == [(1, 1), (1, 1)]
+
+
+@pytest.mark.parametrize("copies", [1, 20], ids=["ordinary", "busy"])
+def test_the_history_takes_each_pulls_latest_record_of_an_id(frame, new_table, touchy_skew, copies):
+    history, outdated = new_table("history"), [{"id": 1, "age": 99}] * copies
+    responses = frame(
+        "user_responses",
+        page(1, 1, *outdated, {"id": 1, "age": 30}, {"id": 2}, *[{"age": 5}] * 9),
+        page(2, 2, *outdated, {"id": 2}, {"id": 2}),
+        page(3, 2, {"id": 1}),
+        page(4, 3),
+        page(5, 4, {"id": 1, "age": 99}, status=500),
+        page(6, 5, {"id": 1, "age": 30}, {"id": 2, "city": ""}),
+    )
+    for pull in (1, 2, 4, 5):
+        versions = extend_history(responses.where(f"pull_id <= {pull}"), history)
+    assert_same_rows(
+        versions.select("id", "age", "city", "from_pull", "to_pull"),
+        [
+            (1, 30, None, 1, 2),
+            (1, None, None, 2, 5),
+            (1, 30, None, 5, None),
+            (2, None, None, 1, 5),
+            (2, None, "", 5, None),
+        ],
+    )
+
+
+def test_the_records_of_a_busy_id_are_combined_before_their_shuffle(frame, new_table, write_plans, touchy_skew):
+    history = new_table("history")
+    plans = write_plans(history)
+    extend_history(frame("user_responses", page(1, 1, {"id": 2}, *[{"id": 1}] * 20)), history)
+    (plan,) = plans
+    assert re.search(r"Exchange .*\n.*partial_max", plan)
+    assert sum("from_json" in line for line in plan.splitlines()) <= 1
+
+
 def test_every_accepted_pull_is_published_in_order(frame, new_table, monkeypatch):
     responses = frame("user_responses", page(1, 2, {"id": 5}, {}), page(2, 1, {}), page(3, 3))
     users, seen = new_table("users"), []
